@@ -87,6 +87,19 @@ def plain_text(value: Column) -> Column:
     return first_case((lost_its_point, F.concat(written, F.lit(".0"))), otherwise=written)
 
 
+def plain_texts(text: ColumnOrName, value: ColumnOrName) -> Column:
+    """The ``plain_text`` of each member of an object, given as its ``text`` and as parsed.
+
+    Nested values are taken from the text, as a variant would reorder their members.
+    """
+
+    def choose(_: Column, parsed: Column, written: Column) -> Column:
+        # Spark rewrites long fractions with an exponent.
+        return F.when(written.rlike(r"\A[-\d.]+E"), plain_text(parsed)).otherwise(written)
+
+    return F.map_zip_with(members(value), F.from_json(text, "map<string,string>"), choose)
+
+
 def attribute(value: ColumnOrName, *names: str) -> Column:
     """An attribute as text: like ``plain_text``, but a list has its elements joined by commas."""
     found = member(value, *names)

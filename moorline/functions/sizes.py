@@ -3,7 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moorline.functions.columns import ColumnOrName, as_column, first_case, floor_div, literal_map
+from moorline.functions.columns import (
+    ColumnOrName,
+    as_column,
+    bind,
+    first_case,
+    floor_div,
+    literal_map,
+)
 from moorline.functions.readings import is_finite
 
 # The size units of the source's file listings.
@@ -16,13 +23,35 @@ def size_in_bytes(size: ColumnOrName, units: ColumnOrName) -> Column:
     return F.when(is_finite(size), as_column(size) * literal_map(BYTES_PER_UNIT)[as_column(units)])
 
 
+def total_size(size: ColumnOrName) -> Column:
+    """Aggregate: the sum of sizes with fractions, the same in whatever order rows arrive.
+
+    Whole bytes and their binary fractions each add up without error, where a plain sum would differ
+    in its last digit from run to run, and now and then in the text made from it.
+    """
+    size = as_column(size)
+    whole = F.rint(size)
+    return F.sum(whole) + F.sum(F.rint((size - whole) * 2**30)) / 2**30
+
+
+def _to_one_decimal(value: Column) -> Column:
+    """The nearest tenth, with only exact halves going to the even one.
+
+    ``bround`` goes by a double's shortest text, and so takes near halves for exact ones.
+    """
+    tenths = value * 10
+    lost = value * 2 - (tenths - value * 8)
+    nudge = F.when(F.pmod(tenths, 1.0) == 0.5, F.signum(lost) / 4).otherwise(0.0)
+    return F.rint(tenths + nudge) / 10
+
+
 def size_text(size: ColumnOrName) -> Column:
     """A number of bytes in the largest unit that it fills, such as ``1.2 KB``."""
     size = as_column(size)
     largest = len(_TEXT_UNITS) - 1
     steps = [(size < 1024 ** (power + 1), power) for power in range(largest)]
     power = first_case(*steps, otherwise=largest)
-    amount = F.format_string("%.1f ", F.bround(size / F.pow(1024.0, power), 1))
+    amount = F.format_string("%.1f ", bind(size / F.pow(1024.0, power), _to_one_decimal))
     return F.when(size.isNotNull(), F.concat(amount, F.lit(list(_TEXT_UNITS))[power]))
 
 

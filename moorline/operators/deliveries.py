@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from moorline.functions.columns import first_case, floor_div, is_true, joined, or_zero
 from moorline.functions.names import under
+from moorline.functions.sizes import total_size
 from moorline.functions.times import MICROS_PER_DAY, parse_iso, timestamp_literal, to_micros
 from moorline.operators.lookups import join_lookup, last_by
 from moorline.operators.ordering import along, position
@@ -64,7 +65,7 @@ def summarize_listings(listed_files: DataFrame) -> DataFrame:
             F.count_if(is_data).alias("data_files"),
             F.count_if(F.col("kind") == "provenance").alias("provenance_files"),
             F.count_if(is_data & F.col("size_bytes").isNull()).alias("unknown_sizes"),
-            or_zero(F.sum(F.when(is_data, F.col("size_bytes")))).alias("total_bytes"),
+            or_zero(total_size(F.when(is_data, F.col("size_bytes")))).alias("total_bytes"),
             is_true(F.bool_or(is_ready_marker())).alias("ready"),
             F.min("start_time").alias("begin_time"),
             F.max("end_time").alias("end_time"),

@@ -1,8 +1,8 @@
 """What the queries must return, stated a second time in DuckDB's SQL for the tests to compare.
 
-``sql/<query>.sql`` holds one statement per query. Definitions that several statements share lie in
-``sql/terms``: a table expression is put in front of each statement that names it, and a scalar
-expression in ``scalars.sql`` replaces each call ``@name(...)``.
+``sql/<query>.sql`` holds one statement per query. It can read other queries and the shared tables
+in ``sql/terms`` by name, and call the expressions of ``terms/scalars.sql`` as ``@name(...)``. A
+line ``-- a: b`` makes table ``b`` stand for ``a`` in the shared tables that the statement reads.
 """
 
 import re
@@ -11,6 +11,7 @@ from pathlib import Path
 FOLDER = Path(__file__).parent / "sql"
 _TERMS = FOLDER / "terms"
 _DEFINITION = re.compile(r"^@(\w+)\((.*?)\) :=(.*?);$", re.DOTALL | re.MULTILINE)
+_ALIAS = re.compile(r"^-- (\w+): (\w+)$", re.MULTILINE)
 _CALL = re.compile(r"@(\w+)\(([^()@]*)\)")
 
 
@@ -27,20 +28,22 @@ def _expand_scalars(sql: str) -> str:
     return _CALL.sub(expand, sql)
 
 
-def _needed_terms(sql: str, found: dict[str, str]) -> dict[str, str]:
+def _needed_tables(sql: str, aliases: dict[str, str], found: dict[str, str]) -> dict[str, str]:
     """The shared tables that a statement reads, each after those that it reads itself."""
     for name in re.findall(r"\b(?:FROM|JOIN) (\w+)", sql):
-        path = _TERMS / f"{name}.sql"
-        if name not in found and path.exists():
-            body = path.read_text(encoding="utf-8")
-            _needed_terms(body, found)[name] = body
+        paths = [folder / f"{name}.sql" for folder in (_TERMS, FOLDER)]
+        bodies = [path.read_text(encoding="utf-8") for path in paths if path.exists()]
+        if name in aliases:
+            bodies = [f"SELECT * FROM {aliases[name]}"]
+        if bodies and name not in found:
+            _needed_tables(bodies[0], aliases, found)[name] = bodies[0]
     return found
 
 
 def _complete(sql: str) -> str:
-    terms = [f"{name} AS (\n{body})" for name, body in _needed_terms(sql, {}).items()]
-    opening = "WITH " + ",\n".join(terms) + "\n" if terms else ""
-    return _expand_scalars(f"{opening}SELECT * FROM (\n{sql})")
+    needed = _needed_tables(sql, dict(_ALIAS.findall(sql)), {})
+    tables = ",\n".join(f"{name} AS (\n{body})" for name, body in needed.items())
+    return _expand_scalars(f"WITH {tables}\nSELECT * FROM (\n{sql})" if needed else sql)
 
 
 def load(*folders: Path) -> dict[str, str]:

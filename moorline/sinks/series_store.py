@@ -47,11 +47,15 @@ class BatchId(NamedTuple):
 
 
 class SeriesStore:
-    """The series at ``path``: rows with a ``table_name``, a ``time_s`` and any variables."""
+    """The series at ``path``: rows with a ``table_name``, a ``time_s`` and any variables.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    ``columns``, such as ``"flag int"``, are those that the store has even while it is empty.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, *columns: str) -> None:
         self.spark = spark
         self.path = path
+        self._first_columns = StructType.fromDDL(", ".join([_ROW_KEY, *columns, f"{_WRITE} int"]))
         self._contents_path = f"{path}/contents"
         self._progress = filesystem.VersionedRecord(spark, f"{path}/progress")
         self._table = self._open_table(hash_shard(spark, "table_name"))
@@ -159,8 +163,7 @@ class SeriesStore:
         self._table.recover()
 
     def _open_table(self, shard_by: str) -> ShardedTable:
-        schema = StructType.fromDDL(f"{_ROW_KEY}, {_WRITE} int")
-        layout = Layout(schema, shard_by, ["table_name", "time_s"])
+        layout = Layout(self._first_columns, shard_by, ["table_name", "time_s"])
         return ShardedTable(self.spark, self.path, layout)
 
     def _sharding_for(self, contents: DataFrame) -> str:

@@ -80,12 +80,13 @@ class Workspace:
     @cached_property
     def flags(self) -> SeriesStore:
         """The quality flags derived from the live series."""
-        return SeriesStore(self.spark, f"{self.root}/flags")
+        columns = ("calculation string", "flag int", "measure double")
+        return SeriesStore(self.spark, f"{self.root}/flags", *columns)
 
     @cached_property
     def quarantine(self) -> SeriesStore:
         """Rows that the continuous append set aside, each with its ``reason``."""
-        return SeriesStore(self.spark, f"{self.root}/quarantine")
+        return SeriesStore(self.spark, f"{self.root}/quarantine", "reason string")
 
     @cached_property
     def statuses(self) -> StatusLog:

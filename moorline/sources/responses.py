@@ -127,34 +127,54 @@ def request_answers(responses: DataFrame) -> DataFrame:
     )
 
 
+def _annotation(note: Column) -> Column:
+    readers = {
+        "id": json_values.integer,
+        "stream": json_values.text,
+        "method": json_values.text,
+        "beginDT": json_values.integer,
+        "endDT": json_values.integer,
+        "qcFlag": json_values.text,
+        "exclusionFlag": json_values.boolean,
+        "annotation": json_values.text,
+    }
+    other = F.map_filter(json_values.members(note), lambda name, _: ~name.isin(*readers))
+    typed = [read(note, name).alias(name) for name, read in readers.items()]
+    return F.struct(*typed, other.alias("other"))
+
+
 def annotation_lists(responses: DataFrame) -> DataFrame:
-    """Per instrument with a readable answer, its ``annotations`` as the source sent them."""
+    """Per instrument with a readable answer, its ``annotations`` under the source's names.
+
+    Members that no job reads are kept in ``other``.
+    """
+    notes = json_values.elements("document")
     return (
         _latest_documents(responses, "annotations")
+        .where(notes.isNotNull())
         .select(
             F.col("subject").alias("reference_designator"),
-            json_values.elements("document").alias("annotations"),
+            F.transform(notes, _annotation).alias("annotations"),
         )
-        .where(F.col("annotations").isNotNull())
     )
 
 
 def annotation_rows(lists: DataFrame) -> DataFrame:
-    """One typed row per element of ``annotation_lists``, or of documents saved from them."""
+    """One row per element of ``annotation_lists``, or of documents saved from them."""
     notes = lists.select(
-        "reference_designator", F.posexplode("annotations").alias("note_index", "note")
+        "reference_designator", F.posexplode_outer("annotations").alias("note_index", "note")
     )
-    return notes.select(
+    return notes.dropna(subset="note_index").select(
         "reference_designator",
         "note_index",
-        json_values.integer("note", "id").alias("annotation_id"),
-        json_values.text("note", "stream").alias("stream"),
-        json_values.text("note", "method").alias("method"),
-        from_millis(json_values.integer("note", "beginDT")).alias("begin_time"),
-        from_millis(json_values.integer("note", "endDT")).alias("end_time"),
-        json_values.text("note", "qcFlag").alias("qc_flag"),
-        json_values.boolean("note", "exclusionFlag").alias("excluded"),
-        json_values.text("note", "annotation").alias("annotation"),
+        F.col("note.id").alias("annotation_id"),
+        "note.stream",
+        "note.method",
+        from_millis("note.beginDT").alias("begin_time"),
+        from_millis("note.endDT").alias("end_time"),
+        F.col("note.qcFlag").alias("qc_flag"),
+        F.col("note.exclusionFlag").alias("excluded"),
+        "note.annotation",
     )
 
 

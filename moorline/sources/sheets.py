@@ -85,11 +85,9 @@ def asset_rows(sheet_rows: DataFrame) -> DataFrame:
             F.when(is_boolean, text == "TRUE").alias("bool_value"),
         )
 
-    texts = F.transform_values(
-        json_values.members("cells"), lambda _, cell: json_values.plain_text(cell)
-    )
+    texts = json_values.plain_texts("cells_text", "cells")
     table_names = literal_map({name: name.lower() for name in ASSET_SHEETS})
-    return sheet(sheet_rows, *ASSET_SHEETS).select(
+    return sheet(sheet_rows.withColumn("cells_text", F.col("cells")), *ASSET_SHEETS).select(
         "line_id",
         table_names[F.col("sheet")].alias("asset_table"),
         "reference_designator",
