@@ -48,14 +48,20 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
     """Write a small JSON file under a name that is still free. It appears whole or not at all."""
-    system, location = _locate(spark, path)
-    draft = _hadoop_path(spark, f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}")
-    stream = system.create(draft)
+    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
+    system, location = _locate(spark, draft)
+    stream = system.create(location)
     try:
         stream.write(json.dumps(document, indent=1).encode())
     finally:
         stream.close()
-    if system.exists(location) or not system.rename(draft, location):
+    put_in_place(spark, draft, path)
+
+
+def put_in_place(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished file or folder its name, which must still be free."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_hadoop_path(spark, draft), location):
         raise FileExistsError(f"{path} was written by another run")
 
 

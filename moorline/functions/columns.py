@@ -27,6 +27,12 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def is_among(expression: str, numbers: Iterable[int]) -> Column:
+    """Whether an SQL expression is one of many integers; much quicker to build than ``isin``."""
+    listed = ", ".join(f"{number}L" for number in sorted(numbers))
+    return F.expr(f"{expression} IN ({listed})" if listed else "false")
+
+
 def is_true(condition: ColumnOrName) -> Column:
     """The condition, with null counted as false."""
     return F.coalesce(condition, F.lit(False))

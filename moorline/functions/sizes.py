@@ -26,12 +26,12 @@ def size_in_bytes(size: ColumnOrName, units: ColumnOrName) -> Column:
 def total_size(size: ColumnOrName) -> Column:
     """Aggregate: the sum of sizes with fractions, the same in whatever order rows arrive.
 
-    Whole bytes and their binary fractions each add up without error, where a plain sum would differ
+    Whole bytes, coarse fractions and the rest each add up without error. A plain sum would differ
     in its last digit from run to run, and now and then in the text made from it.
     """
     size = as_column(size)
-    whole = F.rint(size)
-    return F.sum(whole) + F.sum(F.rint((size - whole) * 2**30)) / 2**30
+    whole, coarse = F.rint(size), F.rint(size * 2**30) / 2**30
+    return F.sum(whole) + (F.sum(coarse - whole) + F.sum(size - coarse))
 
 
 def _to_one_decimal(value: Column) -> Column:

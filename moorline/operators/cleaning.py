@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
 
-from moorline.functions.columns import any_of, is_true
+from moorline.functions.columns import any_of, is_among, is_true
 from moorline.functions.times import sensor_timestamp, valid_time
 from moorline.operators.lookups import join_lookup
 
@@ -14,6 +14,8 @@ SIDE_COORDINATES = ("lat", "lon")
 # Text variables are stored only if their name contains one of these.
 KEPT_TEXT = ("qartod_executed", "frame_type")
 FRAME_TYPE_LENGTH = 3
+# Up to this many files with copies are picked out by id. With more, all rows are deduplicated.
+MAX_NAMED_FILES = 50_000
 
 
 def _is_text(data_type: DataType) -> bool:
@@ -22,9 +24,35 @@ def _is_text(data_type: DataType) -> bool:
     return isinstance(data_type, (StringType, BinaryType))
 
 
-def distinct_rows(landed: DataFrame) -> DataFrame:
-    """One copy of each row that landed more than once."""
-    return landed.dropDuplicates(list(ROW_KEY))
+def files_with_copies(landed: DataFrame) -> DataFrame:
+    """The ``file_id`` of each file of which a row landed more than once.
+
+    Positions are gathered as bits, so only one number is shuffled for every 64 rows.
+    """
+    positions = F.bit_or(F.expr("shiftleft(1L, int(obs & 63))"))
+    return (
+        landed.groupBy("file_id", F.shiftright("obs", 6))
+        .agg((F.count("*") > F.bit_count(positions)).alias("has_copies"))
+        .where("has_copies")
+        .select("file_id")
+        .distinct()
+    )
+
+
+def distinct_rows(landed: DataFrame, suspects: DataFrame | None = None) -> DataFrame:
+    """One copy of each row that landed more than once.
+
+    As long as few files hold copies, only their rows are shuffled. A caller that knows those files
+    passes them as ``suspects``.
+    """
+    if landed.isStreaming:
+        return landed.dropDuplicates(list(ROW_KEY))
+    suspects = files_with_copies(landed) if suspects is None else suspects
+    file_ids = [row.file_id for row in suspects.select("file_id").take(MAX_NAMED_FILES + 1)]
+    if len(file_ids) > MAX_NAMED_FILES:
+        return landed.dropDuplicates(list(ROW_KEY))
+    is_suspect = is_among("file_id", file_ids)
+    return landed.where(~is_suspect).union(landed.where(is_suspect).dropDuplicates(list(ROW_KEY)))
 
 
 def keep_storable_variables(landed: DataFrame) -> DataFrame:

@@ -1,5 +1,7 @@
 """How much of each series there is, and which time it spans."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +22,9 @@ def summarize_times(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def merge_coverage(summaries: DataFrame) -> DataFrame:
-    """Combine finer rows of ``summarize_times`` into one per stream."""
-    return summaries.groupBy("table_name").agg(
+def merge_coverage(summaries: DataFrame, keys: Sequence[str] = ("table_name",)) -> DataFrame:
+    """Combine finer rows of ``summarize_times`` into one per stream, or per other keys."""
+    return summaries.groupBy(*keys).agg(
         or_zero(F.sum("row_count")).alias("row_count"),
         or_zero(F.sum("missing_times")).alias("missing_times"),
         F.min("start_time_s").alias("start_time_s"),

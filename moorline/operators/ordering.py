@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from moorline.functions.columns import ColumnOrName, as_column, or_zero
+from moorline.functions.columns import ColumnOrName, as_column, is_among, or_zero
 from moorline.operators.lookups import join_lookup
 
 SLICE_ROWS_OPTION = "spark.moorline.sliceRows"
@@ -164,8 +164,7 @@ def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 
 def _is_cut(keys: Sequence[str], cuts: list[Row]) -> Column:
-    hashes = ", ".join(f"{key}L" for key in sorted({cut["_key"] for cut in cuts}))
-    return F.expr(f"xxhash64({', '.join(keys)}) IN ({hashes})")
+    return is_among(f"xxhash64({', '.join(keys)})", {cut["_key"] for cut in cuts})
 
 
 def _slice_number(

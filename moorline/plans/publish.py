@@ -18,8 +18,6 @@ from moorline.sinks.workspace import Workspace
 from moorline.sources import responses, sheets
 from moorline.sources.tables import FleetTables
 
-_ANNOTATIONS = "reference_designator string, annotations array<variant>"
-
 
 def _stamped(row: DataFrame, settings: Settings) -> DataFrame:
     stamps = {"version": __version__, "last_updated": settings.now.isoformat()}
@@ -102,8 +100,8 @@ def harvest_annotations(workspace: Workspace, tables: FleetTables) -> DataFrame:
     ``failed_annotations``.
     """
     key = ["reference_designator"]
-    documents = workspace.table("annotations", _ANNOTATIONS, key, file_format="json")
     wanted = materialize(wanted_annotations(tables.sheet_rows, tables.responses))
+    documents = workspace.table("annotations", wanted.schema, key, file_format="json")
     failed = wanted.where(F.col("annotations").isNull()).select(*key)
     run_together(
         workspace.spark,

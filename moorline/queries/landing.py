@@ -40,17 +40,17 @@ def check_axes(spark: SparkSession, folder: str) -> DataFrame:
 def pad_axes(spark: SparkSession, folder: str) -> DataFrame:
     """The landed rows that have an axis, widened to their instrument family's size."""
     tables = FleetTables(spark, folder)
-    landed = tables.observations.where("bin IS NOT NULL")
+    landed = cleaning.distinct_rows(tables.observations).where("bin IS NOT NULL")
     sizes = alignment.family_axis_sizes(tables.observations, sheets.axis_maxima(tables.sheet_rows))
-    padded = alignment.pad_axes(cleaning.distinct_rows(landed), materialize(sizes))
+    padded = alignment.pad_axes(landed, materialize(sizes))
     return padded.select(*_ROW, "padded", "bin", "beam")
 
 
 def reindex_axis(spark: SparkSession, folder: str) -> DataFrame:
     """The landed rows' values laid out along their store's axis."""
     tables = FleetTables(spark, folder)
-    aligned = alignment.reindex_axis(tables.observations, tables.stores)
-    return cleaning.distinct_rows(aligned.select(*_ROW, "realigned", "beam"))
+    aligned = alignment.reindex_axis(cleaning.distinct_rows(tables.observations), tables.stores)
+    return aligned.select(*_ROW, "realigned", "beam")
 
 
 def schema_drift(spark: SparkSession, folder: str) -> DataFrame:

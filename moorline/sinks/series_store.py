@@ -15,17 +15,17 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moorline import filesystem
-from moorline.functions.columns import or_zero
+from moorline.functions.columns import is_among, or_zero
 from moorline.functions.times import MICROS_PER_SECOND, SECONDS_FROM_1900_TO_1970
 from moorline.operators.coverage import merge_coverage, rows_after, summarize_times
 from moorline.operators.lookups import join_lookup
 from moorline.session import no_rows, run_together
-from moorline.sinks.sharded_table import SHARD, Layout, ShardedTable, hash_shard, in_shards
+from moorline.sinks.sharded_table import SHARD, Layout, ShardedTable, hash_shard
 
 # A stream with more rows gets its own folder, so that no neighbour's refresh rewrites it.
 OWN_SHARD_ROWS = 20_000_000
@@ -88,7 +88,7 @@ class SeriesStore:
 
         rows = self._table.scan().where(self._is_finished())
         scans = [
-            rows.where(in_shards(list(group)) & (F.col("time_s") >= min(group.values())))
+            rows.where(is_among(SHARD, group) & (F.col("time_s") >= min(group.values())))
             for group in groups.values()
         ]
         return rows_after(reduce(DataFrame.union, scans, rows.limit(0)).drop(SHARD, _WRITE), marks)
@@ -100,8 +100,7 @@ class SeriesStore:
         """
         if not filesystem.exists(self.spark, self._contents_path):
             return no_rows(self.spark, _CONTENTS).drop(_WRITE)
-        entries = self.spark.read.schema(_CONTENTS).parquet(self._contents_path)
-        entries = entries.where(self._is_finished())
+        entries = self._all_entries().where(self._is_finished())
         if self.has_rebuilds():
             rebuilds = entries.dropna(subset="rebuilt_at").groupBy("table_name")
             since = rebuilds.agg(F.max(_WRITE).alias("_since"))
@@ -137,14 +136,20 @@ class SeriesStore:
             contents = summarize_times(rows, *keys)
 
         def write_rows(number: int) -> None:
-            if not self._table.exists():
-                self._table = self._open_table(self._sharding_for(contents))
             self._table.append(rows.withColumn(_WRITE, F.lit(number)), rows_per_file)
 
         with self._numbered_write(batch) as number:
-            run_together(
-                self.spark, lambda: write_rows(number), lambda: self._record(contents, number)
-            )
+            if self._table.exists():
+                run_together(
+                    self.spark, lambda: write_rows(number), lambda: self._record(contents, number)
+                )
+            else:
+                self._table = self._open_table(self._record_and_choose_shards(contents, number))
+                write_rows(number)
+
+    def widen(self, columns: StructType) -> None:
+        """Add variables without adding rows."""
+        self._table.widen(columns)
 
     def replace(self, rows: DataFrame, streams: DataFrame) -> None:
         """Make ``rows`` the whole series of ``streams``; none of their old rows or files stays.
@@ -166,16 +171,20 @@ class SeriesStore:
         layout = Layout(self._first_columns, shard_by, ["table_name", "time_s"])
         return ShardedTable(self.spark, self.path, layout)
 
-    def _sharding_for(self, contents: DataFrame) -> str:
+    def _record_and_choose_shards(self, contents: DataFrame, number: int) -> str:
         """Hash shards for most streams, and a negative shard number for each of the largest."""
+        total = Observation()
+        self._record(contents.observe(total, or_zero(F.sum("row_count")).alias("rows")), number)
+        shared = hash_shard(self.spark, "table_name")
+        if total.get["rows"] <= OWN_SHARD_ROWS:
+            return shared
         largest = (
-            merge_coverage(contents)
+            merge_coverage(self._all_entries().where(F.col(_WRITE) == number))
             .where(F.col("row_count") > OWN_SHARD_ROWS)
             .orderBy(F.desc("row_count"))
             .select(F.xxhash64("table_name"))
             .take(self.spark.sparkContext.defaultParallelism)
         )
-        shared = hash_shard(self.spark, "table_name")
         if not largest:
             return shared
         hashes = ", ".join(f"{value}L" for (value,) in largest)
@@ -186,6 +195,9 @@ class SeriesStore:
         entries = contents.withColumn(_WRITE, F.lit(number)).to(StructType.fromDDL(_CONTENTS))
         entries.write.mode("append").parquet(self._contents_path)
 
+    def _all_entries(self) -> DataFrame:
+        return self.spark.read.schema(_CONTENTS).parquet(self._contents_path)
+
     def _state(self) -> dict[str, Any]:
         empty = {"last_write": 0, "unfinished": [], "batches": {}, "has_rebuilds": False}
         return self._progress.load() or empty

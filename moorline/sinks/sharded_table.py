@@ -10,11 +10,12 @@ import logging
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from moorline import filesystem
+from moorline.functions.columns import is_among
 from moorline.operators.lookups import join_lookup
 from moorline.session import no_rows
 from moorline.sinks.outputs import FORMAT_OPTIONS
@@ -41,11 +42,6 @@ def hash_shard(spark: SparkSession, *key: str) -> str:
     return f"pmod(xxhash64({', '.join(key)}), {spark.sparkContext.defaultParallelism})"
 
 
-def in_shards(shards: Sequence[int]) -> Column:
-    """The filter that keeps a scan to the given shard folders."""
-    return F.expr(f"{SHARD} IN ({', '.join(map(str, shards))})" if shards else "false")
-
-
 class ShardedTable:
     """The table at ``path``. ``layout`` is for a new one; a table keeps the layout it has."""
 
@@ -76,7 +72,7 @@ class ShardedTable:
         """All rows, or only those of the shards in which the keys in ``near`` belong."""
         rows = self.scan()
         if near is not None and self.exists():
-            rows = rows.where(in_shards(self.shards_of(near)))
+            rows = rows.where(is_among(SHARD, self.shards_of(near)))
         return rows.drop(SHARD)
 
     def with_shard(self, rows: DataFrame) -> DataFrame:
@@ -88,10 +84,24 @@ class ShardedTable:
         shards = self.with_shard(keys).select(SHARD).distinct()
         return sorted(shard for (shard,) in shards.collect())
 
+    def widen(self, incoming: StructType) -> Layout:
+        """Add the columns that the table lacks. A column can't change its type."""
+        layout = self.layout()
+        known = {field.name: field.dataType.simpleString() for field in layout.schema}
+        for field in incoming:
+            given = field.dataType.simpleString()
+            if known.get(field.name, given) != given:
+                raise TypeError(f"{field.name} is {known[field.name]} in {self.path}, not {given}")
+        added = [field for field in incoming.toNullable() if field.name not in known]
+        if added or not self.exists():
+            layout = replace(layout, schema=StructType([*layout.schema, *added]))
+            self._saved_layout.save({**asdict(layout), "schema": layout.schema.jsonValue()})
+        return layout
+
     def append(self, rows: DataFrame, rows_per_file: int = 0) -> None:
         """Add rows in new files. New columns widen the table."""
         self.recover()
-        layout = self._widen(rows.schema)
+        layout = self.widen(rows.schema)
         writer = self._writer(self.with_shard(rows).hint("rebalance", SHARD), layout)
         writer.option("maxRecordsPerFile", rows_per_file).mode("append").save(self._rows_path)
 
@@ -105,10 +115,10 @@ class ShardedTable:
             self.append(rows)
             return
         self.recover()
-        layout, shards = self._widen(rows.schema), self.shards_of(keys)
+        layout, shards = self.widen(rows.schema), self.shards_of(keys)
         if not shards:
             return
-        kept = join_lookup(self.scan().where(in_shards(shards)), keys, keys.columns, "left_anti")
+        kept = join_lookup(self.scan().where(is_among(SHARD, shards)), keys, keys.columns, "left_anti")
         merged = kept.unionByName(self.with_shard(rows), allowMissingColumns=True)
 
         staging = filesystem.OwnFolder(self.spark, self._staging_path, "rewrite")
@@ -139,19 +149,6 @@ class ShardedTable:
             nothing.save(f"{self._rows_path}/{folder}", layout.file_format)
         filesystem.write_json(self.spark, f"{staged}/{_PUBLISHED}", sealed)
 
-    def _widen(self, incoming: StructType) -> Layout:
-        layout = self.layout()
-        known = {field.name: field.dataType.simpleString() for field in layout.schema}
-        for field in incoming:
-            given = field.dataType.simpleString()
-            if known.get(field.name, given) != given:
-                raise TypeError(f"{field.name} is {known[field.name]} in {self.path}, not {given}")
-        added = [field for field in incoming.toNullable() if field.name not in known]
-        if added or not self.exists():
-            layout = replace(layout, schema=StructType([*layout.schema, *added]))
-            self._saved_layout.save({**asdict(layout), "schema": layout.schema.jsonValue()})
-        return layout
-
     def _load(self, path: str, layout: Layout) -> DataFrame:
         schema = StructType([*layout.schema, StructField(SHARD, LongType())])
         if not filesystem.exists(self.spark, path):
