@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from moorline.functions.columns import ColumnOrName, as_column, is_among, or_zero
+from moorline.functions.columns import ColumnOrName, as_column, bind, is_among, or_zero
 from moorline.operators.lookups import join_lookup
 
 SLICE_ROWS_OPTION = "spark.moorline.sliceRows"
@@ -116,7 +116,7 @@ def along(
         rows, sample = (part.withColumn("_series", F.lit(0)) for part in (rows, sample))
         return along(rows, ["_series"], order, sample_from=sample, **scans).drop("_series")
 
-    cuts = _choose_cuts(rows if sample_from is None else sample_from, keys, order)
+    cuts = _choose_cuts(rows if sample_from is None else sample_from, keys, order, slice_rows(rows))
     rows = rows.withColumns({name: scan.value for name, scan in scans.items()})
     if not cuts:
         window = Window.partitionBy(*keys).orderBy(*order)
@@ -139,13 +139,21 @@ def along(
     return both.withColumns(merged).select(*rows.columns)
 
 
+def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
+    """Add a ``_slice`` number that cuts large keys into runs of about ``size`` consecutive rows."""
+    cuts = _choose_cuts(rows, keys, order, size)
+    return rows.withColumn("_slice", _slice_number(rows, keys, order, cuts) if cuts else F.lit(0))
+
+
 def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(F.xxhash64(*keys).alias("_key"), *order)
 
 
-def _choose_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Row]:
+def _choose_cuts(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int
+) -> list[Row]:
     """The places at which large keys are cut, from a sample thinned until it is within bounds."""
-    stride = max(slice_rows(rows) // _SAMPLES_PER_SLICE, 1)
+    stride = max(size // _SAMPLES_PER_SLICE, 1)
     while True:
         drawn = rows.where(F.xxhash64(*keys, *order) % stride == 0).select(_place(keys, order))
         sample = drawn.take(_MAX_SAMPLES + 1)
@@ -176,7 +184,10 @@ def _slice_number(
     table = F.sort_array(F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), cut_type))
     steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(table, passed + step - 1) <= place, passed + step).otherwise(passed)
+    def search(own: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.get(table, passed + step - 1) <= own, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
-    return F.when(_is_cut(keys, cuts), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+    return F.when(_is_cut(keys, cuts), bind(place, search)).otherwise(0)

@@ -5,8 +5,28 @@ These are for trying the jobs out and for testing them. They run at the fixed ti
 ``moorline.plans`` or the command line with a lasting workspace.
 """
 
+import inspect
+from collections.abc import Callable
 from datetime import datetime
+from importlib import import_module
+from pkgutil import iter_modules
+
+from pyspark.sql import DataFrame, SparkSession
 
 from moorline.settings import Settings
 
 EXAMPLE_RUN = Settings(now=datetime(2025, 3, 3), extra_attributes={"Notes": "Nightly copy."})
+
+Query = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Query]:
+    """All queries of this package by name."""
+    modules = [import_module(f"{__name__}.{found.name}") for found in iter_modules(__path__)]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__
+        and function.__annotations__ == {"spark": SparkSession, "folder": str, "return": DataFrame}
+    }

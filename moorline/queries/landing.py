@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from moorline.operators import alignment, attributes, cleaning, file_checks
+from moorline.operators.coverage import high_water_marks
+from moorline.operators.deliveries import requested_files
 from moorline.plans import maintenance
 from moorline.queries import EXAMPLE_RUN
 from moorline.scratch import materialize
@@ -37,6 +39,19 @@ def check_axes(spark: SparkSession, folder: str) -> DataFrame:
     return file_checks.check_axes(tables.observations, tables.stores)
 
 
+def append_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of the append: whether each daily file would go into its store, or why not."""
+    tables = FleetTables(spark, folder)
+    files = requested_files(tables.listed_files, tables.request_log, "daily")
+    marked = tables.stores.join(high_water_marks(tables.stored_rows), "table_name", "left")
+    verdicts = file_checks.judge_for_append(
+        tables.observations,
+        files.select(*cleaning.FILE_KEY, "start_ts"),
+        marked.selectExpr("table_name", "bin AS axis", "end_time_s AS mark_s"),
+    )
+    return verdicts.select("table_name", "file_id", "file_order", "verdict", "reason")
+
+
 def pad_axes(spark: SparkSession, folder: str) -> DataFrame:
     """The landed rows that have an axis, widened to their instrument family's size."""
     tables = FleetTables(spark, folder)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +42,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     checkpoint it also tells the planner their true size, so that a lookup which turns out small
     is broadcast and the readings joined to it are never shuffled.
     """
-    path = scratch_path(rows.sparkSession, "table")
+    return _written(rows, rows.sparkSession, scratch_path(rows.sparkSession, "table"))
+
+
+@contextmanager
+def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
+    """Like ``materialize``, but read by ``spark`` and removed after the block; for endless jobs."""
+    folder = OwnFolder(spark, _run_folder(spark, shared_folder(spark)), "batch")
+    try:
+        yield _written(rows, spark, f"{folder.path}/rows")
+    finally:
+        folder.remove()
+
+
+def _written(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from functools import reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -24,18 +24,19 @@ from moorline.functions.columns import is_among, or_zero
 from moorline.functions.times import MICROS_PER_SECOND, SECONDS_FROM_1900_TO_1970
 from moorline.operators.coverage import merge_coverage, rows_after, summarize_times
 from moorline.operators.lookups import join_lookup
-from moorline.session import no_rows, run_together
+from moorline.operators.ordering import slice_rows
+from moorline.session import no_rows
 from moorline.sinks.sharded_table import SHARD, Layout, ShardedTable, hash_shard
 
 # A stream with more rows gets its own folder, so that no neighbour's refresh rewrites it.
 OWN_SHARD_ROWS = 20_000_000
 
+_LARGE_WRITE_SLICES = 10
 _WRITE = "write_number"
 _ROW_KEY = "table_name string, time_s double, row_id bigint, file_id bigint, obs bigint"
-_CONTENTS = f"""
+_CONTENTS = """
     table_name string, file_id bigint, row_count bigint, missing_times bigint,
-    start_time_s double, end_time_s double, axis array<double>, rebuilt_at timestamp_ntz,
-    {_WRITE} int
+    start_time_s double, end_time_s double, axis array<double>, rebuilt_at timestamp_ntz
 """
 
 
@@ -99,7 +100,7 @@ class SeriesStore:
         Entries made by ``replace`` also have the series' ``axis`` and ``rebuilt_at``.
         """
         if not filesystem.exists(self.spark, self._contents_path):
-            return no_rows(self.spark, _CONTENTS).drop(_WRITE)
+            return no_rows(self.spark, _CONTENTS)
         entries = self._all_entries().where(self._is_finished())
         if self.has_rebuilds():
             rebuilds = entries.dropna(subset="rebuilt_at").groupBy("table_name")
@@ -135,21 +136,19 @@ class SeriesStore:
             keys = [name for name in ("table_name", "file_id") if name in rows.columns]
             contents = summarize_times(rows, *keys)
 
-        def write_rows(number: int) -> None:
-            self._table.append(rows.withColumn(_WRITE, F.lit(number)), rows_per_file)
-
-        with self._numbered_write(batch) as number:
-            if self._table.exists():
-                run_together(
-                    self.spark, lambda: write_rows(number), lambda: self._record(contents, number)
-                )
+        with self._numbered_write() as state:
+            number = state["last_write"]
+            added = self._record(contents, number)
+            if added > OWN_SHARD_ROWS and not self._table.exists():
+                self._table = self._open_table(self._sharding_by_size(number))
+            numbered = rows.withColumn(_WRITE, F.lit(number))
+            if added:
+                self._table.append(numbered, rows_per_file, large=_is_large(added, rows))
             else:
-                self._table = self._open_table(self._record_and_choose_shards(contents, number))
-                write_rows(number)
-
-    def widen(self, columns: StructType) -> None:
-        """Add variables without adding rows."""
-        self._table.widen(columns)
+                self._table.widen(numbered.schema)
+            state["rows_appended"] += added
+            if batch:
+                state["batches"][batch.query] = batch.number
 
     def replace(self, rows: DataFrame, streams: DataFrame) -> None:
         """Make ``rows`` the whole series of ``streams``; none of their old rows or files stays.
@@ -158,10 +157,13 @@ class SeriesStore:
         interruption, run the replacement again.
         """
         # Staging already makes these rows appear whole, so they get a number that always counts.
-        self._table.replace(rows.withColumn(_WRITE, F.lit(0)), streams.select("table_name"))
+        numbered = rows.withColumn(_WRITE, F.lit(0))
+        large = _is_large(self._state()["rows_appended"], rows)
+        self._table.replace(numbered, streams.select("table_name"), large)
         published = summarize_times(self.read(streams), "table_name", "file_id")
-        with self._numbered_write(rebuilds=True) as number:
-            self._record(streams.join(published, "table_name", "left"), number)
+        with self._numbered_write() as state:
+            self._record(streams.join(published, "table_name", "left"), state["last_write"])
+            state["has_rebuilds"] = True
 
     def recover(self) -> None:
         """Finish publishing a replacement that was interrupted."""
@@ -171,13 +173,9 @@ class SeriesStore:
         layout = Layout(self._first_columns, shard_by, ["table_name", "time_s"])
         return ShardedTable(self.spark, self.path, layout)
 
-    def _record_and_choose_shards(self, contents: DataFrame, number: int) -> str:
+    def _sharding_by_size(self, number: int) -> str:
         """Hash shards for most streams, and a negative shard number for each of the largest."""
-        total = Observation()
-        self._record(contents.observe(total, or_zero(F.sum("row_count")).alias("rows")), number)
         shared = hash_shard(self.spark, "table_name")
-        if total.get["rows"] <= OWN_SHARD_ROWS:
-            return shared
         largest = (
             merge_coverage(self._all_entries().where(F.col(_WRITE) == number))
             .where(F.col("row_count") > OWN_SHARD_ROWS)
@@ -191,16 +189,24 @@ class SeriesStore:
         own = "-1 - pmod(xxhash64(table_name), 1000000007)"
         return f"if(xxhash64(table_name) IN ({hashes}), {own}, {shared})"
 
-    def _record(self, contents: DataFrame, number: int) -> None:
-        entries = contents.withColumn(_WRITE, F.lit(number)).to(StructType.fromDDL(_CONTENTS))
-        entries.write.mode("append").parquet(self._contents_path)
+    def _record(self, contents: DataFrame, number: int) -> int:
+        """Add entries to the contents, and return how many rows they stand for."""
+        path = f"{self._contents_path}/{_WRITE}={number}"
+        contents.to(StructType.fromDDL(_CONTENTS)).write.parquet(path)
+        written = self.spark.read.schema(_CONTENTS).parquet(path)
+        return written.agg(or_zero(F.sum("row_count"))).first()[0]
 
     def _all_entries(self) -> DataFrame:
-        return self.spark.read.schema(_CONTENTS).parquet(self._contents_path)
+        return self.spark.read.schema(f"{_CONTENTS}, {_WRITE} int").parquet(self._contents_path)
 
     def _state(self) -> dict[str, Any]:
-        empty = {"last_write": 0, "unfinished": [], "batches": {}, "has_rebuilds": False}
-        return self._progress.load() or empty
+        return self._progress.load() or {
+            "last_write": 0,
+            "unfinished": [],
+            "batches": {},
+            "rows_appended": 0,
+            "has_rebuilds": False,
+        }
 
     def _is_finished(self) -> Column:
         state, number = self._state(), F.col(_WRITE)
@@ -208,13 +214,14 @@ class SeriesStore:
         return begun & ~number.isin(state["unfinished"]) if state["unfinished"] else begun
 
     @contextmanager
-    def _numbered_write(
-        self, batch: BatchId | None = None, rebuilds: bool = False
-    ) -> Iterator[int]:
+    def _numbered_write(self) -> Iterator[dict[str, Any]]:
+        """Take the next write number. It counts, with any change to the state, if the block ends."""
         state = self._state()
-        number = state["last_write"] = state["last_write"] + 1
-        self._progress.save({**state, "unfinished": [*state["unfinished"], number]})
-        yield number
-        if batch:
-            state["batches"][batch.query] = batch.number
-        self._progress.save({**state, "has_rebuilds": state["has_rebuilds"] or rebuilds})
+        state["last_write"] += 1
+        self._progress.save({**state, "unfinished": [*state["unfinished"], state["last_write"]]})
+        yield state
+        self._progress.save(state)
+
+
+def _is_large(row_count: int, rows: DataFrame) -> bool:
+    return row_count > _LARGE_WRITE_SLICES * slice_rows(rows)

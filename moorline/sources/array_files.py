@@ -1,16 +1,13 @@
 """Delivered array files, decoded in parallel into observation rows and headers.
 
-A fetcher saves each file of the download manifest as ``<file_id>.nc``. Headers are read first.
-Every file is then cut into ranges of rows, which Spark spreads over its tasks, so a large file is
-decoded by many of them and no file is ever held whole.
+A fetcher saves each file of the download manifest under a name that begins ``<file_id>.`` and ends
+``.nc``. Headers are read first. Every file is then cut into ranges of rows, which Spark spreads
+over its tasks, so a large file is decoded by many of them and no file is ever held whole.
 """
 
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -19,6 +16,7 @@ from pyspark.sql.types import StructType
 from moorline.functions.names import base_name
 from moorline.sources import netcdf, schemas
 from moorline.sources.documents import find_files
+from moorline.sources.locations import open_file, ship_with_tasks
 
 RANGE_BYTES = 32 * 1024**2
 _HEADERS = """
@@ -26,21 +24,7 @@ _HEADERS = """
     row_count bigint, header string, error string
 """
 
-# Tasks get this code with their closure, so executors need no installed copy of the package.
-cloudpickle.register_pickle_by_value(netcdf)
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def open_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The Arrow file system of a Hadoop path, and the path within it; for use inside tasks."""
-    if path.startswith("file:"):
-        return pyarrow.fs.LocalFileSystem(), path.removeprefix("file:")
-    return pyarrow.fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))
-
-
-def _open(path: str) -> pa.NativeFile:
-    system, location = open_location(path)
-    return system.open_input_file(location)
+ship_with_tasks(netcdf.__name__)
 
 
 def read_headers(spark: SparkSession, folder: str, listed_files: DataFrame) -> DataFrame:
@@ -51,7 +35,7 @@ def read_headers(spark: SparkSession, folder: str, listed_files: DataFrame) -> D
     schema = to_arrow_schema(StructType.fromDDL(_HEADERS))
 
     def describe(file: dict) -> dict:
-        with _open(file["path"]) as source:
+        with open_file(file["path"]) as source:
             try:
                 opened = netcdf.ArrayFile(source)
             except ValueError as error:
@@ -62,7 +46,8 @@ def read_headers(spark: SparkSession, folder: str, listed_files: DataFrame) -> D
         for batch in batches:
             yield pa.RecordBatch.from_pylist(list(map(describe, batch.to_pylist())), schema)
 
-    files = found.join(streams, "file_id").repartition(spark.sparkContext.defaultParallelism)
+    tasks = spark.sparkContext.defaultParallelism
+    files = found.join(streams, "file_id").repartition(tasks, "path")
     return files.mapInArrow(describe_all, _HEADERS)
 
 
@@ -78,7 +63,7 @@ def read_rows(
 
     def decode(part: dict) -> pa.RecordBatch:
         start, count = part["start"], part["count"]
-        with _open(part["path"]) as source:
+        with open_file(part["path"]) as source:
             opened = netcdf.ArrayFile(source)
             columns = dict(zip((v.name for v in variables), opened.read(variables, start, count)))
         if "obs" not in opened.variables:

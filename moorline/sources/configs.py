@@ -19,6 +19,7 @@ except ImportError:
     yaml = None
 
 _SWITCHES = ("force_harvest", "refresh", "test", "goldcopy")
+_RANGE_KEYS = {"start": "start_dt", "end": "end_dt"}
 _SWITCH_WORDS = {"true": True, "yes": True, "on": True, "false": False, "no": False, "off": False}
 
 
@@ -45,6 +46,8 @@ def _yaml_to_json() -> Callable[[Column], Column]:
                 options = document.get("harvest_options") or {}
                 for switch in set(_SWITCHES).intersection(options):
                     options[switch] = _SWITCH_WORDS.get(str(options[switch]).lower())
+                if custom := options.get("custom_range"):
+                    options["custom_range"] = {_RANGE_KEYS.get(k, k): v for k, v in custom.items()}
                 return json.dumps(document)
             except (yaml.YAMLError, AttributeError, TypeError, ValueError):
                 return None
@@ -60,7 +63,7 @@ def read_configs(
     """The documents below ``folder`` as rows of the ``stream_configs`` table.
 
     With ``streams``, only the files named after those are opened. A broken document gives a row of
-    nulls, for the config checks to report.
+    nulls, for the config checks to report. A custom range may name its ends ``start`` and ``end``.
     """
     escaped = [re.sub(r"([^\w-])", r"\\\1", stream) for stream in streams or ()]
     pattern = ("{" + ",".join(escaped) + "}" if escaped else "*") + CONFIG_SUFFIX

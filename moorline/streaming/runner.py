@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from moorline import filesystem
+from moorline.scratch import materialized
 from moorline.session import session_options
 from moorline.sinks.series_store import BatchId
 from moorline.sinks.workspace import Workspace
@@ -46,14 +47,9 @@ def start(
 
     def write_batch(batch: DataFrame, number: int) -> None:
         query_id = filesystem.read_json(workspace.spark, f"{checkpoint}/metadata")["id"]
-        # A micro-batch is an ordinary table, whose joins and writes want adaptive execution back.
-        with session_options(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
-            batch.persist()
-            try:
-                if batch.count() > 0:
-                    write(batch, BatchId(query_id, number))
-            finally:
-                batch.unpersist()
+        # Written once, the batch can be read again without running the stateful steps again.
+        with materialized(batch, workspace.spark) as rows:
+            write(rows, BatchId(query_id, number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").trigger(**trigger).foreachBatch(write_batch)
