@@ -71,8 +71,9 @@ class Commands:
 
     def request(self) -> DataFrame:
         """Request every stream of some or all instruments, whether configured or not."""
+        options = self.options
         made = requests.produce_requests(
-            self.workspace, self.tables, self.settings, self.options.instruments, self.options.refresh
+            self.workspace, self.tables, self.settings, options.instruments, options.refresh
         )
         return made.select("table_name", "reused", "result.status_url")
 
@@ -95,8 +96,8 @@ class Commands:
         if self.options.refresh:
             flags.refresh_flags(workspace, workspace.stores.read(), limits, self.settings)
             return flags.summarize_flags(workspace.flags.read())
-        added = flags.append_flags(workspace, workspace.stores, limits, self.settings)
-        return flags.summarize_flags(added)
+        marks = flags.append_flags(workspace, workspace.stores, limits, self.settings)
+        return flags.summarize_flags(workspace.flags.read_after(marks))
 
     def availability(self) -> None:
         """Update the hourly, daily and monthly availability documents."""

@@ -44,15 +44,15 @@ def files_in_range(listed_files: DataFrame, start: datetime, end: datetime) -> D
     )
 
 
-def request_listings(request_log: DataFrame, kind: str) -> DataFrame:
-    """The ``listing`` of each ``daily`` or each ``refresh`` request."""
-    return request_log.where(F.col("file_path").endswith(kind)).select("result.listing")
+def requested_entries(listed_files: DataFrame, request_log: DataFrame, kind: str) -> DataFrame:
+    """The entries in the listings of all ``daily`` or of all ``refresh`` requests."""
+    listings = request_log.where(F.col("file_path").endswith(kind)).select("result.listing")
+    return join_lookup(listed_files, listings.distinct(), ["listing"], "left_semi")
 
 
 def requested_files(listed_files: DataFrame, request_log: DataFrame, kind: str) -> DataFrame:
-    """The data files in the listings of all ``daily`` or of all ``refresh`` requests."""
-    listings = request_listings(request_log, kind)
-    return data_files(listed_files.join(listings, "listing", "left_semi"))
+    """The data files among ``requested_entries``."""
+    return data_files(requested_entries(listed_files, request_log, kind))
 
 
 def summarize_listings(listed_files: DataFrame) -> DataFrame:

@@ -42,10 +42,11 @@ def append_flags(
     settings: Settings,
     calculations: Calculations = RANGE_TEST,
 ) -> DataFrame:
-    """Flag the rows after each due stream's mark, move the marks on, and return the new flags.
+    """Flag the rows after each due stream's mark, and move the marks on.
 
     The flag store's own end counts if it is ahead of the status, as after an interrupted run. A
-    stream without a mark is flagged whole, in place of any flags that it has.
+    stream without a mark is flagged whole, in place of any flags that it has. Returns the marks
+    from which it started, so that ``read_after`` on the flag store gives the new flags.
     """
     store = workspace.flags
     store.recover()
@@ -68,7 +69,7 @@ def append_flags(
         _replace(store, new_flags(due.where(starts_over)), due.where(starts_over), settings)
     store.append(new_flags(due.where(~starts_over)))
     _record_marks(workspace, due, settings, only_forward=True)
-    return store.read_after(due)
+    return due.select("table_name", "mark_micros")
 
 
 def refresh_flags(
@@ -106,6 +107,7 @@ def _record_marks(
     ends = coverage.select("table_name", *time_span()).dropna(subset="end_time")
     statuses = with_status(ends, workspace.statuses.current())
     if only_forward:
-        statuses = statuses.where(~is_true(F.col("end_time") <= parse_iso("advanced_qaqc_end_date")))
+        is_recorded = F.col("end_time") <= parse_iso("advanced_qaqc_end_date")
+        statuses = statuses.where(~is_true(is_recorded))
     marked = statuses.withColumn("advanced_qaqc_end_date", iso_text("end_time"))
     workspace.statuses.record(marked, settings.now)

@@ -7,6 +7,7 @@ the result and never an exception, so it can't hold up the others.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +32,18 @@ from moorline.sources.listings import data_files
 from moorline.sources.tables import FleetTables
 
 
+class _Processed(NamedTuple):
+    """The verdict on each file, and the ``result`` of each stream that had one to process."""
+
+    verdicts: DataFrame
+    results: DataFrame
+
+
+def _was_looked_for() -> Column:
+    """Whether a stream got as far as having its delivery looked for."""
+    return outcome_in("PENDING", *deliveries.READY_OUTCOMES, *deliveries.FAILED_OUTCOMES)
+
+
 @dataclass(frozen=True)
 class Harvest:
     """One run over the priority instruments, or over the named ``streams``.
@@ -62,32 +75,18 @@ class Harvest:
         has_store = current_stores(workspace.stores, stores).select(
             "table_name", F.lit(True).alias("has_store")
         )
-        run = self._refuse(
-            self._triage(refreshing=False).join(has_store, "table_name", "left"),
+        refusal = first_case(
             # Appending a whole series to itself would double the store.
             (F.col("data_response").endswith("refresh"), "REFRESH_PAYLOAD"),
             (F.col("has_store").isNull(), "NEEDS_REFRESH"),
         )
+        run = self._triage(refreshing=False).join(has_store, "table_name", "left")
+        done = self._advance("daily_harvest", run.withColumn("refusal", refusal), self._append)
 
-        def append(files: DataFrame) -> DataFrame:
-            verdicts = append_files(workspace, self._landed(), files, stores)
-            self._take_over_attributes(verdicts)
-            is_new = (F.col("verdict") == ACCEPTED) & ~F.col("was_stored")
-            return (
-                files.join(verdicts, ["table_name", "file_id"], "left")
-                .groupBy("table_name")
-                .agg(
-                    F.coalesce(F.min("stream_error"), F.lit("APPENDED")).alias("result"),
-                    F.sum(F.when(is_new, F.col("row_count"))).alias("rows_appended"),
-                )
-            )
-
-        done = self._advance("daily_harvest", run, append, success="APPENDED")
-        flags.append_flags(
-            workspace, workspace.stores, self._limits(done), self.settings, self.calculations
-        )
+        limits = self._limits(done.where(~outcome_in("INVALID")))
+        flags.append_flags(workspace, workspace.stores, limits, self.settings, self.calculations)
         rows_appended = or_zero("rows_appended").alias("rows_appended")
-        return done.select("table_name", "outcome", rows_appended, time_span()[1])
+        return done.select("table_name", "outcome", rows_appended, *time_span()).drop("start_time")
 
     def run_refresh(self) -> DataFrame:
         """Request or rebuild the whole series of every stream that is to be refreshed.
@@ -96,25 +95,13 @@ class Harvest:
         """
         workspace = self.workspace
         workspace.recover()
-        run = self._refuse(self._triage(refreshing=True))
-
-        def rebuild(files: DataFrame) -> DataFrame:
-            verdicts = rebuild_stores(
-                workspace,
-                self._landed(),
-                files,
-                self.settings,
-                drop_empty_flags=self.drop_empty_flags,
-            )
-            self._take_over_attributes(verdicts)
-            result = F.coalesce(F.min("stream_error"), F.lit("REFRESHED"))
-            return verdicts.groupBy("table_name").agg(result.alias("result"))
-
+        run = self._triage(refreshing=True).withColumn("refusal", F.lit(None).cast("string"))
         caches = deliveries.newest_caches(self.tables.listed_files)
-        done = self._advance("refresh_harvest", run, rebuild, success="REFRESHED", caches=caches)
+        done = self._advance("refresh_harvest", run, self._rebuild, caches)
+
         rebuilt = done.where(outcome_in("REFRESHED") & F.col("derive_flags"))
-        rows = workspace.stores.read(rebuilt)
-        flags.refresh_flags(workspace, rows, self._limits(rebuilt), self.settings, self.calculations)
+        rows, limits = workspace.stores.read(rebuilt), self._limits(rebuilt)
+        flags.refresh_flags(workspace, rows, limits, self.settings, self.calculations)
         row_count = or_zero("row_count").alias("row_count")
         return done.select("table_name", "outcome", row_count, *time_span())
 
@@ -149,73 +136,90 @@ class Harvest:
             .withColumn("outcome", outcome)
         )
 
-    @staticmethod
-    def _refuse(run: DataFrame, *refusals: tuple[Column, str]) -> DataFrame:
-        """Fix the run's plan, with a ``refusal`` for ready deliveries that mustn't be processed."""
-        refusal = first_case(*refusals) if refusals else F.lit(None).cast("string")
-        is_ready = outcome_in(*deliveries.READY_OUTCOMES)
-        return materialize(run.withColumns({"is_ready": is_ready, "refusal": refusal}))
-
     def _advance(
         self,
         report: str,
         run: DataFrame,
-        process: Callable[[DataFrame], DataFrame],
-        success: str,
+        process: Callable[[DataFrame], _Processed],
         caches: DataFrame | None = None,
     ) -> DataFrame:
         """Place the due requests, ``process`` the ready files, and record every stream's status.
 
-        ``process`` gives a ``result`` for each stream that had something to process. Returns the
-        run with final outcomes and the stores' coverage, which is also saved as ``report``.
+        A ready delivery with a ``refusal`` isn't processed. Returns the run with final outcomes and
+        the stores' coverage, which is also saved as ``report``.
         """
-        workspace, settings = self.workspace, self.settings
-        looked_for = outcome_in("PENDING", *deliveries.READY_OUTCOMES, *deliveries.FAILED_OUTCOMES)
-        is_ready = F.col("is_ready")
+        workspace, is_ready = self.workspace, F.col("is_ready")
         is_processed = is_ready & F.col("refusal").isNull()
-        checked = status.change_where(
-            run,
-            (looked_for, deliveries.status_after_readiness()),
-            # A delivery that failed for good is closed, so that the next run asks again.
-            (looked_for, {"data_check": ~outcome_in(*deliveries.FAILED_OUTCOMES)}),
-            (is_processed, {"process_status": "pending"}),
+        run = materialize(
+            status.change_where(
+                run.withColumn("is_ready", outcome_in(*deliveries.READY_OUTCOMES)),
+                (_was_looked_for(), deliveries.status_after_readiness()),
+                # A delivery that failed for good is closed, so that the next run asks again.
+                (_was_looked_for(), {"data_check": ~outcome_in(*deliveries.FAILED_OUTCOMES)}),
+                (is_processed, {"process_status": "pending"}),
+            )
         )
-
-        def request_and_record() -> None:
-            to_request = run.where(outcome_in("REQUEST"))
-            changed = [
-                place_requests(workspace, self.tables, to_request, settings, caches),
-                status.repair_vanished_requests(run.where(outcome_in("RESPONSE_MISSING"))),
-            ]
-            writes = checked.where(looked_for).select(*STATUS_COLUMNS)
-            for statuses in changed:
-                writes = writes.union(statuses.select(*STATUS_COLUMNS))
-            workspace.statuses.record(writes, settings.now)
-
         listed = self.tables.listed_files.join(
             run.where(is_processed), ["table_name", "listing"], "left_semi"
         )
-        results, _ = run_together(
-            workspace.spark, lambda: process(data_files(listed)), request_and_record
+        processed, _ = run_together(
+            workspace.spark,
+            lambda: process(data_files(listed)),
+            lambda: self._request_and_record(run, caches),
         )
+        if self.overwrite_attributes:
+            self._take_over_attributes(processed.verdicts)
 
         final = F.coalesce("refusal", "result", F.lit("NO_FILES"))
         done = workspace.reports.save_table(
             report,
-            checked.join(results, "table_name", "left")
+            run.join(processed.results, "table_name", "left")
             .join(workspace.stores.coverage(), "table_name", "left")
             .withColumn("outcome", F.when(is_ready, final).otherwise(F.col("outcome"))),
         )
         # A refresh delivery that the nightly run refused stays open for the refresh run.
         closed = status.close_harvests(
             done.where(is_ready & ~outcome_in("REFRESH_PAYLOAD")),
-            settings,
-            processed=outcome_in(success),
+            self.settings,
+            processed=outcome_in("APPENDED", "REFRESHED"),
             refreshed=F.col("refresh"),
         )
-        workspace.statuses.record(closed, settings.now)
+        workspace.statuses.record(closed, self.settings.now)
         return done
 
+    def _request_and_record(self, run: DataFrame, caches: DataFrame | None) -> None:
+        to_request = run.where(outcome_in("REQUEST"))
+        only_reset = F.col("refresh") & outcome_in("ERROR_DISCONTINUED")
+        changed = [
+            place_requests(self.workspace, self.tables, to_request, self.settings, caches),
+            status.repair_vanished_requests(run.where(outcome_in("RESPONSE_MISSING"))),
+            run.where(_was_looked_for() | only_reset),
+        ]
+        writes = union_all(statuses.select(*STATUS_COLUMNS) for statuses in changed)
+        self.workspace.statuses.record(writes, self.settings.now)
+
+    def _append(self, files: DataFrame) -> _Processed:
+        verdicts = append_files(self.workspace, self._landed(), files, self.tables.stores)
+        is_new = (F.col("verdict") == ACCEPTED) & ~F.col("was_stored")
+        # A stream whose files haven't landed has no verdicts, and appends nothing.
+        streams = union_all([files.select("table_name"), verdicts]).groupBy("table_name")
+        results = streams.agg(
+            F.coalesce(F.min("stream_error"), F.lit("APPENDED")).alias("result"),
+            F.sum(F.when(is_new, F.col("row_count"))).alias("rows_appended"),
+        )
+        return _Processed(verdicts, results)
+
+    def _rebuild(self, files: DataFrame) -> _Processed:
+        verdicts = rebuild_stores(
+            self.workspace,
+            self._landed(),
+            files,
+            self.settings,
+            drop_empty_flags=self.drop_empty_flags,
+        )
+        result = F.coalesce(F.min("stream_error"), F.lit("REFRESHED"))
+        return _Processed(verdicts, verdicts.groupBy("table_name").agg(result.alias("result")))
+
     def _landed(self) -> DataFrame:
         landed = self.tables.observations
         if not self.pad_axes:
@@ -224,14 +228,13 @@ class Harvest:
         return pad_axes(landed, materialize(sizes)).drop("padded")
 
     def _limits(self, streams: DataFrame) -> DataFrame:
-        valid = streams.where(~outcome_in("INVALID"))
         limits = sheets.calculation_limits(self.tables.sheet_rows)
-        return limits.join(valid, "table_name", "left_semi")
+        return limits.join(streams, "table_name", "left_semi")
 
     def _take_over_attributes(self, verdicts: DataFrame) -> None:
-        if self.overwrite_attributes:
-            stored = verdicts.where(F.col("verdict") == ACCEPTED)
-            listed = self.tables.listed_files.join(stored, "file_id", "left_semi")
-            maintenance.overwrite_attributes(
-                self.workspace, listed, self.tables.stores, self.tables.request_log, self.settings
-            )
+        workspace, tables = self.workspace, self.tables
+        stored = verdicts.where(F.col("verdict") == ACCEPTED)
+        listed = tables.listed_files.join(stored, "file_id", "left_semi")
+        maintenance.overwrite_attributes(
+            workspace, listed, tables.stores, workspace.requests.read(), self.settings
+        )

@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+PARALLELISM_OPTION = "spark.moorline.parallelism"
+_LEAST_ELASTIC_PARALLELISM = 256
+
 RECOMMENDED_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -29,6 +32,18 @@ def build_session(name: str = "moorline", options: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
 
 
+def parallelism(spark: SparkSession) -> int:
+    """How many shards new tables get, and how many tasks read single files.
+
+    By default that is the number of cores. A cluster that adds executors on demand starts with
+    next to none, so it is never taken to be small.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    if spark.conf.get("spark.dynamicAllocation.enabled", "false").lower() == "true":
+        cores = max(cores, _LEAST_ELASTIC_PARALLELISM)
+    return int(spark.conf.get(PARALLELISM_OPTION, str(cores)))
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set SQL options for the length of a block, then put the earlier values back."""

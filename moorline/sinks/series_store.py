@@ -25,7 +25,7 @@ from moorline.functions.times import MICROS_PER_SECOND, SECONDS_FROM_1900_TO_197
 from moorline.operators.coverage import merge_coverage, rows_after, summarize_times
 from moorline.operators.lookups import join_lookup
 from moorline.operators.ordering import slice_rows
-from moorline.session import no_rows
+from moorline.session import no_rows, parallelism
 from moorline.sinks.sharded_table import SHARD, Layout, ShardedTable, hash_shard
 
 # A stream with more rows gets its own folder, so that no neighbour's refresh rewrites it.
@@ -181,7 +181,7 @@ class SeriesStore:
             .where(F.col("row_count") > OWN_SHARD_ROWS)
             .orderBy(F.desc("row_count"))
             .select(F.xxhash64("table_name"))
-            .take(self.spark.sparkContext.defaultParallelism)
+            .take(parallelism(self.spark))
         )
         if not largest:
             return shared
@@ -215,7 +215,7 @@ class SeriesStore:
 
     @contextmanager
     def _numbered_write(self) -> Iterator[dict[str, Any]]:
-        """Take the next write number. It counts, with any change to the state, if the block ends."""
+        """Take the next write number. It counts, as do changes to the state, once done."""
         state = self._state()
         state["last_write"] += 1
         self._progress.save({**state, "unfinished": [*state["unfinished"], state["last_write"]]})

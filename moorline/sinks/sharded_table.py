@@ -18,7 +18,7 @@ from moorline import filesystem
 from moorline.functions.columns import is_among
 from moorline.operators.lookups import join_lookup
 from moorline.operators.ordering import slice_rows, with_slices
-from moorline.session import no_rows
+from moorline.session import no_rows, parallelism
 from moorline.sinks.outputs import FORMAT_OPTIONS
 
 log = logging.getLogger(__name__)
@@ -40,8 +40,8 @@ class Layout:
 
 
 def hash_shard(spark: SparkSession, *key: str) -> str:
-    """A ``shard_by`` that spreads keys evenly over as many shards as the cluster has cores."""
-    return f"pmod(xxhash64({', '.join(key)}), {spark.sparkContext.defaultParallelism})"
+    """A ``shard_by`` that spreads keys evenly over the default number of shards."""
+    return f"pmod(xxhash64({', '.join(key)}), {parallelism(spark)})"
 
 
 class ShardedTable:
@@ -120,7 +120,8 @@ class ShardedTable:
         layout, shards = self.widen(rows.schema), self.shards_of(keys)
         if not shards:
             return
-        kept = join_lookup(self.scan().where(is_among(SHARD, shards)), keys, keys.columns, "left_anti")
+        touched = self.scan().where(is_among(SHARD, shards))
+        kept = join_lookup(touched, keys, keys.columns, "left_anti")
         merged = kept.unionByName(self.with_shard(rows), allowMissingColumns=True)
 
         staging = filesystem.OwnFolder(self.spark, self._staging_path, "rewrite")

@@ -14,11 +14,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moorline.functions.names import base_name
+from moorline.session import parallelism
 from moorline.sources import netcdf, schemas
 from moorline.sources.documents import find_files
 from moorline.sources.locations import open_file, ship_with_tasks
 
 RANGE_BYTES = 32 * 1024**2
+# Columns whose variable has another name in the files.
+VARIABLE_NAMES = {"time_s": "time"}
 _HEADERS = """
     file_id bigint, table_name string, path string, length bigint,
     row_count bigint, header string, error string
@@ -27,10 +30,13 @@ _HEADERS = """
 ship_with_tasks(netcdf.__name__)
 
 
-def read_headers(spark: SparkSession, folder: str, listed_files: DataFrame) -> DataFrame:
-    """Each listed file in ``folder`` with its ``header`` and ``row_count``, or else its ``error``."""
+def read_headers(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
+    """Each file in ``folder`` with its ``header`` and ``row_count``, or else its ``error``.
+
+    ``manifest`` gives the ``table_name`` of every ``file_id`` that is to be read.
+    """
     file_id = F.substring_index(base_name("path"), ".", 1).try_cast("bigint")
-    streams = listed_files.select("file_id", "table_name").distinct()
+    streams = manifest.select("file_id", "table_name").distinct()
     found = find_files(spark, folder, "*.nc").select(file_id.alias("file_id"), "path", "length")
     schema = to_arrow_schema(StructType.fromDDL(_HEADERS))
 
@@ -46,8 +52,7 @@ def read_headers(spark: SparkSession, folder: str, listed_files: DataFrame) -> D
         for batch in batches:
             yield pa.RecordBatch.from_pylist(list(map(describe, batch.to_pylist())), schema)
 
-    tasks = spark.sparkContext.defaultParallelism
-    files = found.join(streams, "file_id").repartition(tasks, "path")
+    files = found.join(streams, "file_id").repartition(parallelism(spark), "path")
     return files.mapInArrow(describe_all, _HEADERS)
 
 
@@ -59,13 +64,14 @@ def read_rows(
     ``obs`` is the file's variable of that name, or else the row's position in the file.
     """
     target = to_arrow_schema(StructType.fromDDL(schema))
-    variables = [field for field in target if field.name not in ("file_id", "table_name")]
+    names = [name for name in target.names if name not in ("file_id", "table_name")]
+    variables = [target.field(name).with_name(VARIABLE_NAMES.get(name, name)) for name in names]
 
     def decode(part: dict) -> pa.RecordBatch:
         start, count = part["start"], part["count"]
         with open_file(part["path"]) as source:
             opened = netcdf.ArrayFile(source)
-            columns = dict(zip((v.name for v in variables), opened.read(variables, start, count)))
+            columns = dict(zip(names, opened.read(variables, start, count)))
         if "obs" not in opened.variables:
             columns["obs"] = pa.array(range(start, start + count), pa.int64())
         for name in ("file_id", "table_name"):
@@ -84,5 +90,5 @@ def read_rows(
         .withColumn("count", F.least(range_rows, rows - start))
         .select("file_id", "table_name", "path", "start", "count")
     )
-    tasks = headers.sparkSession.sparkContext.defaultParallelism
+    tasks = parallelism(headers.sparkSession)
     return ranges.repartition(tasks, "file_id", "start").mapInArrow(decode_all, schema)

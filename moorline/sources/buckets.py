@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from moorline import filesystem
 from moorline.scratch import materialize
-from moorline.session import union_all
+from moorline.session import parallelism, union_all
 from moorline.sources import schemas
 from moorline.sources.locations import open_file, open_location
 
@@ -23,7 +23,7 @@ METADATA_DOCUMENT = ".zmetadata"
 
 
 def list_bucket(spark: SparkSession, root: str, bucket_name: str) -> DataFrame:
-    """Everything below ``root`` as rows of ``bucket_objects``, listed in parallel level by level."""
+    """Everything below ``root`` as ``bucket_objects``, listed in parallel level by level."""
     qualified = filesystem.qualified(spark, root).rstrip("/")
     schema = to_arrow_schema(StructType.fromDDL(schemas.BUCKET_OBJECTS))
 
@@ -47,7 +47,7 @@ def list_bucket(spark: SparkSession, root: str, bucket_name: str) -> DataFrame:
     levels = []
     folders = spark.range(1).select(F.lit("").alias("object_key"))
     while not folders.isEmpty():
-        spread = folders.repartition(spark.sparkContext.defaultParallelism, "object_key")
+        spread = folders.repartition(parallelism(spark), "object_key")
         levels.append(materialize(spread.mapInArrow(list_folders, schemas.BUCKET_OBJECTS)))
         folders = levels[-1].where(F.col("kind") == "directory").select("object_key")
     return union_all(levels)
@@ -70,8 +70,9 @@ def read_store_documents(objects: DataFrame, root: str) -> DataFrame:
         return pa.array(map(read, keys.to_pylist()), pa.binary())
 
     folder = F.substring_index("object_key", "/", 1)
-    documents = objects.where(F.col("object_key") == F.concat(folder, F.lit(f"/{METADATA_DOCUMENT}")))
-    return documents.repartition(spark.sparkContext.defaultParallelism, "object_key").select(
+    document_key = F.concat(folder, F.lit(f"/{METADATA_DOCUMENT}"))
+    documents = objects.where(F.col("object_key") == document_key)
+    return documents.repartition(parallelism(spark), "object_key").select(
         folder.alias("table_name"),
         F.lit(None).cast("array<double>").alias("bin"),
         content("object_key").cast("string").alias("store_json"),

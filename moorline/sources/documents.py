@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moorline import filesystem
-from moorline.session import session_options
+from moorline.session import parallelism, session_options
 
 
 def _listing_options(spark: SparkSession) -> dict[str, str]:
     """By default Spark lists a tree with one task per folder, which is slow for tiny folders."""
-    tasks = str(spark.sparkContext.defaultParallelism)
+    tasks = str(parallelism(spark))
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
 
 

@@ -61,7 +61,8 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _in_order_of_arrival(documents: DataFrame) -> DataFrame:
-    return along(materialize(documents), [], ["modified_micros", "relative_path"], arrival=position())
+    order = ["modified_micros", "relative_path"]
+    return along(materialize(documents), [], order, arrival=position())
 
 
 def read_instruments(spark: SparkSession, contents_path: str, inventory_path: str) -> DataFrame:
@@ -102,10 +103,11 @@ def read_statuses(spark: SparkSession, folder: str) -> DataFrame:
 def read_requests(spark: SparkSession, folder: str, requests_root: str) -> DataFrame:
     """``request_log`` from a copy of the folder at ``requests_root``: one JSON file per request."""
     result = F.col("document.result")
+    copied = ("download_catalog", "status_url", "request_dt", "status_code", "reason")
     with_listing = F.struct(
         result["request_id"],
         base_name(result["download_catalog"]),
-        *[result[n] for n in ("download_catalog", "status_url", "request_dt", "status_code", "reason")],
+        *[result[name] for name in copied],
     )
     return _as_table(
         _documents(spark, folder).withColumn("document", F.from_json("text", _REQUEST)),
@@ -133,14 +135,15 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _number_or_text(cell: Column) -> Column:
+    return F.when(cell.rlike(_JSON_NUMBER), F.parse_json(cell)).otherwise(cell.cast("variant"))
+
+
 def _read_sheet(spark: SparkSession, name: str, path: str) -> DataFrame:
     rows = spark.read.csv(path, header=True, multiLine=True, escape='"')
     cells = {heading: F.col(f"`{heading.replace('`', '``')}`") for heading in rows.columns}
     key = cells.pop(next((h for h in _KEY_HEADINGS if h in cells), rows.columns[0]))
-    typed = [
-        F.when(cell.rlike(_JSON_NUMBER), F.parse_json(cell)).otherwise(cell.cast("variant")).alias(h)
-        for h, cell in cells.items()
-    ]
+    typed = [_number_or_text(cell).alias(heading) for heading, cell in cells.items()]
     return rows.select(
         F.lit(name).alias("sheet"),
         # A multi-line file is read by one task from top to bottom, so this is its row order.
@@ -151,7 +154,7 @@ def _read_sheet(spark: SparkSession, name: str, path: str) -> DataFrame:
 
 
 def read_sheets(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """``sheet_rows`` from one CSV file per sheet name. Cells that read as numbers become numbers."""
+    """``sheet_rows`` from one CSV file per sheet name, with numeric cells as numbers."""
     rows = materialize(union_all(_read_sheet(spark, name, path) for name, path in paths.items()))
     numbered = along(rows, [], ["sheet", "line"], line_id=position())
     return _as_table(numbered, schemas.SHEET_ROWS, "line_id", "sheet", "key", "cells")

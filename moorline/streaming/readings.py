@@ -8,7 +8,7 @@ from moorline.functions.times import has_valid_time, hour_number
 from moorline.operators.calculations import RANGE_TEST, Calculations
 from moorline.operators.cleaning import ROW_KEY, clean_observations, distinct_rows
 from moorline.operators.coverage import rows_after
-from moorline.operators.deliveries import request_listings
+from moorline.operators.deliveries import requested_entries
 from moorline.operators.lookups import join_lookup
 from moorline.plans.flags import flag_marks
 from moorline.scratch import materialize
@@ -34,7 +34,7 @@ def start_appending(
     Rows without a time go to the workspace's quarantine with a ``reason``. So do those of refresh
     deliveries, which repeat a whole series.
     """
-    in_refresh = listed_files.join(request_listings(request_log, "refresh"), "listing", "left_semi")
+    in_refresh = requested_entries(listed_files, request_log, "refresh")
     refused = materialize(
         in_refresh.select("file_id", F.lit("REFRESH_PAYLOAD").alias("reason")).distinct()
     )
@@ -115,15 +115,16 @@ def start_duplicate_alerts(
 ) -> StreamingQuery:
     """Keep one alert per stream and time that came at several positions, in any files.
 
-    A streaming aggregate can't count distinct values, and a set of files per time could grow without
-    bound. Each row is therefore followed by a sighting of its file, without a position. Once both
-    are deduplicated, plain counts give positions and files.
+    A streaming aggregate can't count distinct values, and a set of files per time could grow
+    without bound. Each row is therefore followed by a sighting of its file, without a position.
+    Once both are deduplicated, plain counts give positions and files.
     """
     table, key = duplicate_alerts_table(workspace), ["table_name", "time_s"]
     with_and_without_position = F.explode(F.array("obs", F.lit(None))).alias("obs")
     alerts = (
         landed.where(has_valid_time())
         .select(*key, "file_id", with_and_without_position)
+        # State compares keys by their bits, which would tell -0.0 from 0.0.
         .withColumn("time_s", F.abs("time_s"))
         .dropDuplicates(["time_s", *ROW_KEY])
         .groupBy(*key)

@@ -7,12 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moorline import filesystem
 from moorline.scratch import materialized
-from moorline.session import session_options
+from moorline.session import parallelism, session_options
 from moorline.sinks.series_store import BatchId
 from moorline.sinks.workspace import Workspace
 from moorline.sources import schemas
 
-# Recognising a row that lands again takes a key for every row seen, which must not live on the heap.
+_PARTITIONS_OPTION = "spark.sql.shuffle.partitions"
+# Recognising a row that lands again takes a key for every row seen: too much for the heap.
 _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,15 +44,17 @@ def start(
     With an ``interval`` such as ``"1 minute"`` the query runs until it is stopped. Without one it
     works off what has landed and ends.
     """
-    checkpoint = f"{workspace.root}/checkpoints/{name}"
+    spark, checkpoint = workspace.spark, f"{workspace.root}/checkpoints/{name}"
 
     def write_batch(batch: DataFrame, number: int) -> None:
-        query_id = filesystem.read_json(workspace.spark, f"{checkpoint}/metadata")["id"]
+        query_id = filesystem.read_json(spark, f"{checkpoint}/metadata")["id"]
         # Written once, the batch can be read again without running the stateful steps again.
-        with materialized(batch, workspace.spark) as rows:
+        with materialized(batch, spark) as rows:
             write(rows, BatchId(query_id, number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = changes.writeStream.outputMode("update").trigger(**trigger).foreachBatch(write_batch)
-    with session_options(workspace.spark, _STATE_OPTIONS):
+    # State keeps its first partitioning for good, and Spark's default has nothing to do with size.
+    partitions = spark.conf.get(_PARTITIONS_OPTION, None) or str(parallelism(spark))
+    with session_options(spark, {**_STATE_OPTIONS, _PARTITIONS_OPTION: partitions}):
         return writer.option("checkpointLocation", checkpoint).start()

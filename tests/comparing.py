@@ -1,5 +1,6 @@
 """Comparing results as multisets of rows."""
 
+import json
 import math
 from collections.abc import Iterable
 from pathlib import Path
@@ -23,6 +24,17 @@ def run_sql(statement: str, folder: str) -> tuple[list[str], list[tuple]]:
         return [column[0] for column in result.description], result.fetchall()
 
 
+def data_files_in(folder: str) -> set[Path]:
+    """The Parquet and JSON files that Spark has written below a folder."""
+    return set(Path(folder).rglob("part-*"))
+
+
+def documents_in(folder: str) -> list[Any]:
+    """The JSON documents below a folder, in file order, read without Spark."""
+    texts = [path.read_bytes() for path in sorted(data_files_in(folder))]
+    return [json.loads(line) for text in texts for line in text.splitlines()]
+
+
 def _plain(value: Any) -> Any:
     if isinstance(value, dict):
         value = list(value.values())
