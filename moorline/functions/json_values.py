@@ -1,7 +1,8 @@
 """Strictly typed access to JSON text, by way of Spark's variant type.
 
 The source's services send cut-off bodies, HTML and members of the wrong type. ``from_json`` would
-salvage half a document and turn numbers into strings; here both give null.
+salvage half a document and turn numbers into strings; here both give null. The accessors take a
+variant and the member names that lead to the wanted value, or none for the variant itself.
 """
 
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from moorline.functions.columns import ColumnOrName, as_column, bind, first_case
 
 _END_MARK = "end of the moorline document"
+_WHITE_SPACE = " \t\r\n"
+_EMPTY_OBJECT = r"\A[ \t\r\n]*\{[ \t\r\n]*\}"
 _WHOLE_DECIMAL = r"\ADECIMAL\((\d|1[0-8]),0\)"
 
 
@@ -29,32 +32,48 @@ def parse(text: ColumnOrName) -> Column:
     )
 
 
-def _path(names: tuple[str, ...]) -> str:
-    return "$" + "".join(f"['{name}']" for name in names)
+def parse_object(text: ColumnOrName) -> Column:
+    """Like ``parse``, for large documents whose members are read by name; null for non-objects.
 
+    The mark becomes the object's last member, which saves copying the document out of an array.
+    """
+    trimmed = F.rtrim(text, F.lit(_WHITE_SPACE))
+    comma = F.when(trimmed.rlike(_EMPTY_OBJECT), "").otherwise(",")
+    marked = F.concat(F.left(trimmed, F.length(trimmed) - 1), comma, F.lit(f'"{_END_MARK}":0}}'))
+    parsed = F.when(trimmed.endswith("}"), F.try_parse_json(marked))
+    return bind(parsed, lambda document: F.when(has_member(document, _END_MARK), document))
+
+
+def _get(value: ColumnOrName, names: tuple[str, ...], sql_type: str) -> Column:
+    return F.try_variant_get(value, "$" + "".join(f"['{name}']" for name in names), sql_type)
+
+
+def _type_of(value: ColumnOrName, names: tuple[str, ...]) -> Column:
+    return F.schema_of_variant(_get(value, names, "variant") if names else as_column(value))
 
-def member(value: ColumnOrName, *names: str) -> Column:
-    """The variant found by following member names; the value itself without names."""
-    return F.try_variant_get(value, _path(names), "variant") if names else as_column(value)
+
+def _only(value: ColumnOrName, names: tuple[str, ...], sql_type: str) -> Column:
+    return F.when(_type_of(value, names) == sql_type, _get(value, names, sql_type))
+
+
+def has_member(value: ColumnOrName, *names: str) -> Column:
+    """Whether following the member names leads to anything, be it JSON null."""
+    return _get(value, names, "variant").isNotNull()
 
 
 def members(value: ColumnOrName, *names: str) -> Column:
     """An object as a map of variants; null for any other value."""
-    return F.try_variant_get(value, _path(names), "map<string,variant>")
+    return _get(value, names, "map<string,variant>")
 
 
 def elements(value: ColumnOrName, *names: str) -> Column:
     """An array as an array of variants; null for any other value."""
-    return F.try_variant_get(value, _path(names), "array<variant>")
-
-
-def _scalar(value: Column, sql_type: str) -> Column:
-    return F.when(F.schema_of_variant(value) == sql_type, value.try_cast(sql_type))
+    return _get(value, names, "array<variant>")
 
 
 def text(value: ColumnOrName, *names: str) -> Column:
     """A JSON string; null for any other value."""
-    return _scalar(member(value, *names), "STRING")
+    return _only(value, names, "STRING")
 
 
 def texts(value: ColumnOrName, *names: str) -> Column:
@@ -64,26 +83,25 @@ def texts(value: ColumnOrName, *names: str) -> Column:
 
 def integer(value: ColumnOrName, *names: str) -> Column:
     """A JSON integer of up to 64 bits; null for any other value."""
-    return _scalar(member(value, *names), "BIGINT")
+    return _only(value, names, "BIGINT")
 
 
 def boolean(value: ColumnOrName, *names: str) -> Column:
     """A JSON boolean; null for any other value."""
-    return _scalar(member(value, *names), "BOOLEAN")
+    return _only(value, names, "BOOLEAN")
 
 
 def number(value: ColumnOrName, *names: str) -> Column:
     """A JSON number as a double; null for any other value."""
-    found = member(value, *names)
-    is_number = F.schema_of_variant(found).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, found.try_cast("double"))
+    is_number = _type_of(value, names).rlike(r"\A(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, _get(value, names, "double"))
 
 
-def plain_text(value: Column) -> Column:
+def plain_text(value: ColumnOrName, *names: str) -> Column:
     """A string as it is, JSON null as null, and anything else as JSON."""
-    written = value.try_cast("string")
+    written = _get(value, names, "string")
     # A variant prints 3.0 as 3, but still tells it from an integer by its type.
-    lost_its_point = F.schema_of_variant(value).rlike(_WHOLE_DECIMAL)
+    lost_its_point = _type_of(value, names).rlike(_WHOLE_DECIMAL)
     return first_case((lost_its_point, F.concat(written, F.lit(".0"))), otherwise=written)
 
 
@@ -102,9 +120,8 @@ def plain_texts(text: ColumnOrName, value: ColumnOrName) -> Column:
 
 def attribute(value: ColumnOrName, *names: str) -> Column:
     """An attribute as text: like ``plain_text``, but a list has its elements joined by commas."""
-    found = member(value, *names)
-    listed = F.array_join(F.transform(elements(found), plain_text), ",")
-    return F.coalesce(listed, plain_text(found))
+    listed = F.transform(elements(value, *names), lambda element: plain_text(element))
+    return F.coalesce(F.array_join(listed, ","), plain_text(value, *names))
 
 
 def attributes(value: ColumnOrName, *names: str) -> Column:

@@ -60,7 +60,7 @@ def sensor_timestamp(time_s: ColumnOrName = "time_s") -> Column:
 
 def from_micros(micros: ColumnOrName) -> Column:
     """Microseconds since 1970 as a timestamp."""
-    return F.timestamp_add("MICROSECOND", micros, timestamp_literal(_EPOCH))
+    return timestamp_literal(_EPOCH) + as_column(micros) * F.expr("INTERVAL '0.000001' SECOND")
 
 
 def from_millis(millis: ColumnOrName) -> Column:
@@ -86,8 +86,8 @@ def parse_iso(text: ColumnOrName) -> Column:
     Accepted is a date, optionally with a time of day, a fraction and ``Z`` or an offset.
     """
     local = F.regexp_substr(text, F.lit(_ISO_WITHOUT_ZONE)).try_cast("timestamp_ntz")
-    offset = F.coalesce(F.regexp_substr(text, F.lit(rf"{_OFFSET}\z")), F.lit("00:00"))
-    return local - offset.cast("interval hour to minute")
+    offset = F.regexp_substr(text, F.lit(rf"{_OFFSET}\z")).cast("interval hour to minute")
+    return local - F.coalesce(offset, F.expr("INTERVAL '00:00' HOUR TO MINUTE"))
 
 
 def is_malformed_date(text: ColumnOrName) -> Column:

@@ -17,7 +17,7 @@ from moorline.functions.times import (
     sensor_micros,
 )
 from moorline.operators.lookups import join_lookup
-from moorline.operators.ordering import along, previous
+from moorline.operators.ordering import along, previous, series_order
 from moorline.scratch import materialize
 
 # A quantile sketch of accuracy a is off by at most n / a places.
@@ -30,13 +30,13 @@ _CYCLE_TOLERANCE = 1e-6
 
 def sampling_intervals(rows: DataFrame) -> DataFrame:
     """Per stream, the median, 95th percentile and longest step between its distinct times."""
-    times = rows.where(has_valid_time()).select("table_name", sensor_micros().alias("at"))
-    stepped = along(
-        times.distinct(), ["table_name"], ["at"], sample_from=times, before=previous("at")
-    )
-    step = F.col("at") - F.col("before")
+    order = series_order(rows)
+    times = rows.where(has_valid_time()).select("table_name", *order)
+    stepped = along(times, ["table_name"], order, before=previous("time_s"))
+    step = F.col("step")
     summary = (
-        stepped.dropna(subset="before")
+        stepped.withColumn("step", sensor_micros() - sensor_micros("before"))
+        .where(step > 0)
         .groupBy("table_name")
         .agg(
             F.count("*").alias("intervals"),

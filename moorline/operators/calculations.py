@@ -18,20 +18,13 @@ from moorline.functions import readings
 from moorline.functions.columns import first_case
 from moorline.functions.times import has_valid_time
 from moorline.operators.lookups import join_lookup
-from moorline.operators.ordering import along, following, position, previous
+from moorline.operators.ordering import along, following, position, previous, series_order
 
 Calculation = Callable[[DataFrame], DataFrame]
 
-# Imported rows are told apart by row_id, and appended ones by file_id and obs.
-_IDENTITY = ("row_id", "file_id", "obs")
 _SPIKE_TOLERANCE = 1e-9
 
 
-def series_order(rows: DataFrame) -> list[str]:
-    """The columns that put a stream's readings in order and tell them apart."""
-    return ["time_s", *[name for name in _IDENTITY if name in rows.columns]]
-
-
 @dataclass(frozen=True)
 class _Registration:
     name: str

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moorline.functions.columns import is_true, or_zero
 from moorline.functions.times import has_valid_time, sensor_micros, sensor_timestamp, valid_time
 from moorline.operators.lookups import join_lookup
-from moorline.sources.store_metadata import has_time_variable, parsed_stores
+from moorline.sources.store_metadata import has_variable, store_documents
 
 
 def summarize_times(rows: DataFrame, *keys: str) -> DataFrame:
@@ -55,7 +55,7 @@ def rows_after(rows: DataFrame, marks: DataFrame) -> DataFrame:
 
 def time_coverage(coverage: DataFrame, stores: DataFrame) -> DataFrame:
     """The coverage of every stream with rows or a store, and whether the store has ``time``."""
-    described = parsed_stores(stores).select("table_name", has_time_variable().alias("has_time"))
+    described = store_documents(stores).select("table_name", has_variable("time").alias("has_time"))
     return coverage.join(described, "table_name", "full").select(
         "table_name",
         or_zero("row_count").alias("row_count"),

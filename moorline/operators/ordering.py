@@ -7,15 +7,23 @@ slices need to know. The sample only decides where the cuts fall, never what the
 """
 
 import json
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from moorline.functions.columns import ColumnOrName, as_column, bind, is_among, or_zero
+from moorline.functions.columns import (
+    ColumnOrName,
+    as_column,
+    is_among,
+    is_true,
+    or_zero,
+    with_costly_column,
+)
 from moorline.operators.lookups import join_lookup
 
 SLICE_ROWS_OPTION = "spark.moorline.sliceRows"
@@ -23,6 +31,8 @@ _DEFAULT_SLICE_ROWS = 40_000
 _SAMPLES_PER_SLICE = 8
 # Bounds the sample, and with it the number of slices. Beyond it, slices grow instead.
 _MAX_SAMPLES = 200_000
+# Imported readings are told apart by row_id, and appended ones by file_id and obs.
+_READING_IDENTITY = ("row_id", "file_id", "obs")
 
 
 @dataclass(frozen=True)
@@ -92,6 +102,11 @@ def following(value: ColumnOrName) -> Scan:
     return Scan(as_column(value), look_ahead, _outermost(F.min_by), look_ahead, F.coalesce)
 
 
+def series_order(rows: DataFrame) -> list[str]:
+    """The columns that put a stream's readings in order and tell them apart."""
+    return ["time_s", *[name for name in _READING_IDENTITY if name in rows.columns]]
+
+
 def slice_rows(rows: DataFrame) -> int:
     """How many rows of one key a task should take at once, from the session's options."""
     return int(rows.sparkSession.conf.get(SLICE_ROWS_OPTION, str(_DEFAULT_SLICE_ROWS)))
@@ -122,7 +137,7 @@ def along(
         window = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: scan.within(name, window) for name, scan in scans.items()})
 
-    sliced = rows.withColumn("_slice", _slice_number(rows, keys, order, cuts))
+    sliced = _number_slices(rows, keys, order, cuts)
     slices = Window.partitionBy(*keys).orderBy("_slice")
     carried = (
         sliced.where(_is_cut(keys, cuts))
@@ -141,8 +156,7 @@ def along(
 
 def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
     """Add a ``_slice`` number that cuts large keys into runs of about ``size`` consecutive rows."""
-    cuts = _choose_cuts(rows, keys, order, size)
-    return rows.withColumn("_slice", _slice_number(rows, keys, order, cuts) if cuts else F.lit(0))
+    return _number_slices(rows, keys, order, _choose_cuts(rows, keys, order, size))
 
 
 def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
@@ -152,22 +166,21 @@ def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
 def _choose_cuts(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int
 ) -> list[Row]:
-    """The places at which large keys are cut, from a sample thinned until it is within bounds."""
-    stride = max(size // _SAMPLES_PER_SLICE, 1)
-    while True:
-        drawn = rows.where(F.xxhash64(*keys, *order) % stride == 0).select(_place(keys, order))
-        sample = drawn.take(_MAX_SAMPLES + 1)
-        if len(sample) <= _MAX_SAMPLES:
-            break
-        stride *= 4
-
-    by_key = defaultdict(list)
-    for (place,) in sample:
-        by_key[place["_key"]].append(place)
+    """The places at which large keys are cut, in order.
+
+    The drawn rows compete for a fixed number of slots, so one pass gives a bounded sample.
+    """
+    lot = F.xxhash64(*keys, *order)
+    sample = (
+        rows.where(lot % max(size // _SAMPLES_PER_SLICE, 1) == 0)
+        .groupBy(F.pmod(F.xxhash64(lot), _MAX_SAMPLES))
+        .agg(F.min_by(_place(keys, order), lot).alias("place"))
+    )
+    places = [row.place for row in sample.collect()]
+    places.sort(key=lambda place: [(value is not None, value) for value in place])
     cuts = []
-    for places in by_key.values():
-        places.sort(key=lambda place: [(value is not None, value) for value in place])
-        cuts += places[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
+    for _, of_key in groupby(places, key=itemgetter("_key")):
+        cuts += list(of_key)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]
     return cuts
 
 
@@ -175,19 +188,19 @@ def _is_cut(keys: Sequence[str], cuts: list[Row]) -> Column:
     return is_among(f"xxhash64({', '.join(keys)})", {cut["_key"] for cut in cuts})
 
 
-def _slice_number(
+def _number_slices(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], cuts: list[Row]
-) -> Column:
-    """The number of cuts at or before a row, by binary search; 0 for keys that aren't cut."""
-    place = _place(keys, order)
-    cut_type = ArrayType(rows.select(place).schema[0].dataType)
-    table = F.sort_array(F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), cut_type))
-    steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-
-    def search(own: Column) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(table, passed + step - 1) <= own, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
+) -> DataFrame:
+    """Add ``_slice``, the number of cuts at or before a row; 0 for keys that aren't cut.
 
-    return F.when(_is_cut(keys, cuts), bind(place, search)).otherwise(0)
+    This is a binary search with one projection per step, which Spark compiles with the scan.
+    """
+    place, number = F.when(_is_cut(keys, cuts), _place(keys, order)), F.col("_slice")
+    searched = rows.withColumns({"_place": place, "_slice": F.lit(0)})
+    cuts_type = ArrayType(searched.schema["_place"].dataType)
+    for power in reversed(range(len(cuts).bit_length())):
+        midpoints = [cut.asDict() for cut in cuts[2**power - 1 :: 2 ** (power + 1)]]
+        midpoint = F.get(F.from_json(F.lit(json.dumps(midpoints)), cuts_type), number)
+        is_past = is_true(midpoint <= F.col("_place"))
+        searched = searched.withColumn("_slice", number * 2 + is_past.cast("int"))
+    return with_costly_column(searched.drop("_place"), "_slice", number)

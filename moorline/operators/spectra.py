@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from moorline.functions import names
 from moorline.functions.columns import first_case
 from moorline.functions.readings import FAILED, NOT_EVALUATED, PASSED, SUSPECT, UNUSABLE, usable
-from moorline.operators.calculations import Calculations, series_order
-from moorline.operators.ordering import along, previous
+from moorline.operators.calculations import Calculations
+from moorline.operators.ordering import along, previous, series_order
 
 # Frame type codes of spectrometers that close a shutter now and then to measure their own noise.
 LIGHT_FRAMES = ("LIT", "SLB", "SLF")

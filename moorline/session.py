@@ -44,6 +44,15 @@ def parallelism(spark: SparkSession) -> int:
     return int(spark.conf.get(PARALLELISM_OPTION, str(cores)))
 
 
+def spread(documents: DataFrame, key: str) -> DataFrame:
+    """Deal documents out to all cores before parsing them, if they come from fewer files.
+
+    JSON and XML compress so well that Spark would otherwise give one task all of a small table.
+    """
+    tasks = parallelism(documents.sparkSession)
+    return documents.repartition(tasks, key) if len(documents.inputFiles()) < tasks else documents
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set SQL options for the length of a block, then put the earlier values back."""

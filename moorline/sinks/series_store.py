@@ -24,14 +24,15 @@ from moorline.functions.columns import is_among, or_zero
 from moorline.functions.times import MICROS_PER_SECOND, SECONDS_FROM_1900_TO_1970
 from moorline.operators.coverage import merge_coverage, rows_after, summarize_times
 from moorline.operators.lookups import join_lookup
-from moorline.operators.ordering import slice_rows
 from moorline.session import no_rows, parallelism
 from moorline.sinks.sharded_table import SHARD, Layout, ShardedTable, hash_shard
 
 # A stream with more rows gets its own folder, so that no neighbour's refresh rewrites it.
 OWN_SHARD_ROWS = 20_000_000
+# A write of this many rows is only shuffled if it would otherwise make many small files.
+LARGE_WRITE_ROWS = 500_000
+_FEW_SHARDS = 16
 
-_LARGE_WRITE_SLICES = 10
 _WRITE = "write_number"
 _ROW_KEY = "table_name string, time_s double, row_id bigint, file_id bigint, obs bigint"
 _CONTENTS = """
@@ -47,6 +48,13 @@ class BatchId(NamedTuple):
     number: int
 
 
+class _Size(NamedTuple):
+    """A number of rows, and of the runs (a file, or an imported series) in which they came."""
+
+    rows: int
+    runs: int
+
+
 class SeriesStore:
     """The series at ``path``: rows with a ``table_name``, a ``time_s`` and any variables.
 
@@ -139,14 +147,16 @@ class SeriesStore:
         with self._numbered_write() as state:
             number = state["last_write"]
             added = self._record(contents, number)
-            if added > OWN_SHARD_ROWS and not self._table.exists():
+            if added.rows > OWN_SHARD_ROWS and not self._table.exists():
                 self._table = self._open_table(self._sharding_by_size(number))
             numbered = rows.withColumn(_WRITE, F.lit(number))
-            if added:
-                self._table.append(numbered, rows_per_file, large=_is_large(added, rows))
+            if added.rows:
+                gather = self._needs_gathering(added)
+                self._table.append(numbered, gather=gather, rows_per_file=rows_per_file)
             else:
                 self._table.widen(numbered.schema)
-            state["rows_appended"] += added
+            state["rows_appended"] += added.rows
+            state["runs_appended"] += added.runs
             if batch:
                 state["batches"][batch.query] = batch.number
 
@@ -158,8 +168,9 @@ class SeriesStore:
         """
         # Staging already makes these rows appear whole, so they get a number that always counts.
         numbered = rows.withColumn(_WRITE, F.lit(0))
-        large = _is_large(self._state()["rows_appended"], rows)
-        self._table.replace(numbered, streams.select("table_name"), large)
+        so_far = self._state()
+        gather = self._needs_gathering(_Size(so_far["rows_appended"], so_far["runs_appended"]))
+        self._table.replace(numbered, streams.select("table_name"), gather=gather)
         published = summarize_times(self.read(streams), "table_name", "file_id")
         with self._numbered_write() as state:
             self._record(streams.join(published, "table_name", "left"), state["last_write"])
@@ -189,12 +200,21 @@ class SeriesStore:
         own = "-1 - pmod(xxhash64(table_name), 1000000007)"
         return f"if(xxhash64(table_name) IN ({hashes}), {own}, {shared})"
 
-    def _record(self, contents: DataFrame, number: int) -> int:
-        """Add entries to the contents, and return how many rows they stand for."""
+    def _needs_gathering(self, size: _Size) -> bool:
+        """Whether tasks that write their rows as they come would leave small files.
+
+        They don't if there are few shards to divide the rows among, or if each stream's rows come
+        in runs so long that a task meets few streams.
+        """
+        has_few_shards = parallelism(self.spark) <= _FEW_SHARDS
+        return size.rows < LARGE_WRITE_ROWS * (1 if has_few_shards else max(size.runs, 1))
+
+    def _record(self, contents: DataFrame, number: int) -> _Size:
+        """Add entries to the contents, and return how much they stand for."""
         path = f"{self._contents_path}/{_WRITE}={number}"
         contents.to(StructType.fromDDL(_CONTENTS)).write.parquet(path)
         written = self.spark.read.schema(_CONTENTS).parquet(path)
-        return written.agg(or_zero(F.sum("row_count"))).first()[0]
+        return _Size(*written.agg(or_zero(F.sum("row_count")), F.count("*")).first())
 
     def _all_entries(self) -> DataFrame:
         return self.spark.read.schema(f"{_CONTENTS}, {_WRITE} int").parquet(self._contents_path)
@@ -205,6 +225,7 @@ class SeriesStore:
             "unfinished": [],
             "batches": {},
             "rows_appended": 0,
+            "runs_appended": 0,
             "has_rebuilds": False,
         }
 
@@ -221,7 +242,3 @@ class SeriesStore:
         self._progress.save({**state, "unfinished": [*state["unfinished"], state["last_write"]]})
         yield state
         self._progress.save(state)
-
-
-def _is_large(row_count: int, rows: DataFrame) -> bool:
-    return row_count > _LARGE_WRITE_SLICES * slice_rows(rows)

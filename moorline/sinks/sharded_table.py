@@ -17,14 +17,12 @@ from pyspark.sql.types import LongType, StructField, StructType
 from moorline import filesystem
 from moorline.functions.columns import is_among
 from moorline.operators.lookups import join_lookup
-from moorline.operators.ordering import slice_rows, with_slices
 from moorline.session import no_rows, parallelism
 from moorline.sinks.outputs import FORMAT_OPTIONS
 
 log = logging.getLogger(__name__)
 
 SHARD = "shard"
-_SLICES_PER_FILE = 4
 _SEALED = "_sealed.json"
 _PUBLISHED = "_published.json"
 
@@ -100,21 +98,25 @@ class ShardedTable:
             self._saved_layout.save({**asdict(layout), "schema": layout.schema.jsonValue()})
         return layout
 
-    def append(self, rows: DataFrame, rows_per_file: int = 0, large: bool = False) -> None:
-        """Add rows in new files. New columns widen the table. For ``large``, see ``_spread``."""
+    def append(self, rows: DataFrame, *, gather: bool = True, rows_per_file: int = 0) -> None:
+        """Add rows in new files. New columns widen the table.
+
+        With ``gather``, each shard's rows are shuffled together first; Spark merges small shards
+        and splits oversized ones. Without it, every task writes its own file into each shard.
+        """
         self.recover()
         layout = self.widen(rows.schema)
-        writer = self._writer(self._spread(self.with_shard(rows), layout, large), layout)
+        writer = self._writer(self.with_shard(rows), layout, gather)
         writer.option("maxRecordsPerFile", rows_per_file).mode("append").save(self._rows_path)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows in place of those with the same key. ``rows`` is read more than once."""
         self.replace(rows, rows.select(*key))
 
-    def replace(self, rows: DataFrame, keys: DataFrame, large: bool = False) -> None:
+    def replace(self, rows: DataFrame, keys: DataFrame, *, gather: bool = True) -> None:
         """Put ``rows`` in place of all that match a row of ``keys``, leaving none of those."""
         if not self.exists():
-            self.append(rows, large=large)
+            self.append(rows, gather=gather)
             return
         self.recover()
         layout, shards = self.widen(rows.schema), self.shards_of(keys)
@@ -125,7 +127,7 @@ class ShardedTable:
         merged = kept.unionByName(self.with_shard(rows), allowMissingColumns=True)
 
         staging = filesystem.OwnFolder(self.spark, self._staging_path, "rewrite")
-        self._writer(self._spread(merged, layout, large), layout).save(f"{staging.path}/rows")
+        self._writer(merged, layout, gather).save(f"{staging.path}/rows")
         filesystem.write_json(self.spark, f"{staging.path}/{_SEALED}", shards)
         self._publish(staging.path)
         staging.remove()
@@ -141,8 +143,8 @@ class ShardedTable:
 
     def _publish(self, staged: str) -> None:
         layout = self.layout()
-        writer = self._writer(self._load(f"{staged}/rows", layout), layout).mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").save(self._rows_path)
+        writer = self._writer(self._load(f"{staged}/rows", layout), layout, gather=False)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self._rows_path)
 
         # Dynamic overwrite passes over a shard that is left without rows.
         sealed = filesystem.read_json(self.spark, f"{staged}/{_SEALED}")
@@ -160,19 +162,7 @@ class ShardedTable:
         return self.spark.read.load(path, layout.file_format, schema, **options)
 
     @staticmethod
-    def _spread(rows: DataFrame, layout: Layout, large: bool) -> DataFrame:
-        """Bring each shard's rows together. Spark merges small shards and splits oversized ones.
-
-        A ``large`` write is worth a sample first, by which frequent keys are cut along the sort
-        order. Their files then cover short ranges, which later scans can skip.
-        """
-        if not large:
-            return rows.hint("rebalance", SHARD)
-        key, *order = layout.sort_by
-        sliced = with_slices(rows, [key], order, _SLICES_PER_FILE * slice_rows(rows))
-        return sliced.hint("rebalance", SHARD, "_slice").drop("_slice")
-
-    @staticmethod
-    def _writer(rows: DataFrame, layout: Layout) -> DataFrameWriter:
-        writer = rows.sortWithinPartitions(SHARD, *layout.sort_by).write.partitionBy(SHARD)
+    def _writer(rows: DataFrame, layout: Layout, gather: bool) -> DataFrameWriter:
+        placed = rows.hint("rebalance", SHARD) if gather else rows
+        writer = placed.sortWithinPartitions(SHARD, *layout.sort_by).write.partitionBy(SHARD)
         return writer.format(layout.file_format).options(**FORMAT_OPTIONS[layout.file_format])

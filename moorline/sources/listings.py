@@ -4,25 +4,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moorline.functions import json_values
-from moorline.functions.columns import first_case, with_costly_column
+from moorline.functions.columns import bind, first_case, with_costly_column
 from moorline.functions.sizes import size_in_bytes
 from moorline.functions.times import parse_compact
+from moorline.session import spread
 
 # The source names its files deployment<number>_<stream>, followed by one of these endings.
 DATA_FILE_ENDING = r"_(\d{8}T\d+.\d+)-(\d{8}T\d+.\d+).nc"
 PROVENANCE_ENDING = r"_aggregate_provenance.json"
 READY_MARKER = "status.txt"
 
+_DATA_FILE = r"(?d)\A\d{4}" + DATA_FILE_ENDING
+_PROVENANCE_FILE = r"(?d)\A\d{4}" + PROVENANCE_ENDING
+
 
 def is_ready_marker(name: str = "name") -> Column:
     """Whether an entry is the file that the source adds when a delivery is complete."""
     return F.col(name).contains(READY_MARKER)
 
 
-def _find_in_name(ending: str) -> Column:
-    """The part of the name that is a file name of the row's own stream; null if there is none."""
-    stream = F.regexp_replace("table_name", r"\p{Punct}", r"\\$0")
-    return F.regexp_substr("name", F.concat(F.lit(r"(?d)deployment\d{4}_"), stream, F.lit(ending)))
+def _own_file_names() -> Column:
+    """Each ``deployment<number>_<stream><ending>`` in a name, as ``<number><ending>``.
+
+    The stream is compared as plain text. In a pattern it would be compiled anew for every row.
+    """
+    stream = F.concat(F.lit("_"), "table_name")
+    tails = F.regexp_extract_all("name", F.lit(r"(?s)deployment(?=(\d{4}_.*))"))
+    own = F.filter(tails, lambda tail: F.substr(tail, F.lit(5)).startswith(stream))
+    return F.transform(own, lambda tail: F.overlay(tail, F.lit(""), 5, F.length(stream)))
+
+
+def _best_match(file_names: Column) -> Column:
+    def first(pattern: str) -> Column:
+        return F.get(F.filter(file_names, lambda name: name.rlike(pattern)), 0)
+
+    return F.coalesce(first(_DATA_FILE), first(_PROVENANCE_FILE))
 
 
 def classify_entries(listed_files: DataFrame) -> DataFrame:
@@ -31,22 +47,17 @@ def classify_entries(listed_files: DataFrame) -> DataFrame:
     ``kind`` is ``data``, ``provenance``, or null for side files and files of other streams.
     Repeated rows stay repeated.
     """
-    provenance = F.when(F.col("name").contains("provenance"), _find_in_name(PROVENANCE_ENDING))
-    match = F.coalesce(_find_in_name(DATA_FILE_ENDING), provenance)
-    entries = with_costly_column(listed_files, "_match", match)
-
-    ending = F.substr("_match", F.length("table_name") + len("deployment0000_") + 1)
-    is_data = ~ending.startswith("_aggregate")
-    times = rf"(?d)\A{DATA_FILE_ENDING}\z"
+    is_data = F.substring("_match", 5, len("_aggregate")) != "_aggregate"
     parts = {
         "kind": first_case((is_data, "data"), (~is_data, "provenance")),
-        "deployment": F.substring("_match", len("deployment") + 1, 4).cast("int"),
-        "start_ts": F.when(is_data, F.regexp_extract(ending, times, 1)),
-        "end_ts": F.when(is_data, F.regexp_extract(ending, times, 2)),
+        "deployment": F.substring("_match", 1, 4).cast("int"),
+        "start_ts": F.when(is_data, F.regexp_extract("_match", _DATA_FILE, 1)),
+        "end_ts": F.when(is_data, F.regexp_extract("_match", _DATA_FILE, 2)),
         "size_bytes": size_in_bytes("data_size", "units"),
     }
     return (
-        entries.withColumns(parts)
+        with_costly_column(listed_files, "_match", bind(_own_file_names(), _best_match))
+        .withColumns(parts)
         .withColumns({"start_time": parse_compact("start_ts"), "end_time": parse_compact("end_ts")})
         .drop("_match")
     )
@@ -70,14 +81,13 @@ def with_header(files: DataFrame) -> DataFrame:
     ``attributes`` maps the global attributes to text. ``variables`` maps each variable's name to
     a variant with the members ``dtype``, ``dims`` and ``attrs``.
     """
-    landed = files.dropna(subset="header")
-    parsed = with_costly_column(landed, "_top", json_values.members(json_values.parse("header")))
-    top = F.col("_top")
+    landed = spread(files.dropna(subset="header"), "file_id")
+    parsed = with_costly_column(landed, "_document", json_values.parse_object("header"))
     contents = {
-        "attributes": json_values.attributes(top["attrs"]),
-        "variables": F.coalesce(json_values.members(top["variables"]), F.create_map()),
+        "attributes": json_values.attributes("_document", "attrs"),
+        "variables": F.coalesce(json_values.members("_document", "variables"), F.create_map()),
     }
-    return parsed.where(top.isNotNull()).withColumns(contents).drop("_top")
+    return parsed.where(F.col("_document").isNotNull()).withColumns(contents).drop("_document")
 
 
 def landed_entries(listed_files: DataFrame) -> DataFrame:

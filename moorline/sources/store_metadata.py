@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from moorline.functions import json_values
 from moorline.functions.columns import bind, or_empty, with_costly_column
 from moorline.functions.sizes import array_bytes
+from moorline.session import spread
 
+_ENTRIES_KEY = "metadata"
 _LAYOUT_SUFFIX = "/.zarray"
 _ATTRIBUTES_KEY = ".zattrs"
 _DIMS_KEY = "_ARRAY_DIMENSIONS"
@@ -76,53 +78,55 @@ class Variable:
         return [getattr(self, name).alias(name) for name in names]
 
 
-def parsed_stores(stores: DataFrame) -> DataFrame:
-    """One row per store: its ``axis``, global ``attributes`` and ``variables``.
+def store_documents(stores: DataFrame) -> DataFrame:
+    """Each store with its ``axis`` and its parsed ``document``, which is null if it is broken."""
+    parsed = with_costly_column(stores, "document", json_values.parse_object("store_json"))
+    return parsed.withColumnRenamed("bin", "axis").drop("store_json")
+
+
+def has_variable(name: str) -> Column:
+    """Whether a store's ``document`` describes a variable; never null."""
+    return json_values.has_member("document", _ENTRIES_KEY, name + _LAYOUT_SUFFIX)
+
+
+def fill_value_of(name: str) -> Column:
+    """The fill value of a variable in a store's ``document``, if it is a number."""
+    return json_values.number("document", _ENTRIES_KEY, name + _LAYOUT_SUFFIX, "fill_value")
 
-    A document that isn't a whole JSON object is not ``readable`` and holds nothing.
-    """
-    entries_if_readable = bind(
-        json_values.members(json_values.parse("store_json")),
-        lambda top: F.when(
-            top.isNotNull(), F.coalesce(json_values.members(top["metadata"]), F.create_map())
-        ),
-    )
-    entries = F.col("entries")
 
+def _variables(entries: Column) -> Column:
     def variable(key: Column) -> Column:
         name = F.left(key, F.length(key) - len(_LAYOUT_SUFFIX))
         notes = entries[F.concat(name, F.lit(f"/{_ATTRIBUTES_KEY}"))]
         return F.struct(name.alias("name"), entries[key].alias("layout"), notes.alias("notes"))
 
     layout_keys = F.filter(F.map_keys(entries), lambda key: key.endswith(_LAYOUT_SUFFIX))
-    return with_costly_column(stores, "entries", entries_if_readable).select(
-        *stores.drop("bin", "store_json").columns,
-        F.col("bin").alias("axis"),
-        entries.isNotNull().alias("readable"),
-        json_values.attributes(entries[_ATTRIBUTES_KEY]).alias("attributes"),
-        or_empty(F.transform(layout_keys, variable)).alias("variables"),
-    )
+    return or_empty(F.transform(layout_keys, variable))
+
+
+def described_stores(stores: DataFrame) -> DataFrame:
+    """``store_documents`` with their global ``attributes`` and all their ``variables``."""
+    contents = {
+        "attributes": json_values.attributes("document", _ENTRIES_KEY, _ATTRIBUTES_KEY),
+        "variables": bind(json_values.members("document", _ENTRIES_KEY), _variables),
+    }
+    return store_documents(spread(stores, "table_name")).withColumns(contents)
 
 
 def readable_stores(stores: DataFrame) -> DataFrame:
-    """The rows of ``parsed_stores`` whose document is readable."""
-    return parsed_stores(stores).where("readable").drop("readable")
+    """The rows of ``described_stores`` whose document is a whole JSON object."""
+    return described_stores(stores).where(F.col("document").isNotNull())
 
 
 def unreadable_stores(stores: DataFrame) -> DataFrame:
     """The names of the stores whose document is cut off or otherwise broken."""
-    return parsed_stores(stores).where(~F.col("readable")).select("table_name")
-
-
-def has_time_variable() -> Column:
-    """Whether a row of ``parsed_stores`` has the variable ``time``."""
-    return F.array_contains(F.col("variables.name"), "time")
+    return store_documents(stores).where(F.col("document").isNull()).select("table_name")
 
 
 def store_variables(stores: DataFrame, *fields: str) -> DataFrame:
     """One row per store and variable, with its name and the given ``Variable`` properties."""
     # An outer explode keeps the optimizer from building the array once more to test its size.
-    exploded = parsed_stores(stores).select(
+    exploded = described_stores(stores).select(
         "table_name", F.explode_outer("variables").alias("variable")
     )
     variable = F.col("variable")
