@@ -3,15 +3,17 @@
 import argparse
 import dataclasses
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame
 
 from moorline import queries
 from moorline.operators.attributes import stored_attributes
-from moorline.plans import flags, maintenance, metadata, publish, requests
+from moorline.operators.objects import LIVE_BUCKET
+from moorline.plans import describe, flags, intake, maintenance, metadata, publish, requests
 from moorline.plans.harvest import Harvest
 from moorline.session import build_session, union_all
 from moorline.settings import Settings
@@ -27,13 +29,18 @@ CONTINUOUS_JOBS = ("append", "flags", "availability", "duplicates", "statuses",
 
 @dataclasses.dataclass(frozen=True)
 class Commands:
-    """The jobs. The first line of a method's docstring is the help of its command."""
+    """The jobs. A method's docstring is the help of its command."""
 
     tables: FleetTables
     workspace: Workspace
     settings: Settings
     options: argparse.Namespace
 
+    def import_tables(self) -> DataFrame:
+        """Build the input tables from fetched documents, array files and bucket listings."""
+        sources = self.options.exports, dict(self.options.buckets)
+        return intake.import_tables(self.workspace, self.tables, self.settings, *sources)
+
     def init(self) -> None:
         """Take the existing stores, statuses, requests and attributes into a new workspace."""
         tables, workspace = self.tables, self.workspace
@@ -46,22 +53,23 @@ class Commands:
             attributes=stored_attributes(tables.stores),
         )
 
+    def plan(self) -> DataFrame:
+        """Publish the addresses that a fetcher must call before the next harvest."""
+        return self.workspace.published.save_table("due_requests", self._run().due_requests())
+
     def harvest(self) -> DataFrame:
         """Run the nightly harvest, and refresh the streams that are set to be refreshed."""
-        options = self.options
-        run = Harvest(
-            self.workspace,
-            self.tables,
-            self.settings,
-            streams=options.streams,
-            refresh=options.refresh,
-            force_harvest=options.force,
-            pad_axes=options.pad_axes,
-            drop_empty_flags=not options.keep_empty_flags,
-            overwrite_attributes=options.overwrite_attributes,
-        )
-        parts = [run.run_refresh] if options.refresh else [run.run_daily, run.run_refresh]
-        return union_all([part() for part in parts]).groupBy("outcome").count().orderBy("outcome")
+        run = self._run()
+        parts = [run.run_refresh] if run.refresh else [run.run_daily, run.run_refresh]
+        outcomes = union_all([part() for part in parts])
+        describe.describe_stores(self.workspace, self.tables, self.settings)
+        return outcomes.groupBy("outcome").count().orderBy("outcome")
+
+    def _run(self) -> Harvest:
+        """A harvest with those of the command's options that are named like its fields."""
+        fields = {field.name for field in dataclasses.fields(Harvest)}
+        given = {name: value for name, value in vars(self.options).items() if name in fields}
+        return Harvest(self.workspace, self.tables, self.settings, **given)
 
     def request_refresh(self) -> DataFrame:
         """Force a request for the whole series of some or all configured streams."""
@@ -133,6 +141,10 @@ class Commands:
         coverage = self.workspace.stores.coverage()
         return maintenance.record_time_coverage(self.workspace, coverage, self.tables.stores)
 
+    def compact(self) -> None:
+        """Merge the small files that many appends have left in the workspace."""
+        self.workspace.compact()
+
     def resize(self) -> DataFrame:
         """Copy the described stores to a new place, in files sized to a byte budget."""
         target = SeriesStore(self.workspace.spark, self.options.target)
@@ -182,61 +194,99 @@ def _utc(text: str) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
+def _named_root(text: str) -> tuple[str, str]:
+    name, root = text.split("=", 1)
+    return name, root
+
+
+def _switch(purpose: str) -> dict[str, Any]:
+    return {"action": "store_true", "help": purpose}
+
+
+_OUTPUT_SWITCHES = {
+    f"--{output.replace('_', '-')}": {"dest": "outputs", "action": "append_const", "const": output}
+    for output in metadata.OUTPUTS
+}
+_ARGUMENTS = {
+    "--exports": {"help": "folder of fetched files; see moorline.plans.intake"},
+    "--buckets": {"nargs": "+", "type": _named_root, "default": (), "metavar": "NAME=ROOT"},
+    "--streams": {"nargs": "+", "metavar": "TABLE_NAME"},
+    "--instruments": {"help": "comma-separated designators"},
+    "--refresh": _switch("take whole series instead of what is new"),
+    "--force-harvest": _switch("in a refresh, drop the open request and ask anew"),
+    "--start": {"type": _utc, "help": "ISO time from which a whole series is requested"},
+    "--end": {"type": _utc, "help": "ISO time up to which a whole series is requested"},
+    "--pad-axes": _switch("widen short axes to the size of their instrument family"),
+    "--keep-empty-flags": {
+        "dest": "drop_empty_flags",
+        "action": "store_false",
+        "help": "in a refresh, keep points whose quality record is empty",
+    },
+    "--overwrite-attributes": _switch("take over the attributes of the newest stored file"),
+    "--folders": _switch("also publish each document in a folder of its own"),
+    "--bucket": {"default": LIVE_BUCKET},
+    "--target": {"required": True, "help": "folder of the new store"},
+    "--budget-bytes": {"type": int, "default": maintenance.BLOCK_BUDGET_BYTES},
+    "--prefixes": {"nargs": "+", "default": ()},
+    "--substrings": {"nargs": "+", "default": ()},
+    "--landing": {"required": True},
+    "--interval": {"help": "such as '1 minute'; without it, stop when caught up"},
+    "job": {"choices": CONTINUOUS_JOBS},
+    "name": {"choices": sorted(queries.catalog())},
+    **_OUTPUT_SWITCHES,
+}
+_RUN_CHOICES = ["--streams", "--refresh", "--force-harvest", "--start", "--end"]
+_COMMANDS = {
+    Commands.import_tables: ["--exports", "--buckets"],
+    Commands.init: [],
+    Commands.plan: _RUN_CHOICES,
+    Commands.harvest: [*_RUN_CHOICES, "--pad-axes", "--keep-empty-flags", "--overwrite-attributes"],
+    Commands.request_refresh: ["--streams"],
+    Commands.request: ["--instruments", "--refresh"],
+    Commands.manifest: [],
+    Commands.repair_statuses: [],
+    Commands.flag: ["--refresh"],
+    Commands.availability: ["--folders"],
+    Commands.metadata: list(_OUTPUT_SWITCHES),
+    Commands.annotations: [],
+    Commands.catalog: ["--bucket"],
+    Commands.stats: ["--bucket"],
+    Commands.coverage: [],
+    Commands.compact: [],
+    Commands.resize: ["--target", "--budget-bytes"],
+    Commands.purge_report: ["--bucket", "--prefixes", "--substrings"],
+    Commands.follow: ["job", "--landing", "--interval"],
+    Commands.query: ["name"],
+}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("moorline", description=__doc__)
-    parser.add_argument("--tables", required=True, help="folder of the input tables")
-    parser.add_argument("--workspace", required=True, help="folder that the jobs write to")
-    parser.add_argument("--settings", type=Path, help="JSON file with fields of Settings")
+    parser.add_argument("--tables", dest="tables_folder", required=True, help="the input tables")
+    parser.add_argument("--workspace", dest="workspace_folder", required=True, help="for writing")
+    parser.add_argument("--settings", dest="settings_file", type=Path, help="Settings as JSON")
     parser.add_argument("--now", type=_utc, help="ISO time to run at, instead of the clock's")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-
-    def command(job: Callable, *switches: str) -> argparse.ArgumentParser:
-        own = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__)
-        own.set_defaults(run=job)
-        for switch in switches:
-            own.add_argument(switch, action="store_true")
-        return own
-
-    command(Commands.init)
-    harvest_switches = ("--force", "--pad-axes", "--keep-empty-flags", "--overwrite-attributes")
-    command(Commands.harvest, "--refresh", *harvest_switches).add_argument("--streams", nargs="+")
-    command(Commands.request_refresh).add_argument("--streams", nargs="+")
-    command(Commands.request, "--refresh").add_argument("--instruments", help="comma-separated")
-    command(Commands.manifest)
-    command(Commands.repair_statuses)
-    command(Commands.flag, "--refresh")
-    command(Commands.availability, "--folders")
-    own = command(Commands.metadata)
-    for output in metadata.OUTPUTS:
-        switch = f"--{output.replace('_', '-')}"
-        own.add_argument(switch, dest="outputs", action="append_const", const=output)
-    command(Commands.annotations)
-    command(Commands.catalog).add_argument("--bucket", default="live")
-    command(Commands.stats).add_argument("--bucket", default="live")
-    command(Commands.coverage)
-    own = command(Commands.resize)
-    own.add_argument("--target", required=True)
-    own.add_argument("--budget-bytes", type=int, default=maintenance.BLOCK_BUDGET_BYTES)
-    own = command(Commands.purge_report)
-    own.add_argument("--bucket", required=True)
-    own.add_argument("--prefixes", nargs="+", default=())
-    own.add_argument("--substrings", nargs="+", default=())
-    own = command(Commands.follow)
-    own.add_argument("job", choices=CONTINUOUS_JOBS)
-    own.add_argument("--landing", required=True)
-    own.add_argument("--interval", help="such as '1 minute'; without it, stop when caught up")
-    command(Commands.query).add_argument("name", choices=sorted(queries.catalog()))
+    for job, arguments in _COMMANDS.items():
+        name = job.__name__.replace("_", "-")
+        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command.set_defaults(run=job)
+        for argument in arguments:
+            command.add_argument(argument, **_ARGUMENTS[argument])
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command, and print the beginning of its result if it has one."""
     options = _parser().parse_args(arguments)
-    fields = json.loads(options.settings.read_text(encoding="utf-8")) if options.settings else {}
+    fields = json.loads(options.settings_file.read_bytes()) if options.settings_file else {}
     if options.now:
         fields["now"] = options.now
     spark = build_session()
-    tables, workspace = FleetTables(spark, options.tables), Workspace(spark, options.workspace)
+    workspace = Workspace(spark, options.workspace_folder)
+    tables = FleetTables(spark, options.tables_folder)
+    if options.run is not Commands.import_tables:
+        tables = describe.current_tables(workspace, tables)
     result = options.run(Commands(tables, workspace, Settings(**fields), options))
     if result is not None:
         result.show(truncate=80)

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from moorline.functions.columns import ColumnOrName, as_column, bind, first_case
 
 _END_MARK = "end of the moorline document"
-_WHITE_SPACE = " \t\r\n"
-_EMPTY_OBJECT = r"\A[ \t\r\n]*\{[ \t\r\n]*\}"
+_LAST_BRACE = r"\}[ \t\r\n]*\z"
+_EMPTY_OBJECT = r"\A[ \t\r\n]*\{[ \t\r\n]*" + _LAST_BRACE
 _WHOLE_DECIMAL = r"\ADECIMAL\((\d|1[0-8]),0\)"
 
 
@@ -37,10 +37,12 @@ def parse_object(text: ColumnOrName) -> Column:
 
     The mark becomes the object's last member, which saves copying the document out of an array.
     """
-    trimmed = F.rtrim(text, F.lit(_WHITE_SPACE))
-    comma = F.when(trimmed.rlike(_EMPTY_OBJECT), "").otherwise(",")
-    marked = F.concat(F.left(trimmed, F.length(trimmed) - 1), comma, F.lit(f'"{_END_MARK}":0}}'))
-    parsed = F.when(trimmed.endswith("}"), F.try_parse_json(marked))
+    ending = f'"{_END_MARK}":0}}'
+    marked = first_case(
+        (as_column(text).rlike(_EMPTY_OBJECT), "{" + ending),
+        otherwise=F.regexp_replace(text, _LAST_BRACE, "," + ending),
+    )
+    parsed = F.try_parse_json(marked)
     return bind(parsed, lambda document: F.when(has_member(document, _END_MARK), document))
 
 

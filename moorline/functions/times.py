@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moorline.functions.columns import ColumnOrName, as_column, floor_div
+from moorline.functions.columns import ColumnOrName, as_column, floor_div, literal_map
 
 SECONDS_FROM_1900_TO_1970 = 2_208_988_800
 GREATEST_TIME_S = 1e10
@@ -25,6 +25,8 @@ _ISO_WITHOUT_ZONE = (
     r"\A(?!0000)\d{4}-\d\d-\d\d(\z|[T ]\d\d:\d\d:\d\d(\.\d{1,9})?" rf"(?=(Z|{_OFFSET})?\z))"
 )
 _COMPACT = r"\A(?!0000)(\d{4})(\d\d)(\d\d)T(\d\d)(\d\d)(\d\d)(?:(\.\d{1,6})\d*)?\z"
+_TIME_UNITS = r"\A(\w+?)s? since (\d{4}-\d+-\d+(?:[T ]\d+:\d+(?::[\d.]+)?)?)(?: ?Z| UTC)?\z"
+_SECONDS_PER_UNIT = {"millisecond": 0.001, "second": 1, "minute": 60, "hour": 3600, "day": 86400}
 
 
 def timestamp_literal(moment: datetime) -> Column:
@@ -58,6 +60,18 @@ def sensor_timestamp(time_s: ColumnOrName = "time_s") -> Column:
     return from_micros(sensor_micros(time_s))
 
 
+def time_scale(units: ColumnOrName) -> tuple[Column, Column]:
+    """The factor and the offset that turn times in other units into sensor times.
+
+    ``units`` are written as the CF conventions have it, such as ``days since 1970-01-01``. Both
+    numbers are null for any other text.
+    """
+    factor = literal_map(_SECONDS_PER_UNIT)[F.regexp_extract(units, _TIME_UNITS, 1)]
+    origin = F.regexp_extract(units, _TIME_UNITS, 2).try_cast("timestamp_ntz")
+    offset = seconds_between(timestamp_literal(_EPOCH), origin) + SECONDS_FROM_1900_TO_1970
+    return F.when(offset.isNotNull(), factor), F.when(factor.isNotNull(), offset)
+
+
 def from_micros(micros: ColumnOrName) -> Column:
     """Microseconds since 1970 as a timestamp."""
     return timestamp_literal(_EPOCH) + as_column(micros) * F.expr("INTERVAL '0.000001' SECOND")

@@ -109,10 +109,10 @@ def availability_documents(counts: DataFrame) -> DataFrame:
 
 
 def merge_documents(published: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The ``fresh`` documents, with the published entries of the streams that they don't have."""
+    """All documents of both sides. Where both have a stream's entry, the ``fresh`` one counts."""
     earlier = published.withColumnRenamed("streams", "earlier")
-    streams = F.coalesce(overlay_map("earlier", "streams"), "streams")
-    return fresh.join(earlier, list(DOCUMENT_KEY), "left").select(
+    streams = F.coalesce(overlay_map("earlier", "streams"), "streams", "earlier")
+    return fresh.join(earlier, list(DOCUMENT_KEY), "full").select(
         *DOCUMENT_KEY, streams.alias("streams")
     )
 

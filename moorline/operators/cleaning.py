@@ -14,7 +14,7 @@ SIDE_COORDINATES = ("lat", "lon")
 # Text variables are stored only if their name contains one of these.
 KEPT_TEXT = ("qartod_executed", "frame_type")
 FRAME_TYPE_LENGTH = 3
-# Up to this many files with copies are picked out by id. With more, all rows are deduplicated.
+# Up to this many files are named in a filter, which lets a scan skip the others.
 MAX_NAMED_FILES = 50_000
 
 
@@ -24,34 +24,45 @@ def _is_text(data_type: DataType) -> bool:
     return isinstance(data_type, (StringType, BinaryType))
 
 
-def files_with_copies(landed: DataFrame) -> DataFrame:
-    """The ``file_id`` of each file of which a row landed more than once.
+def position_block() -> Column:
+    """The number of the run of 64 positions to which a row belongs in its file."""
+    return F.shiftright("obs", 6)
+
+
+def position_bit() -> Column:
+    """The bit that stands for a row within its ``position_block``."""
+    return F.expr("shiftleft(1L, int(obs & 63))")
 
-    Positions are gathered as bits, so only one number is shuffled for every 64 rows.
+
+def position_blocks(landed: DataFrame) -> DataFrame:
+    """Per file and ``block``, the bits of the ``positions`` that landed, and if it ``has_copies``.
+
+    Only one number is shuffled for every 64 rows.
     """
-    positions = F.bit_or(F.expr("shiftleft(1L, int(obs & 63))"))
-    return (
-        landed.groupBy("file_id", F.shiftright("obs", 6))
-        .agg((F.count("*") > F.bit_count(positions)).alias("has_copies"))
-        .where("has_copies")
-        .select("file_id")
-        .distinct()
+    positions = F.bit_or(position_bit())
+    return landed.groupBy("file_id", position_block().alias("block")).agg(
+        positions.alias("positions"), (F.count("*") > F.bit_count(positions)).alias("has_copies")
     )
 
 
+def files_with_copies(landed: DataFrame) -> DataFrame:
+    """The ``file_id`` of each file of which a row landed more than once."""
+    return position_blocks(landed).where("has_copies").select("file_id").distinct()
+
+
+def in_files(files: DataFrame) -> Column:
+    """A filter for at least the rows of some files: all rows pass if they are too many to name."""
+    file_ids = [row.file_id for row in files.select("file_id").take(MAX_NAMED_FILES + 1)]
+    return is_among("file_id", file_ids) if len(file_ids) <= MAX_NAMED_FILES else F.lit(True)
+
+
 def distinct_rows(landed: DataFrame, suspects: DataFrame | None = None) -> DataFrame:
     """One copy of each row that landed more than once.
 
     As long as few files hold copies, only their rows are shuffled. A caller that knows those files
     passes them as ``suspects``.
     """
-    if landed.isStreaming:
-        return landed.dropDuplicates(list(ROW_KEY))
-    suspects = files_with_copies(landed) if suspects is None else suspects
-    file_ids = [row.file_id for row in suspects.select("file_id").take(MAX_NAMED_FILES + 1)]
-    if len(file_ids) > MAX_NAMED_FILES:
-        return landed.dropDuplicates(list(ROW_KEY))
-    is_suspect = is_among("file_id", file_ids)
+    is_suspect = in_files(files_with_copies(landed) if suspects is None else suspects)
     return landed.where(~is_suspect).union(landed.where(is_suspect).dropDuplicates(list(ROW_KEY)))
 
 
@@ -74,8 +85,13 @@ def keep_storable_variables(landed: DataFrame) -> DataFrame:
 
 
 def clean_observations(landed: DataFrame) -> DataFrame:
-    """Each landed row once, with storable variables only and its time as ``observed_at``."""
-    rows = distinct_rows(keep_storable_variables(landed))
+    """Each landed row once, as ``clean_rows`` leaves it."""
+    return clean_rows(distinct_rows(landed))
+
+
+def clean_rows(landed: DataFrame) -> DataFrame:
+    """Landed rows with storable variables only, and with their time as ``observed_at``."""
+    rows = keep_storable_variables(landed)
     leading = [*ROW_KEY, "table_name"]
     return rows.select(
         *leading,

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from moorline.functions.columns import any_of
 from moorline.operators.lookups import join_lookup
 
+LIVE_BUCKET = "live"
+
 
 def top_level_keys(objects: DataFrame, bucket: str) -> DataFrame:
     """The distinct keys without a slash in a bucket, as ``table_name``."""
@@ -28,7 +30,7 @@ def matching_keys(
     return found.groupBy(key).agg(F.max("size_bytes").alias("size_bytes"))
 
 
-def stale_keys(objects: DataFrame, live: str = "live", staging: str = "staging") -> DataFrame:
+def stale_keys(objects: DataFrame, live: str = LIVE_BUCKET, staging: str = "staging") -> DataFrame:
     """The live files of each staged stream that its staged rewrite no longer has."""
     bucket = F.col("bucket_name")
     files = objects.where(

@@ -196,11 +196,11 @@ def _number_slices(
     This is a binary search with one projection per step, which Spark compiles with the scan.
     """
     place, number = F.when(_is_cut(keys, cuts), _place(keys, order)), F.col("_slice")
-    searched = rows.withColumns({"_place": place, "_slice": F.lit(0)})
-    cuts_type = ArrayType(searched.schema["_place"].dataType)
+    place_type = rows.select(place).schema.toNullable()[0].dataType
+    searched = rows.withColumns({"_place": place.cast(place_type), "_slice": F.lit(0)})
     for power in reversed(range(len(cuts).bit_length())):
         midpoints = [cut.asDict() for cut in cuts[2**power - 1 :: 2 ** (power + 1)]]
-        midpoint = F.get(F.from_json(F.lit(json.dumps(midpoints)), cuts_type), number)
+        midpoint = F.get(F.from_json(F.lit(json.dumps(midpoints)), ArrayType(place_type)), number)
         is_past = is_true(midpoint <= F.col("_place"))
         searched = searched.withColumn("_slice", number * 2 + is_past.cast("int"))
     return with_costly_column(searched.drop("_place"), "_slice", number)

@@ -7,6 +7,7 @@ the result and never an exception, so it can't hold up the others.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,7 @@ from moorline.operators.status import STATUS_COLUMNS, outcome_in
 from moorline.plans import flags, maintenance
 from moorline.plans.append import append_files, current_stores
 from moorline.plans.refresh import rebuild_stores
-from moorline.plans.requests import place_requests
+from moorline.plans.requests import addresses_to_call, place_requests
 from moorline.scratch import materialize
 from moorline.session import run_together, union_all
 from moorline.settings import Settings
@@ -49,9 +50,9 @@ class Harvest:
     """One run over the priority instruments, or over the named ``streams``.
 
     ``refresh`` treats every chosen stream as one to refresh. With ``force_harvest`` a refresh drops
-    its open request and asks anew. ``pad_axes`` widens short axes to their family's size before
-    they are checked, and ``overwrite_attributes`` takes over the attributes of the newest stored
-    file.
+    its open request and asks anew. ``start`` and ``end`` stand in for the configs' custom ranges.
+    ``pad_axes`` widens short axes to their family's size before they are checked, and
+    ``overwrite_attributes`` takes over the attributes of the newest stored file.
     """
 
     workspace: Workspace
@@ -60,11 +61,24 @@ class Harvest:
     streams: Sequence[str] | None = None
     refresh: bool = False
     force_harvest: bool = False
+    start: datetime | None = None
+    end: datetime | None = None
     pad_axes: bool = False
     drop_empty_flags: bool = True
     overwrite_attributes: bool = False
     calculations: Calculations = RANGE_TEST
 
+    def due_requests(self) -> DataFrame:
+        """A dry run: the addresses that a fetcher must call before the runs read the answers."""
+        workspace, tables = self.workspace, self.tables
+        workspace.recover()
+
+        def due(refreshing: bool, caches: DataFrame | None) -> DataFrame:
+            streams = materialize(self._triage(refreshing)).where(outcome_in("REQUEST"))
+            return addresses_to_call(workspace, tables, streams, self.settings, caches)
+
+        return due(False, None).union(due(True, deliveries.newest_caches(tables.listed_files)))
+
     def run_daily(self) -> DataFrame:
         """Bring every stream that isn't being refreshed up to date.
 
@@ -116,6 +130,7 @@ class Harvest:
             self.force_harvest,
         )
         configs = planning.one_config_per_stream(dispatched.where(F.col("refresh") == refreshing))
+        configs = planning.with_custom_range(configs, self.start, self.end)
         streams = status.with_status(configs, workspace.statuses.current())
         if refreshing:
             streams = status.reset_for_refresh(streams, self.force_harvest)

@@ -4,6 +4,8 @@ A catalog that grows with the fleet is a folder with a one-line ``header`` and i
 Lines, so that no task has to hold all of it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from moorline import __version__
 from moorline.functions import names
 from moorline.operators import availability, catalogs, stats
 from moorline.operators.lookups import join_lookup
+from moorline.operators.objects import LIVE_BUCKET
 from moorline.scratch import materialize
 from moorline.session import run_together
 from moorline.settings import Settings
@@ -25,7 +28,7 @@ def _stamped(row: DataFrame, settings: Settings) -> DataFrame:
 
 
 def publish_data_catalog(
-    workspace: Workspace, tables: FleetTables, settings: Settings, bucket: str = "live"
+    workspace: Workspace, tables: FleetTables, settings: Settings, bucket: str = LIVE_BUCKET
 ) -> DataFrame:
     """Replace the catalog of a bucket's stores, and return its entries as read back."""
     published = workspace.published
@@ -41,7 +44,7 @@ def publish_stats(
     tables: FleetTables,
     coverage: DataFrame,
     settings: Settings,
-    bucket: str = "live",
+    bucket: str = LIVE_BUCKET,
 ) -> DataFrame:
     """Replace the size index and the fleet totals, and return the index's instruments.
 
@@ -73,8 +76,6 @@ def publish_availability(workspace: Workspace, rows: DataFrame) -> None:
     A stream with a missing time or an irregular name keeps its old entry, and is saved with the
     reason as the report ``availability_skipped``.
     """
-    documents = workspace.availability
-    documents.recover()
     counts = materialize(availability.hourly_counts(rows))
     reason = F.when(~names.is_stream_name(), "IRREGULAR_NAME")
     reason = reason.when(F.col("hour").isNull(), "MISSING_TIME").alias("reason")
@@ -82,9 +83,9 @@ def publish_availability(workspace: Workspace, rows: DataFrame) -> None:
         "availability_skipped", counts.select("table_name", reason).dropna().distinct()
     )
     trusted = join_lookup(counts, skipped.select("table_name"), ["table_name"], "left_anti")
-    instruments = trusted.select(names.designator_of().alias("inst_rd")).distinct()
+    instruments = trusted.select(names.designator_of().alias("inst_rd"))
     fresh = availability.availability_documents(trusted)
-    documents.replace(availability.merge_documents(documents.read(instruments), fresh), instruments)
+    workspace.availability.rewrite(instruments, partial(availability.merge_documents, fresh=fresh))
 
 
 def wanted_annotations(sheet_rows: DataFrame, answers: DataFrame) -> DataFrame:

@@ -176,6 +176,12 @@ class SeriesStore:
             self._record(streams.join(published, "table_name", "left"), state["last_write"])
             state["has_rebuilds"] = True
 
+    def compact(self) -> None:
+        """Merge the small files of many appends, without the rows of those that never finished."""
+        self.recover()
+        if self._table.exists():
+            self._table.rewrite(self.contents(), lambda held: held.where(self._is_finished()))
+
     def recover(self) -> None:
         """Finish publishing a replacement that was interrupted."""
         self._table.recover()

@@ -7,7 +7,7 @@ writer publishes the staged shards again. A table has one writer at a time.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 from moorline import filesystem
 from moorline.functions.columns import is_among
 from moorline.operators.lookups import join_lookup
-from moorline.session import no_rows, parallelism
+from moorline.session import no_rows, parallelism, union_all
 from moorline.sinks.outputs import FORMAT_OPTIONS
 
 log = logging.getLogger(__name__)
@@ -115,19 +115,37 @@ class ShardedTable:
 
     def replace(self, rows: DataFrame, keys: DataFrame, *, gather: bool = True) -> None:
         """Put ``rows`` in place of all that match a row of ``keys``, leaving none of those."""
+
+        def exchange(held: DataFrame) -> DataFrame:
+            return union_all([join_lookup(held, keys, keys.columns, "left_anti"), rows])
+
+        self.rewrite(keys, exchange, gather=gather)
+
+    def compact(self) -> None:
+        """Merge the small files that many appends have left."""
+        self.recover()
+        if self.exists():
+            self.rewrite(self.read(), lambda held: held)
+
+    def rewrite(
+        self, near: DataFrame, change: Callable[[DataFrame], DataFrame], *, gather: bool = True
+    ) -> None:
+        """Give the shards in which the keys in ``near`` belong the result of ``change``.
+
+        ``change`` gets the rows that these shards hold, and returns no rows of other shards.
+        """
         if not self.exists():
-            self.append(rows, gather=gather)
+            self.append(change(self.read()), gather=gather)
             return
         self.recover()
-        layout, shards = self.widen(rows.schema), self.shards_of(keys)
+        shards = self.shards_of(near)
         if not shards:
             return
-        touched = self.scan().where(is_among(SHARD, shards))
-        kept = join_lookup(touched, keys, keys.columns, "left_anti")
-        merged = kept.unionByName(self.with_shard(rows), allowMissingColumns=True)
+        changed = change(self.scan().where(is_among(SHARD, shards)).drop(SHARD))
+        layout = self.widen(changed.schema)
 
         staging = filesystem.OwnFolder(self.spark, self._staging_path, "rewrite")
-        self._writer(merged, layout, gather).save(f"{staging.path}/rows")
+        self._writer(self.with_shard(changed), layout, gather).save(f"{staging.path}/rows")
         filesystem.write_json(self.spark, f"{staging.path}/{_SEALED}", shards)
         self._publish(staging.path)
         staging.remove()

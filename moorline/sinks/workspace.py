@@ -6,6 +6,7 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from moorline import filesystem
 from moorline.scratch import scratch_path
 from moorline.session import run_together
 from moorline.sinks.outputs import OutputFolder
@@ -15,6 +16,7 @@ from moorline.sinks.status_log import StatusLog
 from moorline.sources import schemas
 
 _ATTRIBUTES = "table_name string, variable string, attribute string, attr_value string"
+_LEDGER = "file_id bigint, block bigint, positions bigint"
 _AVAILABILITY = "resolution string, inst_rd string, streams map<string, map<string, bigint>>"
 
 
@@ -58,6 +60,12 @@ class Workspace:
         for table in (self.stores, self.flags, self.requests, self.attributes):
             table.recover()
 
+    def compact(self) -> None:
+        """Merge the small files of all tables that jobs append to."""
+        ledgers = map(self.ledger, filesystem.list_names(self.spark, f"{self.root}/ledgers"))
+        tables = (self.stores, self.flags, self.quarantine, self.requests, *ledgers)
+        run_together(self.spark, *[table.compact for table in tables])
+
     def table(
         self,
         name: str,
@@ -72,6 +80,10 @@ class Workspace:
         layout = Layout(columns, shard_by, sort_by, file_format)
         return ShardedTable(self.spark, f"{self.root}/{name}", layout)
 
+    def ledger(self, job: str) -> ShardedTable:
+        """The positions of each file that a continuous job has handled, as blocks of 64 bits."""
+        return self.table(f"ledgers/{job}", _LEDGER, ["file_id", "block"], shard_by="0")
+
     @cached_property
     def stores(self) -> SeriesStore:
         """The live series."""
@@ -108,6 +120,11 @@ class Workspace:
         """The attributes of the stores and their variables, one per row."""
         return self.table("attributes", _ATTRIBUTES, ["table_name", "variable", "attribute"])
 
+    @cached_property
+    def descriptions(self) -> ShardedTable:
+        """The axis and the metadata document of each store, like the ``stores`` table."""
+        return self.table("descriptions", schemas.STORES, ["table_name"])
+
     @cached_property
     def availability(self) -> ShardedTable:
         """One JSON document per resolution and instrument: stream to bin to row count."""

@@ -8,12 +8,16 @@ over its tasks, so a large file is decoded by many of them and no file is ever h
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from moorline.functions import json_values
+from moorline.functions.columns import with_costly_column
 from moorline.functions.names import base_name
+from moorline.functions.times import time_scale
 from moorline.session import parallelism
 from moorline.sources import netcdf, schemas
 from moorline.sources.documents import find_files
@@ -22,6 +26,9 @@ from moorline.sources.locations import open_file, ship_with_tasks
 RANGE_BYTES = 32 * 1024**2
 # Columns whose variable has another name in the files.
 VARIABLE_NAMES = {"time_s": "time"}
+# What a file's times are if it doesn't say, and the names of the one calendar that is supported.
+DEFAULT_TIME_UNITS = "seconds since 1900-01-01 0:0:0"
+CALENDARS = ("gregorian", "standard", "proleptic_gregorian")
 _HEADERS = """
     file_id bigint, table_name string, path string, length bigint,
     row_count bigint, header string, error string
@@ -33,7 +40,8 @@ ship_with_tasks(netcdf.__name__)
 def read_headers(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
     """Each file in ``folder`` with its ``header`` and ``row_count``, or else its ``error``.
 
-    ``manifest`` gives the ``table_name`` of every ``file_id`` that is to be read.
+    ``manifest`` gives the ``table_name`` of every ``file_id`` that is to be read. ``time_factor``
+    and ``time_offset`` turn a file's times into sensor times.
     """
     file_id = F.substring_index(base_name("path"), ".", 1).try_cast("bigint")
     streams = manifest.select("file_id", "table_name").distinct()
@@ -53,7 +61,23 @@ def read_headers(spark: SparkSession, folder: str, manifest: DataFrame) -> DataF
             yield pa.RecordBatch.from_pylist(list(map(describe, batch.to_pylist())), schema)
 
     files = found.join(streams, "file_id").repartition(parallelism(spark), "path")
-    return files.mapInArrow(describe_all, _HEADERS)
+    return _with_time_scale(files.mapInArrow(describe_all, _HEADERS))
+
+
+def _with_time_scale(headers: DataFrame) -> DataFrame:
+    def stated(attribute: str, default: str) -> Column:
+        found = json_values.text("_document", "variables", "time", "attrs", attribute)
+        return F.coalesce(found, F.lit(default))
+
+    factor, offset = time_scale("_units")
+    is_known = F.col("time_factor").isNotNull() & stated("calendar", CALENDARS[0]).isin(*CALENDARS)
+    return (
+        with_costly_column(headers, "_document", json_values.parse_object("header"))
+        .withColumn("_units", stated("units", DEFAULT_TIME_UNITS))
+        .withColumns({"time_factor": factor, "time_offset": offset})
+        .withColumn("error", F.coalesce("error", F.when(~is_known, "unknown time units")))
+        .drop("_document", "_units")
+    )
 
 
 def read_rows(
@@ -74,6 +98,9 @@ def read_rows(
             columns = dict(zip(names, opened.read(variables, start, count)))
         if "obs" not in opened.variables:
             columns["obs"] = pa.array(range(start, start + count), pa.int64())
+        if (part["time_factor"], part["time_offset"]) != (1, 0):
+            scaled = pc.multiply(columns["time_s"], part["time_factor"])
+            columns["time_s"] = pc.add(scaled, part["time_offset"])
         for name in ("file_id", "table_name"):
             columns[name] = pa.repeat(part[name], count)
         return pa.RecordBatch.from_pydict(columns, target)
@@ -85,10 +112,10 @@ def read_rows(
     rows, start = F.col("row_count"), F.col("start")
     range_rows = F.ceil(rows * (range_bytes / F.col("length")))
     ranges = (
-        headers.where(rows > 0)
+        headers.where(F.col("error").isNull() & (rows > 0))
         .withColumn("start", F.explode(F.sequence(F.lit(0), rows - 1, range_rows)))
         .withColumn("count", F.least(range_rows, rows - start))
-        .select("file_id", "table_name", "path", "start", "count")
+        .select("file_id", "table_name", "path", "start", "count", "time_factor", "time_offset")
     )
     tasks = parallelism(headers.sparkSession)
     return ranges.repartition(tasks, "file_id", "start").mapInArrow(decode_all, schema)

@@ -1,18 +1,19 @@
 """Making the input tables from the JSON, CSV and other files in which these data are exchanged."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moorline import filesystem
 from moorline.functions.names import base_name, under
 from moorline.functions.times import from_micros, parse_iso
+from moorline.operators.lookups import last_by
 from moorline.operators.ordering import along, position
 from moorline.scratch import materialize
-from moorline.session import union_all
+from moorline.session import no_rows, union_all
 from moorline.sources import schemas
 from moorline.sources.documents import find_files, text_content
+from moorline.sources.file_catalogs import with_catalog_files
 from moorline.sources.responses import HTTP_OK
 
 _TABLE_OF_CONTENTS = """
@@ -60,6 +61,10 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _without_ending(file_name: str) -> Column:
+    return F.regexp_replace(file_name, r"\.[^.]*\z", "")
+
+
 def _in_order_of_arrival(documents: DataFrame) -> DataFrame:
     order = ["modified_micros", "relative_path"]
     return along(materialize(documents), [], order, arrival=position())
@@ -128,13 +133,36 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
         schemas.RESPONSES,
         "arrival",
         F.substring_index("relative_path", "/", 1),
-        F.regexp_replace("file_name", r"\.[^.]*\z", ""),
+        _without_ending("file_name"),
         from_micros("modified_micros"),
         F.lit(HTTP_OK),
         "text",
     )
 
 
+def read_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """``listed_files`` from the XML catalogs of result folders, saved as ``<listing>.xml``.
+
+    A listing is named ``<request time>-<table_name>``. The stores remember files by their id, so
+    it is a hash of listing and name, which stays the same when other listings come and go.
+    """
+    catalogs = with_catalog_files(_documents(spark, folder), "text").select(
+        _without_ending("file_name").alias("listing"), F.inline("files")
+    )
+    return _as_table(
+        last_by(catalogs, ["listing", "name"], ["date_modified", "data_size", "units"]),
+        schemas.LISTED_FILES,
+        F.shiftrightunsigned(F.xxhash64("listing", "name"), 1),
+        "listing",
+        F.regexp_replace("listing", r"\A[^-]*-", ""),
+        "name",
+        "data_size",
+        "units",
+        "date_modified",
+        F.lit(None),
+    )
+
+
 def _number_or_text(cell: Column) -> Column:
     return F.when(cell.rlike(_JSON_NUMBER), F.parse_json(cell)).otherwise(cell.cast("variant"))
 
@@ -153,8 +181,12 @@ def _read_sheet(spark: SparkSession, name: str, path: str) -> DataFrame:
     )
 
 
-def read_sheets(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """``sheet_rows`` from one CSV file per sheet name, with numeric cells as numbers."""
-    rows = materialize(union_all(_read_sheet(spark, name, path) for name, path in paths.items()))
+def read_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """``sheet_rows`` from a folder with one ``<sheet>.csv`` each, with numeric cells as numbers."""
+    files = [name for name in filesystem.list_names(spark, folder) if name.endswith(".csv")]
+    if not files:
+        return no_rows(spark, schemas.SHEET_ROWS)
+    sheets = [_read_sheet(spark, name.removesuffix(".csv"), f"{folder}/{name}") for name in files]
+    rows = materialize(union_all(sheets))
     numbered = along(rows, [], ["sheet", "line"], line_id=position())
     return _as_table(numbered, schemas.SHEET_ROWS, "line_id", "sheet", "key", "cells")

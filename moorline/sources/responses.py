@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moorline.functions import json_values
-from moorline.functions.columns import is_true, or_empty, with_costly_column
+from moorline.functions.columns import with_costly_column
 from moorline.functions.readings import parse_number
-from moorline.functions.sizes import size_in_bytes
-from moorline.functions.times import from_millis, parse_iso
+from moorline.functions.times import from_millis
 from moorline.operators.lookups import last_by
+from moorline.session import spread
+from moorline.sources.file_catalogs import with_catalog_files
 
 HTTP_OK = 200
 
@@ -27,28 +28,6 @@ RANGE_COLUMNS = (
     "units",
 )
 
-_MIRROR_SCHEMA = """
-    catalog array<struct<dataset: array<struct<dataset: array<struct<
-        _name: string, _ID: string,
-        dataSize: array<struct<_VALUE: string, _units: string>>,
-        date: array<struct<_VALUE: string, _type: string>>
-    >>>>>>,
-    _corrupt_record string
-"""
-_XML_OPTIONS = {
-    "ignoreNamespace": "true",
-    "ignoreSurroundingSpaces": "false",
-    "columnNameOfCorruptRecord": "_corrupt_record",
-}
-_XML_FILLER = r"(?>\s+|<!--.*?-->|<\?(?!xml\s).*?\?>)*+"
-_XML_PROLOG = (
-    rf"(?s)\A\uFEFF?(<\?xml\s.*?\?>)?{_XML_FILLER}"
-    rf"(<!DOCTYPE[^\[>]*(\[.*?\]\s*)?>)?{_XML_FILLER}"
-)
-_CATALOG_TAG = r"([\w.-]+:)?catalog"
-_CATALOG_ONLY = (
-    rf"(?s)\A<{_CATALOG_TAG}(?=[\s/>])([^>]*/>|.*</{_CATALOG_TAG}\s*>){_XML_FILLER}\z"
-)
 _HTML_TITLE = r"(?is)<title(?:\s[^>]*)?>(.*?)</title\s*>"
 
 
@@ -178,40 +157,15 @@ def annotation_rows(lists: DataFrame) -> DataFrame:
     )
 
 
-def _mirror_file(dataset: Column) -> Column:
-    size = F.get(dataset["dataSize"], 0)
-    amount = parse_number(F.btrim(size["_VALUE"], F.lit(" \t\r\n")))
-    return F.struct(
-        dataset["_name"].alias("name"),
-        dataset["_ID"].alias("dataset_id"),
-        amount.alias("data_size"),
-        size["_units"].alias("units"),
-        size_in_bytes(amount, size["_units"]).alias("size_bytes"),
-        parse_iso(F.get(dataset["date"], 0)["_VALUE"]).alias("date_modified"),
-    )
-
-
 def mirror_catalogs(responses: DataFrame) -> DataFrame:
-    """Per stream, the ``files`` in the mirror's XML catalog, if that is ``readable``.
-
-    ``from_xml`` neither looks at the root's name nor reads past its end. The document is therefore
-    parsed inside another element, of which it must be the one and only content.
-    """
-    content = F.regexp_replace("body", _XML_PROLOG, "")
-    framed = F.concat(F.lit("<moorline-frame>"), "content", F.lit("</moorline-frame>"))
-    parsed = F.when(
-        F.col("content").rlike(_CATALOG_ONLY), F.from_xml(framed, _MIRROR_SCHEMA, _XML_OPTIONS)
-    )
-    answers = with_costly_column(latest_responses(responses, "mirror"), "content", content)
-    folders = F.get("frame.catalog", 0)["dataset"]
-    datasets = or_empty(F.flatten(F.array_compact(folders["dataset"])))
-    readable = F.col("frame._corrupt_record").isNull() & (F.size("frame.catalog") == 1)
-    return with_costly_column(answers, "frame", parsed).select(
+    """Per stream, the ``files`` in the mirror's XML catalog, if that is ``readable``."""
+    answers = spread(latest_responses(responses, "mirror"), "response_id")
+    return with_catalog_files(answers, "body").select(
         F.col("subject").alias("table_name"),
         F.col("fetched_at").alias("retrieved_at"),
         "status_code",
-        is_true(readable).alias("readable"),
-        F.when(readable, F.transform(datasets, _mirror_file)).alias("files"),
+        "readable",
+        "files",
     )
 
 

@@ -10,10 +10,10 @@ from moorline.functions.columns import bind, or_empty, with_costly_column
 from moorline.functions.sizes import array_bytes
 from moorline.session import spread
 
-_ENTRIES_KEY = "metadata"
-_LAYOUT_SUFFIX = "/.zarray"
-_ATTRIBUTES_KEY = ".zattrs"
-_DIMS_KEY = "_ARRAY_DIMENSIONS"
+ENTRIES_KEY = "metadata"
+LAYOUT_SUFFIX = "/.zarray"
+ATTRIBUTES_KEY = ".zattrs"
+DIMS_KEY = "_ARRAY_DIMENSIONS"
 
 
 @dataclass(frozen=True)
@@ -41,7 +41,7 @@ class Variable:
     @property
     def dims(self) -> Column:
         """The names of its dimensions."""
-        return json_values.texts(self.entry["notes"], _DIMS_KEY)
+        return json_values.texts(self.entry["notes"], DIMS_KEY)
 
     @property
     def nbytes(self) -> Column:
@@ -67,7 +67,7 @@ class Variable:
     def attributes(self) -> Column:
         """All its attributes as text."""
         everything = json_values.attributes(self.entry["notes"])
-        return F.map_filter(everything, lambda name, _: name != _DIMS_KEY)
+        return F.map_filter(everything, lambda name, _: name != DIMS_KEY)
 
     def attribute(self, name: str) -> Column:
         """One of its attributes as text."""
@@ -86,29 +86,29 @@ def store_documents(stores: DataFrame) -> DataFrame:
 
 def has_variable(name: str) -> Column:
     """Whether a store's ``document`` describes a variable; never null."""
-    return json_values.has_member("document", _ENTRIES_KEY, name + _LAYOUT_SUFFIX)
+    return json_values.has_member("document", ENTRIES_KEY, name + LAYOUT_SUFFIX)
 
 
 def fill_value_of(name: str) -> Column:
     """The fill value of a variable in a store's ``document``, if it is a number."""
-    return json_values.number("document", _ENTRIES_KEY, name + _LAYOUT_SUFFIX, "fill_value")
+    return json_values.number("document", ENTRIES_KEY, name + LAYOUT_SUFFIX, "fill_value")
 
 
 def _variables(entries: Column) -> Column:
     def variable(key: Column) -> Column:
-        name = F.left(key, F.length(key) - len(_LAYOUT_SUFFIX))
-        notes = entries[F.concat(name, F.lit(f"/{_ATTRIBUTES_KEY}"))]
+        name = F.left(key, F.length(key) - len(LAYOUT_SUFFIX))
+        notes = entries[F.concat(name, F.lit(f"/{ATTRIBUTES_KEY}"))]
         return F.struct(name.alias("name"), entries[key].alias("layout"), notes.alias("notes"))
 
-    layout_keys = F.filter(F.map_keys(entries), lambda key: key.endswith(_LAYOUT_SUFFIX))
+    layout_keys = F.filter(F.map_keys(entries), lambda key: key.endswith(LAYOUT_SUFFIX))
     return or_empty(F.transform(layout_keys, variable))
 
 
 def described_stores(stores: DataFrame) -> DataFrame:
     """``store_documents`` with their global ``attributes`` and all their ``variables``."""
     contents = {
-        "attributes": json_values.attributes("document", _ENTRIES_KEY, _ATTRIBUTES_KEY),
-        "variables": bind(json_values.members("document", _ENTRIES_KEY), _variables),
+        "attributes": json_values.attributes("document", ENTRIES_KEY, ATTRIBUTES_KEY),
+        "variables": bind(json_values.members("document", ENTRIES_KEY), _variables),
     }
     return store_documents(spread(stores, "table_name")).withColumns(contents)
 

@@ -1,6 +1,7 @@
 """The input tables of a fleet."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,15 +10,24 @@ from moorline.sources import schemas
 
 @dataclass(frozen=True)
 class FleetTables:
-    """A folder with one Parquet file or dataset per table, named ``<table>.parquet``."""
+    """A folder with one Parquet file or dataset per table, named ``<table>.parquet``.
+
+    A table that is kept elsewhere, such as in a catalog, can be given in ``replaced``.
+    """
 
     spark: SparkSession
     folder: str
+    replaced: Mapping[str, DataFrame] = field(default_factory=dict)
+
+    def path(self, table: str) -> str:
+        """Where a table lies."""
+        return f"{self.folder}/{table}.parquet"
 
     def read(self, table: str) -> DataFrame:
         """Open a table by name, with its stated schema."""
-        path = f"{self.folder}/{table}.parquet"
-        return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(path)
+        if table in self.replaced:
+            return self.replaced[table]
+        return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(self.path(table))
 
     @property
     def observations(self) -> DataFrame:

@@ -22,13 +22,10 @@ def start_status_updates(
 
     A write competes with the row that the table holds, so a late one never replaces a newer one.
     """
-    table, key = workspace.status_table, ["table_name"]
+    table = workspace.status_table
 
     def write(arrived: DataFrame, _: BatchId) -> None:
-        table.recover()
-        streams = arrived.select(*key).distinct()
-        held = table.read(streams).join(streams, key, "left_semi")
-        table.replace(current_statuses(held.unionByName(arrived)), streams)
+        table.rewrite(arrived, lambda held: current_statuses(held.unionByName(arrived)))
 
     return runner.start(workspace, "current_status", writes, write, interval)
 

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moorline.functions.columns import or_zero
 from moorline.functions.times import has_valid_time, hour_number
 from moorline.operators.calculations import RANGE_TEST, Calculations
-from moorline.operators.cleaning import ROW_KEY, clean_observations, distinct_rows
+from moorline.operators.cleaning import ROW_KEY, clean_rows
 from moorline.operators.coverage import rows_after
 from moorline.operators.deliveries import requested_entries
 from moorline.operators.lookups import join_lookup
 from moorline.plans.flags import flag_marks
 from moorline.scratch import materialize
-from moorline.session import run_together
+from moorline.session import run_together, union_all
 from moorline.sinks.series_store import BatchId
 from moorline.sinks.sharded_table import ShardedTable
 from moorline.sinks.workspace import Workspace
@@ -49,8 +50,8 @@ def start_appending(
             lambda: workspace.quarantine.append(set_aside, batch=batch),
         )
 
-    cleaned = clean_observations(landed).drop("observed_at")
-    return runner.start(workspace, "append", cleaned, write, interval)
+    cleaned = clean_rows(landed).drop("observed_at")
+    return runner.start_once_per_row(workspace, "append", cleaned, write, interval)
 
 
 def start_flagging(
@@ -70,15 +71,14 @@ def start_flagging(
     def write(rows: DataFrame, batch: BatchId) -> None:
         workspace.flags.append(calculations.run(rows, marks.select(*limits.columns)), batch=batch)
 
-    unflagged = distinct_rows(rows_after(landed, marks))
-    return runner.start(workspace, "flags", unflagged, write, interval)
+    return runner.start_once_per_row(workspace, "flags", rows_after(landed, marks), write, interval)
 
 
 def hourly_counts_table(workspace: Workspace) -> ShardedTable:
-    """The table that ``start_counting`` keeps."""
+    """The table that ``start_counting`` keeps; ``last_batch`` is the last to have added a count."""
     return workspace.table(
         "hourly_counts",
-        "table_name string, bin_epoch_s bigint, row_count bigint",
+        "table_name string, bin_epoch_s bigint, row_count bigint, last_batch bigint",
         sort_by=["table_name", "bin_epoch_s"],
         shard_by=f"bin_epoch_s div {_WEEK_SECONDS}",
     )
@@ -89,12 +89,25 @@ def start_counting(
 ) -> StreamingQuery:
     """Keep the number of landed rows per stream and hour up to date."""
     table, key = hourly_counts_table(workspace), ["table_name", "bin_epoch_s"]
+
+    def write(rows: DataFrame, batch: BatchId) -> None:
+        this_batch = F.xxhash64(F.lit(batch.query), F.lit(batch.number))
+        # A batch that is offered again after a restart must not add to a count twice.
+        was_added = F.bool_or(F.col("last_batch") == this_batch)
+        added = F.when(was_added, 0).otherwise(F.count("obs"))
+
+        def add_to(held: DataFrame) -> DataFrame:
+            by_bin = union_all([held, rows]).groupBy(*key)
+            return by_bin.agg(
+                (or_zero(F.sum("row_count")) + added).alias("row_count"),
+                F.when(added > 0, this_batch).otherwise(F.max("last_batch")).alias("last_batch"),
+            )
+
+        table.rewrite(rows, add_to)
+
     binned = landed.where(has_valid_time()).withColumn("bin_epoch_s", hour_number() * 3600)
-    counts = distinct_rows(binned.select(*ROW_KEY, *key)).groupBy(*key)
-    counts = counts.agg(F.count("*").alias("row_count"))
-    return runner.start(
-        workspace, "hourly_counts", counts, lambda changed, _: table.upsert(changed, key), interval
-    )
+    positions = binned.select(*ROW_KEY, *key)
+    return runner.start_once_per_row(workspace, "hourly_counts", positions, write, interval)
 
 
 def duplicate_alerts_table(workspace: Workspace) -> ShardedTable:

@@ -11,9 +11,12 @@ from moorline.session import parallelism, session_options
 from moorline.sinks.series_store import BatchId
 from moorline.sinks.workspace import Workspace
 from moorline.sources import schemas
+from moorline.streaming.ledger import Ledger
+
+BatchWriter = Callable[[DataFrame, BatchId], None]
 
 _PARTITIONS_OPTION = "spark.sql.shuffle.partitions"
-# Recognising a row that lands again takes a key for every row seen: too much for the heap.
+# State that no watermark expires is too much for the heap.
 _STATE_OPTIONS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,7 +39,7 @@ def start(
     workspace: Workspace,
     name: str,
     changes: DataFrame,
-    write: Callable[[DataFrame, BatchId], None],
+    write: BatchWriter,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Pass each micro-batch of ``changes`` to ``write``, which must bear seeing one twice.
@@ -48,7 +51,7 @@ def start(
 
     def write_batch(batch: DataFrame, number: int) -> None:
         query_id = filesystem.read_json(spark, f"{checkpoint}/metadata")["id"]
-        # Written once, the batch can be read again without running the stateful steps again.
+        # As a table, the batch can be read many times, and for just the columns that are needed.
         with materialized(batch, spark) as rows:
             write(rows, BatchId(query_id, number))
 
@@ -58,3 +61,20 @@ def start(
     partitions = spark.conf.get(_PARTITIONS_OPTION, None) or str(parallelism(spark))
     with session_options(spark, {**_STATE_OPTIONS, _PARTITIONS_OPTION: partitions}):
         return writer.option("checkpointLocation", checkpoint).start()
+
+
+def start_once_per_row(
+    workspace: Workspace,
+    name: str,
+    landed: DataFrame,
+    write: BatchWriter,
+    interval: str | None = None,
+) -> StreamingQuery:
+    """Like ``start``, but a row that lands several times is only in the first batch, once."""
+    ledger = Ledger(workspace, name)
+
+    def write_new_rows(arrived: DataFrame, batch: BatchId) -> None:
+        with ledger.new_rows(arrived) as rows:
+            write(rows, batch)
+
+    return start(workspace, name, landed, write_new_rows, interval)

@@ -123,7 +123,9 @@ class MessyFleet:
             "units": self.pick("ºC", ["ºC"], "°C", "m"),
             "long_name": self.pick("A name", ""),
             "ancillary_variables": self.pick("a,b", ["a", "b,c"]),
-            "data_product_identifier": self.pick("T_L1", "L0", "L2 from L1", "BOTSFLU", "l1", "L10"),
+            "data_product_identifier": self.pick(
+                "T_L1", "L0", "L2 from L1", "BOTSFLU", "l1", "L10"
+            ),
             "valid_range": [-5, 5.5],
         }
         return self.member({name: self.member(usual[name]) for name in self.some(list(usual))})
@@ -147,7 +149,9 @@ class MessyFleet:
     def file_name(self, stream: str) -> str | None:
         start = at(60 * self.random.randrange(-40, 5) - self.mostly(0, 86400 * 91, 86400 * 90.9))
         end = start + timedelta(seconds=self.pick(0, -60, 1e-6, 60, 60, 120, 180, 600))
-        form = self.mostly("%Y%m%dT%H%M%S.%f", "%Y%m%dT%H%M%S", "%Y%m%dT%H%M%S.%f789", "%Y1340T%H%M")
+        form = self.mostly(
+            "%Y%m%dT%H%M%S.%f", "%Y%m%dT%H%M%S", "%Y%m%dT%H%M%S.%f789", "%Y1340T%H%M"
+        )
         usual = f"deployment0002_{stream}_{start:{form}}-{end:{form}}.nc"
         provenance = f"deployment0003_{stream}_aggregate_provenance.json"
         others = (None, provenance, f"{provenance} {usual}", f"x{usual}ml", usual.upper(), "a.txt")
@@ -177,7 +181,8 @@ class MessyFleet:
                         "result": self.mostly(result, None, odds=0.05),
                     }
                 )
-                names = [self.file_name(stream) for _ in self.few(70 if stream == STREAMS[0] else 5)]
+                most = 70 if stream == STREAMS[0] else 5
+                names = [self.file_name(stream) for _ in self.few(most)]
                 for name in names + self.some(["status.txt", "old_status.txt.1"]):
                     files.append(
                         {
@@ -273,7 +278,9 @@ class MessyFleet:
                         "data_response": self.mostly(
                             self.pick(*own or [None]), None, "x_daily", "x_refresh", "x"
                         ),
-                        "process_status": self.mostly("success", None, "failed", "pending", odds=0.5),
+                        "process_status": self.mostly(
+                            "success", None, "failed", "pending", odds=0.5
+                        ),
                         "cloud_location": self.pick(None, "elsewhere"),
                         **{name: self.date() for name in ("start_date", "end_date")},
                         "advanced_qaqc_end_date": self.date(0.4),
@@ -296,7 +303,8 @@ class MessyFleet:
                 }
                 for name in self.with_copies(list(DEFINED))
             ]
-            codes = zip(("platform_code", "mooring_code", "instrument_code"), designator.split("-", 2))
+            parts = designator.split("-", 2)
+            codes = zip(("platform_code", "mooring_code", "instrument_code"), parts)
             rows.append(
                 {
                     "reference_designator": designator,
@@ -331,7 +339,8 @@ class MessyFleet:
 
     def sheet_rows(self) -> list[Row]:
         def asset() -> Row:
-            headings = ["name", "Name", "formal_name", "group_code", "wp_page", "a.b `c`", "line_id"]
+            headings = ["name", "Name", "formal_name", "group_code", "wp_page"]
+            headings += ["a.b `c`", "line_id"]
             cells = {name: self.pick("FALSE", "text", *ODD_JSON) for name in self.some(headings)}
             return {**cells, "instrument_url": self.pick(None, "/a", "see https://b.example", 4)}
 
@@ -353,7 +362,9 @@ class MessyFleet:
         rows = [
             {
                 "sheet": name,
-                "reference_designator": self.mostly(key, None, "", key[:10], f"{key}X", key.lower()),
+                "reference_designator": self.mostly(
+                    key, None, "", key[:10], f"{key}X", key.lower()
+                ),
                 "cells": self.document(cells()),
             }
             for name, keys, cells in groups
@@ -367,7 +378,8 @@ class MessyFleet:
     def ranges(self) -> str:
         lines = ["any,heading"]
         for instrument in INSTRUMENTS * 2:
-            limits = [self.mostly(n, "", "tbd", " 4", "NaN", '"5"', "5.", "1e1") for n in ("4", "6.0")]
+            odd_limits = ("", "tbd", " 4", "NaN", '"5"', "5.", "1e1")
+            limits = [self.mostly(limit, *odd_limits) for limit in ("4", "6.0")]
             variable = self.pick("temperature", "pressure", "conductivity")
             fields = [instrument, variable, '""', *limits, " L1", '"m, ""so"""', "a", "b", "c"]
             lines.append(",".join(fields[: self.mostly(10, 0, 2, 5)]))
@@ -393,10 +405,15 @@ class MessyFleet:
     def responses(self) -> list[Row]:
         def times() -> str:
             listed = [
-                self.member({"stream": name, "method": "streamed", "endTime": self.member(self.date())})
+                self.member(
+                    {"stream": name, "method": "streamed", "endTime": self.member(self.date())}
+                )
                 for name in self.with_copies(list(DEFINED))
             ]
-            pages = ("<TITLE a=1>\nMainTenance</title>", "<title>Up</title><title>maintenance</title>")
+            pages = (
+                "<TITLE a=1>\nMainTenance</title>",
+                "<title>Up</title><title>maintenance</title>",
+            )
             return self.mostly(self.document(listed), *pages)
 
         def answer() -> str:

@@ -1,66 +1,20 @@
 """Decoding netCDF files that are put together here byte by byte; their content is made up."""
 
 import json
-import struct
 
 import pytest
 
 from moorline.sources import array_files
-from tests.builders import STREAM, listed
+from tests.array_file_bytes import ROWS, array_file
+from tests.builders import STREAM, T0, listed
 from tests.comparing import assert_same_rows
 
-CHAR, SHORT, FLOAT, DOUBLE = 2, 3, 5, 6
-ROWS = 50
 SCHEMA = """
     file_id bigint, obs bigint, table_name string, time_s double, deployment int,
     frame_type string, bin array<double>, beam array<double>, lat double, oxygen double
 """
 
 
-def ints(*values):
-    return struct.pack(f">{len(values)}i", *values)
-
-
-def padded(data):
-    return data + b"\0" * (-len(data) % 4)
-
-
-def name(text):
-    return ints(len(text)) + padded(text.encode())
-
-
-def array_file(version, unlimited):
-    """A file whose rows are interleaved records if ``unlimited``, and else whole arrays."""
-    fill = ints(12, 1) + name("_FillValue") + ints(FLOAT, 1) + struct.pack(">f", -9.0)
-    none = ints(0, 0)
-    constant = [
-        (name("bin") + ints(1, 1) + none + ints(DOUBLE), struct.pack(">2d", 0, 1)),
-        (name("lat") + ints(0) + none + ints(DOUBLE), struct.pack(">d", 44.5)),
-    ]
-    per_row = [
-        (name("time") + ints(1, 0) + none + ints(DOUBLE), lambda n: struct.pack(">d", n / 2)),
-        (name("deployment") + ints(1, 0) + none + ints(SHORT), lambda n: struct.pack(">h", -n)),
-        (name("frame_type") + ints(2, 0, 1) + none + ints(CHAR), lambda n: (b"ok", b"D\0")[n % 2]),
-        (name("beam") + ints(2, 0, 1) + fill + ints(FLOAT), lambda n: struct.pack(">2f", n, -9)),
-    ]
-    if unlimited:
-        blocks = constant + [(entry, value(0)) for entry, value in per_row]
-        rest = b"".join(padded(value(n)) for n in range(1, ROWS) for _, value in per_row)
-    else:
-        blocks = constant + [(entry, b"".join(map(value, range(ROWS)))) for entry, value in per_row]
-        rest = b""
-
-    dimensions = ints(10, 2) + name("obs") + ints(0 if unlimited else ROWS) + name("bin") + ints(2)
-    title = ints(12, 1) + name("title") + ints(CHAR) + name("Trial")
-    header = b"CDF" + bytes([version]) + ints(ROWS * unlimited) + dimensions + title
-    header += ints(11, len(blocks))
-    begin, data = len(header) + sum(len(entry) + 4 + 4 * version for entry, _ in blocks), b""
-    for entry, block in blocks:
-        header += entry + ints(len(padded(block))) + (begin + len(data)).to_bytes(4 * version, "big")
-        data += padded(block)
-    return header + data + rest
-
-
 @pytest.fixture
 def headers_of(spark, fleet, tmp_path):
     def read(*contents):
@@ -96,3 +50,15 @@ def test_broken_files_are_reported_and_give_no_rows(headers_of):
     assert errors[:3] == ["the file is cut off"] * 2 + ["the header is cut off"]
     assert errors[3:] == ["not a classic netCDF file", None]
     assert array_files.read_rows(headers, SCHEMA).count() == ROWS
+
+
+def test_times_in_other_units_become_sensor_times(headers_of):
+    headers = headers_of(
+        array_file(units="hours since 2025-3-1 0:0:0"),
+        array_file(units="months since 2025-03-01"),
+        array_file(calendar="360_day"),
+    )
+    errors = [row.error for row in headers.orderBy("file_id").collect()]
+    assert errors == [None, "unknown time units", "unknown time units"]
+    times = array_files.read_rows(headers, SCHEMA).select("time_s")
+    assert_same_rows(times, [(T0 + 1800 * n,) for n in range(ROWS)])

@@ -17,6 +17,7 @@ def test_every_command_runs_on_one_workspace(spark, messy_folder, tmp_path, caps
     common = ["--tables", messy_folder, "--workspace", str(root), "--settings", str(settings)]
     writes = {
         "init": "stores",
+        "plan": "published/due_requests",
         "manifest": "published/download_manifest",
         "harvest --overwrite-attributes": "reports/refresh_harvest",
         "request --instruments a,b": "request_log",
@@ -32,6 +33,7 @@ def test_every_command_runs_on_one_workspace(spark, messy_folder, tmp_path, caps
         f"resize --target {root}/resized": "resized",
         "purge-report --bucket plots --prefixes qc/": "reports/purge",
         f"follow availability --landing {tmp_path}/landing": "hourly_counts",
+        "compact": "ledgers/hourly_counts",
         "query data_gaps": "reports/queries/data_gaps",
     }
     for command, output in writes.items():

@@ -38,7 +38,8 @@ def test_sensor_times_go_to_the_nearest_microsecond(check):
 
 
 def test_iso_text_is_strict(check):
-    refused = ["2025-02-29", "2025-3-1", " 2025-03-01", "2025-03-01\n", "2025-03-01T10:00", "", None]
+    refused = ["2025-02-29", "2025-3-1", " 2025-03-01", "2025-03-01\n"]
+    refused += ["2025-03-01T10:00", "", None]
     cases = [
         ("2024-02-29", datetime(2024, 2, 29)),
         ("2025-03-01 10:00:00.123456789", datetime(2025, 3, 1, 10, 0, 0, 123456)),
@@ -125,3 +126,11 @@ def test_alignment_goes_by_position_or_by_coordinate(check):
         ([0.0], [4.0], None, None),
     ]
     check(axes.aligned, ["array<double>"] * 3, cases)
+
+
+def test_an_object_is_read_only_if_all_of_its_text_parses(check):
+    whole = ["{}", " { }\n", '{"a": {"b": "}"}}\r\n']
+    # Deliberately corrupted documents, made up for this test.
+    broken = ['{"a": {}', '{"a": 1,}', "{} }", '{"a": 1} {"b": 2}', '{"a": "}', "[{}]", "}", None]
+    cases = [(text, text in whole) for text in whole + broken]
+    check(lambda text: json_values.parse_object(text).isNotNull(), ["string"], cases)

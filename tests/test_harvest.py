@@ -163,6 +163,15 @@ def test_a_refresh_takes_a_long_delivery_that_is_already_there(fleet, workspace,
         assert_same_rows(workspace.requests.read().select("result.listing"), [(listing,)])
 
 
+def test_a_dry_run_names_the_addresses_to_call(fleet, workspace, known):
+    tables = fleet(**known)
+    take_over(workspace, tables)
+    (due,) = run(workspace, tables, refresh=True, start=at(5)).due_requests().collect()
+    window = "beginDT=2025-03-01T00:00:05.000000Z&endDT=2025-03-02T12:00:00.000000Z"
+    assert window in due.estimate_url and window in due.request_url
+    assert workspace.requests.read().isEmpty()
+
+
 def test_named_streams_need_no_priority(fleet, workspace, known):
     tables = fleet(**{**known, "sheet_rows": []})
     take_over(workspace, tables)

@@ -64,7 +64,8 @@ def test_availability_replaces_one_entry_and_keeps_the_others(fleet, workspace):
     documents = {d["resolution"]: d for d in documents_in(workspace.availability.path)}
     hours = [str(MARCH_FIRST + 3600 * hour) for hour in range(3)]
     streams = {"streamed-probe": dict(zip(hours, [1, 0, 1])), "streamed-spare": {hours[1]: 2}}
-    assert documents["hourly"] == {"resolution": "hourly", "inst_rd": INSTRUMENT, "streams": streams}
+    hourly = {"resolution": "hourly", "inst_rd": INSTRUMENT, "streams": streams}
+    assert documents["hourly"] == hourly
     assert documents["monthly"]["streams"]["streamed-spare"] == {str(MARCH_FIRST + 30 * 86400): 2}
     assert_same_rows(report(workspace, "availability_skipped"), [(STREAM, "MISSING_TIME")])
 
@@ -121,7 +122,8 @@ def test_the_stream_catalog_nests_assets_and_reports_missing_ones(fleet, workspa
     )
     MetadataHarvest(workspace, tables).legacy_catalog()
     (entry,) = documents_in(workspace.published.path("legacy_catalog"))
-    assert entry["site"] == {"line_id": 1, "reference_designator": "AA00SITE", "cells": {"depth": 80}}
+    site = {"line_id": 1, "reference_designator": "AA00SITE", "cells": {"depth": 80}}
+    assert entry["site"] == site
     left_out = [(homeless, ["Sites", "Infrastructures"])]
     assert_same_rows(report(workspace, "streams_without_assets"), left_out)
 

@@ -82,6 +82,27 @@ def test_an_unfinished_append_is_never_seen(fleet, workspace):
     assert_same_rows(store.coverage(), [(STREAM, 3, 1, T0, T0 + 60)])
 
 
+def test_compacting_merges_files_and_drops_unfinished_writes(spark, fleet, workspace):
+    store = workspace.stores
+    for number in range(2):
+        store.append(fleet(stored_rows=stored([number], first_id=number)).stored_rows)
+    with dying_after(ShardedTable, "append"):
+        store.append(fleet(stored_rows=stored([9], first_id=9)).stored_rows)
+    workspace.compact()
+    (merged,) = data_files_in(f"{store.path}/rows")
+    assert spark.read.parquet(str(merged)).count() == 2
+    assert_same_rows(store.read().select("row_id"), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("large_write_rows, files", [(1000, 1), (10, 3)])
+def test_only_a_small_write_is_gathered(spark, workspace, monkeypatch, large_write_rows, files):
+    monkeypatch.setattr(series_store, "LARGE_WRITE_ROWS", large_write_rows)
+    rows = spark.range(30, numPartitions=3).selectExpr("'s' AS table_name", "double(id) AS time_s")
+    workspace.stores.append(rows)
+    assert len(data_files_in(f"{workspace.stores.path}/rows")) == files
+    assert_same_rows(workspace.stores.read().select(*rows.columns), rows)
+
+
 def test_a_micro_batch_is_appended_once(fleet, workspace):
     batch = fleet(stored_rows=stored([0])).stored_rows
     for identity in (BatchId("q", 0), BatchId("q", 0), BatchId("other", 0)):

@@ -1,6 +1,8 @@
 """Reading documents and files. All documents here, the corrupted ones too, are made up."""
 
 import json
+import random
+import re
 from datetime import datetime
 from pathlib import Path
 from xml.etree import ElementTree
@@ -11,10 +13,10 @@ import pytest
 from moorline.functions.sizes import BYTES_PER_UNIT
 from moorline.operators.planning import flatten_configs
 from moorline.queries.metadata import mirror_catalog
-from moorline.sources import buckets, exports
+from moorline.sources import buckets, exports, listings
 from moorline.sources.configs import read_configs
 from moorline.sources.sheets import priority_instruments
-from tests.builders import answers
+from tests.builders import answers, listed
 from tests.comparing import assert_same_rows
 
 FILE = '<dataset name="a &amp; b" ID=""><dataSize units="Kbytes"> 1.5 </dataSize></dataset>'
@@ -154,11 +156,34 @@ def test_statuses_requests_and_answers_are_read_from_files(spark, files):
 
 
 def test_sheets_are_read_from_csv(spark, files):
-    root = files({"d.csv": 'a.b,refDes,stage\n"x\n""y""",I,1\n007,J,3\n,K,\n'})
-    rows = exports.read_sheets(spark, {"site_dictionary": f"{root}/d.csv"})
+    root = files({"site_dictionary.csv": 'a.b,refDes,stage\n"x\n""y""",I,1\n007,J,3\n,K,\n'})
+    rows = exports.read_sheets(spark, root)
     assert [json.loads(row.cells) for row in rows.orderBy("line_id").collect()] == [
         {"a.b": 'x\n"y"', "stage": 1},
         {"a.b": "007", "stage": 3},
         {"a.b": None, "stage": None},
     ]
     assert_same_rows(priority_instruments(rows), [("I",)])
+
+
+def test_file_names_are_matched_like_a_pattern_with_the_stream_in_it(fleet):
+    draw, streams = random.Random(4), ["a.b", "a(b", "", "deployment0001_a.b", "é_😀"]
+    pieces = ["deployment0001_", "deployment0020_", "x", "\n", "_aggregate_provenance.json"]
+    pieces += [*streams, "_20250301T000000.5-20250301T0100.25.nc", "_20250301T0-1-20250302T123xnc"]
+    entries = [
+        listed(n, 0, stream=draw.choice(streams), name="".join(draw.choices(pieces, k=12)))
+        for n in range(3000)
+    ]
+
+    def by_hand(entry):
+        start = rf"deployment(\d{{4}})_{re.escape(entry['table_name'])}"
+        if found := re.search(start + listings.DATA_FILE_ENDING, entry["name"]):
+            return entry["file_id"], "data", int(found[1]), found[2], found[3]
+        if found := re.search(start + listings.PROVENANCE_ENDING, entry["name"]):
+            return entry["file_id"], "provenance", int(found[1]), None, None
+        return entry["file_id"], None, None, None, None
+
+    expected = list(map(by_hand, entries))
+    assert {row[1] for row in expected} == {"data", "provenance", None}
+    found = listings.classify_entries(fleet(listed_files=entries).listed_files)
+    assert_same_rows(found.select("file_id", "kind", "deployment", "start_ts", "end_ts"), expected)

@@ -1,14 +1,17 @@
 """The continuous jobs, with late rows, repeated rows and restarts."""
 
+import random
 from functools import partial
 from itertools import count
 
 import pytest
 
+from moorline.operators import cleaning
 from moorline.sinks.series_store import SeriesStore
 from moorline.sinks.sharded_table import ShardedTable
 from moorline.sources.sheets import calculation_limits
 from moorline.streaming import progress, readings
+from moorline.streaming.ledger import Ledger
 from moorline.streaming.runner import landing_stream
 from tests import builders as b
 from tests.builders import OTHER_STREAM, STREAM, T0, at, landed
@@ -60,13 +63,28 @@ def test_no_flag_is_written_twice(fleet, workspace, land):
     assert_same_rows(workspace.flags.read().select("file_id", "obs", "flag"), [(1, 1, 4)])
 
 
-def test_late_rows_correct_the_hourly_counts(workspace, land):
+@pytest.mark.parametrize("last_step", ["rewrite", "append"], ids=["counts", "ledger"])
+def test_late_rows_correct_the_hourly_counts(workspace, land, last_step):
     start, first = partial(readings.start_counting, workspace), landed(1, [0, 86400 * 60, None])
-    with dying_after(ShardedTable, "upsert"):
-        start(land(first)).awaitTermination()
+    start(land(first[:1])).awaitTermination()
+    with dying_after(ShardedTable, last_step):
+        start(land(first + landed(2, [0]))).awaitTermination()
     start(land(first + landed(2, [0, 3599]))).awaitTermination()
     expected = [(STREAM, HOUR_0, 3), (STREAM, HOUR_0 + 86400 * 60, 1)]
-    assert_same_rows(readings.hourly_counts_table(workspace).read(), expected)
+    assert_same_rows(readings.hourly_counts_table(workspace).read().drop("last_batch"), expected)
+
+
+@pytest.mark.parametrize("named_files", [0, 10])
+def test_a_ledger_passes_each_row_once(fleet, workspace, monkeypatch, named_files):
+    monkeypatch.setattr(cleaning, "MAX_NAMED_FILES", named_files)
+    draw, seen = random.Random(3), set()
+    positions = [-(2**63), -65, -1, 0, 1, 63, 64, 2**40, 2**63 - 1]
+    for number in range(3):
+        keys = [(draw.choice([-1, 7]), draw.choice(positions)) for _ in range(12)] + [(number, 0)]
+        rows = [{"file_id": file_id, "obs": obs, "table_name": STREAM} for file_id, obs in keys]
+        with Ledger(workspace, "job").new_rows(fleet(observations=rows).observations) as new:
+            assert_same_rows(new.select("file_id", "obs"), set(keys) - seen)
+        seen.update(keys)
 
 
 def test_an_alert_grows_as_further_copies_arrive(workspace, land):
