@@ -45,24 +45,24 @@ def position_blocks(landed: DataFrame) -> DataFrame:
     )
 
 
-def files_with_copies(landed: DataFrame) -> DataFrame:
-    """The ``file_id`` of each file of which a row landed more than once."""
-    return position_blocks(landed).where("has_copies").select("file_id").distinct()
-
-
 def in_files(files: DataFrame) -> Column:
     """A filter for at least the rows of some files: all rows pass if they are too many to name."""
     file_ids = [row.file_id for row in files.select("file_id").take(MAX_NAMED_FILES + 1)]
     return is_among("file_id", file_ids) if len(file_ids) <= MAX_NAMED_FILES else F.lit(True)
 
 
-def distinct_rows(landed: DataFrame, suspects: DataFrame | None = None) -> DataFrame:
+def in_files_with_copies(landed: DataFrame) -> Column:
+    """A filter for at least the files of which a row landed more than once."""
+    return in_files(position_blocks(landed).where("has_copies").select("file_id").distinct())
+
+
+def distinct_rows(landed: DataFrame, is_suspect: Column | None = None) -> DataFrame:
     """One copy of each row that landed more than once.
 
-    As long as few files hold copies, only their rows are shuffled. A caller that knows those files
-    passes them as ``suspects``.
+    As long as few files hold copies, only their rows are shuffled. A caller that already has a
+    filter for those files passes it as ``is_suspect``.
     """
-    is_suspect = in_files(files_with_copies(landed) if suspects is None else suspects)
+    is_suspect = in_files_with_copies(landed) if is_suspect is None else is_suspect
     return landed.where(~is_suspect).union(landed.where(is_suspect).dropDuplicates(list(ROW_KEY)))
 
 

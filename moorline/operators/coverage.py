@@ -22,13 +22,16 @@ def summarize_times(rows: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def merge_coverage(summaries: DataFrame, keys: Sequence[str] = ("table_name",)) -> DataFrame:
+def merge_coverage(
+    summaries: DataFrame, keys: Sequence[str] = ("table_name",), *more: Column
+) -> DataFrame:
     """Combine finer rows of ``summarize_times`` into one per stream, or per other keys."""
     return summaries.groupBy(*keys).agg(
         or_zero(F.sum("row_count")).alias("row_count"),
         or_zero(F.sum("missing_times")).alias("missing_times"),
         F.min("start_time_s").alias("start_time_s"),
         F.max("end_time_s").alias("end_time_s"),
+        *more,
     )
 
 

@@ -135,9 +135,10 @@ def open_requests(statuses: DataFrame, request_log: DataFrame) -> DataFrame:
     return waiting.join(logged, "file_path", "left")
 
 
-def download_manifest(wanted: DataFrame, settings: Settings) -> DataFrame:
-    """Data files joined with their request, in order, with where they come from and go to."""
-    return in_processing_order(wanted, "table_name").select(
+def download_manifest(files: DataFrame, requests: DataFrame, settings: Settings) -> DataFrame:
+    """The data files of ``open_requests``, in order, with where they come from and go to."""
+    ordered = in_processing_order(files, "table_name")
+    return join_lookup(ordered, requests.select("table_name", "result"), ["table_name"]).select(
         "file_id",
         "table_name",
         "file_order",

@@ -2,11 +2,13 @@
 
 import json
 import math
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
 from moorline.sources.schemas import BY_TABLE
@@ -74,3 +76,20 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str) -> None:
     columns, rows = run_sql(statement, folder)
     assert result.columns == columns
     assert_same_rows(result, rows)
+
+
+def started_side_by_side(
+    request: pytest.FixtureRequest, check: Callable[..., None]
+) -> Iterator[dict[tuple, Future]]:
+    """For a fixture: start ``check`` on the ``case`` of every selected test that uses it.
+
+    A query on small tables is a long chain of tiny jobs, which alone leaves most cores idle.
+    """
+    cases = [
+        test.callspec.params["case"]
+        for test in request.session.items
+        if test.module is request.module and request.fixturename in test.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {case: pool.submit(check, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)

@@ -8,11 +8,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from moorline.operators.ordering import SLICE_ROWS_OPTION
 from moorline.session import build_session, session_options
 from moorline.sinks.workspace import Workspace
 from moorline.sources.tables import FleetTables
-from tests.builders import write_tables
+from tests.builders import AS_IF_LARGE, write_tables
 from tests.messy_fleet import messy_tables
 
 
@@ -58,7 +57,5 @@ def workspace(spark: SparkSession, tmp_path: Path) -> Workspace:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Makes small inputs take the paths of large ones: keys are sliced and joins are shuffled."""
-    options = {SLICE_ROWS_OPTION: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with session_options(spark, options):
+    with session_options(spark, AS_IF_LARGE):
         yield
