@@ -124,7 +124,10 @@ class Commands:
 
     def annotations(self) -> None:
         """Save the annotations of every instrument in the site dictionary."""
-        publish.harvest_annotations(self.workspace, self.tables)
+        documents = publish.harvest_annotations(self.workspace, self.tables)
+        if self.options.folders:
+            published = self.workspace.published
+            published.save_document_folders("annotations", documents, "reference_designator")
 
     def catalog(self) -> None:
         """Publish the catalog of a bucket's stores."""
@@ -163,7 +166,8 @@ class Commands:
         workspace, tables, interval = self.workspace, self.tables, self.options.interval
 
         def landing(table: str = "observations") -> DataFrame:
-            return landing_stream(workspace.spark, f"{self.options.landing}/{table}", table)
+            folder = f"{self.options.landing}/{table}"
+            return landing_stream(workspace.spark, folder, tables.schema(table))
 
         match self.options.job:
             case "append":
@@ -248,7 +252,7 @@ _COMMANDS = {
     Commands.flag: ["--refresh"],
     Commands.availability: ["--folders"],
     Commands.metadata: list(_OUTPUT_SWITCHES),
-    Commands.annotations: [],
+    Commands.annotations: ["--folders"],
     Commands.catalog: ["--bucket"],
     Commands.stats: ["--bucket"],
     Commands.coverage: [],
@@ -265,6 +269,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--tables", dest="tables_folder", required=True, help="the input tables")
     parser.add_argument("--workspace", dest="workspace_folder", required=True, help="for writing")
     parser.add_argument("--settings", dest="settings_file", type=Path, help="Settings as JSON")
+    parser.add_argument("--variables", default="", help="further ones, such as 'salinity double'")
     parser.add_argument("--now", type=_utc, help="ISO time to run at, instead of the clock's")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job, arguments in _COMMANDS.items():
@@ -284,7 +289,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         fields["now"] = options.now
     spark = build_session()
     workspace = Workspace(spark, options.workspace_folder)
-    tables = FleetTables(spark, options.tables_folder)
+    tables = FleetTables(spark, options.tables_folder, options.variables)
     if options.run is not Commands.import_tables:
         tables = describe.current_tables(workspace, tables)
     result = options.run(Commands(tables, workspace, Settings(**fields), options))

@@ -22,6 +22,7 @@ from moorline.functions.times import (
     month_start,
     sensor_timestamp,
 )
+from moorline.session import parallelism
 
 DOCUMENT_KEY = ("resolution", "inst_rd")
 
@@ -89,7 +90,8 @@ def availability_documents(counts: DataFrame) -> DataFrame:
         for name, bins in RESOLUTIONS.items()
     ]
     binned = (
-        counts.repartition("table_name")
+        # Filling the empty bins multiplies the rows, so these partitions are not to be merged.
+        counts.repartition(parallelism(counts.sparkSession), "table_name")
         .select("table_name", "row_count", F.inline(F.array(*bins_of_hour)))
         .groupBy("table_name", "resolution", "bin")
         .agg(F.sum("row_count").alias("row_count"))

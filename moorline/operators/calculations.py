@@ -7,7 +7,6 @@ limits from the stream's row in the calculations sheet.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -19,6 +18,7 @@ from moorline.functions.columns import first_case
 from moorline.functions.times import has_valid_time
 from moorline.operators.lookups import join_lookup
 from moorline.operators.ordering import along, following, position, previous, series_order
+from moorline.session import union_all
 
 Calculation = Callable[[DataFrame], DataFrame]
 
@@ -72,7 +72,7 @@ class Calculations:
                     measure.cast("double").alias("measure"),
                 )
             )
-        return reduce(DataFrame.union, results)
+        return union_all(results)
 
 
 def range_test(rows: DataFrame, variable: str = "temperature") -> DataFrame:

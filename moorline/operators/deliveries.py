@@ -12,6 +12,7 @@ from moorline.functions.times import MICROS_PER_DAY, parse_iso, timestamp_litera
 from moorline.operators.lookups import join_lookup, last_by
 from moorline.operators.ordering import along, position
 from moorline.operators.status import outcome_in
+from moorline.scratch import materialize
 from moorline.settings import Settings
 from moorline.sources.listings import classify_entries, data_files, is_ready_marker, listing_entries
 
@@ -31,7 +32,9 @@ def in_processing_order(files: DataFrame, *keys: str) -> DataFrame:
 
 def matched_files(listed_files: DataFrame) -> DataFrame:
     """Data and provenance files, the former with their ``file_order`` in the listing."""
-    files = listing_entries(listed_files).dropna(subset="kind")
+    told = ("kind", "deployment", "start_ts", "end_ts", "size_bytes")
+    matched = listing_entries(listed_files).dropna(subset="kind")
+    files = materialize(matched.select("file_id", "listing", "table_name", *told))
     numbered = in_processing_order(files, "listing", "table_name", "kind")
     return numbered.withColumn("file_order", F.when(F.col("kind") == "data", F.col("file_order")))
 

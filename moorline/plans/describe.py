@@ -33,8 +33,8 @@ def current_tables(workspace: Workspace, tables: FleetTables) -> FleetTables:
         F.col("table_name").alias("object_key"),
         F.lit("directory").alias("kind"),
     )
-    objects = union_all([tables.bucket_objects, folders])
-    return replace(tables, replaced={"stores": stores, "bucket_objects": objects})
+    live = {"stores": stores, "bucket_objects": union_all([tables.bucket_objects, folders])}
+    return replace(tables, replaced={**tables.replaced, **live})
 
 
 def describe_stores(workspace: Workspace, tables: FleetTables, settings: Settings) -> None:

@@ -43,7 +43,7 @@ def import_tables(
     spark, found = workspace.spark, {}
     if exports_folder:
         found.update(_from_documents(workspace, exports_folder, settings))
-        found.update(_from_deliveries(workspace, exports_folder))
+        found.update(_from_deliveries(workspace, exports_folder, tables.schema("observations")))
     if bucket_roots:
         found.update(_from_buckets(workspace, bucket_roots))
 
@@ -51,7 +51,7 @@ def import_tables(
         if name in found:
             found[name].write.parquet(tables.path(name))
         elif not filesystem.exists(spark, tables.path(name)):
-            no_rows(spark, schemas.BY_TABLE[name]).write.parquet(tables.path(name))
+            no_rows(spark, tables.schema(name)).write.parquet(tables.path(name))
         return tables.read(name).agg(
             F.lit(name).alias("table"),
             F.lit(name in found).alias("imported"),
@@ -79,7 +79,7 @@ def _from_documents(workspace: Workspace, root: str, settings: Settings) -> _Nam
             yield table, read(spark, f"{root}/{name}")
 
 
-def _from_deliveries(workspace: Workspace, root: str) -> _NamedTables:
+def _from_deliveries(workspace: Workspace, root: str, row_schema: str) -> _NamedTables:
     spark = workspace.spark
     if not filesystem.exists(spark, f"{root}/listings"):
         return
@@ -88,7 +88,7 @@ def _from_deliveries(workspace: Workspace, root: str) -> _NamedTables:
         headers = materialize(array_files.read_headers(spark, f"{root}/files", listed))
         workspace.reports.save_table("undecodable_files", headers.dropna(subset="error"))
         listed = listed.drop("header").join(headers.select("file_id", "header"), "file_id", "left")
-        yield "observations", array_files.read_rows(headers)
+        yield "observations", array_files.read_rows(headers, row_schema)
     yield "listed_files", listed
 
 

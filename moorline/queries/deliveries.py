@@ -18,17 +18,7 @@ EXAMPLE_RANGE = (datetime(2025, 2, 1), datetime(2025, 3, 1))
 
 def match_data_files(spark: SparkSession, folder: str) -> DataFrame:
     """The data and provenance files of all listings, with what their names tell."""
-    return deliveries.matched_files(FleetTables(spark, folder).listed_files).select(
-        "file_id",
-        "listing",
-        "table_name",
-        "kind",
-        "deployment",
-        "start_ts",
-        "end_ts",
-        "size_bytes",
-        "file_order",
-    )
+    return deliveries.matched_files(FleetTables(spark, folder).listed_files)
 
 
 def listing_totals(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,7 @@ class OutputFolder:
         return self._save(name, documents, "json")
 
     def save_document_folders(self, name: str, documents: DataFrame, *keys: str) -> DataFrame:
-        """Save each key's JSON in a folder of its own, for serving documents as single files."""
+        """Save each key's JSON in a folder of its own, to be served as a file. Other keys stay."""
         return self._save(name, documents.hint("rebalance", *keys), "json", folders=keys)
 
     def _save(
@@ -51,6 +51,6 @@ class OutputFolder:
     ) -> DataFrame:
         path, options = self.path(name), FORMAT_OPTIONS[file_format]
         writer = rows.write.mode("overwrite").partitionBy(*folders)
-        writer = writer.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="static")
+        writer = writer.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="dynamic")
         writer.save(path, file_format, **options)
         return self.spark.read.load(path, file_format, rows.schema, **options)

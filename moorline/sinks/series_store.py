@@ -1,8 +1,8 @@
 """The time series of all streams, in one Parquet table that is separable by stream.
 
-A stream lies in one shard folder, sorted by time, and a large stream has a folder to itself.
-Beside the rows, a small ``contents`` table records what each write added per stream and file. The
-nightly run takes its marks from there and never scans the stored history.
+A stream lies in one shard folder, in files sorted by time, and a large stream has a folder to
+itself. Beside the rows, a small ``contents`` table records what each write added per stream and
+file. The nightly run takes its marks from there and never scans the stored history.
 
 Rows carry the number of the write that added them, and readers pass over writes that never
 finished. An interrupted append therefore leaves nothing half done, and is simply run again.
@@ -12,7 +12,6 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moorline import filesystem
-from moorline.functions.columns import is_among, or_zero
+from moorline.functions.columns import or_zero
 from moorline.functions.times import MICROS_PER_SECOND, SECONDS_FROM_1900_TO_1970
 from moorline.operators.coverage import merge_coverage, rows_after, summarize_times
 from moorline.operators.lookups import join_lookup
-from moorline.session import no_rows, parallelism
+from moorline.session import no_rows, parallelism, union_all
 from moorline.sinks.sharded_table import SHARD, Layout, ShardedTable, hash_shard
 
 # A stream with more rows gets its own folder, so that no neighbour's refresh rewrites it.
@@ -95,12 +94,12 @@ class SeriesStore:
             days_behind = (newest - bound) / 86400
             groups[int(math.log(1 + days_behind, 16))][shard] = bound
 
-        rows = self._table.scan().where(self._is_finished())
         scans = [
-            rows.where(is_among(SHARD, group) & (F.col("time_s") >= min(group.values())))
+            self._table.read_shards(group).where(F.col("time_s") >= min(group.values()))
             for group in groups.values()
         ]
-        return rows_after(reduce(DataFrame.union, scans, rows.limit(0)).drop(SHARD, _WRITE), marks)
+        rows = union_all(scans or [self._table.read_shards([])])
+        return rows_after(rows.where(self._is_finished()).drop(_WRITE), marks)
 
     def contents(self) -> DataFrame:
         """What is stored, per stream and ``file_id`` (null for rows that came without one).

@@ -7,7 +7,7 @@ writer publishes the staged shards again. A table has one writer at a time.
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from moorline import filesystem
-from moorline.functions.columns import is_among
 from moorline.operators.lookups import join_lookup
 from moorline.session import no_rows, parallelism, union_all
 from moorline.sinks.outputs import FORMAT_OPTIONS
@@ -64,16 +63,18 @@ class ShardedTable:
             return self._initial_layout
         return Layout(**{**saved, "schema": StructType.fromJson(saved["schema"])})
 
-    def scan(self) -> DataFrame:
-        """All rows with their ``shard``. Columns that were added later are null in older rows."""
-        return self._load(self._rows_path, self.layout())
-
     def read(self, near: DataFrame | None = None) -> DataFrame:
-        """All rows, or only those of the shards in which the keys in ``near`` belong."""
-        rows = self.scan()
+        """All rows, or only those of the shards in which the keys in ``near`` belong.
+
+        Columns that were added later are null in older rows.
+        """
         if near is not None and self.exists():
-            rows = rows.where(is_among(SHARD, self.shards_of(near)))
-        return rows.drop(SHARD)
+            return self.read_shards(self.shards_of(near))
+        return self._load(self._rows_path).drop(SHARD)
+
+    def read_shards(self, shards: Iterable[int]) -> DataFrame:
+        """The rows of some shards. The files of the others aren't even listed."""
+        return self._load(self._rows_path, "{" + ",".join(map(str, shards)) + "}").drop(SHARD)
 
     def with_shard(self, rows: DataFrame) -> DataFrame:
         """Add the ``shard`` in which each row belongs."""
@@ -141,7 +142,7 @@ class ShardedTable:
         shards = self.shards_of(near)
         if not shards:
             return
-        changed = change(self.scan().where(is_among(SHARD, shards)).drop(SHARD))
+        changed = change(self.read_shards(shards))
         layout = self.widen(changed.schema)
 
         staging = filesystem.OwnFolder(self.spark, self._staging_path, "rewrite")
@@ -161,7 +162,7 @@ class ShardedTable:
 
     def _publish(self, staged: str) -> None:
         layout = self.layout()
-        writer = self._writer(self._load(f"{staged}/rows", layout), layout, gather=False)
+        writer = self._writer(self._load(f"{staged}/rows"), layout, gather=False)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self._rows_path)
 
         # Dynamic overwrite passes over a shard that is left without rows.
@@ -172,12 +173,13 @@ class ShardedTable:
             nothing.save(f"{self._rows_path}/{folder}", layout.file_format)
         filesystem.write_json(self.spark, f"{staged}/{_PUBLISHED}", sealed)
 
-    def _load(self, path: str, layout: Layout) -> DataFrame:
+    def _load(self, path: str, shards: str = "*") -> DataFrame:
+        layout, folders = self.layout(), f"{path}/{SHARD}={shards}"
         schema = StructType([*layout.schema, StructField(SHARD, LongType())])
-        if not filesystem.exists(self.spark, path):
+        if not filesystem.any_matches(self.spark, folders):
             return no_rows(self.spark, schema)
         options = FORMAT_OPTIONS[layout.file_format]
-        return self.spark.read.load(path, layout.file_format, schema, **options)
+        return self.spark.read.load(folders, layout.file_format, schema, basePath=path, **options)
 
     @staticmethod
     def _writer(rows: DataFrame, layout: Layout, gather: bool) -> DataFrameWriter:

@@ -12,22 +12,29 @@ from moorline.sources import schemas
 class FleetTables:
     """A folder with one Parquet file or dataset per table, named ``<table>.parquet``.
 
-    A table that is kept elsewhere, such as in a catalog, can be given in ``replaced``.
+    ``variables``, such as ``"salinity double"``, are those that the readings have beyond the usual
+    ones. A table that is kept elsewhere, such as in a catalog, can be given in ``replaced``.
     """
 
     spark: SparkSession
     folder: str
+    variables: str = ""
     replaced: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
         """Where a table lies."""
         return f"{self.folder}/{table}.parquet"
 
+    def schema(self, table: str) -> str:
+        """A table's columns and their types."""
+        has_more = self.variables and table in ("observations", "stored_rows")
+        return schemas.BY_TABLE[table] + (f", {self.variables}" if has_more else "")
+
     def read(self, table: str) -> DataFrame:
         """Open a table by name, with its stated schema."""
         if table in self.replaced:
             return self.replaced[table]
-        return self.spark.read.schema(schemas.BY_TABLE[table]).parquet(self.path(table))
+        return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
 
     @property
     def observations(self) -> DataFrame:

@@ -10,7 +10,6 @@ from moorline.scratch import materialized
 from moorline.session import parallelism, session_options
 from moorline.sinks.series_store import BatchId
 from moorline.sinks.workspace import Workspace
-from moorline.sources import schemas
 from moorline.streaming.ledger import Ledger
 
 BatchWriter = Callable[[DataFrame, BatchId], None]
@@ -27,12 +26,11 @@ _STATE_OPTIONS = {
 
 
 def landing_stream(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1_000
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1_000
 ) -> DataFrame:
-    """The Parquet files that appear in ``folder``, read with the schema of an input table."""
-    reader = spark.readStream.schema(schemas.BY_TABLE[table])
-    reader = reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return reader.parquet(folder)
+    """The Parquet files that appear in ``folder``, at any depth."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    return reader.schema(schema).parquet(folder)
 
 
 def start(

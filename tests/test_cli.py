@@ -26,7 +26,7 @@ def test_every_command_runs_on_one_workspace(spark, messy_folder, tmp_path, caps
         "flag --refresh": "flags",
         "availability --folders": "published/availability/resolution=daily",
         "metadata --streams-table": "published/streams_table",
-        "annotations": "annotations",
+        "annotations --folders": "published/annotations",
         "catalog": "published/data_catalog",
         "stats": "published/stats_index",
         "coverage": "published/time_coverage",

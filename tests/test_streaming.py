@@ -9,6 +9,7 @@ import pytest
 from moorline.operators import cleaning
 from moorline.sinks.series_store import SeriesStore
 from moorline.sinks.sharded_table import ShardedTable
+from moorline.sources.schemas import BY_TABLE
 from moorline.sources.sheets import calculation_limits
 from moorline.streaming import progress, readings
 from moorline.streaming.ledger import Ledger
@@ -28,7 +29,7 @@ def land(spark, tmp_path):
 
     def write(rows, table="observations"):
         b.write_table(tmp_path / table / f"{next(numbers)}.parquet", table, rows)
-        return landing_stream(spark, str(tmp_path / table), table, files_per_batch=1)
+        return landing_stream(spark, str(tmp_path / table), BY_TABLE[table], files_per_batch=1)
 
     return write
 
