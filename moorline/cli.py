@@ -198,9 +198,9 @@ def _utc(text: str) -> datetime:
     return moment.astimezone(timezone.utc).replace(tzinfo=None) if moment.tzinfo else moment
 
 
-def _named_root(text: str) -> tuple[str, str]:
-    name, root = text.split("=", 1)
-    return name, root
+def _assignment(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _switch(purpose: str) -> dict[str, Any]:
@@ -213,7 +213,7 @@ _OUTPUT_SWITCHES = {
 }
 _ARGUMENTS = {
     "--exports": {"help": "folder of fetched files; see moorline.plans.intake"},
-    "--buckets": {"nargs": "+", "type": _named_root, "default": (), "metavar": "NAME=ROOT"},
+    "--buckets": {"nargs": "+", "type": _assignment, "default": (), "metavar": "NAME=ROOT"},
     "--streams": {"nargs": "+", "metavar": "TABLE_NAME"},
     "--instruments": {"help": "comma-separated designators"},
     "--refresh": _switch("take whole series instead of what is new"),
@@ -271,6 +271,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--settings", dest="settings_file", type=Path, help="Settings as JSON")
     parser.add_argument("--variables", default="", help="further ones, such as 'salinity double'")
     parser.add_argument("--now", type=_utc, help="ISO time to run at, instead of the clock's")
+    parser.add_argument("--conf", type=_assignment, action="append", default=[], help="for Spark")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job, arguments in _COMMANDS.items():
         name = job.__name__.replace("_", "-")
@@ -287,7 +288,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     fields = json.loads(options.settings_file.read_bytes()) if options.settings_file else {}
     if options.now:
         fields["now"] = options.now
-    spark = build_session()
+    spark = build_session(options=dict(options.conf))
     workspace = Workspace(spark, options.workspace_folder)
     tables = FleetTables(spark, options.tables_folder, options.variables)
     if options.run is not Commands.import_tables:

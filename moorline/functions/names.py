@@ -4,6 +4,8 @@ An instrument is named by its designator, ``site-node-port-instrument``, and a s
 ``table_name``, ``designator-method-streamname``.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -88,12 +90,20 @@ def current_parameter_name(name: ColumnOrName) -> Column:
 
 def display_name(variable: ColumnOrName) -> Column:
     """A variable's name for people: spaces for underscores, each run of letters capitalised."""
-    words = F.split(F.translate(variable, "_", " "), r"(?<=\P{L})(?=\p{L})")
-    capitalised = F.transform(
-        words,
-        lambda word: F.concat(F.upper(F.substring(word, 1, 1)), F.lower(F.substr(word, F.lit(2)))),
-    )
-    return F.array_join(capitalised, "")
+
+    def capitalised(word: Column) -> Column:
+        first, rest = F.substring(word, 1, 1), F.substr(word, F.lit(2))
+        # Spark spends seconds on its Unicode case tables when they are first used.
+        is_ascii = F.length(word) == F.octet_length(word)
+        in_ascii = F.concat(
+            F.translate(first, ascii_lowercase, ascii_uppercase),
+            F.translate(rest, ascii_uppercase, ascii_lowercase),
+        )
+        return F.when(is_ascii, in_ascii).otherwise(F.concat(F.upper(first), F.lower(rest)))
+
+    spaced = F.translate(variable, "_", " ")
+    words = F.regexp_extract_all(spaced, F.lit(r"\p{L}+|\P{L}+"), 0)
+    return F.array_join(F.transform(words, capitalised), "")
 
 
 def data_level(product_id: ColumnOrName) -> Column:

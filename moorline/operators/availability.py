@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moorline.functions import names
-from moorline.functions.columns import first_case, floor_div, overlay_map
+from moorline.functions.columns import first_case, floor_div, or_zero, overlay_map
 from moorline.functions.times import (
     MICROS_PER_HOUR,
     first_hour_of_month,
@@ -83,6 +83,22 @@ def hourly_counts(rows: DataFrame) -> DataFrame:
     return by_hour.agg(F.count("*").alias("row_count"))
 
 
+def _every_bin(cells: Column, resolution: Column) -> Column:
+    """From a stream's sorted bins with data, a map of label to count with the empty bins too."""
+
+    def with_empty_bins_after(cell: Column, index: Column) -> Column:
+        empty = or_zero(F.get(cells, index + 1)["bin"] - cell["bin"] - 1).cast("int")
+        return F.concat(F.array(cell["row_count"]), F.array_repeat(F.lit(0).cast("bigint"), empty))
+
+    def label(number: Column) -> Column:
+        labels = [(resolution == name, bins.label(number)) for name, bins in RESOLUTIONS.items()]
+        return first_case(*labels).cast("string")
+
+    numbers = F.sequence(cells[0]["bin"], F.element_at(cells, -1)["bin"])
+    counts = F.flatten(F.transform(cells, with_empty_bins_after))
+    return F.map_from_arrays(F.transform(numbers, label), counts)
+
+
 def availability_documents(counts: DataFrame) -> DataFrame:
     """From ``hourly_counts``, per resolution and instrument a map of stream to bin to count."""
     bins_of_hour = [
@@ -90,20 +106,16 @@ def availability_documents(counts: DataFrame) -> DataFrame:
         for name, bins in RESOLUTIONS.items()
     ]
     binned = (
-        # Filling the empty bins multiplies the rows, so these partitions are not to be merged.
+        # Filling the empty bins multiplies the data, so these partitions are not to be merged.
         counts.repartition(parallelism(counts.sparkSession), "table_name")
         .select("table_name", "row_count", F.inline(F.array(*bins_of_hour)))
         .groupBy("table_name", "resolution", "bin")
         .agg(F.sum("row_count").alias("row_count"))
     )
-    label = first_case(
-        *[(F.col("resolution") == name, b.label(F.col("bin"))) for name, b in RESOLUTIONS.items()]
-    )
-    by_label = F.map_from_entries(F.sort_array(F.collect_list(F.struct(label, "row_count"))))
     entries = (
-        _with_empty_bins(binned, "table_name", "resolution")
-        .groupBy("table_name", "resolution")
-        .agg(by_label.cast("map<string,bigint>").alias("counts"))
+        binned.groupBy("table_name", "resolution")
+        .agg(F.sort_array(F.collect_list(F.struct("bin", "row_count"))).alias("cells"))
+        .withColumn("counts", _every_bin(F.col("cells"), F.col("resolution")))
     )
     streams = F.map_from_entries(F.collect_list(F.struct(names.method_and_stream(), "counts")))
     by_document = entries.groupBy("resolution", names.designator_of().alias("inst_rd"))

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 PARALLELISM_OPTION = "spark.moorline.parallelism"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_PARTITIONS_PER_CORE = 4
 _LEAST_ELASTIC_PARALLELISM = 256
 
 RECOMMENDED_OPTIONS = {
@@ -23,13 +25,21 @@ RECOMMENDED_OPTIONS = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
+    "spark.ui.enabled": "false",
 }
 
 
 def build_session(name: str = "moorline", options: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session with the recommended options. Results do not depend on them."""
+    """Get a session with the recommended options. Results do not depend on them.
+
+    Unless their number is set, shuffles start with a few partitions per core, which Spark merges
+    where they turn out small.
+    """
     merged = {**RECOMMENDED_OPTIONS, **(options or {})}
-    return SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    spark = SparkSession.builder.appName(name).config(map=merged).getOrCreate()
+    if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, _PARTITIONS_PER_CORE * parallelism(spark))
+    return spark
 
 
 def parallelism(spark: SparkSession) -> int:

@@ -12,7 +12,8 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Any, NamedTuple
+from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,19 +25,22 @@ from moorline.functions.times import MICROS_PER_SECOND, SECONDS_FROM_1900_TO_197
 from moorline.operators.coverage import merge_coverage, rows_after, summarize_times
 from moorline.operators.lookups import join_lookup
 from moorline.session import no_rows, parallelism, union_all
-from moorline.sinks.sharded_table import SHARD, Layout, ShardedTable, hash_shard
+from moorline.sinks.sharded_table import SHARD, FileSizing, Layout, ShardedTable, hash_shard
 
 # A stream with more rows gets its own folder, so that no neighbour's refresh rewrites it.
 OWN_SHARD_ROWS = 20_000_000
 # A write of this many rows is only shuffled if it would otherwise make many small files.
 LARGE_WRITE_ROWS = 500_000
 _FEW_SHARDS = 16
+_FILES_PER_SHARD = 4
+_LEAST_FULL_FILE_ROWS = 100_000
 
 _WRITE = "write_number"
 _ROW_KEY = "table_name string, time_s double, row_id bigint, file_id bigint, obs bigint"
 _CONTENTS = """
     table_name string, file_id bigint, row_count bigint, missing_times bigint,
-    start_time_s double, end_time_s double, axis array<double>, rebuilt_at timestamp_ntz
+    start_time_s double, end_time_s double, last_time_s double,
+    axis array<double>, rebuilt_at timestamp_ntz
 """
 
 
@@ -54,6 +58,18 @@ class _Size(NamedTuple):
     runs: int
 
 
+@dataclass
+class _Progress:
+    """Which writes count, the last micro-batch of each query, and the size of all writes."""
+
+    last_write: int = 0
+    unfinished: list[int] = field(default_factory=list)
+    batches: dict[str, int] = field(default_factory=dict)
+    rows_written: int = 0
+    runs_written: int = 0
+    has_rebuilds: bool = False
+
+
 class SeriesStore:
     """The series at ``path``: rows with a ``table_name``, a ``time_s`` and any variables.
 
@@ -70,7 +86,7 @@ class SeriesStore:
 
     def schema(self) -> StructType:
         """The columns stored so far, with their types and metadata."""
-        return StructType([field for field in self._table.layout().schema if field.name != _WRITE])
+        return StructType([own for own in self._table.layout().schema if own.name != _WRITE])
 
     def read(self, streams: DataFrame | None = None) -> DataFrame:
         """All rows, or those of each ``table_name`` in ``streams``, opening no other shard."""
@@ -104,7 +120,8 @@ class SeriesStore:
     def contents(self) -> DataFrame:
         """What is stored, per stream and ``file_id`` (null for rows that came without one).
 
-        Entries made by ``replace`` also have the series' ``axis`` and ``rebuilt_at``.
+        ``last_time_s`` is the time of a file's last row, if its writer told. Entries made by
+        ``replace`` also have the series' ``axis`` and ``rebuilt_at``.
         """
         if not filesystem.exists(self.spark, self._contents_path):
             return no_rows(self.spark, _CONTENTS)
@@ -122,7 +139,7 @@ class SeriesStore:
 
     def has_rebuilds(self) -> bool:
         """Whether any series was ever replaced."""
-        return self._state()["has_rebuilds"]
+        return self._state().has_rebuilds
 
     def append(
         self,
@@ -137,27 +154,24 @@ class SeriesStore:
         A caller that already knows the rows' ``contents`` saves a second pass over them. A
         ``batch`` that was appended before is ignored.
         """
-        if batch and batch.number <= self._state()["batches"].get(batch.query, -1):
+        if batch and batch.number <= self._state().batches.get(batch.query, -1):
             return
         if contents is None:
             keys = [name for name in ("table_name", "file_id") if name in rows.columns]
             contents = summarize_times(rows, *keys)
 
         with self._numbered_write() as state:
-            number = state["last_write"]
-            added = self._record(contents, number)
+            number = state.last_write
+            added = self._record(contents, state)
             if added.rows > OWN_SHARD_ROWS and not self._table.exists():
                 self._table = self._open_table(self._sharding_by_size(number))
             numbered = rows.withColumn(_WRITE, F.lit(number))
             if added.rows:
-                gather = self._needs_gathering(added)
-                self._table.append(numbered, gather=gather, rows_per_file=rows_per_file)
+                self._table.append(numbered, self._file_sizing(added, rows_per_file))
             else:
                 self._table.widen(numbered.schema)
-            state["rows_appended"] += added.rows
-            state["runs_appended"] += added.runs
             if batch:
-                state["batches"][batch.query] = batch.number
+                state.batches[batch.query] = batch.number
 
     def replace(self, rows: DataFrame, streams: DataFrame) -> None:
         """Make ``rows`` the whole series of ``streams``; none of their old rows or files stays.
@@ -168,12 +182,12 @@ class SeriesStore:
         # Staging already makes these rows appear whole, so they get a number that always counts.
         numbered = rows.withColumn(_WRITE, F.lit(0))
         so_far = self._state()
-        gather = self._needs_gathering(_Size(so_far["rows_appended"], so_far["runs_appended"]))
-        self._table.replace(numbered, streams.select("table_name"), gather=gather)
+        sizing = self._file_sizing(_Size(so_far.rows_written, so_far.runs_written))
+        self._table.replace(numbered, streams.select("table_name"), sizing)
         published = summarize_times(self.read(streams), "table_name", "file_id")
         with self._numbered_write() as state:
-            self._record(streams.join(published, "table_name", "left"), state["last_write"])
-            state["has_rebuilds"] = True
+            self._record(streams.join(published, "table_name", "left"), state)
+            state.has_rebuilds = True
 
     def compact(self) -> None:
         """Merge the small files of many appends, without the rows of those that never finished."""
@@ -205,45 +219,44 @@ class SeriesStore:
         own = "-1 - pmod(xxhash64(table_name), 1000000007)"
         return f"if(xxhash64(table_name) IN ({hashes}), {own}, {shared})"
 
-    def _needs_gathering(self, size: _Size) -> bool:
-        """Whether tasks that write their rows as they come would leave small files.
+    def _file_sizing(self, size: _Size, rows_per_file: int = 0) -> FileSizing:
+        """Shuffle only where tasks that write their rows as they come would leave small files.
 
         They don't if there are few shards to divide the rows among, or if each stream's rows come
-        in runs so long that a task meets few streams.
+        in runs so long that a task meets few streams. No file gets more than a small share of the
+        rows, so that later scans divide a large stream evenly.
         """
-        has_few_shards = parallelism(self.spark) <= _FEW_SHARDS
-        return size.rows < LARGE_WRITE_ROWS * (1 if has_few_shards else max(size.runs, 1))
-
-    def _record(self, contents: DataFrame, number: int) -> _Size:
-        """Add entries to the contents, and return how much they stand for."""
-        path = f"{self._contents_path}/{_WRITE}={number}"
+        shards = parallelism(self.spark)
+        gather = size.rows < LARGE_WRITE_ROWS * (1 if shards <= _FEW_SHARDS else max(size.runs, 1))
+        share = max(size.rows // (_FILES_PER_SHARD * shards), _LEAST_FULL_FILE_ROWS)
+        return FileSizing(gather, rows_per_file or share)
+
+    def _record(self, contents: DataFrame, state: _Progress) -> _Size:
+        """Add the entries of the current write to the contents, and return their size."""
+        path = f"{self._contents_path}/{_WRITE}={state.last_write}"
         contents.to(StructType.fromDDL(_CONTENTS)).write.parquet(path)
         written = self.spark.read.schema(_CONTENTS).parquet(path)
-        return _Size(*written.agg(or_zero(F.sum("row_count")), F.count("*")).first())
+        size = _Size(*written.agg(or_zero(F.sum("row_count")), F.count("*")).first())
+        state.rows_written += size.rows
+        state.runs_written += size.runs
+        return size
 
     def _all_entries(self) -> DataFrame:
         return self.spark.read.schema(f"{_CONTENTS}, {_WRITE} int").parquet(self._contents_path)
 
-    def _state(self) -> dict[str, Any]:
-        return self._progress.load() or {
-            "last_write": 0,
-            "unfinished": [],
-            "batches": {},
-            "rows_appended": 0,
-            "runs_appended": 0,
-            "has_rebuilds": False,
-        }
+    def _state(self) -> _Progress:
+        return _Progress(**self._progress.load() or {})
 
     def _is_finished(self) -> Column:
         state, number = self._state(), F.col(_WRITE)
-        begun = number <= state["last_write"]
-        return begun & ~number.isin(state["unfinished"]) if state["unfinished"] else begun
+        begun = number <= state.last_write
+        return begun & ~number.isin(state.unfinished) if state.unfinished else begun
 
     @contextmanager
-    def _numbered_write(self) -> Iterator[dict[str, Any]]:
+    def _numbered_write(self) -> Iterator[_Progress]:
         """Take the next write number. It counts, as do changes to the state, once done."""
         state = self._state()
-        state["last_write"] += 1
-        self._progress.save({**state, "unfinished": [*state["unfinished"], state["last_write"]]})
+        state.last_write += 1
+        self._progress.save({**asdict(state), "unfinished": [*state.unfinished, state.last_write]})
         yield state
-        self._progress.save(state)
+        self._progress.save(asdict(state))

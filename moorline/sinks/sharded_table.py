@@ -36,6 +36,23 @@ class Layout:
     file_format: str = "parquet"
 
 
+@dataclass(frozen=True)
+class FileSizing:
+    """How one write divides its rows among files.
+
+    With ``gather``, each shard's rows are shuffled together first; Spark merges small shards and
+    splits oversized ones. Without it, every task writes its own files into each shard. No file gets
+    more than ``rows_per_file`` rows, unless that is 0.
+    """
+
+    gather: bool = True
+    rows_per_file: int = 0
+
+
+GATHERED = FileSizing()
+AS_THEY_COME = FileSizing(gather=False)
+
+
 def hash_shard(spark: SparkSession, *key: str) -> str:
     """A ``shard_by`` that spreads keys evenly over the default number of shards."""
     return f"pmod(xxhash64({', '.join(key)}), {parallelism(spark)})"
@@ -99,28 +116,23 @@ class ShardedTable:
             self._saved_layout.save({**asdict(layout), "schema": layout.schema.jsonValue()})
         return layout
 
-    def append(self, rows: DataFrame, *, gather: bool = True, rows_per_file: int = 0) -> None:
-        """Add rows in new files. New columns widen the table.
-
-        With ``gather``, each shard's rows are shuffled together first; Spark merges small shards
-        and splits oversized ones. Without it, every task writes its own file into each shard.
-        """
+    def append(self, rows: DataFrame, sizing: FileSizing = GATHERED) -> None:
+        """Add rows in new files. New columns widen the table."""
         self.recover()
         layout = self.widen(rows.schema)
-        writer = self._writer(self.with_shard(rows), layout, gather)
-        writer.option("maxRecordsPerFile", rows_per_file).mode("append").save(self._rows_path)
+        self._writer(self.with_shard(rows), layout, sizing).mode("append").save(self._rows_path)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows in place of those with the same key. ``rows`` is read more than once."""
         self.replace(rows, rows.select(*key))
 
-    def replace(self, rows: DataFrame, keys: DataFrame, *, gather: bool = True) -> None:
+    def replace(self, rows: DataFrame, keys: DataFrame, sizing: FileSizing = GATHERED) -> None:
         """Put ``rows`` in place of all that match a row of ``keys``, leaving none of those."""
 
         def exchange(held: DataFrame) -> DataFrame:
             return union_all([join_lookup(held, keys, keys.columns, "left_anti"), rows])
 
-        self.rewrite(keys, exchange, gather=gather)
+        self.rewrite(keys, exchange, sizing)
 
     def compact(self) -> None:
         """Merge the small files that many appends have left."""
@@ -129,14 +141,17 @@ class ShardedTable:
             self.rewrite(self.read(), lambda held: held)
 
     def rewrite(
-        self, near: DataFrame, change: Callable[[DataFrame], DataFrame], *, gather: bool = True
+        self,
+        near: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        sizing: FileSizing = GATHERED,
     ) -> None:
         """Give the shards in which the keys in ``near`` belong the result of ``change``.
 
         ``change`` gets the rows that these shards hold, and returns no rows of other shards.
         """
         if not self.exists():
-            self.append(change(self.read()), gather=gather)
+            self.append(change(self.read()), sizing)
             return
         self.recover()
         shards = self.shards_of(near)
@@ -146,9 +161,9 @@ class ShardedTable:
         layout = self.widen(changed.schema)
 
         staging = filesystem.OwnFolder(self.spark, self._staging_path, "rewrite")
-        self._writer(self.with_shard(changed), layout, gather).save(f"{staging.path}/rows")
+        self._writer(self.with_shard(changed), layout, sizing).save(f"{staging.path}/rows")
         filesystem.write_json(self.spark, f"{staging.path}/{_SEALED}", shards)
-        self._publish(staging.path)
+        self._publish(staging.path, replace(sizing, gather=False))
         staging.remove()
 
     def recover(self) -> None:
@@ -157,12 +172,12 @@ class ShardedTable:
             staged = f"{self._staging_path}/{name}"
             marks = filesystem.list_names(self.spark, staged)
             if _SEALED in marks and _PUBLISHED not in marks:
-                self._publish(staged)
+                self._publish(staged, AS_THEY_COME)
                 log.warning("Published %s for an interrupted run; it is no longer needed.", staged)
 
-    def _publish(self, staged: str) -> None:
+    def _publish(self, staged: str, sizing: FileSizing) -> None:
         layout = self.layout()
-        writer = self._writer(self._load(f"{staged}/rows"), layout, gather=False)
+        writer = self._writer(self._load(f"{staged}/rows"), layout, sizing)
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self._rows_path)
 
         # Dynamic overwrite passes over a shard that is left without rows.
@@ -182,7 +197,8 @@ class ShardedTable:
         return self.spark.read.load(folders, layout.file_format, schema, basePath=path, **options)
 
     @staticmethod
-    def _writer(rows: DataFrame, layout: Layout, gather: bool) -> DataFrameWriter:
-        placed = rows.hint("rebalance", SHARD) if gather else rows
+    def _writer(rows: DataFrame, layout: Layout, sizing: FileSizing) -> DataFrameWriter:
+        placed = rows.hint("rebalance", SHARD) if sizing.gather else rows
         writer = placed.sortWithinPartitions(SHARD, *layout.sort_by).write.partitionBy(SHARD)
-        return writer.format(layout.file_format).options(**FORMAT_OPTIONS[layout.file_format])
+        options = {**FORMAT_OPTIONS[layout.file_format], "maxRecordsPerFile": sizing.rows_per_file}
+        return writer.format(layout.file_format).options(**options)

@@ -17,6 +17,7 @@ from moorline.sources import schemas
 
 _ATTRIBUTES = "table_name string, variable string, attribute string, attr_value string"
 _LEDGER = "file_id bigint, block bigint, positions bigint"
+_SIGHTINGS = "table_name string, time_s double, file_id bigint, obs bigint"
 _AVAILABILITY = "resolution string, inst_rd string, streams map<string, map<string, bigint>>"
 
 
@@ -63,7 +64,7 @@ class Workspace:
     def compact(self) -> None:
         """Merge the small files of all tables that jobs append to."""
         ledgers = map(self.ledger, filesystem.list_names(self.spark, f"{self.root}/ledgers"))
-        tables = (self.stores, self.flags, self.quarantine, self.requests, *ledgers)
+        tables = (self.stores, self.flags, self.quarantine, self.requests, self.sightings, *ledgers)
         run_together(self.spark, *[table.compact for table in tables])
 
     def table(
@@ -84,6 +85,11 @@ class Workspace:
         """The positions of each file that a continuous job has handled, as blocks of 64 bits."""
         return self.table(f"ledgers/{job}", _LEDGER, ["file_id", "block"], shard_by="0")
 
+    @cached_property
+    def sightings(self) -> ShardedTable:
+        """Where each time has landed, for the continuous duplicate alerts."""
+        return self.table("sightings", _SIGHTINGS, ["table_name", "time_s"], shard_by="0")
+
     @cached_property
     def stores(self) -> SeriesStore:
         """The live series."""

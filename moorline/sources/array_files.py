@@ -6,6 +6,7 @@ over its tasks, so a large file is decoded by many of them and no file is ever h
 """
 
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -24,6 +25,7 @@ from moorline.sources.documents import find_files
 from moorline.sources.locations import open_file, ship_with_tasks
 
 RANGE_BYTES = 32 * 1024**2
+_LEAST_BATCH_BYTES = 2 * 1024**2
 # Columns whose variable has another name in the files.
 VARIABLE_NAMES = {"time_s": "time"}
 # What a file's times are if it doesn't say, and the names of the one calendar that is supported.
@@ -106,8 +108,16 @@ def read_rows(
         return pa.RecordBatch.from_pydict(columns, target)
 
     def decode_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from map(decode, batch.to_pylist())
+        # Every batch costs the JVM the same, so those of small files are merged.
+        waiting, waiting_bytes = [], 0
+        for part in chain.from_iterable(batch.to_pylist() for batch in batches):
+            waiting.append(decode(part))
+            waiting_bytes += waiting[-1].get_total_buffer_size()
+            if waiting_bytes >= _LEAST_BATCH_BYTES:
+                yield pa.concat_batches(waiting)
+                waiting, waiting_bytes = [], 0
+        if waiting:
+            yield pa.concat_batches(waiting)
 
     rows, start = F.col("row_count"), F.col("start")
     range_rows = F.ceil(rows * (range_bytes / F.col("length")))

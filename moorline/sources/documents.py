@@ -23,6 +23,8 @@ def find_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     with session_options(spark, _listing_options(spark)):
         files = reader.options(recursiveFileLookup=True, pathGlobFilter=pattern).load(folder)
     below_root = len(filesystem.qualified(spark, folder).rstrip("/")) + 2
+    # Spark would give a task no more than 32 files, however tiny they are.
+    files = files.coalesce(parallelism(spark))
     return files.withColumn("relative_path", F.substr("path", F.lit(below_root)))
 
 

@@ -1,5 +1,6 @@
 """Continuous forms of the nightly jobs, on Structured Streaming.
 
-Instruments deliver old data at any time, so none of these jobs drops a row for being late. Each
-keeps its checkpoint in the workspace and goes on where it stopped.
+Instruments deliver old data at any time, so none of these jobs drops a row for being late. Without
+a watermark Spark's state store would grow for ever; what they must remember is therefore in tables
+of the workspace, beside the checkpoints from which they go on after a stop.
 """

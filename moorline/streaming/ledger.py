@@ -15,6 +15,7 @@ from moorline.functions.columns import or_zero
 from moorline.operators import cleaning
 from moorline.operators.lookups import join_lookup
 from moorline.scratch import materialized
+from moorline.sinks.sharded_table import AS_THEY_COME
 from moorline.sinks.workspace import Workspace
 
 _BLOCK_KEY = ["file_id", "block"]
@@ -41,7 +42,7 @@ class Ledger:
             sifted = _first_sightings(arrived.where(is_suspect), repeating)
             with materialized(sifted, self._spark) as sifted:
                 yield arrived.where(~is_suspect).unionByName(sifted)
-            self._table.append(blocks.select(*_BLOCK_KEY, "positions"), gather=False)
+            self._table.append(blocks.select(*_BLOCK_KEY, "positions"), AS_THEY_COME)
 
     def _handled(self, arrived: DataFrame) -> DataFrame:
         self._table.recover()

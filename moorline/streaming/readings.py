@@ -1,26 +1,28 @@
 """Jobs over the stream of landed readings. Each handles a row once, however often it lands."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moorline.functions.columns import or_zero
+from moorline.functions.columns import any_of, or_zero
 from moorline.functions.times import has_valid_time, hour_number
 from moorline.operators.calculations import RANGE_TEST, Calculations
 from moorline.operators.cleaning import ROW_KEY, clean_rows
 from moorline.operators.coverage import rows_after
 from moorline.operators.deliveries import requested_entries
+from moorline.operators.file_checks import TIME_KEY, repeated_times, times_landed_again
 from moorline.operators.lookups import join_lookup
 from moorline.plans.flags import flag_marks
-from moorline.scratch import materialize
+from moorline.scratch import materialize, materialized
 from moorline.session import run_together, union_all
 from moorline.sinks.series_store import BatchId
-from moorline.sinks.sharded_table import ShardedTable
+from moorline.sinks.sharded_table import AS_THEY_COME, ShardedTable
 from moorline.sinks.workspace import Workspace
 from moorline.streaming import runner
 
 # Tables that late rows correct are sharded by time, so a batch rewrites only the weeks it touches.
 _WEEK_SECONDS = 7 * 86400
+_MAX_TIME_SPANS = 16
 
 
 def start_appending(
@@ -128,27 +130,33 @@ def start_duplicate_alerts(
 ) -> StreamingQuery:
     """Keep one alert per stream and time that came at several positions, in any files.
 
-    A streaming aggregate can't count distinct values, and a set of files per time could grow
-    without bound. Each row is therefore followed by a sighting of its file, without a position.
-    Once both are deduplicated, plain counts give positions and files.
+    The times seen so far are kept in a table, of which a batch reads only the spans that it
+    touches. The alerts of its times are counted anew, so seeing a batch twice changes nothing.
     """
-    table, key = duplicate_alerts_table(workspace), ["table_name", "time_s"]
-    with_and_without_position = F.explode(F.array("obs", F.lit(None))).alias("obs")
-    alerts = (
-        landed.where(has_valid_time())
-        .select(*key, "file_id", with_and_without_position)
-        # State compares keys by their bits, which would tell -0.0 from 0.0.
-        .withColumn("time_s", F.abs("time_s"))
-        .dropDuplicates(["time_s", *ROW_KEY])
-        .groupBy(*key)
-        .agg(
-            F.count("obs").alias("copies"),
-            F.count_if(F.col("obs").isNull()).alias("files"),
-            F.min("file_id").alias("first_file_id"),
-        )
-        .where(F.col("copies") > 1)
-        .withColumn("within_file", F.col("copies") > F.col("files"))
-    )
-    return runner.start(
-        workspace, "duplicate_alerts", alerts, lambda raised, _: table.upsert(raised, key), interval
-    )
+    spark, sightings = workspace.spark, workspace.sightings
+    alerts = duplicate_alerts_table(workspace)
+
+    def write(arrived: DataFrame, _: BatchId) -> None:
+        sightings.recover()
+        earlier = sightings.read().where(_in_time_spans(arrived))
+        with materialized(times_landed_again(arrived, earlier), spark) as suspects:
+            repeated = repeated_times(arrived.unionByName(earlier), suspects)
+            with materialized(repeated, spark) as raised:
+                run_together(
+                    spark,
+                    lambda: alerts.upsert(raised, TIME_KEY),
+                    lambda: sightings.append(arrived, AS_THEY_COME),
+                )
+
+    timed = landed.where(has_valid_time()).select(*TIME_KEY, *ROW_KEY)
+    return runner.start(workspace, "duplicate_alerts", timed, write, interval)
+
+
+def _in_time_spans(rows: DataFrame) -> Column:
+    """A constant filter for at least the rows' times: a span per week, unless those are many."""
+    weeks = rows.groupBy(F.floor(F.col("time_s") / _WEEK_SECONDS))
+    spans = weeks.agg(F.min("time_s"), F.max("time_s")).take(_MAX_TIME_SPANS + 1)
+    if len(spans) > _MAX_TIME_SPANS:
+        return F.lit(True)
+    # Without a margin, Parquet would take -0.0 to lie before a span that begins at 0.0.
+    return any_of(F.col("time_s").between(first - 1, last + 1) for _, first, last in spans)

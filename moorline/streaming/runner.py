@@ -7,23 +7,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from moorline import filesystem
 from moorline.scratch import materialized
-from moorline.session import parallelism, session_options
 from moorline.sinks.series_store import BatchId
 from moorline.sinks.workspace import Workspace
 from moorline.streaming.ledger import Ledger
 
 BatchWriter = Callable[[DataFrame, BatchId], None]
 
-_PARTITIONS_OPTION = "spark.sql.shuffle.partitions"
-# State that no watermark expires is too much for the heap.
-_STATE_OPTIONS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def landing_stream(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1_000
@@ -54,11 +43,8 @@ def start(
             write(rows, BatchId(query_id, number))
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = changes.writeStream.outputMode("update").trigger(**trigger).foreachBatch(write_batch)
-    # State keeps its first partitioning for good, and Spark's default has nothing to do with size.
-    partitions = spark.conf.get(_PARTITIONS_OPTION, None) or str(parallelism(spark))
-    with session_options(spark, {**_STATE_OPTIONS, _PARTITIONS_OPTION: partitions}):
-        return writer.option("checkpointLocation", checkpoint).start()
+    writer = changes.writeStream.trigger(**trigger).foreachBatch(write_batch)
+    return writer.option("checkpointLocation", checkpoint).start()
 
 
 def start_once_per_row(

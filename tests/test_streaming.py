@@ -94,11 +94,22 @@ def test_an_alert_grows_as_further_copies_arrive(workspace, land):
         (landed(5, [0]) + landed(4, [0]), [(STREAM, T0, 2, 2, 4, False)]),
         (landed(5, [0, 0]), [(STREAM, T0, 3, 2, 4, True)]),
     ]
+    with dying_after(ShardedTable, "append"):
+        readings.start_duplicate_alerts(workspace, land(landed(5, [0]))).awaitTermination()
     for rows, expected in steps:
         readings.start_duplicate_alerts(workspace, land(rows)).awaitTermination()
         assert_same_rows(readings.duplicate_alerts_table(workspace).read(), expected)
 
 
+def test_alerts_reach_back_any_number_of_weeks(workspace, land):
+    weekly = [-week * 7 * 86400 for week in range(20)]
+    for file_id, seconds in enumerate([weekly, weekly[1:]]):
+        stream = land(landed(file_id, seconds))
+        readings.start_duplicate_alerts(workspace, stream).awaitTermination()
+    alerts = readings.duplicate_alerts_table(workspace).read()
+    assert_same_rows(alerts.select("time_s", "files"), [(T0 + s, 2) for s in weekly[1:]])
+
+
 def test_an_older_status_never_replaces_a_newer_one(workspace, land):
     newer = b.status(1, status="success", last_updated=at(100))
     for writes in ([newer], [b.status(2, status="failed"), b.status(3, OTHER_STREAM)], [newer]):
