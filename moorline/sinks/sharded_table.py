@@ -155,10 +155,10 @@ class ShardedTable:
             return
         self.recover()
         shards = self.shards_of(near)
-        if not shards:
-            return
         changed = change(self.read_shards(shards))
         layout = self.widen(changed.schema)
+        if not shards:
+            return
 
         staging = filesystem.OwnFolder(self.spark, self._staging_path, "rewrite")
         self._writer(self.with_shard(changed), layout, sizing).save(f"{staging.path}/rows")
