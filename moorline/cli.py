@@ -110,7 +110,7 @@ class Commands:
     def availability(self) -> None:
         """Update the hourly, daily and monthly availability documents."""
         workspace = self.workspace
-        publish.publish_availability(workspace, workspace.stores.read())
+        publish.update_availability(workspace)
         if self.options.folders:
             documents = workspace.availability.read()
             workspace.published.save_document_folders(
@@ -236,7 +236,7 @@ _ARGUMENTS = {
     "--landing": {"required": True},
     "--interval": {"help": "such as '1 minute'; without it, stop when caught up"},
     "job": {"choices": CONTINUOUS_JOBS},
-    "name": {"choices": sorted(queries.catalog())},
+    "name": {"choices": sorted(queries.catalog()), "metavar": "NAME"},
     **_OUTPUT_SWITCHES,
 }
 _RUN_CHOICES = ["--streams", "--refresh", "--force-harvest", "--start", "--end"]
@@ -264,6 +264,10 @@ _COMMANDS = {
 }
 
 
+def _query_list() -> str:
+    return "\n".join(f"{name}: {query.__doc__}" for name, query in queries.catalog().items())
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("moorline", description=__doc__)
     parser.add_argument("--tables", dest="tables_folder", required=True, help="the input tables")
@@ -275,7 +279,13 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     for job, arguments in _COMMANDS.items():
         name = job.__name__.replace("_", "-")
-        command = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+        command = commands.add_parser(
+            name,
+            help=job.__doc__,
+            description=job.__doc__,
+            epilog=_query_list() if job is Commands.query else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         command.set_defaults(run=job)
         for argument in arguments:
             command.add_argument(argument, **_ARGUMENTS[argument])

@@ -122,6 +122,19 @@ def availability_documents(counts: DataFrame) -> DataFrame:
     return by_document.agg(streams.alias("streams"))
 
 
+def published_counts(documents: DataFrame) -> DataFrame:
+    """The ``hourly_counts`` from which documents were made."""
+    entries = documents.where(F.col("resolution") == "hourly").select(
+        "inst_rd", F.explode("streams").alias("data_stream", "counts")
+    )
+    bins = entries.select("*", F.explode("counts").alias("label", "row_count"))
+    return bins.where(F.col("row_count") > 0).select(
+        F.concat_ws("-", "inst_rd", "data_stream").alias("table_name"),
+        floor_div(F.col("label").cast("bigint"), 3600).alias("hour"),
+        "row_count",
+    )
+
+
 def merge_documents(published: DataFrame, fresh: DataFrame) -> DataFrame:
     """All documents of both sides. Where both have a stream's entry, the ``fresh`` one counts."""
     earlier = published.withColumnRenamed("streams", "earlier")

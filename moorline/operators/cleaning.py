@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
 
 from moorline.functions.columns import any_of, is_among, is_true
 from moorline.functions.times import sensor_timestamp, valid_time
-from moorline.operators.lookups import join_lookup
+from moorline.operators.lookups import join_lookup, measured
 
 FILE_KEY = ("table_name", "file_id")
 ROW_KEY = ("file_id", "obs")
@@ -24,6 +24,11 @@ def _is_text(data_type: DataType) -> bool:
     return isinstance(data_type, (StringType, BinaryType))
 
 
+def of_files(landed: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows of the given files, which are in a written table."""
+    return join_lookup(landed, measured(files.select(*FILE_KEY)), FILE_KEY, "left_semi")
+
+
 def position_block() -> Column:
     """The number of the run of 64 positions to which a row belongs in its file."""
     return F.shiftright("obs", 6)

@@ -5,6 +5,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES_OPTION = "spark.moorline.broadcastBytes"
+_DEFAULT_BROADCAST_BYTES = 128 * 1024**2
+
 
 def _pick(
     rows: DataFrame,
@@ -42,6 +45,17 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def measured(lookup: DataFrame) -> DataFrame:
+    """A lookup that is broadcast if it measures small enough, and else joined by a shuffle.
+
+    Spark goes by the size of compressed files, which says little about memory, and so has to be
+    cautious. Where whole readings would be shuffled, it pays to read a written lookup once more.
+    """
+    limit = lookup.sparkSession.conf.get(BROADCAST_BYTES_OPTION, str(_DEFAULT_BROADCAST_BYTES))
+    (size,) = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return lookup.hint("broadcast" if (size or 0) <= int(limit) else "merge")
+
+
 def text_lengths(rows: DataFrame, column: str) -> Column:
     """The distinct lengths of a text column as an array: no more entries than its longest text."""
     return rows.agg(F.collect_set(F.length(column))).scalar()

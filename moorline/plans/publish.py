@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from moorline import __version__
 from moorline.functions import names
+from moorline.functions.times import MICROS_PER_HOUR, hour_number
 from moorline.operators import availability, catalogs, stats
 from moorline.operators.lookups import join_lookup
 from moorline.operators.objects import LIVE_BUCKET
 from moorline.scratch import materialize
-from moorline.session import run_together
+from moorline.session import run_together, union_all
 from moorline.settings import Settings
 from moorline.sinks.workspace import Workspace
 from moorline.sources import responses, sheets
@@ -76,7 +77,38 @@ def publish_availability(workspace: Workspace, rows: DataFrame) -> None:
     A stream with a missing time or an irregular name keeps its old entry, and is saved with the
     reason as the report ``availability_skipped``.
     """
-    counts = materialize(availability.hourly_counts(rows))
+    _publish_counts(workspace, availability.hourly_counts(rows))
+
+
+def update_availability(workspace: Workspace) -> None:
+    """Like ``publish_availability`` of the workspace's stores, without reading their history.
+
+    A stream that was written to since the last update is counted again from the first hour that
+    changed. Its earlier hours come from its published entry.
+    """
+    store, progress = workspace.stores, workspace.record("availability")
+    store.recover()
+    workspace.availability.recover()
+    last_write = store.last_write()
+    changes = store.changes_after((progress.load() or {}).get("last_write", 0))
+    changed = materialize(
+        changes.join(store.coverage(), "table_name")
+        .withColumn("first_hour", hour_number("since_s"))
+        .withColumn("mark_micros", F.col("first_hour") * MICROS_PER_HOUR - 1)
+    )
+    published = availability.published_counts(workspace.availability.read())
+    earlier = join_lookup(published, changed.select("table_name", "first_hour"), ["table_name"])
+    counts = [
+        earlier.where(F.col("hour") < F.col("first_hour")).drop("first_hour"),
+        availability.hourly_counts(store.read_after(changed.where("missing_times = 0"))),
+        changed.where("missing_times > 0").select("table_name"),
+    ]
+    _publish_counts(workspace, union_all(counts))
+    progress.save({"last_write": last_write})
+
+
+def _publish_counts(workspace: Workspace, hourly_counts: DataFrame) -> None:
+    counts = materialize(hourly_counts)
     reason = F.when(~names.is_stream_name(), "IRREGULAR_NAME")
     reason = reason.when(F.col("hour").isNull(), "MISSING_TIME").alias("reason")
     skipped = workspace.reports.save_table(

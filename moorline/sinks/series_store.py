@@ -123,15 +123,17 @@ class SeriesStore:
         ``last_time_s`` is the time of a file's last row, if its writer told. Entries made by
         ``replace`` also have the series' ``axis`` and ``rebuilt_at``.
         """
-        if not filesystem.exists(self.spark, self._contents_path):
-            return no_rows(self.spark, _CONTENTS)
-        entries = self._all_entries().where(self._is_finished())
-        if self.has_rebuilds():
-            rebuilds = entries.dropna(subset="rebuilt_at").groupBy("table_name")
-            since = rebuilds.agg(F.max(_WRITE).alias("_since"))
-            entries = join_lookup(entries, since, ["table_name"], "left")
-            entries = entries.where(F.col(_WRITE) >= or_zero("_since"))
-        return entries.drop(_WRITE, "_since")
+        return self._current_entries().drop(_WRITE)
+
+    def last_write(self) -> int:
+        """The number of the latest write; 0 before the first."""
+        return self._state().last_write
+
+    def changes_after(self, write_number: int) -> DataFrame:
+        """The streams written to since a write, with the least time that changed (``since_s``)."""
+        since = F.when(F.col("rebuilt_at").isNull(), F.col("start_time_s")).otherwise(0.0)
+        later = self._current_entries().where(F.col(_WRITE) > write_number)
+        return later.groupBy("table_name").agg(F.min(since).alias("since_s"))
 
     def coverage(self) -> DataFrame:
         """Row counts and first and last time per stream, without reading any row."""
@@ -242,7 +244,20 @@ class SeriesStore:
         return size
 
     def _all_entries(self) -> DataFrame:
-        return self.spark.read.schema(f"{_CONTENTS}, {_WRITE} int").parquet(self._contents_path)
+        schema = f"{_CONTENTS}, {_WRITE} int"
+        if not filesystem.exists(self.spark, self._contents_path):
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(self._contents_path)
+
+    def _current_entries(self) -> DataFrame:
+        """The entries of finished writes, from each stream's last rebuild on."""
+        entries = self._all_entries().where(self._is_finished())
+        if not self.has_rebuilds():
+            return entries
+        rebuilds = entries.dropna(subset="rebuilt_at").groupBy("table_name")
+        since = rebuilds.agg(F.max(_WRITE).alias("_since"))
+        entries = join_lookup(entries, since, ["table_name"], "left")
+        return entries.where(F.col(_WRITE) >= or_zero("_since")).drop("_since")
 
     def _state(self) -> _Progress:
         return _Progress(**self._progress.load() or {})

@@ -64,7 +64,7 @@ class Workspace:
     def compact(self) -> None:
         """Merge the small files of all tables that jobs append to."""
         ledgers = map(self.ledger, filesystem.list_names(self.spark, f"{self.root}/ledgers"))
-        tables = (self.stores, self.flags, self.quarantine, self.requests, self.sightings, *ledgers)
+        tables = (self.stores, self.flags, self.quarantine, self.sightings, *ledgers)
         run_together(self.spark, *[table.compact for table in tables])
 
     def table(
@@ -81,6 +81,10 @@ class Workspace:
         layout = Layout(columns, shard_by, sort_by, file_format)
         return ShardedTable(self.spark, f"{self.root}/{name}", layout)
 
+    def record(self, job: str) -> filesystem.VersionedRecord:
+        """A small record in which a job notes how far it has got."""
+        return filesystem.VersionedRecord(self.spark, f"{self.root}/records/{job}")
+
     def ledger(self, job: str) -> ShardedTable:
         """The positions of each file that a continuous job has handled, as blocks of 64 bits."""
         return self.table(f"ledgers/{job}", _LEDGER, ["file_id", "block"], shard_by="0")

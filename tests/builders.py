@@ -15,6 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from moorline.operators.lookups import BROADCAST_BYTES_OPTION
 from moorline.operators.ordering import SLICE_ROWS_OPTION
 from moorline.settings import Settings
 from moorline.sources.schemas import BY_TABLE
@@ -27,7 +28,11 @@ OTHER_STREAM = f"{INSTRUMENT}-streamed-spare"
 # Midnight of 2025-03-01 as a sensor time.
 T0 = 3_949_776_000.0
 # Options under which small inputs take the paths of large ones: sliced keys and shuffled joins.
-AS_IF_LARGE = {SLICE_ROWS_OPTION: "8", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+AS_IF_LARGE = {
+    SLICE_ROWS_OPTION: "8",
+    BROADCAST_BYTES_OPTION: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
 
 Row = dict[str, Any]
 

@@ -11,6 +11,7 @@ from moorline.plans import maintenance, publish
 from moorline.plans.metadata import OUTPUTS, MetadataHarvest
 from moorline.queries import statements
 from moorline.queries.metadata import metadata_harvest
+from moorline.sinks.workspace import Workspace
 from tests import builders as b
 from tests.builders import INSTRUMENT, OTHER_STREAM, SETTINGS, STREAM
 from tests.comparing import assert_same_rows, data_files_in, documents_in, run_sql
@@ -70,6 +71,25 @@ def test_availability_replaces_one_entry_and_keeps_the_others(fleet, workspace):
     assert_same_rows(report(workspace, "availability_skipped"), [(STREAM, "MISSING_TIME")])
 
 
+def test_updating_availability_ends_like_counting_everything(spark, fleet, workspace, tmp_path):
+    def rows(*parts):
+        return fleet(stored_rows=sum(parts, [])).stored_rows
+
+    store, third, fourth = workspace.stores, f"{INSTRUMENT}-a-b", f"{INSTRUMENT}-c-d"
+    store.append(rows(b.stored([0, 7200, 9e4]), b.stored([0], OTHER_STREAM), b.stored([5], third)))
+    publish.update_availability(workspace)
+    store.append(rows(b.stored([7300, 86400 * 40]), b.stored([0, None], fourth)))
+    rebuilt = spark.createDataFrame([(OTHER_STREAM, b.NOW)], ["table_name", "rebuilt_at"])
+    store.replace(rows(b.stored([9000], OTHER_STREAM)), rebuilt)
+    publish.update_availability(workspace)
+
+    whole = Workspace(spark, str(tmp_path / "whole"))
+    publish.publish_availability(whole, store.read())
+    updated, expected = (documents_in(each.availability.path) for each in (workspace, whole))
+    assert updated == expected and len(updated[0]["streams"]) == 3
+    assert_same_rows(report(workspace, "availability_skipped"), [(fourth, "MISSING_TIME")])
+
+
 def test_documents_can_be_served_from_a_folder_each(spark, workspace):
     documents = spark.createDataFrame([("a", 1), ("b", 2)], ["key", "value"])
     workspace.published.save_document_folders("single", documents, "key")
