@@ -53,12 +53,15 @@ class Calculations:
 
     def run(self, rows: DataFrame, limits: DataFrame) -> DataFrame:
         """One row per ``calculation`` and reading with a valid time of a stream in ``limits``."""
+        return self.run_on(join_lookup(rows.where(has_valid_time()), limits, ["table_name"]))
+
+    def run_on(self, rows: DataFrame) -> DataFrame:
+        """Like ``run``, for readings with a valid time that already carry their limits."""
         if not self._registered:
             raise ValueError("no calculation is registered")
-        timed = join_lookup(rows.where(has_valid_time()), limits, ["table_name"])
         results = []
         for entry in self._registered:
-            chosen = timed.where(entry.where)
+            chosen = rows.where(entry.where)
             if entry.streams is not None:
                 chosen = chosen.where(F.col("table_name").isin(list(entry.streams)))
             flagged = entry.calculation(chosen)

@@ -49,9 +49,12 @@ def high_water_marks(rows: DataFrame) -> DataFrame:
     return timed.groupBy("table_name").agg(F.max("time_s").alias("end_time_s"))
 
 
-def rows_after(rows: DataFrame, marks: DataFrame) -> DataFrame:
-    """The rows of each stream in ``marks`` with a valid time after its ``mark_micros``, if any."""
-    marks, mark = marks.select("table_name", "mark_micros"), F.col("mark_micros")
+def rows_after(rows: DataFrame, marks: DataFrame, *carried: str) -> DataFrame:
+    """The rows of each stream in ``marks`` with a valid time after its ``mark_micros``, if any.
+
+    They get the ``carried`` columns of their mark.
+    """
+    marks, mark = marks.select("table_name", "mark_micros", *carried), F.col("mark_micros")
     marked = join_lookup(rows.where(has_valid_time()), marks, ["table_name"])
     return marked.where(mark.isNull() | (sensor_micros() > mark)).drop("mark_micros")
 

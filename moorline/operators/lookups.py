@@ -38,7 +38,8 @@ def join_lookup(
     Spark broadcasts the lookup if it measures small enough, and otherwise splits the partitions
     of a hot key among tasks. It declines to split them when an aggregate before or after the join
     shares its partitioning. Null-safe equality partitions differently from any aggregate, so the
-    split always stays possible.
+    split stays possible. Two lookups in a row on the same keys do share theirs: join those to each
+    other first.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

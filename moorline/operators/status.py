@@ -14,7 +14,7 @@ from moorline.functions.columns import first_case, is_true
 from moorline.functions.names import under
 from moorline.functions.times import iso_text, to_micros
 from moorline.operators.coverage import time_span
-from moorline.operators.lookups import last_by
+from moorline.operators.lookups import join_lookup, last_by
 from moorline.operators.ordering import along, running_sum
 from moorline.settings import Settings
 
@@ -44,7 +44,7 @@ def current_statuses(status_log: DataFrame) -> DataFrame:
 
 def with_status(streams: DataFrame, statuses: DataFrame) -> DataFrame:
     """Add each stream's current status, or the defaults if none was ever written."""
-    return streams.join(statuses, "table_name", "left").fillna(DEFAULTS)
+    return join_lookup(streams, statuses, ["table_name"], "left").fillna(DEFAULTS)
 
 
 def change_where(statuses: DataFrame, *rules: tuple[Column, Changes]) -> DataFrame:

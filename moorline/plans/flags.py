@@ -1,5 +1,7 @@
 """Keeping the flag store in step with the live series."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -60,9 +62,8 @@ def append_flags(
     )
 
     def new_flags(streams: DataFrame) -> DataFrame:
-        is_store = isinstance(series, SeriesStore)
-        rows = series.read_after(streams) if is_store else rows_after(series, streams)
-        return calculations.run(rows, streams.select(*limits.columns))
+        read = series.read_after if isinstance(series, SeriesStore) else partial(rows_after, series)
+        return calculations.run_on(read(streams, *limits.drop("table_name").columns))
 
     starts_over = ~has_mark & F.col("flagged").isNotNull()
     if not due.where(starts_over).isEmpty():

@@ -19,6 +19,7 @@ from moorline.operators.alignment import family_axis_sizes, pad_axes
 from moorline.operators.calculations import RANGE_TEST, Calculations
 from moorline.operators.coverage import time_span
 from moorline.operators.file_checks import ACCEPTED
+from moorline.operators.lookups import join_lookup
 from moorline.operators.status import STATUS_COLUMNS, outcome_in
 from moorline.plans import flags, maintenance
 from moorline.plans.append import append_files, current_stores
@@ -114,7 +115,7 @@ class Harvest:
         done = self._advance("refresh_harvest", run, self._rebuild, caches)
 
         rebuilt = done.where(outcome_in("REFRESHED") & F.col("derive_flags"))
-        rows, limits = workspace.stores.read(rebuilt), self._limits(rebuilt)
+        rows, limits = workspace.stores.read_around(rebuilt), self._limits(rebuilt)
         flags.refresh_flags(workspace, rows, limits, self.settings, self.calculations)
         row_count = or_zero("row_count").alias("row_count")
         return done.select("table_name", "outcome", row_count, *time_span())
@@ -174,9 +175,8 @@ class Harvest:
                 (is_processed, {"process_status": "pending"}),
             )
         )
-        listed = self.tables.listed_files.join(
-            run.where(is_processed), ["table_name", "listing"], "left_semi"
-        )
+        listings = run.where(is_processed).select("table_name", "listing")
+        listed = join_lookup(self.tables.listed_files, listings, listings.columns, "left_semi")
         processed, _ = run_together(
             workspace.spark,
             lambda: process(data_files(listed)),

@@ -90,13 +90,17 @@ class SeriesStore:
 
     def read(self, streams: DataFrame | None = None) -> DataFrame:
         """All rows, or those of each ``table_name`` in ``streams``, opening no other shard."""
-        rows = self._table.read(streams).where(self._is_finished()).drop(_WRITE)
+        rows = self.read_around(streams)
         if streams is None:
             return rows
         return join_lookup(rows, streams.select("table_name"), ["table_name"], "left_semi")
 
-    def read_after(self, marks: DataFrame) -> DataFrame:
-        """The rows of each stream in ``marks`` with a valid time later than its ``mark_micros``.
+    def read_around(self, streams: DataFrame | None) -> DataFrame:
+        """Like ``read``, but with the other streams of those shards; for a caller that joins."""
+        return self._table.read(streams).where(self._is_finished()).drop(_WRITE)
+
+    def read_after(self, marks: DataFrame, *carried: str) -> DataFrame:
+        """The store's ``rows_after`` the given marks.
 
         A null mark asks for the whole series. A time can only prune files as a constant, so shards
         are scanned in a few groups of similar marks; one stream that is far behind then doesn't
@@ -115,7 +119,7 @@ class SeriesStore:
             for group in groups.values()
         ]
         rows = union_all(scans or [self._table.read_shards([])])
-        return rows_after(rows.where(self._is_finished()).drop(_WRITE), marks)
+        return rows_after(rows.where(self._is_finished()).drop(_WRITE), marks, *carried)
 
     def contents(self) -> DataFrame:
         """What is stored, per stream and ``file_id`` (null for rows that came without one).

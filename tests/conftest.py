@@ -19,7 +19,7 @@ from tests.messy_fleet import messy_tables
 def spark() -> SparkSession:
     # A zone with daylight saving shows up any expression that depends on the session's zone.
     options = {
-        "spark.master": "local[4]",
+        "spark.master": "local[4,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/New_York",

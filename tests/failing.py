@@ -5,6 +5,8 @@ from contextlib import AbstractContextManager, contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 _KILLED = "killed by the test"
 
@@ -36,3 +38,14 @@ def dying_after(owner: object, name: str) -> Iterator[None]:
 
     with patch.object(owner, name, step_and_die), _expect_death():
         yield
+
+
+def losing_each_task_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but every task that reads them fails once after passing them on."""
+
+    def pass_on(batches: Iterator) -> Iterator:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError(_KILLED)
+
+    return rows.mapInArrow(pass_on, rows.schema)
