@@ -1,17 +1,18 @@
 -- Scalar expressions that the statements share.
 
--- Parquet statistics leave NaN out, so DuckDB would take the range test alone as always true.
-@valid(time) := coalesce(NOT isnan($time) AND $time BETWEEN 0 AND 1e10, false);
+-- Parquet statistics leave NaN out, and DuckDB would settle these tests by the statistics alone.
+-- nextafter(x, x) is x without them.
+@valid(time) := coalesce(nextafter($time, $time) BETWEEN 0 AND 1e10, false);
 
 @stamp(time) :=
-    CASE WHEN NOT isnan($time) AND $time BETWEEN 0 AND 1e10 THEN make_timestamp(
+    CASE WHEN nextafter($time, $time) BETWEEN 0 AND 1e10 THEN make_timestamp(
         (floor($time)::BIGINT - 2208988800) * 1000000 + round(($time - floor($time)) * 1e6)::BIGINT
     ) END;
 
-@usable(value) := coalesce(isfinite($value) AND $value <> -9999999, false);
+@usable(value) := coalesce(isfinite(nextafter($value, $value)) AND $value <> -9999999, false);
 
 @range_flag(value, low, high) :=
-    CASE WHEN $value IS NULL OR NOT isfinite($value) OR $value = -9999999 THEN 9
+    CASE WHEN $value IS NULL OR NOT isfinite(nextafter($value, $value)) OR $value = -9999999 THEN 9
          WHEN $value < $low OR $value > $high THEN 4
          ELSE 1 END;
 
@@ -39,7 +40,7 @@
     THEN $text::DOUBLE END;
 
 @bytes(size, units) :=
-    CASE WHEN isfinite($size) THEN $size * CASE $units
+    CASE WHEN isfinite(nextafter($size, $size)) THEN $size * CASE $units
         WHEN 'bytes' THEN 1 WHEN 'Kbytes' THEN 1024
         WHEN 'Mbytes' THEN 1048576 WHEN 'Gbytes' THEN 1073741824
     END END;
