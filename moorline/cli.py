@@ -14,6 +14,7 @@ from moorline import queries
 from moorline.operators.attributes import stored_attributes
 from moorline.operators.objects import LIVE_BUCKET
 from moorline.plans import describe, flags, intake, maintenance, metadata, publish, requests
+from moorline.plans.audit import audit_workspace
 from moorline.plans.harvest import Harvest
 from moorline.session import build_session, union_all
 from moorline.settings import Settings
@@ -144,6 +145,10 @@ class Commands:
         coverage = self.workspace.stores.coverage()
         return maintenance.record_time_coverage(self.workspace, coverage, self.tables.stores)
 
+    def audit(self) -> DataFrame:
+        """Look through all stored rows for doubled series, outages and implausible values."""
+        return audit_workspace(self.workspace, self.tables)
+
     def compact(self) -> None:
         """Merge the small files that many appends have left in the workspace."""
         self.workspace.compact()
@@ -220,6 +225,7 @@ _ARGUMENTS = {
     "--force-harvest": _switch("in a refresh, drop the open request and ask anew"),
     "--start": {"type": _utc, "help": "ISO time from which a whole series is requested"},
     "--end": {"type": _utc, "help": "ISO time up to which a whole series is requested"},
+    "--wait-for-files": _switch("leave a delivery open until all its files have landed"),
     "--pad-axes": _switch("widen short axes to the size of their instrument family"),
     "--keep-empty-flags": {
         "dest": "drop_empty_flags",
@@ -244,7 +250,13 @@ _COMMANDS = {
     Commands.import_tables: ["--exports", "--buckets"],
     Commands.init: [],
     Commands.plan: _RUN_CHOICES,
-    Commands.harvest: [*_RUN_CHOICES, "--pad-axes", "--keep-empty-flags", "--overwrite-attributes"],
+    Commands.harvest: [
+        *_RUN_CHOICES,
+        "--wait-for-files",
+        "--pad-axes",
+        "--keep-empty-flags",
+        "--overwrite-attributes",
+    ],
     Commands.request_refresh: ["--streams"],
     Commands.request: ["--instruments", "--refresh"],
     Commands.manifest: [],
@@ -256,6 +268,7 @@ _COMMANDS = {
     Commands.catalog: ["--bucket"],
     Commands.stats: ["--bucket"],
     Commands.coverage: [],
+    Commands.audit: [],
     Commands.compact: [],
     Commands.resize: ["--target", "--budget-bytes"],
     Commands.purge_report: ["--bucket", "--prefixes", "--substrings"],

@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType
 
 from moorline.functions.columns import any_of, is_among, is_true
 from moorline.functions.times import sensor_timestamp, valid_time
-from moorline.operators.lookups import join_lookup, measured
+from moorline.operators.lookups import broadcast_if_small, join_lookup
 
 FILE_KEY = ("table_name", "file_id")
 ROW_KEY = ("file_id", "obs")
@@ -26,7 +26,7 @@ def _is_text(data_type: DataType) -> bool:
 
 def of_files(landed: DataFrame, files: DataFrame) -> DataFrame:
     """The rows of the given files, which are in a written table."""
-    return join_lookup(landed, measured(files.select(*FILE_KEY)), FILE_KEY, "left_semi")
+    return join_lookup(landed, broadcast_if_small(files.select(*FILE_KEY)), FILE_KEY, "left_semi")
 
 
 def position_block() -> Column:

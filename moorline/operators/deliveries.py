@@ -11,7 +11,7 @@ from moorline.functions.sizes import total_size
 from moorline.functions.times import MICROS_PER_DAY, parse_iso, timestamp_literal, to_micros
 from moorline.operators.lookups import join_lookup, last_by
 from moorline.operators.ordering import along, position
-from moorline.operators.status import outcome_in
+from moorline.operators.status import change_where, outcome_in
 from moorline.scratch import materialize
 from moorline.settings import Settings
 from moorline.sources.listings import classify_entries, data_files, is_ready_marker, listing_entries
@@ -122,6 +122,15 @@ def request_readiness(request_log: DataFrame, listed_files: DataFrame, now: date
     return judged.drop("has_marker", "has_data")
 
 
+def awaiting_files(readiness: DataFrame, listed_files: DataFrame) -> DataFrame:
+    """``request_readiness``, with a delivery PENDING until each of its data files has landed."""
+    unfetched = classify_entries(listed_files.where(F.col("header").isNull()))
+    listings = unfetched.where("kind = 'data'").selectExpr("listing", "true AS awaited").distinct()
+    is_awaited = outcome_in(*READY_OUTCOMES) & F.col("awaited")
+    marked = join_lookup(readiness, listings, ["listing"], "left")
+    return change_where(marked, (is_awaited, {"outcome": "PENDING"})).drop("awaited")
+
+
 def status_after_readiness() -> dict[str, Column]:
     """The ``status`` and ``data_ready`` that follow from an outcome of ``request_readiness``."""
     ready = outcome_in(*READY_OUTCOMES)

@@ -46,7 +46,7 @@ def join_lookup(
     return rows.join(lookup.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def measured(lookup: DataFrame) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """A lookup that is broadcast if it measures small enough, and else joined by a shuffle.
 
     Spark goes by the size of compressed files, which says little about memory, and so has to be

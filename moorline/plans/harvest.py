@@ -52,6 +52,7 @@ class Harvest:
 
     ``refresh`` treats every chosen stream as one to refresh. With ``force_harvest`` a refresh drops
     its open request and asks anew. ``start`` and ``end`` stand in for the configs' custom ranges.
+    A ready delivery is processed as far as it has landed, or with ``wait_for_files`` only whole.
     ``pad_axes`` widens short axes to their family's size before they are checked, and
     ``overwrite_attributes`` takes over the attributes of the newest stored file.
     """
@@ -64,6 +65,7 @@ class Harvest:
     force_harvest: bool = False
     start: datetime | None = None
     end: datetime | None = None
+    wait_for_files: bool = False
     pad_axes: bool = False
     drop_empty_flags: bool = True
     overwrite_attributes: bool = False
@@ -136,9 +138,6 @@ class Harvest:
         if refreshing:
             streams = status.reset_for_refresh(streams, self.force_harvest)
 
-        readiness = deliveries.request_readiness(
-            workspace.requests.read(), tables.listed_files, self.settings.now
-        ).selectExpr("file_path AS data_response", "listing", "outcome AS readiness")
         rules = {**validation.config_rules(), **validation.status_rules()}
         outcome = first_case(
             (validation.breaks_any(rules), "INVALID"),
@@ -147,11 +146,18 @@ class Harvest:
         )
         return (
             planning.with_source_end(streams, tables.responses)
-            .join(readiness, "data_response", "left")
+            .join(self._readiness(), "data_response", "left")
             .withColumn("decision", planning.harvest_decision())
             .withColumn("outcome", outcome)
         )
 
+    def _readiness(self) -> DataFrame:
+        logged, listed_files = self.workspace.requests.read(), self.tables.listed_files
+        readiness = deliveries.request_readiness(logged, listed_files, self.settings.now)
+        if self.wait_for_files:
+            readiness = deliveries.awaiting_files(readiness, listed_files)
+        return readiness.selectExpr("file_path AS data_response", "listing", "outcome AS readiness")
+
     def _advance(
         self,
         report: str,

@@ -35,7 +35,7 @@ def start_appending(
     """Append cleaned rows to the stores as they land.
 
     Rows without a time go to the workspace's quarantine with a ``reason``. So do those of refresh
-    deliveries, which repeat a whole series.
+    deliveries, which repeat a whole series; which files those are is read once, at the start.
     """
     in_refresh = requested_entries(listed_files, request_log, "refresh")
     refused = materialize(

@@ -75,9 +75,7 @@ def stored(seconds: Iterable, stream: str = STREAM, first_id: int = 1, **values:
     return [{**common, "row_id": n, "time_s": _time(s)} for n, s in enumerate(seconds, first_id)]
 
 
-def listed(
-    file_id: int, start: float, end: float = 0, stream: str = STREAM, **values: Any
-) -> Row:
+def listed(file_id: int, start: float, end: float = 0, stream: str = STREAM, **values: Any) -> Row:
     """A data file that is named for the given seconds after ``T0``."""
     span = "-".join(f"{at(seconds):%Y%m%dT%H%M%S.%f}" for seconds in (start, end))
     name = f"deployment0001_{stream}_{span}.nc"

@@ -29,6 +29,7 @@ def test_every_command_runs_on_one_workspace(spark, messy_folder, tmp_path, caps
         "annotations --folders": "published/annotations",
         "catalog": "published/data_catalog",
         "stats": "published/stats_index",
+        "audit": "reports/audit",
         "coverage": "published/time_coverage",
         f"resize --target {root}/resized": "resized",
         "purge-report --bucket plots --prefixes qc/": "reports/purge",

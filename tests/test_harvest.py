@@ -172,6 +172,20 @@ def test_a_dry_run_names_the_addresses_to_call(fleet, workspace, known):
     assert workspace.requests.read().isEmpty()
 
 
+def test_a_delivery_can_be_awaited_until_all_its_files_have_landed(fleet, workspace, known):
+    half_landed = [b.listed(1, 10, header="{}"), b.listed(3, 99), b.marker(2)]
+    whole = [b.listed(4, 0, stream=OTHER_STREAM, header="{}"), b.marker(5, OTHER_STREAM)]
+    tables = fleet(
+        **open_request(known, STREAM, OTHER_STREAM),
+        listed_files=half_landed + whole,
+        observations=b.landed(1, [20]) + b.landed(4, [20], OTHER_STREAM),
+    )
+    take_over(workspace, tables)
+    outcomes = run(workspace, tables, wait_for_files=True).run_daily().drop("end_time")
+    assert_same_rows(outcomes, [(STREAM, "PENDING", 0), (OTHER_STREAM, "APPENDED", 1)])
+    assert status_of(workspace).data_check
+
+
 def test_named_streams_need_no_priority(fleet, workspace, known):
     tables = fleet(**{**known, "sheet_rows": []})
     take_over(workspace, tables)

@@ -8,6 +8,7 @@ from moorline import __version__
 from moorline.operators import assets
 from moorline.operators.coverage import summarize_times
 from moorline.plans import maintenance, publish
+from moorline.plans.audit import audit_workspace
 from moorline.plans.metadata import OUTPUTS, MetadataHarvest
 from moorline.queries import statements
 from moorline.queries.metadata import metadata_harvest
@@ -166,3 +167,21 @@ def test_coverage_is_recorded_as_attributes(fleet, workspace):
     ]
     assert_same_rows(workspace.attributes.read(), expected)
     assert report(workspace, "stores_without_time").count() == 1
+
+
+def test_an_audit_counts_what_needs_attention(fleet, workspace):
+    ranges = f"heading\n{INSTRUMENT},temperature,temperature,0,9"
+    tables = fleet(
+        stored_rows=b.stored([0, 86400] * 2) + b.stored([None], OTHER_STREAM, 9, temperature=40.0),
+        instruments=[b.offer(STREAM)],
+        responses=b.answers(("ranges", "AA00SITE", ranges)),
+    )
+    workspace.load(stored_rows=tables.stored_rows)
+    assert dict(audit_workspace(workspace, tables).collect()) == {
+        "doubled_stores": 1,
+        "missing_times": 1,
+        "data_gaps": 1,
+        "lagging_stores": 1,
+        "range_violations": 1,
+        "unreconciled_streams": 2,
+    }

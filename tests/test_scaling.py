@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moorline import queries, scratch
 from moorline.operators import cleaning, ordering
-from moorline.operators.lookups import BROADCAST_BYTES_OPTION, join_lookup, measured
+from moorline.operators.lookups import BROADCAST_BYTES_OPTION, broadcast_if_small, join_lookup
 from moorline.operators.ordering import along, following, position, previous, running_max
 from moorline.session import session_options
 from tests.builders import landed
@@ -93,7 +93,7 @@ def test_a_hot_key_is_split_in_a_join_between_aggregates(spark, as_if_large, pla
 def test_a_lookup_is_broadcast_by_its_size_in_memory(spark, plan_of, width, join):
     lookup = scratch.materialize(spark.range(100).withColumn("text", F.lit("x" * width)))
     with session_options(spark, {BROADCAST_BYTES_OPTION: "10000"}):
-        assert join in plan_of(join_lookup(spark.range(10), measured(lookup), ["id"]))
+        assert join in plan_of(join_lookup(spark.range(10), broadcast_if_small(lookup), ["id"]))
 
 
 @pytest.mark.parametrize("named_files", [0, 10])
