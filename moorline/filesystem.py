@@ -22,12 +22,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def any_matches(spark: SparkSession, pattern: str) -> bool:
-    """Whether a glob matches any file or folder."""
-    system, location = _locate(spark, pattern)
-    return len(system.globStatus(location) or ()) > 0
-
-
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
     system, location = _locate(spark, path)

@@ -58,6 +58,10 @@ def hash_shard(spark: SparkSession, *key: str) -> str:
     return f"pmod(xxhash64({', '.join(key)}), {parallelism(spark)})"
 
 
+def _folder_names(shards: Iterable[int]) -> set[str]:
+    return {f"{SHARD}={shard}" for shard in shards}
+
+
 class ShardedTable:
     """The table at ``path``. ``layout`` is for a new one; a table keeps the layout it has."""
 
@@ -91,7 +95,7 @@ class ShardedTable:
 
     def read_shards(self, shards: Iterable[int]) -> DataFrame:
         """The rows of some shards. The files of the others aren't even listed."""
-        return self._load(self._rows_path, "{" + ",".join(map(str, shards)) + "}").drop(SHARD)
+        return self._load(self._rows_path, shards).drop(SHARD)
 
     def with_shard(self, rows: DataFrame) -> DataFrame:
         """Add the ``shard`` in which each row belongs."""
@@ -183,15 +187,20 @@ class ShardedTable:
         # Dynamic overwrite passes over a shard that is left without rows.
         sealed = filesystem.read_json(self.spark, f"{staged}/{_SEALED}")
         filled = set(filesystem.list_names(self.spark, f"{staged}/rows"))
-        for folder in {f"{SHARD}={shard}" for shard in sealed} - filled:
+        for folder in _folder_names(sealed) - filled:
             nothing = no_rows(self.spark, layout.schema).write.mode("overwrite")
             nothing.save(f"{self._rows_path}/{folder}", layout.file_format)
         filesystem.write_json(self.spark, f"{staged}/{_PUBLISHED}", sealed)
 
-    def _load(self, path: str, shards: str = "*") -> DataFrame:
-        layout, folders = self.layout(), f"{path}/{SHARD}={shards}"
+    def _load(self, path: str, shards: Iterable[int] | None = None) -> DataFrame:
+        if shards is None:
+            folders = [path] if filesystem.exists(self.spark, path) else []
+        else:
+            present = _folder_names(shards) & set(filesystem.list_names(self.spark, path))
+            folders = [f"{path}/{name}" for name in sorted(present)]
+        layout = self.layout()
         schema = StructType([*layout.schema, StructField(SHARD, LongType())])
-        if not filesystem.any_matches(self.spark, folders):
+        if not folders:
             return no_rows(self.spark, schema)
         options = FORMAT_OPTIONS[layout.file_format]
         return self.spark.read.load(folders, layout.file_format, schema, basePath=path, **options)
