@@ -47,12 +47,17 @@ def read_json(spark: SparkSession, path: str) -> Any:
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    """Write a small JSON file under a name that is still free. It appears whole or not at all."""
+    """Write a small JSON file as ``write_bytes`` does."""
+    write_bytes(spark, path, json.dumps(document, indent=1).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file under a name that is still free. It appears whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     system, location = _locate(spark, draft)
     stream = system.create(location)
     try:
-        stream.write(json.dumps(document, indent=1).encode())
+        stream.write(content)
     finally:
         stream.close()
     put_in_place(spark, draft, path)

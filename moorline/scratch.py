@@ -1,14 +1,17 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
+import io
 import tempfile
 import uuid
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moorline.filesystem import OwnFolder
+from moorline.filesystem import OwnFolder, qualified, write_bytes
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -58,3 +61,21 @@ def materialized(rows: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
 def _written(rows: DataFrame, spark: SparkSession, path: str) -> DataFrame:
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+@lru_cache(maxsize=16)
+def ship_package(spark: SparkSession) -> None:
+    """Let Python tasks import this package, whether or not the executors have it installed.
+
+    A package that was itself submitted as an archive is on the executors already.
+    """
+    package = Path(__file__).parent
+    if not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{scratch_path(spark, package.name)}.zip"
+    write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(qualified(spark, path))
