@@ -76,8 +76,9 @@ def judge_quality(
     voted = materialize(text_statistics(docs).withColumn("votes", votes).drop("text"))
     patterns = {tuple(pattern): n for pattern, n in voted.groupBy("votes").count().collect()}
     model = LabelModel.fit(patterns, len(rules))
+    base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
     return (
-        voted.withColumn("base_failed", F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words"))
+        voted.withColumn("base_failed", base_failed)
         .withColumn("p_good", model.probability(F.col("votes")))
         .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= least_probability))
     )

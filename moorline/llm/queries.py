@@ -1,14 +1,20 @@
 """The operators as functions of ``(spark, folder)``, each over a whole table of that folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moorline.llm.html_text import extract_main_text
 from moorline.llm.importance import classify_quality
 from moorline.llm.jaccard_join import similarity_classes
 from moorline.llm.mixing import plan_mix
 from moorline.llm.packing import pack
+from moorline.llm.pii import find_personal_data
+from moorline.llm.pii_patterns import PATTERN_KINDS
 from moorline.llm.quality_rules import judge_quality
 from moorline.llm.tokenizing import token_pieces
+from moorline.llm.vector_search import build_index, quantize, top_k
+from moorline.llm.warc import page_index, read_archives, write_archives
+from moorline.scratch import materialize, scratch_path
 
 SOURCE_WEIGHTS = (5, 2, 1)
 
@@ -25,14 +31,49 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "p_good")
 
 
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages in a temporary folder, and index what the archives read back as."""
+    archives = write_archives(read_table(spark, folder, "pages"), scratch_path(spark, "archives"))
+    return page_index(read_archives(archives), gap_log=scratch_path(spark, "gaps"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_main_text(read_table(spark, folder, "pages"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product."""
+    vectors = materialize(quantize(read_table(spark, folder, "embeddings")))
+    return top_k(build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's importance weight towards the well-labelled ones, and whether it is kept."""
+    """Each document's importance weight towards those labelled good, and whether it is kept."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     return classify_quality(docs, labels)
 
 
+def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, counts and a digest of what the patterns found, and all its spans as text."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        texts = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(texts, ",")
+
+    return find_personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` lies in sequences of 2,048 tokens, with a checksum of its ids."""
+    """Where each piece of ``docs`` lies in sequences of 2,048 tokens, and a checksum of its ids."""
     return pack(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
