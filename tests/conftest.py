@@ -34,6 +34,8 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """The sample fleet."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
