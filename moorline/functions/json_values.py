@@ -5,24 +5,46 @@ salvage half a document and turn numbers into strings; here both give null. The
 variant and the member names that lead to the wanted value, or none for the variant itself.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moorline.functions.columns import ColumnOrName, as_column, bind, first_case
+from moorline.functions.columns import ColumnOrName, as_column, bind, first_case, with_costly_column
 
+_PARSER_OPTIONS = {
+    "maxStringLen": str(2**31 - 1),
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+_SURELY_FITTING_BYTES = 32 * 1024**2
 _END_MARK = "end of the moorline document"
 _LAST_BRACE = r"\}[ \t\r\n]*\z"
 _EMPTY_OBJECT = r"\A[ \t\r\n]*\{[ \t\r\n]*" + _LAST_BRACE
 _WHOLE_DECIMAL = r"\ADECIMAL\((\d|1[0-8]),0\)"
 
 
+def with_document(rows: DataFrame, name: str, parsed: Column) -> DataFrame:
+    """Add the result of ``parse`` or ``parse_object`` as a column.
+
+    JSON allows a member name twice, and the last one counts. Spark agrees only by a session option.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return with_costly_column(rows, name, parsed)
+
+
+def _to_variant(text: Column) -> Column:
+    """Null for text that isn't JSON, but an error if it may just be too large for a variant."""
+    too_large = F.raise_error("a JSON document is too large to be parsed")
+    refused = F.when(F.octet_length(text) > _SURELY_FITTING_BYTES, too_large)
+    return F.coalesce(F.from_json(text, "variant", _PARSER_OPTIONS), refused)
+
+
 def parse(text: ColumnOrName) -> Column:
     """JSON text as a variant; null unless all of it parses.
 
     Spark's parser ignores whatever follows the first value, so the text is parsed inside an array
     whose second element must then be a known mark.
     """
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
+    framed = _to_variant(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
     return bind(
         framed,
         lambda pair: F.when(
@@ -42,7 +64,7 @@ def parse_object(text: ColumnOrName) -> Column:
         (as_column(text).rlike(_EMPTY_OBJECT), "{" + ending),
         otherwise=F.regexp_replace(text, _LAST_BRACE, "," + ending),
     )
-    parsed = F.try_parse_json(marked)
+    parsed = _to_variant(marked)
     return bind(parsed, lambda document: F.when(has_member(document, _END_MARK), document))
 
 
@@ -68,6 +90,11 @@ def members(value: ColumnOrName, *names: str) -> Column:
     return _get(value, names, "map<string,variant>")
 
 
+def top_members(document: ColumnOrName) -> Column:
+    """The ``members`` of a result of ``parse_object``, without the mark that it adds."""
+    return F.map_filter(members(document), lambda name, _: name != _END_MARK)
+
+
 def elements(value: ColumnOrName, *names: str) -> Column:
     """An array as an array of variants; null for any other value."""
     return _get(value, names, "array<variant>")
@@ -117,7 +144,8 @@ def plain_texts(text: ColumnOrName, value: ColumnOrName) -> Column:
         # Spark rewrites long fractions with an exponent.
         return F.when(written.rlike(r"\A[-\d.]+E"), plain_text(parsed)).otherwise(written)
 
-    return F.map_zip_with(members(value), F.from_json(text, "map<string,string>"), choose)
+    as_written = F.from_json(text, "map<string,string>", _PARSER_OPTIONS)
+    return F.map_zip_with(members(value), as_written, choose)
 
 
 def attribute(value: ColumnOrName, *names: str) -> Column:

@@ -82,7 +82,7 @@ def with_header(files: DataFrame) -> DataFrame:
     a variant with the members ``dtype``, ``dims`` and ``attrs``.
     """
     landed = spread(files.dropna(subset="header"), "file_id")
-    parsed = with_costly_column(landed, "_document", json_values.parse_object("header"))
+    parsed = json_values.with_document(landed, "_document", json_values.parse_object("header"))
     contents = {
         "attributes": json_values.attributes("_document", "attrs"),
         "variables": F.coalesce(json_values.members("_document", "variables"), F.create_map()),

@@ -45,7 +45,7 @@ def latest_responses(responses: DataFrame, kind: str) -> DataFrame:
 
 def _latest_documents(responses: DataFrame, kind: str) -> DataFrame:
     latest = latest_responses(responses, kind)
-    return with_costly_column(latest, "document", json_values.parse("body"))
+    return json_values.with_document(latest, "document", json_values.parse("body"))
 
 
 def source_times(responses: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moorline.functions import json_values
-from moorline.functions.columns import literal_map, with_costly_column
+from moorline.functions.columns import literal_map
 from moorline.operators.lookups import first_by
 
 # The worksheets that are approved for publishing.
@@ -29,7 +29,7 @@ PRIORITY_STAGES = (1, 2)
 def sheet(sheet_rows: DataFrame, *names: str) -> DataFrame:
     """The rows of the named sheets, with their ``cells`` parsed into a variant."""
     rows = sheet_rows.where(F.col("sheet").isin(*names))
-    return with_costly_column(rows, "cells", json_values.parse("cells"))
+    return json_values.with_document(rows, "cells", json_values.parse("cells"))
 
 
 def designators(sheet_rows: DataFrame, name: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moorline.functions import json_values
-from moorline.functions.columns import bind, or_empty, with_costly_column
+from moorline.functions.columns import bind, or_empty
 from moorline.functions.sizes import array_bytes
 from moorline.session import spread
 
@@ -80,7 +80,7 @@ class Variable:
 
 def store_documents(stores: DataFrame) -> DataFrame:
     """Each store with its ``axis`` and its parsed ``document``, which is null if it is broken."""
-    parsed = with_costly_column(stores, "document", json_values.parse_object("store_json"))
+    parsed = json_values.with_document(stores, "document", json_values.parse_object("store_json"))
     return parsed.withColumnRenamed("bin", "axis").drop("store_json")
 
 
