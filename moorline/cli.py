@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame
 from moorline import queries
 from moorline.operators.attributes import stored_attributes
 from moorline.operators.objects import LIVE_BUCKET
+from moorline.operators.spectra import standard_tests
 from moorline.plans import describe, flags, intake, maintenance, metadata, publish, requests
 from moorline.plans.audit import audit_workspace
 from moorline.plans.harvest import Harvest
+from moorline.plans.ingest import ingest_files
+from moorline.plans.upkeep import keep_up_stores
 from moorline.session import build_session, union_all
 from moorline.settings import Settings
 from moorline.sinks.series_store import SeriesStore
@@ -47,12 +50,14 @@ class Commands:
         tables, workspace = self.tables, self.workspace
         if not (workspace.stores.contents().isEmpty() and workspace.requests.read().isEmpty()):
             raise SystemExit(f"{workspace.root} is already in use")
+        maintenance.keep_budget(workspace.stores, tables.stores, self.options.budget_bytes)
         workspace.load(
             stored_rows=tables.stored_rows,
             status_log=tables.status_log,
             request_log=tables.request_log,
             attributes=stored_attributes(tables.stores),
         )
+        workspace.statuses.compact()
 
     def plan(self) -> DataFrame:
         """Publish the addresses that a fetcher must call before the next harvest."""
@@ -61,6 +66,7 @@ class Commands:
     def harvest(self) -> DataFrame:
         """Run the nightly harvest, and refresh the streams that are set to be refreshed."""
         run = self._run()
+        maintenance.keep_budget(run.workspace.stores, run.tables.stores, self.options.budget_bytes)
         parts = [run.run_refresh] if run.refresh else [run.run_daily, run.run_refresh]
         outcomes = union_all([part() for part in parts])
         describe.describe_stores(self.workspace, self.tables, self.settings)
@@ -72,6 +78,18 @@ class Commands:
         given = {name: value for name, value in vars(self.options).items() if name in fields}
         return Harvest(self.workspace, self.tables, self.settings, **given)
 
+    def ingest(self) -> DataFrame:
+        """Rebuild streams from their array files, each with its own variables and axes."""
+        choices = self.options.budget_bytes, self.options.streams
+        verdicts = ingest_files(self.workspace, self.tables.array_files, self.settings, *choices)
+        return verdicts.groupBy("verdict", "reason").count().orderBy("verdict", "reason")
+
+    def upkeep(self) -> DataFrame:
+        """Store all landed deliveries, whatever the statuses say, and compact the stores."""
+        choices = self.options.budget_bytes, self.options.streams
+        stores = keep_up_stores(self.workspace, self.tables, self.settings, *choices)
+        return self.workspace.reports.save_table("store_files", stores)
+
     def request_refresh(self) -> DataFrame:
         """Force a request for the whole series of some or all configured streams."""
         streams = self.options.streams
@@ -102,10 +120,11 @@ class Commands:
     def flag(self) -> DataFrame:
         """Derive the quality flags of new rows, or of whole series."""
         workspace, limits = self.workspace, calculation_limits(self.tables.sheet_rows)
+        tests = standard_tests(self.tables.calibrations)
         if self.options.refresh:
-            flags.refresh_flags(workspace, workspace.stores.read(), limits, self.settings)
+            flags.refresh_flags(workspace, workspace.stores, limits, self.settings, tests)
             return flags.summarize_flags(workspace.flags.read())
-        marks = flags.append_flags(workspace, workspace.stores, limits, self.settings)
+        marks = flags.append_flags(workspace, workspace.stores, limits, self.settings, tests)
         return flags.summarize_flags(workspace.flags.read_after(marks))
 
     def availability(self) -> None:
@@ -176,11 +195,12 @@ class Commands:
 
         match self.options.job:
             case "append":
-                deliveries = tables.listed_files, workspace.requests.read()
+                deliveries = tables.listed_files, workspace.requests.read(), tables.stores
                 query = readings.start_appending(workspace, landing(), *deliveries, interval)
             case "flags":
                 marks = calculation_limits(tables.sheet_rows), workspace.statuses.current()
-                query = readings.start_flagging(workspace, landing(), *marks, interval=interval)
+                tests = standard_tests(tables.calibrations).without_neighbours()
+                query = readings.start_flagging(workspace, landing(), *marks, tests, interval)
             case "availability":
                 query = readings.start_counting(workspace, landing(), interval)
             case "duplicates":
@@ -248,7 +268,7 @@ _ARGUMENTS = {
 _RUN_CHOICES = ["--streams", "--refresh", "--force-harvest", "--start", "--end"]
 _COMMANDS = {
     Commands.import_tables: ["--exports", "--buckets"],
-    Commands.init: [],
+    Commands.init: ["--budget-bytes"],
     Commands.plan: _RUN_CHOICES,
     Commands.harvest: [
         *_RUN_CHOICES,
@@ -256,7 +276,10 @@ _COMMANDS = {
         "--pad-axes",
         "--keep-empty-flags",
         "--overwrite-attributes",
+        "--budget-bytes",
     ],
+    Commands.ingest: ["--streams", "--budget-bytes"],
+    Commands.upkeep: ["--streams", "--budget-bytes"],
     Commands.request_refresh: ["--streams"],
     Commands.request: ["--instruments", "--refresh"],
     Commands.manifest: [],
@@ -286,7 +309,6 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--tables", dest="tables_folder", required=True, help="the input tables")
     parser.add_argument("--workspace", dest="workspace_folder", required=True, help="for writing")
     parser.add_argument("--settings", dest="settings_file", type=Path, help="Settings as JSON")
-    parser.add_argument("--variables", default="", help="further ones, such as 'salinity double'")
     parser.add_argument("--now", type=_utc, help="ISO time to run at, instead of the clock's")
     parser.add_argument("--conf", type=_assignment, action="append", default=[], help="for Spark")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -313,9 +335,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         fields["now"] = options.now
     spark = build_session(options=dict(options.conf))
     workspace = Workspace(spark, options.workspace_folder)
-    tables = FleetTables(spark, options.tables_folder, options.variables)
+    tables = FleetTables(spark, options.tables_folder)
     if options.run is not Commands.import_tables:
-        tables = describe.current_tables(workspace, tables)
+        tables = describe.current_tables(workspace, tables.with_all_variables())
     result = options.run(Commands(tables, workspace, Settings(**fields), options))
     if result is not None:
         result.show(truncate=80)

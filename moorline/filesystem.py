@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from copy import deepcopy
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -33,7 +34,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+    entries = system.listStatus(location)
+    # Joined in the JVM, since asking for each of thousands of names would take seconds.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    joined = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    parent = system.makeQualified(location).toString().rstrip("/")
+    return sorted(f",{joined[1:-1]}".split(f",{parent}/")[1:])
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -77,11 +83,15 @@ class VersionedRecord:
         self._spark = spark
         self._folder = folder
         self._known_version = 0
+        self._last_read: tuple[int, dict[str, Any] | None] = 0, None
 
     def load(self) -> dict[str, Any] | None:
         """The newest version, or None if nothing was saved yet."""
-        version = self._newest_version()
-        return read_json(self._spark, self._path(version)) if version else None
+        newest, (version, record) = self._newest_version(), self._last_read
+        if newest != version:
+            record = read_json(self._spark, self._path(newest))
+            self._last_read = newest, record
+        return deepcopy(record)
 
     def save(self, record: dict[str, Any]) -> None:
         """Add a version."""

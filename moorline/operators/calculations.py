@@ -3,26 +3,46 @@
 A calculation is a function from readings to readings with a ``flag`` and, optionally, the
 ``measure`` that the flag rests on. It gets the readings of all its streams at once, each with the
 limits from the stream's row in the calculations sheet.
+
+A plain function must judge each reading by itself. One that looks at other readings is wrapped in a
+``Calculation`` that says how many, so that every job can give it those, or else refuse it.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from moorline.functions import readings
-from moorline.functions.columns import first_case
+from moorline.functions.columns import first_case, floor_div
 from moorline.functions.times import has_valid_time
 from moorline.operators.lookups import join_lookup
 from moorline.operators.ordering import along, following, position, previous, series_order
 from moorline.session import union_all
 
-Calculation = Callable[[DataFrame], DataFrame]
+Flagging = Callable[[DataFrame], DataFrame]
+
+
+@dataclass(frozen=True)
+class Calculation:
+    """A flagging function that needs up to ``before`` and ``after`` neighbours of a reading.
+
+    If ``is_neighbour`` is given, only readings that meet it count, however far away they are. The
+    flag of any other reading must then not depend on later ones.
+    """
+
+    flag: Flagging
+    before: int = 0
+    after: int = 0
+    is_neighbour: Callable[[], Column] | None = None
 
-_SPIKE_TOLERANCE = 1e-9
+    @property
+    def reach(self) -> int:
+        """How many neighbours it needs in all."""
+        return self.before + self.after
 
 
 @dataclass(frozen=True)
@@ -32,6 +52,11 @@ class _Registration:
     streams: tuple[str, ...] | None
     where: str
 
+    def applies(self) -> Column:
+        if self.streams is None:
+            return F.expr(self.where)
+        return F.expr(self.where) & F.col("table_name").isin(list(self.streams))
+
 
 @dataclass(frozen=True)
 class Calculations:
@@ -42,15 +67,40 @@ class Calculations:
     def register(
         self,
         name: str,
-        calculation: Calculation,
+        calculation: Calculation | Flagging,
         *,
         streams: Sequence[str] | None = None,
         where: str = "true",
     ) -> "Calculations":
-        """Add a calculation for the named ``streams`` (default: all) that meet an SQL condition."""
+        """Add a calculation for the named ``streams`` (default: all).
+
+        ``where`` is an SQL condition on a stream's ``table_name`` and limits.
+        """
+        if not isinstance(calculation, Calculation):
+            calculation = Calculation(calculation)
         added = _Registration(name, calculation, None if streams is None else tuple(streams), where)
         return Calculations((*self._registered, added))
 
+    def __add__(self, other: "Calculations") -> "Calculations":
+        return Calculations((*self._registered, *other._registered))
+
+    def needing_neighbours(self) -> list[str]:
+        """The names of the calculations that can't judge a reading by itself."""
+        return [entry.name for entry in self._with_neighbours()]
+
+    def without_neighbours(self) -> "Calculations":
+        """The calculations that can."""
+        alone = tuple(entry for entry in self._registered if not entry.calculation.reach)
+        return replace(self, _registered=alone)
+
+    def context(self) -> Column:
+        """Which neighbours the calculations of a stream need, as text; empty if none."""
+        needs = [
+            F.when(entry.applies(), f"{entry.name}:{entry.calculation.reach}")
+            for entry in self._with_neighbours()
+        ]
+        return F.concat_ws(",", *needs)
+
     def run(self, rows: DataFrame, limits: DataFrame) -> DataFrame:
         """One row per ``calculation`` and reading with a valid time of a stream in ``limits``."""
         return self.run_on(join_lookup(rows.where(has_valid_time()), limits, ["table_name"]))
@@ -61,10 +111,7 @@ class Calculations:
             raise ValueError("no calculation is registered")
         results = []
         for entry in self._registered:
-            chosen = rows.where(entry.where)
-            if entry.streams is not None:
-                chosen = chosen.where(F.col("table_name").isin(list(entry.streams)))
-            flagged = entry.calculation(chosen)
+            flagged = entry.calculation.flag(rows.where(entry.applies()))
             measure = F.col("measure") if "measure" in flagged.columns else F.lit(None)
             results.append(
                 flagged.select(
@@ -77,52 +124,96 @@ class Calculations:
             )
         return union_all(results)
 
+    def tails(self, rows: DataFrame) -> DataFrame:
+        """Per ``calculation``, the last readings that it will need again when a series goes on.
+
+        Those that still lack a later neighbour are marked ``is_provisional``. Each task passes on
+        only its own last few, so a large stream is never gathered.
+        """
+        order = series_order(rows)
+        backwards = Window.partitionBy("table_name").orderBy(*map(F.desc, order))
+        from_end = F.row_number().over(backwards)
+
+        def tail(name: str, calculation: Calculation, chosen: Column) -> DataFrame:
+            if calculation.is_neighbour:
+                chosen &= calculation.is_neighbour()
+            ranked = rows.where(chosen).select("table_name", *order, from_end.alias("from_end"))
+            return ranked.where(F.col("from_end") <= calculation.reach).select(
+                "table_name",
+                *order,
+                F.lit(name).alias("calculation"),
+                (F.col("from_end") <= calculation.after).alias("is_provisional"),
+            )
+
+        entries = self._with_neighbours() or self._registered[:1]
+        return union_all(tail(entry.name, entry.calculation, entry.applies()) for entry in entries)
+
+    def _with_neighbours(self) -> list[_Registration]:
+        return [entry for entry in self._registered if entry.calculation.reach]
+
 
 def range_test(rows: DataFrame, variable: str = "temperature") -> DataFrame:
     """Fail values outside the stream's ``low`` and ``high``."""
     return rows.withColumn("flag", readings.range_flag(variable, "low", "high"))
 
 
-def spike_test(rows: DataFrame, variable: str = "temperature") -> DataFrame:
+def spike_test(variable: str = "temperature", tolerance: float = 1e-9) -> Calculation:
     """Fail values further than ``spike`` from the mean of their nearest usable neighbours."""
-    order, value = series_order(rows), F.col("value")
-    values = rows.select("table_name", *order, "spike", readings.usable(variable).alias("value"))
-    flanked = along(values, ["table_name"], order, before=previous(value), after=following(value))
-    measure = F.col("measure")
-    flag = first_case(
-        (value.isNull(), readings.UNUSABLE),
-        (measure.isNull(), readings.NOT_EVALUATED),
-        (measure > F.col("spike") + _SPIKE_TOLERANCE, readings.FAILED),
-        otherwise=readings.PASSED,
-    )
-    height = F.abs(value - (F.col("before") + F.col("after")) / 2)
-    return flanked.withColumn("measure", height).withColumn("flag", flag)
+
+    def flag(rows: DataFrame) -> DataFrame:
+        order, value, measure = series_order(rows), F.col("value"), F.col("measure")
+        usable = readings.usable(variable).alias("value")
+        sides = {"before": previous(value), "after": following(value)}
+        verdict = first_case(
+            (value.isNull(), readings.UNUSABLE),
+            (measure.isNull(), readings.NOT_EVALUATED),
+            (measure > F.col("spike") + tolerance, readings.FAILED),
+            otherwise=readings.PASSED,
+        )
+        return (
+            rows.select("table_name", *order, "spike", usable)
+            .transform(along, ["table_name"], order, **sides)
+            .withColumn("measure", F.abs(value - (F.col("before") + F.col("after")) / 2))
+            .withColumn("flag", verdict)
+        )
+
+    return Calculation(flag, 1, 1, is_neighbour=lambda: readings.usable(variable).isNotNull())
 
 
 def in_pandas(
-    flag_block: Callable[[pd.DataFrame], pd.Series], block_rows: int = 100_000
+    flag_block: Callable[[pd.DataFrame], pd.Series],
+    *,
+    before: int,
+    after: int,
+    block_rows: int = 100_000,
 ) -> Calculation:
     """A calculation from a pandas function that returns one flag per row.
 
-    The function sees up to ``block_rows`` consecutive readings of one stream, in order, so that a
-    long series never has to fit into one task.
+    The function sees consecutive readings of one stream, in order, and may look ``before`` rows
+    back and ``after`` rows ahead. A long series comes in blocks that overlap by that much, and the
+    flags of the overlap are dropped, so ``block_rows`` never changes a flag.
     """
 
-    def calculation(rows: DataFrame) -> DataFrame:
+    def flag(rows: DataFrame) -> DataFrame:
         order = series_order(rows)
         identity = rows.select("table_name", *order).schema
 
         def run_block(block: pd.DataFrame) -> pd.DataFrame:
             block = block.sort_values("_position", ignore_index=True)
-            return block[identity.names].assign(flag=flag_block(block.drop(columns="_position")))
+            flags = flag_block(block.drop(columns=["_position", "_block"]))
+            is_own = block["_position"] // block_rows == block["_block"]
+            return block[identity.names].assign(flag=flags)[is_own]
 
-        numbered = along(rows, ["table_name"], order, _position=position())
-        blocks = numbered.groupBy("table_name", F.expr(f"(_position - 1) div {block_rows}"))
-        schema = StructType([*identity, StructField("flag", IntegerType())])
-        return blocks.applyInPandas(run_block, schema)
+        first, last = (floor_div(F.col("_position") + n, block_rows) for n in (-after, before))
+        return (
+            along(rows, ["table_name"], order, _position=position())
+            .withColumn("_block", F.explode(F.sequence(first, last)))
+            .groupBy("table_name", "_block")
+            .applyInPandas(run_block, StructType([*identity, StructField("flag", IntegerType())]))
+        )
 
-    return calculation
+    return Calculation(flag, before, after)
 
 
 RANGE_TEST = Calculations().register("range", range_test)
-SPIKE_TEST = Calculations().register("spike", spike_test, where="spike IS NOT NULL")
+SPIKE_TEST = Calculations().register("spike", spike_test(), where="spike IS NOT NULL")

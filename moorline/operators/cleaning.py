@@ -39,13 +39,13 @@ def position_bit() -> Column:
     return F.expr("shiftleft(1L, int(obs & 63))")
 
 
-def position_blocks(landed: DataFrame) -> DataFrame:
+def position_blocks(landed: DataFrame, *more_keys: str) -> DataFrame:
     """Per file and ``block``, the bits of the ``positions`` that landed, and if it ``has_copies``.
 
     Only one number is shuffled for every 64 rows.
     """
     positions = F.bit_or(position_bit())
-    return landed.groupBy("file_id", position_block().alias("block")).agg(
+    return landed.groupBy(*more_keys, "file_id", position_block().alias("block")).agg(
         positions.alias("positions"), (F.count("*") > F.bit_count(positions)).alias("has_copies")
     )
 

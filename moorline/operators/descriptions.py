@@ -3,10 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moorline.functions.columns import or_zero
+from moorline.functions import json_values
+from moorline.functions.columns import first_case, literal_map, or_zero, overlay_map
 from moorline.operators.attributes import GLOBAL
 from moorline.operators.lookups import join_lookup
-from moorline.sources.store_metadata import ATTRIBUTES_KEY, DIMS_KEY, ENTRIES_KEY, LAYOUT_SUFFIX
+from moorline.sources.store_metadata import (
+    ATTRIBUTES_KEY,
+    DIMS_KEY,
+    ENTRIES_KEY,
+    LAYOUT_SUFFIX,
+    store_documents,
+)
 
 LAYOUT_FIELDS = ("dtype", "shape", "dims", "fill_value")
 
@@ -29,32 +36,58 @@ def with_true_shapes(variables: DataFrame, sizes: DataFrame) -> DataFrame:
     )
 
 
-def _as_object(key: str, value: str) -> Column:
-    return F.to_variant_object(F.map_from_entries(F.collect_list(F.struct(key, value))))
+def _as_map(key: str, value: str) -> Column:
+    return F.map_from_entries(F.collect_list(F.struct(key, value)))
 
 
-def consolidate(variables: DataFrame, attributes: DataFrame) -> DataFrame:
-    """One ``store_json`` per stream that has ``variables``, from those and its ``attributes``."""
+def layout_entries(variables: DataFrame) -> DataFrame:
+    """For each variable the ``key`` and ``entry`` that state its type, shape and fill value."""
+    return variables.select(
+        "table_name",
+        F.concat("name", F.lit(LAYOUT_SUFFIX)).alias("key"),
+        F.to_variant_object(F.struct("dtype", "shape", "fill_value")).alias("entry"),
+    )
+
+
+def attribute_entries(variables: DataFrame, attributes: DataFrame) -> DataFrame:
+    """For each store and variable the ``key`` and ``entry`` that state its dims and attributes."""
     dims = variables.select("table_name", "name", F.lit(DIMS_KEY), F.col("dims").cast("variant"))
     texts = attributes.where(F.col("attribute") != DIMS_KEY).select(
         "table_name", "variable", "attribute", F.col("attr_value").cast("variant")
     )
     owner = F.when(F.col("variable") != GLOBAL, F.col("variable"))
-    notes = (
+    return (
         texts.union(dims)
+        .where(F.col("attr_value").isNotNull())
         .groupBy("table_name", F.concat_ws("/", owner, F.lit(ATTRIBUTES_KEY)).alias("key"))
-        .agg(_as_object("attribute", "attr_value").alias("entry"))
-    )
-    layouts = variables.select(
-        "table_name",
-        F.concat("name", F.lit(LAYOUT_SUFFIX)),
-        F.to_variant_object(F.struct("dtype", "shape", "fill_value")),
+        .agg(F.to_variant_object(_as_map("attribute", "attr_value")).alias("entry"))
     )
-    document = F.to_json(F.struct(_as_object("key", "entry").alias(ENTRIES_KEY)))
-    has_variables = F.bool_or(F.col("key").endswith(LAYOUT_SUFFIX))
-    return (
-        notes.union(layouts)
-        .groupBy("table_name")
-        .agg(F.when(has_variables, document).alias("store_json"))
-        .dropna(subset="store_json")
+
+
+def _updated_entry(key: Column, old: Column, new: Column) -> Column:
+    """Of a known layout only the shape changes, and of attributes those that read differently."""
+
+    def member(name: Column, before: Column, after: Column) -> Column:
+        differs = ~json_values.attribute(before).eqNullSafe(json_values.attribute(after))
+        may_change = (name == "shape") | ~key.endswith(LAYOUT_SUFFIX)
+        return F.coalesce(F.when(may_change & differs & ~F.is_variant_null(after), after), before)
+
+    members = F.map_zip_with(json_values.members(old), json_values.members(new), member)
+    merged = F.to_variant_object(F.map_filter(members, lambda _, value: value.isNotNull()))
+    return first_case((old.isNull(), new), (new.isNull(), old), otherwise=F.coalesce(merged, old))
+
+
+def consolidate(stores: DataFrame, entries: DataFrame) -> DataFrame:
+    """The ``store_json`` of each stream with ``entries``: its old document, updated by them.
+
+    Every member that the entries say nothing new about stays as it is.
+    """
+    given = entries.groupBy("table_name").agg(_as_map("key", "entry").alias("given"))
+    nothing = F.create_map().cast("map<string,variant>")
+    old = F.coalesce(json_values.members("document", ENTRIES_KEY), nothing)
+    updated = F.to_variant_object(F.map_zip_with(old, "given", _updated_entry))
+    top_level = F.coalesce(json_values.top_members("document"), nothing)
+    document = overlay_map(top_level, literal_map({ENTRIES_KEY: updated}))
+    return given.join(store_documents(stores), "table_name", "left").select(
+        "table_name", F.to_json(document).alias("store_json")
     )

@@ -154,11 +154,6 @@ def along(
     return both.withColumns(merged).select(*rows.columns)
 
 
-def with_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], size: int) -> DataFrame:
-    """Add a ``_slice`` number that cuts large keys into runs of about ``size`` consecutive rows."""
-    return _number_slices(rows, keys, order, _choose_cuts(rows, keys, order, size))
-
-
 def _place(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(F.xxhash64(*keys).alias("_key"), *order)
 

@@ -1,29 +1,75 @@
 """Quality calculations for instruments that report a spectrum or a profile in ``beam``.
 
-These are generic forms of the usual checks for each kind of instrument. Their limits are starting
-points: bind other ones with ``functools.partial`` and register the result.
+These are generic forms of the usual checks for each kind of instrument. Where a calibration is in
+force, its gains and offsets are applied, and its limits stand in for the general ones.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moorline.functions import names
-from moorline.functions.columns import first_case
+from moorline.functions.columns import first_case, is_true
 from moorline.functions.readings import FAILED, NOT_EVALUATED, PASSED, SUSPECT, UNUSABLE, usable
-from moorline.operators.calculations import Calculations
+from moorline.functions.times import sensor_timestamp
+from moorline.operators.calculations import RANGE_TEST, SPIKE_TEST, Calculation, Calculations
 from moorline.operators.ordering import along, previous, series_order
 
 # Frame type codes of spectrometers that close a shutter now and then to measure their own noise.
 LIGHT_FRAMES = ("LIT", "SLB", "SLF")
 DARK_FRAMES = ("DRK", "SDB", "SDF")
+# The instrument families that each test suits.
+FAMILIES = {
+    "dark_signal": ["NUTNR"],
+    "negative_values": ["OPTAA", "SPKIR"],
+    "roughness": ["OPTAA"],
+    "good_bins": ["ADCP", "HYDBB"],
+}
+
+
+def with_calibration(rows: DataFrame, calibrations: DataFrame) -> DataFrame:
+    """Add the ``calibration`` in force: the instrument's latest one that isn't after the reading.
+
+    Of those that begin together, the greatest id counts. It is null where there is none.
+    """
+    sheets = Window.partitionBy("reference_designator").orderBy("valid_from", "calibration_id")
+    periods = calibrations.dropna(subset="valid_from").select(
+        "reference_designator",
+        "valid_from",
+        F.lead("valid_from").over(sheets).alias("valid_to"),
+        F.struct("gains", "offsets", "limits.*").alias("calibration"),
+    )
+    in_force = (
+        (names.leading_designator() == F.col("reference_designator"))
+        & (F.col("valid_from") <= sensor_timestamp())
+        & ~is_true(F.col("valid_to") <= sensor_timestamp())
+    )
+    return rows.join(periods, in_force, "left").select(*rows.columns, "calibration")
+
+
+def _usable_beam() -> Column:
+    return F.transform("beam", lambda value: usable(value))
+
+
+def _spectra(rows: DataFrame, *kept: Column | str) -> DataFrame:
+    """Readings with a ``spectrum`` in which unusable values are null; null if all are.
+
+    A calibration is applied only if it has a gain and an offset for every element.
+    """
+    gains, offsets = F.col("calibration.gains"), F.col("calibration.offsets")
+    length = F.array_size("beam")
+    fits = (F.array_size(gains) == length) & (F.array_size(offsets) == length)
+    scaled = F.transform(_usable_beam(), lambda raw, i: raw * usable(gains[i]) + usable(offsets[i]))
+    spectrum = F.when(fits, scaled).otherwise(_usable_beam())
+    has_value = F.array_max(_usable_beam()).isNotNull()
+    return rows.select(
+        "table_name", *series_order(rows), *kept, F.when(has_value, spectrum).alias("spectrum")
+    )
 
 
-def _spectra(rows: DataFrame, *kept: str) -> DataFrame:
-    """Readings with a ``spectrum`` in which unusable values are null; null if all are."""
-    cleaned = F.transform("beam", lambda value: usable(value))
-    spectra = rows.select("table_name", *series_order(rows), *kept, cleaned.alias("spectrum"))
-    has_value = F.array_max("spectrum").isNotNull()
-    return spectra.withColumn("spectrum", F.when(has_value, F.col("spectrum")))
+def _limit(name: str, general: float | None = None) -> Column:
+    return F.coalesce(usable(f"calibration.{name}"), F.lit(general)).alias(name)
 
 
 def _mean(values: Column) -> Column:
@@ -42,38 +88,44 @@ def _judged(spectra: DataFrame, measure: Column, fails: str, suspect: str) -> Da
     return spectra.withColumn("measure", measure).withColumn("flag", flag)
 
 
-def dark_signal_test(
-    rows: DataFrame, least_signal: float = 0.0, dark_lasts_seconds: float = 6 * 3600.0
-) -> DataFrame:
+def dark_signal_test(least_signal: float = 0.0, dark_lasts_hours: float = 6.0) -> Calculation:
     """Flag light frames by their mean signal above the latest dark frame.
 
     No signal means a dead lamp or a blocked window, and fails. Dark noise drifts with temperature,
-    so a frame whose dark frame is old is suspect.
+    so a frame is suspect if its dark frame is old, or brighter than ``max_dark``.
     """
-    frame = F.col("frame_type")
-    frames = _spectra(rows.where(frame.isin(*LIGHT_FRAMES, *DARK_FRAMES)), "frame_type")
-    is_dark = frame.isin(*DARK_FRAMES) & F.col("spectrum").isNotNull()
-    paired = along(
-        frames,
-        ["table_name"],
-        series_order(rows),
-        dark=previous(F.when(is_dark, F.struct("time_s", "spectrum"))),
-    )
-    corrected = F.zip_with("spectrum", "dark.spectrum", lambda light, dark: light - dark)
-    return _judged(
-        paired.where(frame.isin(*LIGHT_FRAMES)).withColumn("corrected", corrected),
-        _mean(F.col("corrected")),
-        fails=f"measure <= {least_signal}",
-        suspect=f"time_s - dark.time_s > {dark_lasts_seconds}",
-    )
+
+    def is_dark() -> Column:
+        return F.col("frame_type").isin(*DARK_FRAMES) & F.array_max(_usable_beam()).isNotNull()
+
+    def flag(rows: DataFrame) -> DataFrame:
+        is_light = F.col("frame_type").isin(*LIGHT_FRAMES)
+        frames = _spectra(rows.where(is_light | is_dark()), "frame_type", _limit("max_dark"))
+        dark = previous(F.when(~is_light, F.struct("time_s", "spectrum")))
+        corrected = F.zip_with("spectrum", "dark.spectrum", lambda light, dark: light - dark)
+        return _judged(
+            along(frames, ["table_name"], series_order(rows), dark=dark)
+            .where(is_light)
+            .withColumns({"corrected": corrected, "noise": _mean(F.col("dark.spectrum"))}),
+            _mean(F.col("corrected")),
+            fails=f"measure <= {least_signal}",
+            suspect=f"time_s - dark.time_s > {dark_lasts_hours * 3600} OR noise > max_dark",
+        )
+
+    return Calculation(flag, before=1, is_neighbour=is_dark)
 
 
 def negative_values_test(
     rows: DataFrame, noise: float = 0.005, failing_share: float = 0.25
 ) -> DataFrame:
-    """Flag absorption or irradiance spectra by their share of values below zero, beyond noise."""
+    """Flag absorption or irradiance spectra by their share of values below zero, beyond noise.
+
+    A spectrum is suspect if it has more of them than ``max_negative``.
+    """
     negative = F.transform("spectrum", lambda value: (value < -noise).cast("double"))
-    return _judged(_spectra(rows), _mean(negative), f"measure >= {failing_share}", "measure > 0")
+    too_many = f"size(filter(spectrum, value -> value < {-noise}D)) > max_negative"
+    spectra = _spectra(rows, _limit("max_negative", 0))
+    return _judged(spectra, _mean(negative), f"measure >= {failing_share}", too_many)
 
 
 def roughness_test(rows: DataFrame, suspect: float = 0.5, failing: float = 1.0) -> DataFrame:
@@ -85,13 +137,15 @@ def roughness_test(rows: DataFrame, suspect: float = 0.5, failing: float = 1.0)
 
     size = _mean(F.transform(spectrum, lambda value: F.abs(value)))
     measure = F.try_divide(F.array_max(F.transform(spectrum, kink)), size)
-    return _judged(_spectra(rows), measure, f"measure > {failing}", f"measure > {suspect}")
+    spectra = _spectra(rows, _limit("max_roughness", suspect))
+    return _judged(spectra, measure, f"measure > {failing}", "measure > max_roughness")
 
 
 def good_bins_test(rows: DataFrame, suspect: float = 0.75, failing: float = 0.5) -> DataFrame:
-    """Flag current profiles by the share of their depth bins that hold a usable value."""
+    """Flag current profiles and sound spectra by the share of their bins with a usable value."""
     share = F.try_divide(F.array_size(F.array_compact("spectrum")), F.array_size("spectrum"))
-    return _judged(_spectra(rows), share, f"measure < {failing}", f"measure < {suspect}")
+    spectra = _spectra(rows, _limit("min_good_share", suspect))
+    return _judged(spectra, share, f"measure < {failing}", "measure < min_good_share")
 
 
 def _of_family(*families: str) -> str:
@@ -99,10 +153,23 @@ def _of_family(*families: str) -> str:
     return " OR ".join(f"contains({designator}, '{family}')" for family in families)
 
 
-INSTRUMENT_TESTS = (
-    Calculations()
-    .register("dark_signal", dark_signal_test, where=_of_family("NUTNR"))
-    .register("negative_values", negative_values_test, where=_of_family("OPTAA", "SPKIR"))
-    .register("roughness", roughness_test, where=_of_family("OPTAA"))
-    .register("good_bins", good_bins_test, where=_of_family("ADCP"))
-)
+def instrument_tests(calibrations: DataFrame) -> Calculations:
+    """The four tests on spectra, each for the instrument families that it suits."""
+
+    def calibrated(test: Calculation) -> Calculation:
+        return replace(test, flag=lambda rows: test.flag(with_calibration(rows, calibrations)))
+
+    tests = Calculations()
+    for name, test in (
+        ("dark_signal", dark_signal_test()),
+        ("negative_values", Calculation(negative_values_test)),
+        ("roughness", Calculation(roughness_test)),
+        ("good_bins", Calculation(good_bins_test)),
+    ):
+        tests = tests.register(name, calibrated(test), where=_of_family(*FAMILIES[name]))
+    return tests
+
+
+def standard_tests(calibrations: DataFrame) -> Calculations:
+    """What a harvest runs unless told otherwise: the range, spike and instrument tests."""
+    return RANGE_TEST + SPIKE_TEST + instrument_tests(calibrations)

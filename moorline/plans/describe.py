@@ -65,7 +65,9 @@ def describe_stores(workspace: Workspace, tables: FleetTables, settings: Setting
         attributes.variable_attributes(headers).join(origins, origins.columns, "left_semi"),
     ]
     texts = materialize(_with_coverage(union_all(texts), sizes))
-    documents = descriptions.consolidate(variables, texts).withColumnRenamed("store_json", "new")
+    notes = descriptions.attribute_entries(variables, texts).join(variables, "table_name", "semi")
+    entries = descriptions.layout_entries(variables).unionByName(notes)
+    documents = descriptions.consolidate(continued, entries).withColumnRenamed("store_json", "new")
     described = stores.join(documents, "table_name", "left").select(
         "table_name", "bin", F.coalesce("new", "store_json").alias("store_json")
     )

@@ -1,6 +1,6 @@
 """Keeping the flag store in step with the live series."""
 
-from functools import partial
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +17,21 @@ from moorline.functions.times import (
 )
 from moorline.operators.calculations import RANGE_TEST, Calculations
 from moorline.operators.coverage import rows_after, time_span
+from moorline.operators.lookups import join_lookup
+from moorline.operators.ordering import series_order
+from moorline.operators.spectra import FAMILIES
 from moorline.operators.status import with_status
 from moorline.scratch import materialize
+from moorline.session import run_together, union_all
 from moorline.settings import Settings
+from moorline.sinks.flag_store import FlagStore
 from moorline.sinks.series_store import SeriesStore
 from moorline.sinks.workspace import Workspace
 
+# Up to when a stream is flagged, up to when by calculations that need neighbours, and after when
+# those find all their context. Null stands for the start of the series.
+_MARKS = ("mark_micros", "reached_micros", "context_after_micros")
+
 
 def flag_marks(limits: DataFrame, statuses: DataFrame) -> DataFrame:
     """Registered streams with their last flagged time (``mark_micros``), and if they are ``due``.
@@ -46,6 +55,9 @@ def append_flags(
 ) -> DataFrame:
     """Flag the rows after each due stream's mark, and move the marks on.
 
+    A calculation that needs neighbours gets them from before the mark, and its provisional flags
+    are derived again, so the flags end up as a refresh would make them.
+
     The flag store's own end counts if it is ahead of the status, as after an interrupted run. A
     stream without a mark is flagged whole, in place of any flags that it has. Returns the marks
     from which it started, so that ``read_after`` on the flag store gives the new flags.
@@ -54,36 +66,54 @@ def append_flags(
     store.recover()
     flagged = store.coverage().select("table_name", sensor_micros("end_time_s").alias("flagged"))
     has_mark = F.col("mark_micros").isNotNull()
+    # The continuous job moves the store's end too, but only for calculations without neighbours.
+    reached = F.when(has_mark, F.coalesce("reached_micros", "mark_micros"))
+    is_resumable = has_mark & (F.col("context") == calculations.context())
     due = materialize(
         flag_marks(limits, workspace.statuses.current())
         .where("due")
         .join(flagged, "table_name", "left")
-        .withColumn("mark_micros", F.when(has_mark, F.greatest("mark_micros", "flagged")))
+        .join(store.resumptions(), "table_name", "left")
+        .withColumns(
+            {
+                "mark_micros": F.when(has_mark, F.greatest("mark_micros", "flagged")),
+                "reached_micros": reached,
+                "context_after_micros": F.when(is_resumable, F.col("context_after_micros")),
+            }
+        )
     )
-
-    def new_flags(streams: DataFrame) -> DataFrame:
-        read = series.read_after if isinstance(series, SeriesStore) else partial(rows_after, series)
-        return calculations.run_on(read(streams, *limits.drop("table_name").columns))
-
+    run = _FlagRun(store, series, limits.drop("table_name").columns, calculations)
     starts_over = ~has_mark & F.col("flagged").isNotNull()
     if not due.where(starts_over).isEmpty():
-        _replace(store, new_flags(due.where(starts_over)), due.where(starts_over), settings)
-    store.append(new_flags(due.where(~starts_over)))
+        run.replace(due.where(starts_over), settings)
+    run.append(due.where(~starts_over))
     _record_marks(workspace, due, settings, only_forward=True)
     return due.select("table_name", "mark_micros")
 
 
 def refresh_flags(
     workspace: Workspace,
-    rows: DataFrame,
+    series: SeriesStore | DataFrame,
     limits: DataFrame,
     settings: Settings,
     calculations: Calculations = RANGE_TEST,
 ) -> None:
     """Flag the whole series of each stream in ``limits``, in place of all its earlier flags."""
-    limits = materialize(limits)
-    _replace(workspace.flags, calculations.run(rows, limits), limits, settings)
-    _record_marks(workspace, limits, settings, only_forward=False)
+    unmarked = materialize(limits).withColumns(dict.fromkeys(_MARKS, F.lit(None).cast("bigint")))
+    run = _FlagRun(workspace.flags, series, limits.drop("table_name").columns, calculations)
+    run.replace(unmarked, settings)
+    _record_marks(workspace, unmarked, settings, only_forward=False)
+
+
+def flags_by_reading(flags: DataFrame) -> DataFrame:
+    """One row per reading with its range flag, its spike flag, and its spectrum's worst flag."""
+    tests = {"range_flag": ["range"], "spike_flag": ["spike"], "spectrum_flag": list(FAMILIES)}
+    return flags.groupBy("table_name", *series_order(flags)).agg(
+        *[
+            F.max(F.when(F.col("calculation").isin(names), F.col("flag"))).alias(column)
+            for column, names in tests.items()
+        ]
+    )
 
 
 def summarize_flags(flags: DataFrame) -> DataFrame:
@@ -96,9 +126,79 @@ def summarize_flags(flags: DataFrame) -> DataFrame:
     )
 
 
-def _replace(store: SeriesStore, flags: DataFrame, streams: DataFrame, settings: Settings) -> None:
-    rebuilt_at = timestamp_literal(settings.now).alias("rebuilt_at")
-    store.replace(flags, streams.select("table_name", rebuilt_at))
+@dataclass(frozen=True)
+class _FlagRun:
+    """Derives and writes the flags of streams that come with their limits and ``_MARKS``."""
+
+    store: FlagStore
+    series: SeriesStore | DataFrame
+    limit_columns: list[str]
+    calculations: Calculations
+
+    def append(self, streams: DataFrame) -> None:
+        final, notes = self._derive(streams, self.store.provisional(streams))
+        self.store.append(final, notes=notes)
+
+    def replace(self, streams: DataFrame, settings: Settings) -> None:
+        final, notes = self._derive(streams, self.store.provisional().limit(0))
+        rebuilt = streams.select("table_name", timestamp_literal(settings.now).alias("rebuilt_at"))
+        self.store.replace(final, rebuilt, notes=notes)
+
+    def _rows(self, streams: DataFrame) -> DataFrame:
+        """The new rows, and the earlier ones from where a calculation's context begins."""
+        with_context = F.when(F.col("context_after_micros").isNotNull(), F.least(*_MARKS))
+        start = F.when(self.calculations.context() == "", F.col("mark_micros"))
+        marks = streams.withColumn("mark_micros", start.otherwise(with_context))
+        if isinstance(self.series, SeriesStore):
+            return self.series.read_after(marks, *self.limit_columns)
+        return rows_after(self.series, marks, *self.limit_columns)
+
+    def _derive(self, streams: DataFrame, waiting: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+        """The flags that become final, and the notes that put the streams' new frontier in force.
+
+        ``waiting`` are their provisional flags so far.
+        """
+        calculations, rows = self.calculations, self._rows(streams)
+        if not (calculations.needing_neighbours() or self.store.has_frontier()):
+            return calculations.run_on(rows), {}
+
+        key = ["table_name", "calculation", *series_order(rows)]
+        was_provisional = waiting.select(*key, F.lit(True).alias("was_provisional"))
+        marked = union_all([calculations.tails(rows), was_provisional]).groupBy(*key)
+        states = [F.max(name).alias(name) for name in ("is_provisional", "was_provisional")]
+        ends, derived = run_together(
+            self.store.spark,
+            lambda: materialize(marked.agg(*states)),
+            lambda: calculations.run_on(rows),
+        )
+        needs_neighbours = F.col("calculation").isin(calculations.needing_neighbours())
+        mark = F.when(needs_neighbours, F.col("reached_micros")).otherwise(F.col("mark_micros"))
+        flags = materialize(
+            join_lookup(derived, streams.select("table_name", *_MARKS), ["table_name"])
+            .transform(join_lookup, ends, key, "left")
+            .where(is_true("was_provisional") | ~is_true(sensor_micros() <= mark))
+            .drop(*_MARKS, "was_provisional")
+        )
+        notes = self.store.stage_frontier(
+            streams,
+            flags.where("is_provisional"),
+            waiting.where(~needs_neighbours),
+            self._resumptions(streams, union_all([flags, ends])),
+        )
+        return flags.where(~is_true("is_provisional")).drop("is_provisional"), notes
+
+    def _resumptions(self, streams: DataFrame, readings: DataFrame) -> DataFrame:
+        in_tail = F.when(F.col("is_provisional").isNotNull(), sensor_micros())
+        ends = readings.groupBy("table_name").agg(
+            (F.min(in_tail) - 1).alias("before_tail"), F.max(sensor_micros()).alias("last")
+        )
+        reached = F.greatest("last", "reached_micros")
+        return streams.join(ends, "table_name", "left").select(
+            "table_name",
+            self.calculations.context().alias("context"),
+            F.coalesce("before_tail", reached).alias("context_after_micros"),
+            reached.alias("reached_micros"),
+        )
 
 
 def _record_marks(

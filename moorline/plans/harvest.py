@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from moorline.functions.columns import first_case, or_zero
 from moorline.operators import deliveries, planning, status, validation
 from moorline.operators.alignment import family_axis_sizes, pad_axes
-from moorline.operators.calculations import RANGE_TEST, Calculations
+from moorline.operators.calculations import Calculations
 from moorline.operators.coverage import time_span
 from moorline.operators.file_checks import ACCEPTED
 from moorline.operators.lookups import join_lookup
+from moorline.operators.spectra import standard_tests
 from moorline.operators.status import STATUS_COLUMNS, outcome_in
 from moorline.plans import flags, maintenance
 from moorline.plans.append import append_files, current_stores
@@ -54,7 +55,9 @@ class Harvest:
     its open request and asks anew. ``start`` and ``end`` stand in for the configs' custom ranges.
     A ready delivery is processed as far as it has landed, or with ``wait_for_files`` only whole.
     ``pad_axes`` widens short axes to their family's size before they are checked, and
-    ``overwrite_attributes`` takes over the attributes of the newest stored file.
+    ``overwrite_attributes`` takes over the attributes of the newest stored file. Without
+    ``calculations``, flags come from ``standard_tests``. ``optional_variables`` are those that are
+    filled where a file has no value of them, by default all.
     """
 
     workspace: Workspace
@@ -69,7 +72,8 @@ class Harvest:
     pad_axes: bool = False
     drop_empty_flags: bool = True
     overwrite_attributes: bool = False
-    calculations: Calculations = RANGE_TEST
+    calculations: Calculations | None = None
+    optional_variables: Sequence[str] | None = None
 
     def due_requests(self) -> DataFrame:
         """A dry run: the addresses that a fetcher must call before the runs read the answers."""
@@ -101,7 +105,7 @@ class Harvest:
         done = self._advance("daily_harvest", run.withColumn("refusal", refusal), self._append)
 
         limits = self._limits(done.where(~outcome_in("INVALID")))
-        flags.append_flags(workspace, workspace.stores, limits, self.settings, self.calculations)
+        flags.append_flags(workspace, workspace.stores, limits, self.settings, self._tests())
         rows_appended = or_zero("rows_appended").alias("rows_appended")
         return done.select("table_name", "outcome", rows_appended, *time_span()).drop("start_time")
 
@@ -117,8 +121,8 @@ class Harvest:
         done = self._advance("refresh_harvest", run, self._rebuild, caches)
 
         rebuilt = done.where(outcome_in("REFRESHED") & F.col("derive_flags"))
-        rows, limits = workspace.stores.read_around(rebuilt), self._limits(rebuilt)
-        flags.refresh_flags(workspace, rows, limits, self.settings, self.calculations)
+        limits = self._limits(rebuilt)
+        flags.refresh_flags(workspace, workspace.stores, limits, self.settings, self._tests())
         row_count = or_zero("row_count").alias("row_count")
         return done.select("table_name", "outcome", row_count, *time_span())
 
@@ -168,7 +172,8 @@ class Harvest:
         """Place the due requests, ``process`` the ready files, and record every stream's status.
 
         A ready delivery with a ``refusal`` isn't processed. Returns the run with final outcomes and
-        the stores' coverage, which is also saved as ``report``.
+        the stores' coverage, which is also saved as ``report``. Listed files of which no row had
+        landed are saved as ``<report>_unlanded``.
         """
         workspace, is_ready = self.workspace, F.col("is_ready")
         is_processed = is_ready & F.col("refusal").isNull()
@@ -183,10 +188,9 @@ class Harvest:
         )
         listings = run.where(is_processed).select("table_name", "listing")
         listed = join_lookup(self.tables.listed_files, listings, listings.columns, "left_semi")
+        files = data_files(listed)
         processed, _ = run_together(
-            workspace.spark,
-            lambda: process(data_files(listed)),
-            lambda: self._request_and_record(run, caches),
+            workspace.spark, lambda: process(files), lambda: self._request_and_record(run, caches)
         )
         if self.overwrite_attributes:
             self._take_over_attributes(processed.verdicts)
@@ -205,7 +209,12 @@ class Harvest:
             processed=outcome_in("APPENDED", "REFRESHED"),
             refreshed=F.col("refresh"),
         )
-        workspace.statuses.record(closed, self.settings.now)
+        unlanded = files.join(processed.verdicts, "file_id", "left_anti")
+        run_together(
+            workspace.spark,
+            lambda: workspace.reports.save_table(f"{report}_unlanded", unlanded),
+            lambda: workspace.statuses.record(closed, self.settings.now),
+        )
         return done
 
     def _request_and_record(self, run: DataFrame, caches: DataFrame | None) -> None:
@@ -220,7 +229,8 @@ class Harvest:
         self.workspace.statuses.record(writes, self.settings.now)
 
     def _append(self, files: DataFrame) -> _Processed:
-        verdicts = append_files(self.workspace, self._landed(), files, self.tables.stores)
+        landed, stores, optional = self._landed(), self.tables.stores, self.optional_variables
+        verdicts = append_files(self.workspace, landed, files, stores, optional=optional)
         is_new = (F.col("verdict") == ACCEPTED) & ~F.col("was_stored")
         # A stream whose files haven't landed has no verdicts, and appends nothing.
         streams = union_all([files.select("table_name"), verdicts]).groupBy("table_name")
@@ -248,6 +258,9 @@ class Harvest:
         sizes = family_axis_sizes(landed, sheets.axis_maxima(self.tables.sheet_rows))
         return pad_axes(landed, materialize(sizes)).drop("padded")
 
+    def _tests(self) -> Calculations:
+        return self.calculations or standard_tests(self.tables.calibrations)
+
     def _limits(self, streams: DataFrame) -> DataFrame:
         limits = sheets.calculation_limits(self.tables.sheet_rows)
         return limits.join(streams, "table_name", "left_semi")

@@ -38,7 +38,8 @@ def import_tables(
     """Write each input table for which there are exports or buckets, and count all tables.
 
     No table is ever overwritten, so each night gets a folder of its own. Tables that are still
-    absent are made empty. Array files that can't be decoded go into ``undecodable_files``.
+    absent are made empty. Observations get every variable that the array files declare, and files
+    that can't be decoded go into ``undecodable_files``.
     """
     spark, found = workspace.spark, {}
     if exports_folder:
@@ -86,6 +87,7 @@ def _from_deliveries(workspace: Workspace, root: str, row_schema: str) -> _Named
     listed = materialize(exports.read_listings(spark, f"{root}/listings"))
     if filesystem.exists(spark, f"{root}/files"):
         headers = materialize(array_files.read_headers(spark, f"{root}/files", listed))
+        headers, row_schema = array_files.with_all_variables(headers, row_schema)
         workspace.reports.save_table("undecodable_files", headers.dropna(subset="error"))
         listed = listed.drop("header").join(headers.select("file_id", "header"), "file_id", "left")
         yield "observations", array_files.read_rows(headers, row_schema)

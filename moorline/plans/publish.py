@@ -33,7 +33,8 @@ def publish_data_catalog(
 ) -> DataFrame:
     """Replace the catalog of a bucket's stores, and return its entries as read back."""
     published = workspace.published
-    built = catalogs.data_catalog(tables.bucket_objects, tables.stores, bucket, settings.live_root)
+    address = settings.root_of(bucket)
+    built = catalogs.data_catalog(tables.bucket_objects, tables.stores, bucket, address)
     entries = published.save_documents("data_catalog/entries", built.sortWithinPartitions("name"))
     header = workspace.spark.range(1, numPartitions=1).select(F.lit(bucket).alias("bucket"))
     published.save_documents("data_catalog/header", _stamped(header, settings))
@@ -84,7 +85,8 @@ def update_availability(workspace: Workspace) -> None:
     """Like ``publish_availability`` of the workspace's stores, without reading their history.
 
     A stream that was written to since the last update is counted again from the first hour that
-    changed. Its earlier hours come from its published entry.
+    changed. Its earlier hours come from its published entry. The documents of all other
+    instruments are neither opened nor written.
     """
     store, progress = workspace.stores, workspace.record("availability")
     store.recover()
@@ -96,7 +98,8 @@ def update_availability(workspace: Workspace) -> None:
         .withColumn("first_hour", hour_number("since_s"))
         .withColumn("mark_micros", F.col("first_hour") * MICROS_PER_HOUR - 1)
     )
-    published = availability.published_counts(workspace.availability.read())
+    instruments = changed.select(names.designator_of().alias("inst_rd"))
+    published = availability.published_counts(workspace.availability.read(near=instruments))
     earlier = join_lookup(published, changed.select("table_name", "first_hour"), ["table_name"])
     counts = [
         earlier.where(F.col("hour") < F.col("first_hour")).drop("first_hour"),

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from moorline.settings import Settings
 
 EXAMPLE_RUN = Settings(now=datetime(2025, 3, 3), extra_attributes={"Notes": "Nightly copy."})
+# The one variable that the example fleet's files deliver as a column of nulls when they lack it.
+OPTIONAL_VARIABLES = ("pressure",)
 
 Query = Callable[[SparkSession, str], DataFrame]
 

@@ -8,7 +8,7 @@ from moorline.operators import planning, status, validation
 from moorline.operators.coverage import summarize_times
 from moorline.plans import maintenance
 from moorline.plans.harvest import Harvest
-from moorline.queries import EXAMPLE_RUN
+from moorline.queries import EXAMPLE_RUN, OPTIONAL_VARIABLES
 from moorline.sinks.workspace import Workspace
 from moorline.sources.tables import FleetTables
 
@@ -21,7 +21,7 @@ def _harvest(spark: SparkSession, folder: str) -> Harvest:
         status_log=tables.status_log,
         request_log=tables.request_log,
     )
-    return Harvest(workspace, tables, EXAMPLE_RUN)
+    return Harvest(workspace, tables, EXAMPLE_RUN, optional_variables=OPTIONAL_VARIABLES)
 
 
 def daily_harvest(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from moorline.functions.times import from_micros
 from moorline.operators import annotations, audits, baselines, clipping
 from moorline.operators.calculations import SPIKE_TEST, Calculations
-from moorline.operators.spectra import INSTRUMENT_TESTS
+from moorline.operators.spectra import instrument_tests
 from moorline.operators.status import current_statuses
 from moorline.plans.flags import flag_marks
 from moorline.plans.publish import wanted_annotations
@@ -28,7 +28,8 @@ def apply_calculations(spark: SparkSession, folder: str) -> DataFrame:
 
 def instrument_quality_calculations(spark: SparkSession, folder: str) -> DataFrame:
     """The flags of registered spectrometers and profilers, one row per reading and test."""
-    flags = _run(INSTRUMENT_TESTS, FleetTables(spark, folder))
+    tables = FleetTables(spark, folder)
+    flags = _run(instrument_tests(tables.calibrations), tables)
     return flags.select("row_id", "calculation", "table_name", "time_s", "flag", "measure")
 
 

@@ -30,3 +30,9 @@ class Settings:
     notes: str = "Working copy."
     comment: str = "Metadata adjusted."
     extra_attributes: Mapping[str, str] = field(default_factory=dict)
+    bucket_roots: Mapping[str, str] = field(default_factory=dict)
+
+    def root_of(self, bucket: str) -> str:
+        """A bucket's address: as set above or in ``bucket_roots``, or else made from its name."""
+        usual = {"live": self.live_root, "staging": self.staging_root, "flags": self.flags_root}
+        return {**usual, **self.bucket_roots}.get(bucket, f"s3://{bucket}")

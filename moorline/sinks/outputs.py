@@ -4,11 +4,20 @@ import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from moorline import filesystem
+from moorline.session import no_rows
 
 FORMAT_OPTIONS = {
     "parquet": {"compression": "zstd"},
-    "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"},
+    "json": {
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        "ignoreNullFields": "false",
+        "maxStringLen": str(2**31 - 1),
+    },
 }
+EDITION, _LATEST = "edition", "latest"
 _OUTPUT_NAME = re.compile(r"[a-z][\w-]*(/[a-z][\w-]*)*")
 
 
@@ -16,19 +25,24 @@ _OUTPUT_NAME = re.compile(r"[a-z][\w-]*(/[a-z][\w-]*)*")
 class OutputFolder:
     """Tables, reports and documents in subfolders of ``root``.
 
-    Saving an output overwrites its own subfolder and touches nothing else. Each method returns
-    what was written, read back.
+    An output is written as the one partition ``edition=latest`` of its subfolder. Spark completes a
+    partition aside before it swaps it in, so a write that fails leaves the earlier edition as it
+    was. Each method returns what was written, read back.
     """
 
     spark: SparkSession
     root: str
 
-    def path(self, name: str) -> str:
-        """Where an output lies."""
+    def folder(self, name: str) -> str:
+        """The subfolder of an output, or of a family of outputs."""
         if not _OUTPUT_NAME.fullmatch(name):
             raise ValueError(f"not a plain output name: {name!r}")
         return f"{self.root}/{name}"
 
+    def path(self, name: str) -> str:
+        """Where an output's files lie."""
+        return f"{self.folder(name)}/{EDITION}={_LATEST}"
+
     def save_table(self, name: str, rows: DataFrame, rows_per_file: int = 0) -> DataFrame:
         """Save Parquet, optionally with at most ``rows_per_file`` rows in a file."""
         return self._save(name, rows, "parquet", rows_per_file)
@@ -39,18 +53,25 @@ class OutputFolder:
 
     def save_document_folders(self, name: str, documents: DataFrame, *keys: str) -> DataFrame:
         """Save each key's JSON in a folder of its own, to be served as a file. Other keys stay."""
-        return self._save(name, documents.hint("rebalance", *keys), "json", folders=keys)
-
-    def _save(
-        self,
-        name: str,
-        rows: DataFrame,
-        file_format: str,
-        rows_per_file: int = 0,
-        folders: tuple[str, ...] = (),
-    ) -> DataFrame:
-        path, options = self.path(name), FORMAT_OPTIONS[file_format]
-        writer = rows.write.mode("overwrite").partitionBy(*folders)
-        writer = writer.options(maxRecordsPerFile=rows_per_file, partitionOverwriteMode="dynamic")
-        writer.save(path, file_format, **options)
-        return self.spark.read.load(path, file_format, rows.schema, **options)
+        self._swap_in(name, documents.hint("rebalance", *keys), "json", keys)
+        return self._read(self.folder(name), "json", documents)
+
+    def _save(self, name: str, rows: DataFrame, file_format: str, limit: int = 0) -> DataFrame:
+        path = self.path(name)
+        earlier_files = filesystem.list_names(self.spark, path)
+        edition = rows.select("*", F.lit(_LATEST).alias(EDITION))
+        self._swap_in(name, edition, file_format, (EDITION,), limit)
+        if filesystem.list_names(self.spark, path) == earlier_files:
+            # Without rows there was no partition to swap in.
+            no_rows(self.spark, rows.schema).write.save(path, file_format, "overwrite")
+        return self._read(path, file_format, rows)
+
+    def _swap_in(
+        self, name: str, rows: DataFrame, file_format: str, keys: tuple[str, ...], limit: int = 0
+    ) -> None:
+        writer = rows.write.options(maxRecordsPerFile=limit, partitionOverwriteMode="dynamic")
+        writer = writer.options(**FORMAT_OPTIONS[file_format]).partitionBy(*keys)
+        writer.save(self.folder(name), file_format, "overwrite")
+
+    def _read(self, path: str, file_format: str, like: DataFrame) -> DataFrame:
+        return self.spark.read.load(path, file_format, like.schema, **FORMAT_OPTIONS[file_format])

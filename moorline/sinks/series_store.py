@@ -1,8 +1,8 @@
-"""The time series of all streams, in one Parquet table that is separable by stream.
+"""The time series of all streams, each in a Parquet folder of its own.
 
-A stream lies in one shard folder, in files sorted by time, and a large stream has a folder to
-itself. Beside the rows, a small ``contents`` table records what each write added per stream and
-file. The nightly run takes its marks from there and never scans the stored history.
+Writing to one stream touches no file of another. Beside the rows, a small ``contents`` table
+records what each write added per stream and file. The nightly run takes its marks from there and
+never scans the stored history.
 
 Rows carry the number of the write that added them, and readers pass over writes that never
 finished. An interrupted append therefore leaves nothing half done, and is simply run again.
@@ -10,37 +10,44 @@ finished. An interrupted append therefore leaves nothing half done, and is simpl
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moorline import filesystem
-from moorline.functions.columns import or_zero
+from moorline.functions.columns import is_true, or_zero
 from moorline.functions.times import MICROS_PER_SECOND, SECONDS_FROM_1900_TO_1970
+from moorline.operators.cleaning import FILE_KEY, ROW_KEY, in_files
 from moorline.operators.coverage import merge_coverage, rows_after, summarize_times
 from moorline.operators.lookups import join_lookup
 from moorline.session import no_rows, parallelism, union_all
-from moorline.sinks.sharded_table import SHARD, FileSizing, Layout, ShardedTable, hash_shard
-
-# A stream with more rows gets its own folder, so that no neighbour's refresh rewrites it.
-OWN_SHARD_ROWS = 20_000_000
-# A write of this many rows is only shuffled if it would otherwise make many small files.
+from moorline.sinks.sharded_table import (
+    SMALL_FILE_BYTES,
+    FileSizing,
+    Layout,
+    ShardedTable,
+    is_scattered,
+    named_shard,
+)
+
+# Rows that come in runs of this many are written without a shuffle.
 LARGE_WRITE_ROWS = 500_000
-_FEW_SHARDS = 16
-_FILES_PER_SHARD = 4
+_FILES_PER_CORE = 4
 _LEAST_FULL_FILE_ROWS = 100_000
 
+_STREAM = "stream"
 _WRITE = "write_number"
 _ROW_KEY = "table_name string, time_s double, row_id bigint, file_id bigint, obs bigint"
+_LIMITS = "table_name string, rows_per_file bigint"
 _CONTENTS = """
     table_name string, file_id bigint, row_count bigint, missing_times bigint,
-    start_time_s double, end_time_s double, last_time_s double,
-    axis array<double>, rebuilt_at timestamp_ntz
+    start_time_s double, end_time_s double, last_time_s double, boundary_obs bigint,
+    streamed boolean, axis array<double>, rebuilt_at timestamp_ntz
 """
 
 
@@ -52,7 +59,7 @@ class BatchId(NamedTuple):
 
 
 class _Size(NamedTuple):
-    """A number of rows, and of the runs (a file, or an imported series) in which they came."""
+    """A number of rows, and of the runs (a file, or a whole series) in which they come."""
 
     rows: int
     runs: int
@@ -60,14 +67,13 @@ class _Size(NamedTuple):
 
 @dataclass
 class _Progress:
-    """Which writes count, the last micro-batch of each query, and the size of all writes."""
+    """Which writes count, the last micro-batch of each query, and what writers have noted."""
 
     last_write: int = 0
     unfinished: list[int] = field(default_factory=list)
     batches: dict[str, int] = field(default_factory=dict)
-    rows_written: int = 0
-    runs_written: int = 0
     has_rebuilds: bool = False
+    notes: dict[str, Any] = field(default_factory=dict)
 
 
 class SeriesStore:
@@ -79,35 +85,36 @@ class SeriesStore:
     def __init__(self, spark: SparkSession, path: str, *columns: str) -> None:
         self.spark = spark
         self.path = path
-        self._first_columns = StructType.fromDDL(", ".join([_ROW_KEY, *columns, f"{_WRITE} int"]))
         self._contents_path = f"{path}/contents"
         self._progress = filesystem.VersionedRecord(spark, f"{path}/progress")
-        self._table = self._open_table(hash_shard(spark, "table_name"))
+        schema = StructType.fromDDL(", ".join([_ROW_KEY, *columns, f"{_WRITE} int"]))
+        layout = Layout(schema, named_shard("table_name"), ["time_s"], folder_key=_STREAM)
+        self._table = ShardedTable(spark, path, layout)
+        limits = Layout(StructType.fromDDL(_LIMITS), "0", ["table_name"])
+        self._limits = ShardedTable(spark, f"{path}/file_limits", limits)
 
     def schema(self) -> StructType:
         """The columns stored so far, with their types and metadata."""
         return StructType([own for own in self._table.layout().schema if own.name != _WRITE])
 
+    def location(self, table_name: str) -> str:
+        """The folder that holds all of a stream's rows, and no others."""
+        named = self.spark.range(1).select(F.lit(table_name).alias("table_name"))
+        return self._table.folder(*self._table.shards_of(named))
+
     def read(self, streams: DataFrame | None = None) -> DataFrame:
-        """All rows, or those of each ``table_name`` in ``streams``, opening no other shard."""
-        rows = self.read_around(streams)
-        if streams is None:
-            return rows
-        return join_lookup(rows, streams.select("table_name"), ["table_name"], "left_semi")
-
-    def read_around(self, streams: DataFrame | None) -> DataFrame:
-        """Like ``read``, but with the other streams of those shards; for a caller that joins."""
+        """All rows, or those of each ``table_name`` in ``streams``, opening no other folder."""
         return self._table.read(streams).where(self._is_finished()).drop(_WRITE)
 
     def read_after(self, marks: DataFrame, *carried: str) -> DataFrame:
         """The store's ``rows_after`` the given marks.
 
-        A null mark asks for the whole series. A time can only prune files as a constant, so shards
+        A null mark asks for the whole series. A time can only prune files as a constant, so streams
         are scanned in a few groups of similar marks; one stream that is far behind then doesn't
         make the others read their history.
         """
         mark_s = F.col("mark_micros") / MICROS_PER_SECOND + (SECONDS_FROM_1900_TO_1970 - 1)
-        bounds = self._table.with_shard(marks).groupBy(SHARD).agg(F.min(or_zero(mark_s))).collect()
+        bounds = marks.select(self._table.shard(), or_zero(mark_s)).collect()
         newest = max((bound for _, bound in bounds), default=0.0)
         groups = defaultdict(dict)
         for shard, bound in bounds:
@@ -121,11 +128,19 @@ class SeriesStore:
         rows = union_all(scans or [self._table.read_shards([])])
         return rows_after(rows.where(self._is_finished()).drop(_WRITE), marks, *carried)
 
+    def without_stored(self, landed: DataFrame, files: DataFrame) -> DataFrame:
+        """The rows of some ``files`` that no job has stored yet, or dropped as a boundary row."""
+        stored = self.read(files).where(in_files(files)).select(*ROW_KEY)
+        entries = self.contents().join(files, list(FILE_KEY), "left_semi")
+        dropped = entries.select("file_id", "boundary_obs").dropna()
+        return join_lookup(landed, stored.union(dropped), ROW_KEY, "left_anti")
+
     def contents(self) -> DataFrame:
-        """What is stored, per stream and ``file_id`` (null for rows that came without one).
+        """What each write stored, per stream and ``file_id`` (null for rows without one).
 
-        ``last_time_s`` is the time of a file's last row, if its writer told. Entries made by
-        ``replace`` also have the series' ``axis`` and ``rebuilt_at``.
+        A writer may tell the time of a file's last row (``last_time_s``) and the position that it
+        dropped (``boundary_obs``). ``streamed`` entries are from micro-batches, and those made by
+        ``replace`` have the series' ``axis`` and ``rebuilt_at``.
         """
         return self._current_entries().drop(_WRITE)
 
@@ -133,6 +148,10 @@ class SeriesStore:
         """The number of the latest write; 0 before the first."""
         return self._state().last_write
 
+    def notes(self) -> dict[str, Any]:
+        """What writers have noted along with their rows."""
+        return self._state().notes
+
     def changes_after(self, write_number: int) -> DataFrame:
         """The streams written to since a write, with the least time that changed (``since_s``)."""
         since = F.when(F.col("rebuilt_at").isNull(), F.col("start_time_s")).otherwise(0.0)
@@ -147,115 +166,144 @@ class SeriesStore:
         """Whether any series was ever replaced."""
         return self._state().has_rebuilds
 
+    def limit_files(self, limits: DataFrame) -> None:
+        """Have every later write keep each listed stream's files to its ``rows_per_file``."""
+        self._limits.upsert(limits.select("table_name", "rows_per_file"), ["table_name"])
+
+    def inventory(self) -> DataFrame:
+        """Coverage as the files have it, with ``files``, ``largest_file_rows`` and their limit."""
+        rows = self._table.read_with_files().where(self._is_finished())
+        sizes = F.count("*").alias("files"), F.max("row_count").alias("largest_file_rows")
+        per_file = summarize_times(rows, "table_name", "_file")
+        per_stream = merge_coverage(per_file, ["table_name"], *sizes)
+        return per_stream.join(self._limits.read(), "table_name", "left")
+
     def append(
         self,
         rows: DataFrame,
         contents: DataFrame | None = None,
         *,
         batch: BatchId | None = None,
-        rows_per_file: int = 0,
+        notes: Mapping[str, Any] | None = None,
     ) -> None:
         """Add rows, all or none, without touching stored files. New variables widen the schema.
 
         A caller that already knows the rows' ``contents`` saves a second pass over them. A
-        ``batch`` that was appended before is ignored.
+        ``batch`` that was appended before is ignored. ``notes`` count from when the rows do.
         """
         if batch and batch.number <= self._state().batches.get(batch.query, -1):
             return
         if contents is None:
-            keys = [name for name in ("table_name", "file_id") if name in rows.columns]
-            contents = summarize_times(rows, *keys)
-
-        with self._numbered_write() as state:
-            number = state.last_write
-            added = self._record(contents, state)
-            if added.rows > OWN_SHARD_ROWS and not self._table.exists():
-                self._table = self._open_table(self._sharding_by_size(number))
-            numbered = rows.withColumn(_WRITE, F.lit(number))
-            if added.rows:
-                self._table.append(numbered, self._file_sizing(added, rows_per_file))
-            else:
-                self._table.widen(numbered.schema)
+            contents = summarize_times(rows, *[name for name in FILE_KEY if name in rows.columns])
+
+        with self._numbered_write(notes) as state:
+            added = self._record(contents.withColumn("streamed", F.lit(bool(batch))), state)
+            numbered, size = rows.withColumn(_WRITE, F.lit(state.last_write)), _size_of(added)
+            self._table.widen(numbered.schema)
+            if size.rows:
+                for part, limit in self._by_limit(numbered, added):
+                    self._table.append(part, self._file_sizing(size, limit))
             if batch:
                 state.batches[batch.query] = batch.number
 
-    def replace(self, rows: DataFrame, streams: DataFrame) -> None:
+    def replace(
+        self,
+        rows: DataFrame,
+        streams: DataFrame,
+        runs: DataFrame | None = None,
+        *,
+        notes: Mapping[str, Any] | None = None,
+    ) -> None:
         """Make ``rows`` the whole series of ``streams``; none of their old rows or files stays.
 
-        ``streams`` has ``table_name``, ``rebuilt_at`` and optionally ``axis``. After an
-        interruption, run the replacement again.
+        ``streams`` has ``table_name``, ``rebuilt_at`` and optionally ``axis``. A caller that knows
+        the ``runs`` in which the rows come, each with its stream and a ``row_count`` that isn't too
+        low, saves a pass. The rows are written once. After an interruption, run this again.
         """
-        # Staging already makes these rows appear whole, so they get a number that always counts.
-        numbered = rows.withColumn(_WRITE, F.lit(0))
-        so_far = self._state()
-        sizing = self._file_sizing(_Size(so_far.rows_written, so_far.runs_written))
-        self._table.replace(numbered, streams.select("table_name"), sizing)
-        published = summarize_times(self.read(streams), "table_name", "file_id")
-        with self._numbered_write() as state:
-            self._record(streams.join(published, "table_name", "left"), state)
+        self.recover()
+        if runs is None:
+            runs = rows.groupBy("table_name").agg(F.count("*").alias("row_count"))
+        with self._numbered_write(notes) as state:
+            # A folder's new files appear all at once, so they get a number that always counts.
+            number, size = -state.last_write, _size_of(runs)
+            for part, limit in self._by_limit(rows.withColumn(_WRITE, F.lit(number)), runs):
+                self._table.overwrite(part, self._file_sizing(size, limit))
+            written = self._table.read(streams).where(F.col(_WRITE) == number)
+            entries = streams.join(summarize_times(written, *FILE_KEY), "table_name", "left")
+            emptied = self._record(entries, state).where("row_count IS NULL")
+            self._table.clear(self._table.shards_of(emptied))
             state.has_rebuilds = True
 
-    def compact(self) -> None:
-        """Merge the small files of many appends, without the rows of those that never finished."""
+    def compact(self, streams: DataFrame | None = None) -> None:
+        """Rewrite the streams, of all or of those given, whose files need it. No row changes.
+
+        They do if they are mostly small, pass their limit, or hold rows of an unfinished write.
+        """
         self.recover()
-        if self._table.exists():
-            self._table.rewrite(self.contents(), lambda held: held.where(self._is_finished()))
+        chosen = None if streams is None else self._table.shards_of(streams)
+        row_count, limit = F.col("row_count"), F.col("rows_per_file")
+        is_small = (F.col("_file_bytes") < SMALL_FILE_BYTES) & ~is_true(4 * row_count > limit)
+        is_unfit = F.col("unfinished") | is_true(row_count > limit)
+        needy = (
+            self._table.read_with_files(chosen)
+            .groupBy(_STREAM, "table_name", "_file", "_file_bytes")
+            .agg(F.count("*").alias("row_count"), F.max(~self._is_finished()).alias("unfinished"))
+            .join(self._limits.read(), "table_name", "left")
+            .groupBy(_STREAM, limit)
+            .agg(F.when(is_scattered(is_small) | F.max(is_unfit), F.sum(row_count)).alias("rows"))
+            .dropna(subset="rows")
+            .collect()
+        )
+        size = _Size(sum(rows for *_, rows in needy), len(needy))
+        limits = {shard: limit if limit and rows > limit else 0 for shard, limit, rows in needy}
+        for shards, least_limit in _limit_classes(limits):
+            sizing = FileSizing(True, least_limit, small=size.rows < LARGE_WRITE_ROWS)
+            self._table.rewrite(shards, lambda held: held.where(self._is_finished()), sizing)
 
     def recover(self) -> None:
-        """Finish publishing a replacement that was interrupted."""
+        """Finish publishing a compaction that was interrupted."""
         self._table.recover()
-
-    def _open_table(self, shard_by: str) -> ShardedTable:
-        layout = Layout(self._first_columns, shard_by, ["table_name", "time_s"])
-        return ShardedTable(self.spark, self.path, layout)
-
-    def _sharding_by_size(self, number: int) -> str:
-        """Hash shards for most streams, and a negative shard number for each of the largest."""
-        shared = hash_shard(self.spark, "table_name")
-        largest = (
-            merge_coverage(self._all_entries().where(F.col(_WRITE) == number))
-            .where(F.col("row_count") > OWN_SHARD_ROWS)
-            .orderBy(F.desc("row_count"))
-            .select(F.xxhash64("table_name"))
-            .take(parallelism(self.spark))
-        )
-        if not largest:
-            return shared
-        hashes = ", ".join(f"{value}L" for (value,) in largest)
-        own = "-1 - pmod(xxhash64(table_name), 1000000007)"
-        return f"if(xxhash64(table_name) IN ({hashes}), {own}, {shared})"
-
-    def _file_sizing(self, size: _Size, rows_per_file: int = 0) -> FileSizing:
+        self._limits.recover()
+
+    def _by_limit(self, rows: DataFrame, runs: DataFrame) -> list[tuple[DataFrame, int]]:
+        """The rows in parts that can be written with one limit on their files; 0 for none."""
+        limits = {}
+        if self._limits.exists():
+            totals = runs.groupBy("table_name").agg(F.sum("row_count").alias("rows"))
+            over = totals.join(self._limits.read(), "table_name").where("rows > rows_per_file")
+            limits = dict(over.select(self._table.shard(), "rows_per_file").collect())
+        if not limits:
+            return [(rows, 0)]
+        shard = self._table.shard()
+        parts = [(rows.where(shard.isin(own)), limit) for own, limit in _limit_classes(limits)]
+        return [*parts, (rows.where(~shard.isin(list(limits))), 0)]
+
+    def _file_sizing(self, size: _Size, limit: int) -> FileSizing:
         """Shuffle only where tasks that write their rows as they come would leave small files.
 
-        They don't if there are few shards to divide the rows among, or if each stream's rows come
-        in runs so long that a task meets few streams. No file gets more than a small share of the
-        rows, so that later scans divide a large stream evenly.
+        They don't if the rows come in runs so long that a task meets few streams. No file gets more
+        than a small share of the rows, so that later scans divide a large stream evenly.
         """
-        shards = parallelism(self.spark)
-        gather = size.rows < LARGE_WRITE_ROWS * (1 if shards <= _FEW_SHARDS else max(size.runs, 1))
-        share = max(size.rows // (_FILES_PER_SHARD * shards), _LEAST_FULL_FILE_ROWS)
-        return FileSizing(gather, rows_per_file or share)
+        share = max(size.rows // (_FILES_PER_CORE * parallelism(self.spark)), _LEAST_FULL_FILE_ROWS)
+        return FileSizing(
+            gather=size.rows < LARGE_WRITE_ROWS * max(size.runs, 1),
+            rows_per_file=min(limit or share, share),
+            small=size.rows < LARGE_WRITE_ROWS,
+        )
 
-    def _record(self, contents: DataFrame, state: _Progress) -> _Size:
-        """Add the entries of the current write to the contents, and return their size."""
+    def _record(self, contents: DataFrame, state: _Progress) -> DataFrame:
+        """Add the entries of the current write to the contents, and return them as written."""
         path = f"{self._contents_path}/{_WRITE}={state.last_write}"
         contents.to(StructType.fromDDL(_CONTENTS)).write.parquet(path)
-        written = self.spark.read.schema(_CONTENTS).parquet(path)
-        size = _Size(*written.agg(or_zero(F.sum("row_count")), F.count("*")).first())
-        state.rows_written += size.rows
-        state.runs_written += size.runs
-        return size
+        return self.spark.read.schema(_CONTENTS).parquet(path)
 
-    def _all_entries(self) -> DataFrame:
+    def _current_entries(self) -> DataFrame:
+        """The entries of finished writes, from each stream's last rebuild on."""
         schema = f"{_CONTENTS}, {_WRITE} int"
         if not filesystem.exists(self.spark, self._contents_path):
             return no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(self._contents_path)
-
-    def _current_entries(self) -> DataFrame:
-        """The entries of finished writes, from each stream's last rebuild on."""
-        entries = self._all_entries().where(self._is_finished())
+        entries = self.spark.read.schema(schema).parquet(self._contents_path)
+        entries = entries.where(self._is_finished())
         if not self.has_rebuilds():
             return entries
         rebuilds = entries.dropna(subset="rebuilt_at").groupBy("table_name")
@@ -272,10 +320,26 @@ class SeriesStore:
         return begun & ~number.isin(state.unfinished) if state.unfinished else begun
 
     @contextmanager
-    def _numbered_write(self) -> Iterator[_Progress]:
+    def _numbered_write(self, notes: Mapping[str, Any] | None) -> Iterator[_Progress]:
         """Take the next write number. It counts, as do changes to the state, once done."""
         state = self._state()
         state.last_write += 1
         self._progress.save({**asdict(state), "unfinished": [*state.unfinished, state.last_write]})
         yield state
+        state.notes.update(notes or {})
         self._progress.save(asdict(state))
+
+
+def _size_of(runs: DataFrame) -> _Size:
+    return _Size(*runs.agg(or_zero(F.sum("row_count")), F.count("*")).first())
+
+
+def _limit_classes(limits: Mapping[str, int]) -> list[tuple[list[str], int]]:
+    """Shards whose limits lie within a factor of four, each class with its least limit.
+
+    Spark limits the rows per file for a whole write, so there is one write per class.
+    """
+    classes = defaultdict(list)
+    for shard, limit in limits.items():
+        classes[(limit.bit_length() + 1) // 2].append(shard)
+    return [(shards, min(map(limits.get, shards))) for shards in classes.values()]

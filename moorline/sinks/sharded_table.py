@@ -1,18 +1,19 @@
 """A partitioned table in which the rows of some keys can be replaced without rewriting the rest.
 
-Rows lie in folders ``shard=<n>``, chosen by an expression over their key. Replacing keys rewrites
-only the shards that hold them. The new shards are completed in a staging folder and then published
-by Spark's dynamic partition overwrite, so a run that dies while publishing loses nothing: the next
-writer publishes the staged shards again. A table has one writer at a time.
+Rows lie in folders such as ``shard=7``, chosen by an expression over their key. Shards are replaced
+by Spark's dynamic partition overwrite, which completes the new ones in a staging folder before it
+swaps them in. Where new shards are made from the old ones, they are first saved aside as well, so a
+run that dies during the swap loses nothing: the next writer publishes them again. A table has one
+writer at a time.
 """
 
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from moorline import filesystem
 from moorline.operators.lookups import join_lookup
@@ -21,19 +22,25 @@ from moorline.sinks.outputs import FORMAT_OPTIONS
 
 log = logging.getLogger(__name__)
 
-SHARD = "shard"
+SMALL_FILE_BYTES = 4 * 1024**2
 _SEALED = "_sealed.json"
 _PUBLISHED = "_published.json"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FILE = "_file string, _file_bytes bigint"
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How rows are spread over folders (``shard_by``, an SQL integer) and sorted in files."""
+    """How rows are spread over folders ``<folder_key>=<shard_by>``, and sorted in files.
+
+    ``shard_by`` is SQL for an integer, or a ``named_shard``.
+    """
 
     schema: StructType
     shard_by: str
     sort_by: Sequence[str]
     file_format: str = "parquet"
+    folder_key: str = "shard"
 
 
 @dataclass(frozen=True)
@@ -41,12 +48,14 @@ class FileSizing:
     """How one write divides its rows among files.
 
     With ``gather``, each shard's rows are shuffled together first; Spark merges small shards and
-    splits oversized ones. Without it, every task writes its own files into each shard. No file gets
-    more than ``rows_per_file`` rows, unless that is 0.
+    splits oversized ones. Without it, every task writes its own files into each shard. A write that
+    is known to be ``small`` costs by its files and not by its bytes, and so uses all cores. No file
+    gets more than ``rows_per_file`` rows, unless that is 0.
     """
 
     gather: bool = True
     rows_per_file: int = 0
+    small: bool = False
 
 
 GATHERED = FileSizing()
@@ -58,8 +67,15 @@ def hash_shard(spark: SparkSession, *key: str) -> str:
     return f"pmod(xxhash64({', '.join(key)}), {parallelism(spark)})"
 
 
-def _folder_names(shards: Iterable[int]) -> set[str]:
-    return {f"{SHARD}={shard}" for shard in shards}
+def named_shard(key: str) -> str:
+    """A ``shard_by`` with a folder per key: its name, or its digest if that is no safe name."""
+    is_safe = rf"{key} RLIKE '\\A[A-Za-z0-9][A-Za-z0-9_.-]{{0,199}}\\z'"
+    return f"if({is_safe}, {key}, concat_ws('', '~', md5({key})))"
+
+
+def is_scattered(is_small: Column) -> Column:
+    """Aggregate over a shard's files: whether there are several small ones, and most are."""
+    return F.count_if(is_small) > F.greatest(F.count("*") / 2, F.lit(1))
 
 
 class ShardedTable:
@@ -68,6 +84,7 @@ class ShardedTable:
     def __init__(self, spark: SparkSession, path: str, layout: Layout) -> None:
         self.spark = spark
         self.path = path
+        self._key = layout.folder_key
         self._rows_path = f"{path}/rows"
         self._staging_path = f"{path}/staging"
         self._saved_layout = filesystem.VersionedRecord(spark, f"{path}/layout")
@@ -82,29 +99,52 @@ class ShardedTable:
         saved = self._saved_layout.load()
         if saved is None:
             return self._initial_layout
-        return Layout(**{**saved, "schema": StructType.fromJson(saved["schema"])})
+        layout = Layout(**{**saved, "schema": StructType.fromJson(saved["schema"])})
+        if layout.folder_key != self._key:
+            raise ValueError(f"{self.path} has a folder per {layout.folder_key}, not {self._key}")
+        return layout
+
+    def folder(self, shard: str) -> str:
+        """Where a shard's files lie."""
+        return f"{self._rows_path}/{self._key}={shard}"
 
     def read(self, near: DataFrame | None = None) -> DataFrame:
         """All rows, or only those of the shards in which the keys in ``near`` belong.
 
         Columns that were added later are null in older rows.
         """
-        if near is not None and self.exists():
-            return self.read_shards(self.shards_of(near))
-        return self._load(self._rows_path).drop(SHARD)
+        is_narrowed = near is not None and self.exists()
+        return self.read_shards(self.shards_of(near) if is_narrowed else None)
 
-    def read_shards(self, shards: Iterable[int]) -> DataFrame:
+    def read_shards(self, shards: Iterable[str] | None) -> DataFrame:
         """The rows of some shards. The files of the others aren't even listed."""
-        return self._load(self._rows_path, shards).drop(SHARD)
+        return self.read_with_files(shards).drop(self._key, "_file", "_file_bytes")
+
+    def read_with_files(self, shards: Iterable[str] | None = None) -> DataFrame:
+        """Rows with the shard, ``_file`` and ``_file_bytes`` of the file that they are in."""
+        root, layout = self._rows_path, self.layout()
+        if shards is None:
+            folders = [root] if filesystem.exists(self.spark, root) else []
+        else:
+            folders = self._present_folders(shards)
+        schema = StructType([*layout.schema, StructField(self._key, StringType())])
+        if not folders:
+            return no_rows(self.spark, StructType([*schema, *StructType.fromDDL(_FILE)]))
+        # Left to itself, Spark starts a task for each folder that it lists.
+        if self.spark.conf.get(_LISTING_TASKS, None) is None:
+            self.spark.conf.set(_LISTING_TASKS, parallelism(self.spark))
+        options = FORMAT_OPTIONS[layout.file_format]
+        rows = self.spark.read.load(folders, layout.file_format, schema, basePath=root, **options)
+        file = F.col("_metadata")
+        return rows.withColumns({"_file": file["file_path"], "_file_bytes": file["file_size"]})
 
-    def with_shard(self, rows: DataFrame) -> DataFrame:
-        """Add the ``shard`` in which each row belongs."""
-        return rows.withColumn(SHARD, F.expr(self.layout().shard_by).cast("bigint"))
+    def shard(self) -> Column:
+        """The shard in which a row belongs."""
+        return F.expr(self.layout().shard_by).cast("string")
 
-    def shards_of(self, keys: DataFrame) -> list[int]:
+    def shards_of(self, keys: DataFrame) -> list[str]:
         """The shards in which the given keys belong."""
-        shards = self.with_shard(keys).select(SHARD).distinct()
-        return sorted(shard for (shard,) in shards.collect())
+        return sorted(shard for (shard,) in keys.select(self.shard()).distinct().collect())
 
     def widen(self, incoming: StructType) -> Layout:
         """Add the columns that the table lacks. A column can't change its type."""
@@ -123,34 +163,50 @@ class ShardedTable:
     def append(self, rows: DataFrame, sizing: FileSizing = GATHERED) -> None:
         """Add rows in new files. New columns widen the table."""
         self.recover()
-        layout = self.widen(rows.schema)
-        self._writer(self.with_shard(rows), layout, sizing).mode("append").save(self._rows_path)
+        self._writer(rows, sizing).mode("append").save(self._rows_path)
+
+    def overwrite(self, rows: DataFrame, sizing: FileSizing = GATHERED) -> None:
+        """Make ``rows`` all that their shards hold, writing them once.
+
+        The rows must come from elsewhere, since a run that dies during the swap has to be repeated.
+        """
+        writer = self._writer(rows, sizing).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").save(self._rows_path)
+
+    def clear(self, shards: Iterable[str]) -> None:
+        """Leave some shards without rows."""
+        for folder in self._present_folders(shards):
+            layout = self.layout()
+            no_rows(self.spark, layout.schema).write.save(folder, layout.file_format, "overwrite")
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert rows in place of those with the same key. ``rows`` is read more than once."""
         self.replace(rows, rows.select(*key))
 
-    def replace(self, rows: DataFrame, keys: DataFrame, sizing: FileSizing = GATHERED) -> None:
+    def replace(self, rows: DataFrame, keys: DataFrame) -> None:
         """Put ``rows`` in place of all that match a row of ``keys``, leaving none of those."""
 
         def exchange(held: DataFrame) -> DataFrame:
             return union_all([join_lookup(held, keys, keys.columns, "left_anti"), rows])
 
-        self.rewrite(keys, exchange, sizing)
+        self.rewrite(keys, exchange)
 
     def compact(self) -> None:
-        """Merge the small files that many appends have left."""
+        """Merge the files of those shards in which appends have left many small ones."""
         self.recover()
-        if self.exists():
-            self.rewrite(self.read(), lambda held: held)
+        files = self.read_with_files().select(self._key, "_file", "_file_bytes").distinct()
+        scattered = is_scattered(F.col("_file_bytes") < SMALL_FILE_BYTES).alias("scattered")
+        shards = files.groupBy(self._key).agg(scattered).where("scattered").collect()
+        if shards:
+            self.rewrite([shard for shard, _ in shards], lambda held: held)
 
     def rewrite(
         self,
-        near: DataFrame,
+        near: DataFrame | list[str],
         change: Callable[[DataFrame], DataFrame],
         sizing: FileSizing = GATHERED,
     ) -> None:
-        """Give the shards in which the keys in ``near`` belong the result of ``change``.
+        """Give some shards, or those in which the keys in ``near`` belong, the rows of ``change``.
 
         ``change`` gets the rows that these shards hold, and returns no rows of other shards.
         """
@@ -158,16 +214,17 @@ class ShardedTable:
             self.append(change(self.read()), sizing)
             return
         self.recover()
-        shards = self.shards_of(near)
+        shards = near if isinstance(near, list) else self.shards_of(near)
         changed = change(self.read_shards(shards))
-        layout = self.widen(changed.schema)
+        self.widen(changed.schema)
         if not shards:
             return
 
         staging = filesystem.OwnFolder(self.spark, self._staging_path, "rewrite")
-        self._writer(self.with_shard(changed), layout, sizing).save(f"{staging.path}/rows")
-        filesystem.write_json(self.spark, f"{staging.path}/{_SEALED}", shards)
-        self._publish(staging.path, replace(sizing, gather=False))
+        self._arranged(changed, sizing).write.parquet(f"{staging.path}/rows")
+        sealed = {"shards": shards, "rows_per_file": sizing.rows_per_file}
+        filesystem.write_json(self.spark, f"{staging.path}/{_SEALED}", sealed)
+        self._publish(staging.path)
         staging.remove()
 
     def recover(self) -> None:
@@ -176,38 +233,30 @@ class ShardedTable:
             staged = f"{self._staging_path}/{name}"
             marks = filesystem.list_names(self.spark, staged)
             if _SEALED in marks and _PUBLISHED not in marks:
-                self._publish(staged, AS_THEY_COME)
+                self._publish(staged)
                 log.warning("Published %s for an interrupted run; it is no longer needed.", staged)
 
-    def _publish(self, staged: str, sizing: FileSizing) -> None:
-        layout = self.layout()
-        writer = self._writer(self._load(f"{staged}/rows"), layout, sizing)
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self._rows_path)
-
-        # Dynamic overwrite passes over a shard that is left without rows.
+    def _publish(self, staged: str) -> None:
         sealed = filesystem.read_json(self.spark, f"{staged}/{_SEALED}")
-        filled = set(filesystem.list_names(self.spark, f"{staged}/rows"))
-        for folder in _folder_names(sealed) - filled:
-            nothing = no_rows(self.spark, layout.schema).write.mode("overwrite")
-            nothing.save(f"{self._rows_path}/{folder}", layout.file_format)
+        rows = self.spark.read.schema(self.layout().schema).parquet(f"{staged}/rows")
+        self.overwrite(rows, FileSizing(gather=False, rows_per_file=sealed["rows_per_file"]))
+        self.clear(set(sealed["shards"]) - set(self.shards_of(rows)))
         filesystem.write_json(self.spark, f"{staged}/{_PUBLISHED}", sealed)
 
-    def _load(self, path: str, shards: Iterable[int] | None = None) -> DataFrame:
-        if shards is None:
-            folders = [path] if filesystem.exists(self.spark, path) else []
-        else:
-            present = _folder_names(shards) & set(filesystem.list_names(self.spark, path))
-            folders = [f"{path}/{name}" for name in sorted(present)]
-        layout = self.layout()
-        schema = StructType([*layout.schema, StructField(SHARD, LongType())])
-        if not folders:
-            return no_rows(self.spark, schema)
-        options = FORMAT_OPTIONS[layout.file_format]
-        return self.spark.read.load(folders, layout.file_format, schema, basePath=path, **options)
-
-    @staticmethod
-    def _writer(rows: DataFrame, layout: Layout, sizing: FileSizing) -> DataFrameWriter:
-        placed = rows.hint("rebalance", SHARD) if sizing.gather else rows
-        writer = placed.sortWithinPartitions(SHARD, *layout.sort_by).write.partitionBy(SHARD)
-        options = {**FORMAT_OPTIONS[layout.file_format], "maxRecordsPerFile": sizing.rows_per_file}
-        return writer.format(layout.file_format).options(**options)
+    def _present_folders(self, shards: Iterable[str]) -> list[str]:
+        shards = sorted(shards)
+        present = set(filesystem.list_names(self.spark, self._rows_path) if shards else ())
+        return [self.folder(shard) for shard in shards if f"{self._key}={shard}" in present]
+
+    def _arranged(self, rows: DataFrame, sizing: FileSizing) -> DataFrame:
+        rows = rows.withColumn(self._key, self.shard())
+        if sizing.gather and sizing.small:
+            rows = rows.repartition(parallelism(self.spark), self._key)
+        elif sizing.gather:
+            rows = rows.hint("rebalance", self._key)
+        return rows.sortWithinPartitions(self._key, *self.layout().sort_by)
+
+    def _writer(self, rows: DataFrame, sizing: FileSizing) -> DataFrameWriter:
+        file_format = self.widen(rows.schema).file_format
+        writer = self._arranged(rows, sizing).write.partitionBy(self._key).format(file_format)
+        return writer.options(**FORMAT_OPTIONS[file_format], maxRecordsPerFile=sizing.rows_per_file)

@@ -7,34 +7,48 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moorline import filesystem
-from moorline.functions.columns import or_zero
 from moorline.functions.times import timestamp_literal
 from moorline.operators.status import current_statuses
 from moorline.session import no_rows
 from moorline.sources import schemas
 
+PARTS_PER_SNAPSHOT = 8
+
 
 class StatusLog:
-    """An append-only Parquet log in which every write holds a stream's whole status."""
+    """An append-only Parquet log in which every write holds a stream's whole status.
+
+    Every few parts, the current statuses are saved as a snapshot. Jobs read that and the parts
+    after it, so their cost doesn't grow with the history.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
+        self._progress = filesystem.VersionedRecord(spark, f"{path}/progress")
 
     def read(self) -> DataFrame:
         """All writes so far. Later writes don't change the returned rows."""
-        if not filesystem.exists(self.spark, self.path):
-            return no_rows(self.spark, schemas.STATUS_LOG)
-        return self.spark.read.schema(schemas.STATUS_LOG).parquet(self.path)
+        return self._load([self._part(number) for number in range(self._state()["parts"])])
 
     def current(self) -> DataFrame:
         """The newest status of each stream."""
-        return current_statuses(self.read())
+        state = self._state()
+        snapshot = [self._snapshot(state["summed_up"])] if state["summed_up"] else []
+        later = map(self._part, range(state["summed_up"], state["parts"]))
+        return current_statuses(self._load([*snapshot, *later]))
 
     def extend(self, writes: DataFrame) -> None:
         """Add writes as they are, such as the history kept by an earlier system."""
-        columns = StructType.fromDDL(schemas.STATUS_LOG).names
-        writes.select(*columns).write.mode("append").parquet(self.path)
+        state = self._state()
+        part, columns = self._part(state["parts"]), StructType.fromDDL(schemas.STATUS_LOG).names
+        writes.select(*columns).write.mode("overwrite").parquet(part)
+        newest = self._load([part]).select("write_id").orderBy(F.desc("write_id")).take(1)
+        state["last_id"] = max([state["last_id"], *(row.write_id for row in newest)])
+        state["parts"] += 1
+        self._progress.save(state)
+        if state["parts"] - state["summed_up"] >= PARTS_PER_SNAPSHOT:
+            self.compact()
 
     def record(self, statuses: DataFrame, now: datetime) -> None:
         """Write changed copies of current statuses, one per stream, so that they become current.
@@ -42,9 +56,29 @@ class StatusLog:
         A status stamped ahead of ``now`` by another clock keeps its stamp; the greater
         ``write_id`` then decides.
         """
-        last_id = or_zero(self.read().agg(F.max("write_id")).scalar())
         stamps = {
-            "write_id": last_id + 1 + F.monotonically_increasing_id(),
+            "write_id": F.monotonically_increasing_id() + self._state()["last_id"] + 1,
             "last_updated": F.greatest("last_updated", timestamp_literal(now)),
         }
         self.extend(statuses.withColumns(stamps))
+
+    def compact(self) -> None:
+        """Save a snapshot now, unless the last one is up to date."""
+        state = self._state()
+        if state["parts"] > state["summed_up"]:
+            self.current().write.mode("overwrite").parquet(self._snapshot(state["parts"]))
+            self._progress.save({**state, "summed_up": state["parts"]})
+
+    def _state(self) -> dict[str, int]:
+        return self._progress.load() or {"parts": 0, "summed_up": 0, "last_id": 0}
+
+    def _part(self, number: int) -> str:
+        return f"{self.path}/writes/{number:08d}"
+
+    def _snapshot(self, parts: int) -> str:
+        return f"{self.path}/snapshots/{parts:08d}"
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schemas.STATUS_LOG)
+        return self.spark.read.schema(schemas.STATUS_LOG).parquet(*folders)

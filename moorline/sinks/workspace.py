@@ -9,16 +9,31 @@ from pyspark.sql.types import StructType
 from moorline import filesystem
 from moorline.scratch import scratch_path
 from moorline.session import run_together
+from moorline.sinks.flag_store import FlagStore
 from moorline.sinks.outputs import OutputFolder
 from moorline.sinks.series_store import SeriesStore
-from moorline.sinks.sharded_table import Layout, ShardedTable, hash_shard
+from moorline.sinks.sharded_table import Layout, ShardedTable, hash_shard, named_shard
 from moorline.sinks.status_log import StatusLog
 from moorline.sources import schemas
 
+# Tables that late rows correct are sharded by time, so a batch opens only the weeks it touches.
+WEEK_SECONDS = 7 * 86400
+WEEK_OF_READING = f"if(time_s BETWEEN 0 AND 1e10, floor(time_s / {WEEK_SECONDS}), -1)"
+# The day, or for a refresh the month, in a request's key.
+_REQUEST_DATE = r"coalesce(try_cast(regexp_extract(file_path, '.*__(\\d{6,8})') AS bigint), 0)"
+
 _ATTRIBUTES = "table_name string, variable string, attribute string, attr_value string"
-_LEDGER = "file_id bigint, block bigint, positions bigint"
+_LEDGER = "week bigint, file_id bigint, block bigint, positions bigint"
 _SIGHTINGS = "table_name string, time_s double, file_id bigint, obs bigint"
 _AVAILABILITY = "resolution string, inst_rd string, streams map<string, map<string, bigint>>"
+_ARRAY_SCHEMAS = """
+    table_name string,
+    variables array<struct<
+        variable: string, is_text: boolean, axes: array<string>, axis_sizes: array<bigint>,
+        attributes: map<string, string>
+    >>,
+    coordinates map<string, array<double>>
+"""
 
 
 class Workspace:
@@ -64,7 +79,8 @@ class Workspace:
     def compact(self) -> None:
         """Merge the small files of all tables that jobs append to."""
         ledgers = map(self.ledger, filesystem.list_names(self.spark, f"{self.root}/ledgers"))
-        tables = (self.stores, self.flags, self.quarantine, self.sightings, *ledgers)
+        series = (self.stores, self.flags, self.quarantine)
+        tables = (*series, self.statuses, self.requests, self.sightings, *ledgers)
         run_together(self.spark, *[table.compact for table in tables])
 
     def table(
@@ -87,12 +103,12 @@ class Workspace:
 
     def ledger(self, job: str) -> ShardedTable:
         """The positions of each file that a continuous job has handled, as blocks of 64 bits."""
-        return self.table(f"ledgers/{job}", _LEDGER, ["file_id", "block"], shard_by="0")
+        return self.table(f"ledgers/{job}", _LEDGER, ["file_id", "block"], shard_by="week")
 
     @cached_property
     def sightings(self) -> ShardedTable:
         """Where each time has landed, for the continuous duplicate alerts."""
-        return self.table("sightings", _SIGHTINGS, ["table_name", "time_s"], shard_by="0")
+        return self.table("sightings", _SIGHTINGS, ["table_name", "time_s"], WEEK_OF_READING)
 
     @cached_property
     def stores(self) -> SeriesStore:
@@ -100,10 +116,21 @@ class Workspace:
         return SeriesStore(self.spark, f"{self.root}/stores")
 
     @cached_property
-    def flags(self) -> SeriesStore:
+    def array_stores(self) -> SeriesStore:
+        """Series ingested from array files, with each stream's own variables by name."""
+        columns = ("numbers map<string, array<double>>", "texts map<string, array<string>>")
+        return SeriesStore(self.spark, f"{self.root}/array_stores", *columns)
+
+    @cached_property
+    def array_schemas(self) -> ShardedTable:
+        """One JSON document per ingested stream: its variables, and its axes' coordinates."""
+        folders = named_shard("table_name")
+        return self.table("array_schemas", _ARRAY_SCHEMAS, ["table_name"], folders, "json")
+
+    @cached_property
+    def flags(self) -> FlagStore:
         """The quality flags derived from the live series."""
-        columns = ("calculation string", "flag int", "measure double")
-        return SeriesStore(self.spark, f"{self.root}/flags", *columns)
+        return FlagStore(self.spark, f"{self.root}/flags")
 
     @cached_property
     def quarantine(self) -> SeriesStore:
@@ -122,8 +149,8 @@ class Workspace:
 
     @cached_property
     def requests(self) -> ShardedTable:
-        """One row per data request, by ``file_path``."""
-        return self.table("request_log", schemas.REQUEST_LOG, ["file_path"])
+        """One row per data request, by ``file_path``, in a folder per date."""
+        return self.table("request_log", schemas.REQUEST_LOG, ["file_path"], _REQUEST_DATE)
 
     @cached_property
     def attributes(self) -> ShardedTable:
@@ -138,9 +165,8 @@ class Workspace:
     @cached_property
     def availability(self) -> ShardedTable:
         """One JSON document per resolution and instrument: stream to bin to row count."""
-        return self.table(
-            "availability", _AVAILABILITY, ["inst_rd", "resolution"], file_format="json"
-        )
+        folders = named_shard("inst_rd")
+        return self.table("availability", _AVAILABILITY, ["resolution"], folders, "json")
 
     @cached_property
     def published(self) -> OutputFolder:

@@ -5,9 +5,11 @@ A fetcher saves each file of the download manifest under a name that begins ``<f
 over its tasks, so a large file is decoded by many of them and no file is ever held whole.
 """
 
+import re
 from collections.abc import Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,35 +18,36 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from moorline.functions import json_values
-from moorline.functions.columns import with_costly_column
 from moorline.functions.names import base_name
 from moorline.functions.times import time_scale
+from moorline.scratch import ship_package
 from moorline.session import parallelism
 from moorline.sources import netcdf, schemas
 from moorline.sources.documents import find_files
-from moorline.sources.locations import open_file, ship_with_tasks
+from moorline.sources.locations import open_file
 
 RANGE_BYTES = 32 * 1024**2
 _LEAST_BATCH_BYTES = 2 * 1024**2
-# Columns whose variable has another name in the files.
-VARIABLE_NAMES = {"time_s": "time"}
+_MOST_VARIABLES = 10_000
+# Variables whose column has another name.
+_COLUMN_NAMES = {"time": "time_s"}
 # What a file's times are if it doesn't say, and the names of the one calendar that is supported.
 DEFAULT_TIME_UNITS = "seconds since 1900-01-01 0:0:0"
 CALENDARS = ("gregorian", "standard", "proleptic_gregorian")
 _HEADERS = """
     file_id bigint, table_name string, path string, length bigint,
-    row_count bigint, header string, error string
+    row_count bigint, header string, column_types map<string, string>, error string
 """
 
-ship_with_tasks(netcdf.__name__)
-
 
 def read_headers(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
     """Each file in ``folder`` with its ``header`` and ``row_count``, or else its ``error``.
 
     ``manifest`` gives the ``table_name`` of every ``file_id`` that is to be read. ``time_factor``
-    and ``time_offset`` turn a file's times into sensor times.
+    and ``time_offset`` turn a file's times into sensor times. Observation rows have one axis at
+    most, so a file with a variable on several is refused; ``plans.ingest`` takes those.
     """
+    ship_package(spark)
     file_id = F.substring_index(base_name("path"), ".", 1).try_cast("bigint")
     streams = manifest.select("file_id", "table_name").distinct()
     found = find_files(spark, folder, "*.nc").select(file_id.alias("file_id"), "path", "length")
@@ -56,17 +59,72 @@ def read_headers(spark: SparkSession, folder: str, manifest: DataFrame) -> DataF
                 opened = netcdf.ArrayFile(source)
             except ValueError as error:
                 return {**file, "error": str(error)}
-        return {**file, "row_count": opened.rows, "header": opened.header_json()}
+        forms = {name: _column_type(opened, name) for name in opened.variables}
+        deep = [name for name, form in forms.items() if form is None]
+        return {
+            **file,
+            "row_count": opened.rows,
+            "header": opened.header_json(),
+            "column_types": {name: form for name, form in forms.items() if form},
+            "error": f"{deep[0]} has several axes" if deep else None,
+        }
 
     def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_pylist(list(map(describe, batch.to_pylist())), schema)
 
     files = found.join(streams, "file_id").repartition(parallelism(spark), "path")
-    return _with_time_scale(files.mapInArrow(describe_all, _HEADERS))
+    return with_time_scale(files.mapInArrow(describe_all, _HEADERS))
+
+
+def _column_type(opened: netcdf.ArrayFile, name: str) -> str | None:
+    """The type of a row variable's column: empty for other variables, None if there is none."""
+    if not opened.is_per_row(name):
+        return ""
+    element = "string" if opened.variables[name].is_text else "double"
+    return {0: element, 1: f"array<{element}>"}.get(len(opened.axes(name)))
+
 
+def _column_name(variable: str) -> str:
+    return _COLUMN_NAMES.get(variable) or re.sub("[^a-z0-9]", "_", variable.lower())
+
+
+def with_all_variables(headers: DataFrame, schema: str) -> tuple[DataFrame, str]:
+    """The headers, and ``schema`` widened by every further row variable that they declare.
+
+    A column is named after its variable, in lower case and with ``_`` for all but letters and
+    digits. It takes the type that most files give it. A file that has text for a column of numbers,
+    or an axis too many or too few, gets an ``error``, and holds up no other.
+    """
+    declared = headers.where("error IS NULL").select(F.explode("column_types"))
+    usage = declared.groupBy("key", "value").count().sort(F.desc("count"), "key", "value")
+    found = usage.take(_MOST_VARIABLES + 1)
+    if len(found) > _MOST_VARIABLES:
+        raise ValueError(f"over {_MOST_VARIABLES} variables don't fit one table; ingest the files")
+    types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+    clashes = []
+    for variable, form, _ in found:
+        held = types.setdefault(_column_name(variable), form)
+        if any((part in held) != (part in form) for part in ("array", "string")):
+            clashing = F.col("column_types")[variable] == form
+            clashes.append(F.when(clashing, f"{variable} is {form}, not {held}"))
+    widened = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
+    return headers.withColumn("error", F.coalesce("error", *clashes)), widened
+
+
+def _column(opened: netcdf.ArrayFile, name: str, start: int, count: int) -> pa.Array:
+    """A variable's values by row. One that has no rows, such as an axis, is repeated in each."""
+    values = opened.decoded(name, start, count)
+    values = values if opened.is_per_row(name) else np.tile(values, count)
+    elements = pa.array(values.ravel(), from_pandas=True)
+    if not opened.axes(name):
+        return elements
+    return pa.ListArray.from_arrays(np.arange(count + 1) * (len(elements) // count), elements)
+
+
+def with_time_scale(headers: DataFrame) -> DataFrame:
+    """Add ``time_factor`` and ``time_offset`` from each ``header``, or else an ``error``."""
 
-def _with_time_scale(headers: DataFrame) -> DataFrame:
     def stated(attribute: str, default: str) -> Column:
         found = json_values.text("_document", "variables", "time", "attrs", attribute)
         return F.coalesce(found, F.lit(default))
@@ -74,7 +132,7 @@ def _with_time_scale(headers: DataFrame) -> DataFrame:
     factor, offset = time_scale("_units")
     is_known = F.col("time_factor").isNotNull() & stated("calendar", CALENDARS[0]).isin(*CALENDARS)
     return (
-        with_costly_column(headers, "_document", json_values.parse_object("header"))
+        json_values.with_document(headers, "_document", json_values.parse_object("header"))
         .withColumn("_units", stated("units", DEFAULT_TIME_UNITS))
         .withColumns({"time_factor": factor, "time_offset": offset})
         .withColumn("error", F.coalesce("error", F.when(~is_known, "unknown time units")))
@@ -90,14 +148,16 @@ def read_rows(
     ``obs`` is the file's variable of that name, or else the row's position in the file.
     """
     target = to_arrow_schema(StructType.fromDDL(schema))
-    names = [name for name in target.names if name not in ("file_id", "table_name")]
-    variables = [target.field(name).with_name(VARIABLE_NAMES.get(name, name)) for name in names]
+    ship_package(headers.sparkSession)
 
     def decode(part: dict) -> pa.RecordBatch:
         start, count = part["start"], part["count"]
         with open_file(part["path"]) as source:
             opened = netcdf.ArrayFile(source)
-            columns = dict(zip(names, opened.read(variables, start, count)))
+            columns = {field.name: pa.nulls(count, field.type) for field in target}
+            for variable in opened.variables:
+                if (name := _column_name(variable)) in columns:
+                    columns[name] = _column(opened, variable, start, count).cast(columns[name].type)
         if "obs" not in opened.variables:
             columns["obs"] = pa.array(range(start, start + count), pa.int64())
         if (part["time_factor"], part["time_offset"]) != (1, 0):

@@ -1,15 +1,7 @@
 """Opening files inside Python tasks, where Spark's own file systems are out of reach."""
 
-import sys
-
 import pyarrow as pa
 import pyarrow.fs
-from pyspark import cloudpickle
-
-
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with the tasks that use it, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
 def open_location(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
@@ -23,6 +15,3 @@ def open_file(path: str) -> pa.NativeFile:
     """Open a qualified Hadoop path for reading at any offset."""
     system, location = open_location(path)
     return system.open_input_file(location)
-
-
-ship_with_tasks(__name__)

@@ -79,6 +79,16 @@ RESPONSES = """
     status_code int, body string
 """
 
+ARRAY_FILES = "array_id bigint, table_name string, name string, content binary"
+
+CALIBRATIONS = """
+    calibration_id bigint, reference_designator string, valid_from timestamp_ntz,
+    wavelengths array<double>, gains array<double>, offsets array<double>,
+    limits struct<
+        max_dark: double, max_negative: int, max_roughness: double, min_good_share: double
+    >
+"""
+
 BY_TABLE = {
     "observations": OBSERVATIONS,
     "stored_rows": STORED_ROWS,
@@ -92,4 +102,6 @@ BY_TABLE = {
     "stream_definitions": STREAM_DEFINITIONS,
     "sheet_rows": SHEET_ROWS,
     "responses": RESPONSES,
+    "array_files": ARRAY_FILES,
+    "calibrations": CALIBRATIONS,
 }

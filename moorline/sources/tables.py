@@ -1,24 +1,29 @@
 """The input tables of a fleet."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from moorline import filesystem
+from moorline.session import no_rows
 from moorline.sources import schemas
 
+_READINGS = ("observations", "stored_rows")
+
 
 @dataclass(frozen=True)
 class FleetTables:
     """A folder with one Parquet file or dataset per table, named ``<table>.parquet``.
 
-    ``variables``, such as ``"salinity double"``, are those that the readings have beyond the usual
-    ones. A table that is kept elsewhere, such as in a catalog, can be given in ``replaced``.
+    ``variables`` has, by table, those that readings have beyond the usual ones, such as
+    ``"salinity double"``. A table that is kept elsewhere can be given in ``replaced``.
     """
 
     spark: SparkSession
     folder: str
-    variables: str = ""
+    variables: Mapping[str, str] = field(default_factory=dict)
     replaced: Mapping[str, DataFrame] = field(default_factory=dict)
 
     def path(self, table: str) -> str:
@@ -27,8 +32,18 @@ class FleetTables:
 
     def schema(self, table: str) -> str:
         """A table's columns and their types."""
-        has_more = self.variables and table in ("observations", "stored_rows")
-        return schemas.BY_TABLE[table] + (f", {self.variables}" if has_more else "")
+        return ", ".join(filter(None, [schemas.BY_TABLE[table], self.variables.get(table)]))
+
+    def with_all_variables(self) -> "FleetTables":
+        """These tables with every variable that the footers of their readings' files name."""
+
+        def further(table: str) -> str:
+            usual = StructType.fromDDL(schemas.BY_TABLE[table]).names
+            found = self.spark.read.parquet(self.path(table), mergeSchema=True)
+            return found.drop(*usual).schema.toDDL()
+
+        present = [table for table in _READINGS if filesystem.exists(self.spark, self.path(table))]
+        return replace(self, variables={table: further(table) for table in present})
 
     def read(self, table: str) -> DataFrame:
         """Open a table by name, with its stated schema."""
@@ -95,3 +110,15 @@ class FleetTables:
     def responses(self) -> DataFrame:
         """Raw answers of the source's services."""
         return self.read("responses")
+
+    @property
+    def array_files(self) -> DataFrame:
+        """Full deliveries as the bytes of their files."""
+        return self.read("array_files")
+
+    @property
+    def calibrations(self) -> DataFrame:
+        """Calibration sheets of the instruments that record spectra. A fleet need not have any."""
+        name = "calibrations"
+        is_given = name in self.replaced or filesystem.exists(self.spark, self.path(name))
+        return self.read(name) if is_given else no_rows(self.spark, self.schema(name))

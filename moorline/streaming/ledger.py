@@ -2,7 +2,8 @@
 
 Without a watermark, Spark's streaming deduplication would keep a key for every row ever seen, and
 shuffle every row to its key. The positions in a file are consecutive, so a ledger keeps one bit per
-row instead, and only the rows of files that do repeat something are shuffled.
+row instead, and only the rows of files that do repeat something are shuffled. A copy has the time
+of its original, so the bits are kept by week and a batch opens only the weeks that it touches.
 """
 
 from collections.abc import Iterator
@@ -16,9 +17,9 @@ from moorline.operators import cleaning
 from moorline.operators.lookups import join_lookup
 from moorline.scratch import materialized
 from moorline.sinks.sharded_table import AS_THEY_COME
-from moorline.sinks.workspace import Workspace
+from moorline.sinks.workspace import WEEK_OF_READING, Workspace
 
-_BLOCK_KEY = ["file_id", "block"]
+_BLOCK_KEY = ["week", "file_id", "block"]
 
 
 class Ledger:
@@ -35,18 +36,20 @@ class Ledger:
         The rows count as handled once the block has ended without an error. A run that dies before
         then is offered them again.
         """
-        blocks = cleaning.position_blocks(arrived).join(self._handled(arrived), _BLOCK_KEY, "left")
+        weekly = arrived.withColumn("week", F.expr(WEEK_OF_READING))
+        blocks = cleaning.position_blocks(weekly, "week")
+        blocks = blocks.join(self._handled(weekly), _BLOCK_KEY, "left")
         with materialized(blocks, self._spark) as blocks:
             repeating = blocks.where("has_copies OR (positions & handled) != 0")
             is_suspect = cleaning.in_files(repeating.select("file_id").distinct())
-            sifted = _first_sightings(arrived.where(is_suspect), repeating)
+            sifted = _first_sightings(weekly.where(is_suspect), repeating).drop("week")
             with materialized(sifted, self._spark) as sifted:
                 yield arrived.where(~is_suspect).unionByName(sifted)
             self._table.append(blocks.select(*_BLOCK_KEY, "positions"), AS_THEY_COME)
 
     def _handled(self, arrived: DataFrame) -> DataFrame:
         self._table.recover()
-        entries = self._table.read()
+        entries = self._table.read(near=arrived)
         if self._table.exists():
             entries = entries.where(cleaning.in_files(arrived.select("file_id").distinct()))
         return entries.groupBy(*_BLOCK_KEY).agg(F.bit_or("positions").alias("handled"))

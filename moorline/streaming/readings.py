@@ -1,54 +1,58 @@
 """Jobs over the stream of landed readings. Each handles a row once, however often it lands."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moorline.functions.columns import any_of, or_zero
+from moorline.functions.columns import is_true, or_zero
 from moorline.functions.times import has_valid_time, hour_number
+from moorline.operators.alignment import onto_axis_where_it_fits
 from moorline.operators.calculations import RANGE_TEST, Calculations
 from moorline.operators.cleaning import ROW_KEY, clean_rows
 from moorline.operators.coverage import rows_after
 from moorline.operators.deliveries import requested_entries
 from moorline.operators.file_checks import TIME_KEY, repeated_times, times_landed_again
 from moorline.operators.lookups import join_lookup
+from moorline.plans.append import current_stores, not_yet_stored
 from moorline.plans.flags import flag_marks
 from moorline.scratch import materialize, materialized
 from moorline.session import run_together, union_all
 from moorline.sinks.series_store import BatchId
 from moorline.sinks.sharded_table import AS_THEY_COME, ShardedTable
-from moorline.sinks.workspace import Workspace
+from moorline.sinks.workspace import WEEK_OF_READING, WEEK_SECONDS, Workspace
 from moorline.streaming import runner
 
-# Tables that late rows correct are sharded by time, so a batch rewrites only the weeks it touches.
-_WEEK_SECONDS = 7 * 86400
-_MAX_TIME_SPANS = 16
-
 
 def start_appending(
     workspace: Workspace,
     landed: DataFrame,
     listed_files: DataFrame,
     request_log: DataFrame,
+    stores: DataFrame,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Append cleaned rows to the stores as they land.
+    """Append cleaned rows to the stores as they land, on their store's axis.
 
     Rows without a time go to the workspace's quarantine with a ``reason``. So do those of refresh
-    deliveries, which repeat a whole series; which files those are is read once, at the start.
+    deliveries, which repeat a whole series; those files and the axes are read once, at the start.
+    Rows that a nightly run has stored are passed over, as it passes over those stored here.
     """
     in_refresh = requested_entries(listed_files, request_log, "refresh")
     refused = materialize(
         in_refresh.select("file_id", F.lit("REFRESH_PAYLOAD").alias("reason")).distinct()
     )
+    store = workspace.stores
+    axes = materialize(current_stores(store, stores).selectExpr("table_name", "bin AS axis"))
     reason = F.coalesce(F.when(F.col("time_s").isNull(), "MISSING_TIME"), "reason")
 
     def write(rows: DataFrame, batch: BatchId) -> None:
+        rows = not_yet_stored(rows, store, store.contents().where(~is_true("streamed")))
         judged = join_lookup(rows, refused, ["file_id"], "left").withColumn("reason", reason)
         sound, set_aside = judged.where("reason IS NULL"), judged.where("reason IS NOT NULL")
+        aligned = onto_axis_where_it_fits(join_lookup(sound, axes, ["table_name"], "left"))
         run_together(
             workspace.spark,
-            lambda: workspace.stores.append(sound.drop("reason"), batch=batch),
+            lambda: store.append(aligned.drop("reason"), batch=batch),
             lambda: workspace.quarantine.append(set_aside, batch=batch),
         )
 
@@ -66,8 +70,11 @@ def start_flagging(
 ) -> StreamingQuery:
     """Flag readings of registered streams as they land, if they are after the stream's mark.
 
-    The marks are read once, at the start. A calculation sees one micro-batch at a time.
+    The marks are read once, at the start. Rows land in any order, so a reading's neighbours aren't
+    known yet; a calculation that needs them is refused, and left to the nightly run.
     """
+    if refused := calculations.needing_neighbours():
+        raise ValueError(f"landing rows have no settled neighbours for: {', '.join(refused)}")
     marks = materialize(flag_marks(limits, statuses))
 
     def write(rows: DataFrame, batch: BatchId) -> None:
@@ -82,7 +89,7 @@ def hourly_counts_table(workspace: Workspace) -> ShardedTable:
         "hourly_counts",
         "table_name string, bin_epoch_s bigint, row_count bigint, last_batch bigint",
         sort_by=["table_name", "bin_epoch_s"],
-        shard_by=f"bin_epoch_s div {_WEEK_SECONDS}",
+        shard_by=f"bin_epoch_s div {WEEK_SECONDS}",
     )
 
 
@@ -108,7 +115,7 @@ def start_counting(
         table.rewrite(rows, add_to)
 
     binned = landed.where(has_valid_time()).withColumn("bin_epoch_s", hour_number() * 3600)
-    positions = binned.select(*ROW_KEY, *key)
+    positions = binned.select(*ROW_KEY, *key, "time_s")
     return runner.start_once_per_row(workspace, "hourly_counts", positions, write, interval)
 
 
@@ -121,7 +128,7 @@ def duplicate_alerts_table(workspace: Workspace) -> ShardedTable:
         within_file boolean
         """,
         sort_by=["table_name", "time_s"],
-        shard_by=f"floor(time_s / {_WEEK_SECONDS})",
+        shard_by=WEEK_OF_READING,
     )
 
 
@@ -130,7 +137,7 @@ def start_duplicate_alerts(
 ) -> StreamingQuery:
     """Keep one alert per stream and time that came at several positions, in any files.
 
-    The times seen so far are kept in a table, of which a batch reads only the spans that it
+    The times seen so far are kept in a table, of which a batch reads only the weeks that it
     touches. The alerts of its times are counted anew, so seeing a batch twice changes nothing.
     """
     spark, sightings = workspace.spark, workspace.sightings
@@ -138,7 +145,8 @@ def start_duplicate_alerts(
 
     def write(arrived: DataFrame, _: BatchId) -> None:
         sightings.recover()
-        earlier = sightings.read().where(_in_time_spans(arrived))
+        streams = arrived.select("table_name").distinct()
+        earlier = join_lookup(sightings.read(near=arrived), streams, ["table_name"], "left_semi")
         with materialized(times_landed_again(arrived, earlier), spark) as suspects:
             repeated = repeated_times(arrived.unionByName(earlier), suspects)
             with materialized(repeated, spark) as raised:
@@ -150,13 +158,3 @@ def start_duplicate_alerts(
 
     timed = landed.where(has_valid_time()).select(*TIME_KEY, *ROW_KEY)
     return runner.start(workspace, "duplicate_alerts", timed, write, interval)
-
-
-def _in_time_spans(rows: DataFrame) -> Column:
-    """A constant filter for at least the rows' times: a span per week, unless those are many."""
-    weeks = rows.groupBy(F.floor(F.col("time_s") / _WEEK_SECONDS))
-    spans = weeks.agg(F.min("time_s"), F.max("time_s")).take(_MAX_TIME_SPANS + 1)
-    if len(spans) > _MAX_TIME_SPANS:
-        return F.lit(True)
-    # Without a margin, Parquet would take -0.0 to lie before a span that begins at 0.0.
-    return any_of(F.col("time_s").between(first - 1, last + 1) for _, first, last in spans)

@@ -2,8 +2,11 @@
 
 import struct
 
+import numpy as np
+
 CHAR, SHORT, FLOAT, DOUBLE = 2, 3, 5, 6
 ROWS = 50
+_CODES = {"i1": 1, "S1": CHAR, "i2": SHORT, "i4": 4, "f4": FLOAT, "f8": DOUBLE}
 
 
 def ints(*values):
@@ -15,7 +18,7 @@ def padded(data):
 
 
 def name(text):
-    return ints(len(text)) + padded(text.encode())
+    return ints(len(text.encode())) + padded(text.encode())
 
 
 def texts(attributes):
@@ -55,3 +58,32 @@ def array_file(version=1, unlimited=True, **time_attributes):
         header += entry + ints(len(padded(block))) + offset
         data += padded(block)
     return header + data + rest
+
+
+def file_of(seconds, **variables):
+    """A file with rows at the given times, and variables as ``(dims, values[, attributes])``."""
+    sizes, entries, blocks = {}, [], []
+    variables = {"time": (["obs"], np.array(seconds, "f8")), **variables}
+    for label, (dims, values, *stated) in variables.items():
+        values = np.asarray(values)
+        if values.dtype.kind == "S":
+            dims, values = [*dims, f"string{values.itemsize}"], values[..., None].view("S1")
+        sizes.update(zip(dims, values.shape, strict=True))
+        attributes = [
+            name(key) + ints(DOUBLE, np.size(value)) + np.array(value, ">f8").tobytes()
+            for key, value in dict(*stated).items()
+        ]
+        blocks.append(padded(values.astype(values.dtype.newbyteorder(">")).tobytes()))
+        entries.append(
+            name(label)
+            + ints(len(dims), *map(list(sizes).index, dims), 12, len(attributes))
+            + b"".join(attributes)
+            + ints(_CODES[values.dtype.str[1:]], len(blocks[-1]))
+        )
+    dimensions = b"".join(name(dim) + ints(size) for dim, size in sizes.items())
+    header = b"CDF\x01" + ints(0, 10, len(sizes)) + dimensions + ints(0, 0, 11, len(entries))
+    begin = len(header) + sum(len(entry) + 4 for entry in entries)
+    for entry, block in zip(entries, blocks):
+        header += entry + ints(begin)
+        begin += len(block)
+    return header + b"".join(blocks)

@@ -2,10 +2,11 @@
 
 import json
 
+import numpy as np
 import pytest
 
 from moorline.sources import array_files
-from tests.array_file_bytes import ROWS, array_file
+from tests.array_file_bytes import ROWS, array_file, file_of
 from tests.builders import STREAM, T0, listed
 from tests.comparing import assert_same_rows
 
@@ -62,3 +63,23 @@ def test_times_in_other_units_become_sensor_times(headers_of):
     assert errors == [None, "unknown time units", "unknown time units"]
     times = array_files.read_rows(headers, SCHEMA).select("time_s")
     assert_same_rows(times, [(T0 + 1800 * n,) for n in range(ROWS)])
+
+
+def test_packed_values_are_unpacked_and_missing_ones_are_null(headers_of):
+    packing = {"scale_factor": 0.5, "add_offset": 10, "_FillValue": -1, "missing_value": [-2, -3]}
+    packed = file_of(range(5), oxygen=(["obs"], np.array([3, 5, -1, -2, -3], "i2"), packing))
+    values = array_files.read_rows(headers_of(packed), SCHEMA).select("obs", "oxygen")
+    assert_same_rows(values, enumerate([11.5, 12.5, None, None, None]))
+
+
+def test_undeclared_variables_get_columns_and_misfits_stop_only_their_file(headers_of):
+    files = (
+        file_of([0], **{"salinity": (["obs"], [35.0]), "Lamp.hours": (["obs"], [7.0])}),
+        file_of([0], oxygen=(["obs"], [b"high"])),
+        file_of([0], echo=(["obs", "bin", "head"], np.zeros((1, 2, 2)))),
+    )
+    headers, schema = array_files.with_all_variables(headers_of(*files), SCHEMA)
+    errors = [None, "oxygen is string, not double", "echo has several axes"]
+    assert_same_rows(headers.select("file_id", "error"), enumerate(errors))
+    rows = array_files.read_rows(headers, schema)
+    assert_same_rows(rows.select("file_id", "salinity", "lamp_hours"), [(0, 35.0, 7.0)])

@@ -30,6 +30,8 @@ def test_every_command_runs_on_one_workspace(spark, messy_folder, tmp_path, caps
         "catalog": "published/data_catalog",
         "stats": "published/stats_index",
         "audit": "reports/audit",
+        "ingest": "reports/ingest_verdicts",
+        "upkeep --streams a": "reports/store_files",
         "coverage": "published/time_coverage",
         f"resize --target {root}/resized": "resized",
         "purge-report --bucket plots --prefixes qc/": "reports/purge",

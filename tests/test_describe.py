@@ -3,12 +3,16 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from moorline.operators import descriptions
 from moorline.operators.attributes import stored_attributes
 from moorline.plans.append import append_unchecked
 from moorline.plans.describe import current_tables, describe_stores
 from moorline.plans.refresh import rebuild_stores
 from moorline.sources.listings import data_files
+from moorline.sources.store_metadata import store_variables
+from moorline.sources.tables import FleetTables
 from tests import builders as b
 from tests.builders import OTHER_STREAM, SETTINGS, STREAM
 
@@ -63,3 +67,20 @@ def test_a_rebuilt_store_is_described_by_its_files_alone(workspace, tables):
     assert shapes == {"time/.zarray": [3], "beam/.zarray": [3, 2]}
     assert (entries[".zattrs"]["title"], entries[".zattrs"]["Owner"]) == ("New", SETTINGS.owner)
     assert "uuid" not in entries[".zattrs"]
+
+
+def test_consolidating_changes_nothing_in_a_document_but_shapes(spark, sample_folder):
+    stores = FleetTables(spark, sample_folder).stores
+    stated = store_variables(stores, *descriptions.LAYOUT_FIELDS)
+    variables = descriptions.with_true_shapes(stated, stores.withColumn("row_count", F.lit(7)))
+    before = dict(stores.select("table_name", "store_json").collect())
+    after = descriptions.consolidate(stores, descriptions.layout_entries(variables)).collect()
+    assert len(after) > 100
+    for name, document in after:
+        expected = json.loads(before[name])
+        entries = expected["metadata"]
+        for key in (key for key in entries if key.endswith("/.zarray")):
+            dims = entries.get(key.replace(".zarray", ".zattrs"), {}).get("_ARRAY_DIMENSIONS", [])
+            if "time" in dims:
+                entries[key]["shape"][dims.index("time")] = 7
+        assert json.loads(document) == expected

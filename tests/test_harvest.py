@@ -10,7 +10,7 @@ from moorline.plans.harvest import Harvest
 from moorline.sinks.workspace import Workspace
 from tests import builders as b
 from tests.builders import INSTRUMENT, NOW, OTHER_STREAM, SETTINGS, STREAM, at
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, data_files_in
 from tests.failing import dying_after, dying_before
 
 SHEETS = b.sheet(
@@ -186,6 +186,31 @@ def test_a_delivery_can_be_awaited_until_all_its_files_have_landed(fleet, worksp
     assert status_of(workspace).data_check
 
 
+def test_a_closed_delivery_names_its_unlanded_files_and_gets_every_test(fleet, workspace, known):
+    sheets = [SHEETS[0], {**SHEETS[1], "cells": '{"spike": 1}'}]
+    tables = fleet(
+        **{**open_request(known, STREAM), "sheet_rows": sheets},
+        listed_files=[*DELIVERED["listed_files"], b.listed(3, 99)],
+        observations=DELIVERED["observations"],
+    )
+    take_over(workspace, tables)
+    assert run(workspace, tables).run_daily().first().outcome == "APPENDED"
+    unlanded = workspace.spark.read.parquet(workspace.reports.path("daily_harvest_unlanded"))
+    assert_same_rows(unlanded.select("file_id"), [(3,)])
+    spikes = workspace.flags.read().where("calculation = 'spike'").sort("time_s").collect()
+    assert [row.flag for row in spikes] == [2, 1, 1, 2]
+
+
+def test_new_requests_leave_the_logged_files_alone(fleet, workspace, known):
+    today = f"{SETTINGS.requests_root}/{OTHER_STREAM}__20250303T0000__daily"
+    tables = fleet(**known, request_log=[b.request(), {**b.request(), "file_path": today}])
+    take_over(workspace, tables)
+    logged = data_files_in(workspace.requests.path)
+    made = requests.produce_requests(workspace, tables, SETTINGS)
+    assert_same_rows(made.select("table_name", "reused"), [(STREAM, False), (OTHER_STREAM, True)])
+    assert logged < data_files_in(workspace.requests.path)
+
+
 def test_named_streams_need_no_priority(fleet, workspace, known):
     tables = fleet(**{**known, "sheet_rows": []})
     take_over(workspace, tables)

@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 from moorline.plans.intake import import_tables
 from moorline.sources.exports import read_listings
 from moorline.sources.tables import FleetTables
-from tests.array_file_bytes import ROWS, array_file
+from tests.array_file_bytes import ROWS, file_of
 from tests.builders import SETTINGS, STREAM
 
 LISTING = f"20250302T000000000Z-{STREAM}"
@@ -28,7 +28,8 @@ def test_fetched_files_become_tables_under_lasting_ids(spark, workspace, tmp_pat
     ids = dict(read_listings(spark, f"{exports}/listings").select("name", "file_id").collect())
 
     save(exports / f"listings/{LISTING}.xml", catalog("status.txt", "a.nc", "b.nc", "a.nc"))
-    save(exports / f"files/{ids['a.nc']}.nc", array_file())
+    salinity = ["obs"], [35.0] * ROWS
+    save(exports / f"files/{ids['a.nc']}.nc", file_of(range(ROWS), salinity=salinity))
     save(exports / f"files/{ids['b.nc']}.nc", b"<html>")
     save(exports / "configs/one.yaml", b"instrument: I")
     save(live / STREAM / ".zmetadata", b"{}")
@@ -44,6 +45,7 @@ def test_fetched_files_become_tables_under_lasting_ids(spark, workspace, tmp_pat
     }
     assert tables.observations.first()[:3] == (ids["a.nc"], 0, STREAM)
     assert tables.listed_files.dropna(subset="header").first().name == "a.nc"
+    assert tables.with_all_variables().observations.first().salinity == 35
     assert tables.stored_rows.isEmpty()
     undecodable = spark.read.parquet(workspace.reports.path("undecodable_files"))
     assert undecodable.first().file_id == ids["b.nc"]

@@ -13,6 +13,7 @@ from moorline.plans.metadata import OUTPUTS, MetadataHarvest
 from moorline.queries import statements
 from moorline.queries.metadata import metadata_harvest
 from moorline.sinks.workspace import Workspace
+from moorline.sources.tables import FleetTables
 from tests import builders as b
 from tests.builders import INSTRUMENT, OTHER_STREAM, SETTINGS, STREAM
 from tests.comparing import assert_same_rows, data_files_in, documents_in, run_sql
@@ -33,30 +34,61 @@ def test_the_metadata_refresh_writes_what_each_output_should_hold(spark, messy_f
 def test_only_chosen_outputs_are_replaced(fleet, workspace):
     chosen = ["streams_table", "inventory_tables"]
     MetadataHarvest(workspace, fleet(instruments=[b.offer(STREAM, OTHER_STREAM)])).run(chosen)
-    inventories = data_files_in(workspace.published.path("inventory_tables"))
+    inventories = data_files_in(workspace.published.folder("inventory_tables"))
     again = MetadataHarvest(workspace, fleet(instruments=[b.offer(STREAM)]))
     assert_same_rows(again.run(chosen[:1]), [("streams_table", 1)])
-    assert data_files_in(workspace.published.path("inventory_tables")) == inventories
+    assert data_files_in(workspace.published.folder("inventory_tables")) == inventories
     assert_same_rows(report(workspace, "streams_without_definition"), [(STREAM, "probe")])
     with pytest.raises(ValueError):
         again.run(["unknown"])
 
 
 def test_asset_tables_have_a_typed_column_per_heading(spark, fleet, workspace, monkeypatch):
-    monkeypatch.setattr(assets, "MAX_COLUMNS", 4)
+    monkeypatch.setattr(assets, "MOST_HEADINGS", 5)
     rows = b.sheet(
         ("Sites", "A", {"active": "TRUE", "mixed": "FALSE", "wp_page": "TRUE", "Mixed": 1}),
         ("Sites", "B", {"active": None, "mixed": "no", "wp_page": 7, "rare": "x"}),
+        ("Areas", "C", dict.fromkeys("abcdef", 1)),
     )
-    MetadataHarvest(workspace, fleet(sheet_rows=rows)).asset_tables()
+    with pytest.raises(ValueError, match="areas has more than 5"):
+        MetadataHarvest(workspace, fleet(sheet_rows=rows)).asset_tables()
     sites = spark.read.parquet(workspace.published.path("asset_tables/sites"))
-    assert sites.columns[2:] == ["active", "mixed", "wp_page", "other_cells"]
+    assert sites.columns[2:] == ["active", "mixed", "wp_page", "Mixed_2", "rare"]
     assert sites.orderBy("line_id").collect() == [
-        (1, "A", True, (None, False), "TRUE", {"Mixed": ("1", None)}),
-        (2, "B", None, ("no", None), "7", {"rare": ("x", None)}),
+        (1, "A", True, (None, False), "TRUE", "1", None),
+        (2, "B", None, ("no", None), "7", None, "x"),
     ]
 
 
+def test_valid_json_is_readable_however_long_or_repetitive(fleet, workspace):
+    bodies = [{"id": 1, "annotation": "x" * 21_000_000}], '[{"id": 1, "id": 2}]', "[{'id': 3}]"
+    tables = fleet(
+        sheet_rows=b.sheet(*[("site_dictionary", name, {}) for name in "ABC"]),
+        responses=b.answers(*[("annotations", *answer) for answer in zip("ABC", bodies)]),
+    )
+    notes = publish.harvest_annotations(workspace, tables).selectExpr("inline(annotations)")
+    assert_same_rows(notes.selectExpr("id", "length(annotation)"), [(1, 21_000_000), (2, None)])
+
+
+def test_a_catalog_names_the_bucket_that_it_describes(spark, messy_folder, workspace):
+    objects = FleetTables(spark, messy_folder).bucket_objects.replace("live", "staging")
+    tables = FleetTables(spark, messy_folder, replaced={"bucket_objects": objects})
+    entries = publish.publish_data_catalog(workspace, tables, SETTINGS, "staging").collect()
+    assert {row.urlpath.removesuffix(row.name) for row in entries} == {"s3://staging.example/"}
+
+
+def test_availability_of_unchanged_instruments_is_not_opened(fleet, workspace):
+    elsewhere = STREAM.replace("AA00", "BB00")
+    workspace.stores.append(fleet(stored_rows=b.stored([0]) + b.stored([0], elsewhere)).stored_rows)
+    publish.update_availability(workspace)
+    untouched = data_files_in(workspace.availability.folder(elsewhere[:27]))
+    for file in untouched:
+        file.write_text("spoiled on purpose, so that opening it fails its checksum")
+    workspace.stores.append(fleet(stored_rows=b.stored([3600])).stored_rows)
+    publish.update_availability(workspace)
+    assert untouched and untouched < data_files_in(workspace.availability.path)
+
+
 def test_availability_replaces_one_entry_and_keeps_the_others(fleet, workspace):
     first = b.stored([0, 7200]) + b.stored([0], OTHER_STREAM, 5) + b.stored([0], "irregular", 9)
     publish.publish_availability(workspace, fleet(stored_rows=first).stored_rows)
@@ -94,7 +126,7 @@ def test_updating_availability_ends_like_counting_everything(spark, fleet, works
 def test_documents_can_be_served_from_a_folder_each(spark, workspace):
     documents = spark.createDataFrame([("a", 1), ("b", 2)], ["key", "value"])
     workspace.published.save_document_folders("single", documents, "key")
-    assert documents_in(Path(workspace.published.path("single"), "key=b")) == [{"value": 2}]
+    assert documents_in(Path(workspace.published.folder("single"), "key=b")) == [{"value": 2}]
 
 
 def test_an_instrument_that_fails_keeps_its_earlier_annotations(fleet, workspace):
@@ -123,7 +155,7 @@ def test_the_size_index_nests_variables_and_reports_what_it_skips(fleet, workspa
     totals = {"num_instruments": 1, "num_streams": 1, "total_bytes": 16, "size_text": "16.0 bytes"}
     stamps = {"version": __version__, "last_updated": "2025-03-03T00:00:00"}
     assert documents_in(workspace.published.path("fleet_stats")) == [totals]
-    header, instrument = documents_in(workspace.published.path("stats_index"))
+    header, instrument = documents_in(workspace.published.folder("stats_index"))
     assert header == {**stamps, **totals}
     assert instrument["url"] == "https://gear.example/probe"
     assert {v["name"] for v in instrument["streams"][0]["variables"]} == {"time", "pressure"}
@@ -152,7 +184,7 @@ def test_the_stream_catalog_nests_assets_and_reports_missing_ones(fleet, workspa
 def test_a_purge_report_without_patterns_lists_the_whole_bucket_in_order(fleet, workspace):
     objects = [dict(bucket_name=bucket, object_key=key) for bucket, key in ("pb", "pa", "pb", "qc")]
     maintenance.report_purge(workspace, fleet(bucket_objects=objects).bucket_objects, "p")
-    *keys, summary = documents_in(workspace.reports.path("purge"))
+    *keys, summary = documents_in(workspace.reports.folder("purge"))
     assert ([key["object_key"] for key in keys], summary["keys"]) == (["a", "b"], 2)
 
 

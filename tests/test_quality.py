@@ -1,16 +1,23 @@
 """Quality calculations and the flag store."""
 
 import math
+from functools import partial
+from itertools import count
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from moorline.operators.calculations import RANGE_TEST, Calculations, in_pandas
+from moorline.operators.calculations import RANGE_TEST, SPIKE_TEST, Calculations, in_pandas
+from moorline.operators.spectra import standard_tests
 from moorline.plans import flags
 from moorline.queries.quality import instrument_quality_calculations
+from moorline.scratch import materialize
+from moorline.sinks.sharded_table import ShardedTable
 from moorline.sources.sheets import calculation_limits
 from tests.builders import OTHER_STREAM, SETTINGS, STREAM, at, sheet, status, stored
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, data_files_in
+from tests.failing import dying_after
 
 
 def registered(*streams, **limits):
@@ -60,11 +67,71 @@ def test_a_user_can_register_a_calculation_for_one_stream(fleet):
     assert_same_rows(found.select("row_id", "calculation", "flag"), expected)
 
 
-def test_a_pandas_calculation_sees_ordered_blocks(fleet, as_if_large):
-    tables = fleet(stored_rows=stored(range(50, 0, -1)), sheet_rows=registered(STREAM))
-    numbering = Calculations().register("n", in_pandas(lambda block: block.index, block_rows=20))
-    found = numbering.run(tables.stored_rows, calculation_limits(tables.sheet_rows))
-    assert_same_rows(found.select("row_id", "flag"), [(50 - n, n % 20) for n in range(50)])
+@pytest.mark.parametrize("block_rows", [1, 7, 1000])
+def test_a_pandas_spike_test_equals_the_native_one_however_it_is_cut(fleet, block_rows):
+    def spikes(block):
+        value = block["temperature"]
+        height = (value - (value.shift(1) + value.shift(-1)) / 2).abs()
+        return np.select([height.isna(), height > block["spike"]], [2, 4], 1)
+
+    rows = [{**row, "temperature": row["row_id"] ** 2 % 7.0} for row in stored(range(30, 0, -1))]
+    tables = fleet(stored_rows=rows, sheet_rows=registered(STREAM, spike=1.2))
+    in_blocks = in_pandas(spikes, before=1, after=1, block_rows=block_rows)
+    found, expected = (
+        tests.run(tables.stored_rows, calculation_limits(tables.sheet_rows)).drop("measure")
+        for tests in (Calculations().register("spike", in_blocks), SPIKE_TEST)
+    )
+    assert_same_rows(found, expected)
+
+
+def test_nightly_flags_equal_refreshed_ones(fleet, workspace):
+    stream = STREAM.replace("CTDXY", "NUTNR")
+    # The spike is the last usable value for two nights, and the only dark frame comes on the first.
+    nights = [[(1.0, "DRK"), (1.0, "LIT"), (1.0, "LIT"), (9.0, "LIT")], [(None, "LIT")]]
+    nights.append([(1.0, "LIT"), (1.0, "LIT")])
+    tables = fleet(
+        sheet_rows=registered(stream, spike=5),
+        status_log=[status(1, stream, end_date="2030-01-01")],
+    )
+    workspace.load(status_log=tables.status_log)
+    limits = materialize(calculation_limits(tables.sheet_rows))
+    tests, numbers = standard_tests(tables.calibrations), count()
+    run = partial(flags.append_flags, workspace, workspace.stores, limits, SETTINGS, tests)
+    for night in nights:
+        rows = [
+            stored([n], stream, n, temperature=value, frame_type=frame, beam=[float(n)])[0]
+            for (value, frame), n in zip(night, numbers)
+        ]
+        workspace.stores.append(fleet(stored_rows=rows).stored_rows)
+        if night is nights[-1]:
+            with dying_after(ShardedTable, "append"):
+                run()
+        run()
+        afresh = tests.run(workspace.stores.read(), limits)
+        assert_same_rows(workspace.flags.read().select(afresh.columns), afresh)
+    assert workspace.flags.read().where("flag = 4").first().row_id == 3
+    files = data_files_in(f"{workspace.flags.path}/rows")
+    run()
+    assert data_files_in(f"{workspace.flags.path}/rows") == files
+    assert_same_rows(workspace.flags.read().select(afresh.columns), afresh)
+
+
+def test_the_calibration_in_force_scales_spectra_and_sets_limits(spark, fleet):
+    stream = STREAM.replace("CTDXY", "SPKIR")
+    flipping = {"gains": [-1.0] + [1.0] * 4, "offsets": [0.0] * 5}
+    sheets = [(at(10), {}), (at(10), flipping), (None, flipping), (at(30), {"gains": [-1.0]})]
+    sheets.append((at(20), {**flipping, "limits": {"max_negative": 1}}))
+    tables = fleet(
+        stored_rows=stored([9, 10, 20, 30], stream, beam=[1.0] * 5),
+        sheet_rows=registered(stream),
+        calibrations=[
+            {"calibration_id": n, "reference_designator": stream[:27], "valid_from": since, **own}
+            for n, (since, own) in enumerate(sheets)
+        ],
+    )
+    found = instrument_quality_calculations(spark, tables.folder)
+    expected = [(1, 1, 0.0), (2, 3, 0.2), (3, 1, 0.2), (4, 1, 0.0)]
+    assert_same_rows(found.select("row_id", "flag", "measure"), expected)
 
 
 def flags_of(spark, fleet, family, readings):

@@ -63,15 +63,20 @@ def test_scans_do_not_depend_on_where_keys_are_cut(spark, slice_rows):
     assert_same_rows(scanned, _scanned_by_hand(rows))
 
 
+def with_slices(rows, keys, order, size):
+    cuts = ordering._choose_cuts(rows, keys, order, size)
+    return ordering._number_slices(rows, keys, order, cuts)
+
+
 def test_a_key_is_cut_evenly_even_if_its_clock_is_stuck(spark):
     rows = spark.range(200_000).selectExpr("'hot' AS key", "0.0D AS time", "id")
-    sliced = ordering.with_slices(rows, ["key"], ["time", "id"], 4_000)
+    sliced = with_slices(rows, ["key"], ["time", "id"], 4_000)
     assert sliced.groupBy("_slice").count().agg(F.max("count")).first()[0] < 12_000
 
 
 def test_slices_grow_when_the_sample_would(spark, monkeypatch):
     monkeypatch.setattr(ordering, "_MAX_SAMPLES", 400)
-    sliced = ordering.with_slices(spark.range(50_000).withColumn("k", F.lit(1)), ["k"], ["id"], 8)
+    sliced = with_slices(spark.range(50_000).withColumn("k", F.lit(1)), ["k"], ["id"], 8)
     assert 5 < sliced.select("_slice").distinct().count() <= 51
 
 

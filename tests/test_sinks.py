@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from moorline import filesystem
 from moorline.functions.times import sensor_micros
-from moorline.sinks import series_store
+from moorline.sinks import series_store, status_log
 from moorline.sinks.series_store import BatchId
 from moorline.sinks.sharded_table import ShardedTable
-from moorline.sinks.workspace import Workspace
 from tests.builders import NOW, OTHER_STREAM, STREAM, T0, at, status, stored
-from tests.comparing import assert_same_rows, data_files_in
+from tests.comparing import assert_same_rows, data_files_in, documents_in
 from tests.failing import dying_after, dying_before
 
 
@@ -110,13 +109,25 @@ def test_a_micro_batch_is_appended_once(fleet, workspace):
     assert workspace.stores.read().count() == 2
 
 
-def test_a_large_stream_keeps_a_folder_to_itself(spark, fleet, workspace, monkeypatch):
-    monkeypatch.setattr(series_store, "OWN_SHARD_ROWS", 2)
-    both = fleet(stored_rows=stored(range(3)) + stored([0], OTHER_STREAM, 9)).stored_rows
-    workspace.stores.append(both)
-    Workspace(spark, workspace.root).stores.append(both)
-    (own,) = Path(workspace.stores.path, "rows").glob("shard=-*")
-    assert_same_rows(spark.read.parquet(str(own)).groupBy("table_name").count(), [(STREAM, 6)])
+def test_each_stream_has_a_folder_to_itself_whatever_its_name(spark, fleet, workspace):
+    names = [STREAM, "007", "", "../a=b", "é" * 300]
+    workspace.load(stored_rows=fleet(stored_rows=[stored([0], n)[0] for n in names]).stored_rows)
+    for name in names:
+        alone = spark.read.parquet(workspace.stores.location(name))
+        assert_same_rows(alone.select("table_name"), [(name,)])
+    assert workspace.stores.location(STREAM).endswith(f"/stream={STREAM}")
+    assert len(workspace.stores.read(alone).inputFiles()) == 1
+
+
+def test_compacting_leaves_tidy_streams_alone(fleet, workspace):
+    store = workspace.stores
+    store.append(fleet(stored_rows=stored([0]) + stored([0], OTHER_STREAM, 2)).stored_rows)
+    store.append(fleet(stored_rows=stored([1], first_id=3)).stored_rows)
+    tidy = data_files_in(store.location(OTHER_STREAM))
+    store.compact()
+    compacted = data_files_in(f"{store.path}/rows")
+    store.compact()
+    assert tidy < compacted == data_files_in(f"{store.path}/rows") and len(compacted) == 2
 
 
 def test_reading_after_marks_tells_the_scan_a_time(spark, fleet, workspace, capsys):
@@ -139,6 +150,28 @@ def test_a_recorded_status_beats_one_from_a_clock_that_ran_ahead(fleet, workspac
     assert log.read().select("write_id").distinct().count() == 3
 
 
+def test_current_statuses_are_read_without_the_history(fleet, workspace, monkeypatch):
+    monkeypatch.setattr(status_log, "PARTS_PER_SNAPSHOT", 2)
+    log = workspace.statuses
+    log.extend(fleet(status_log=[status(1), status(2, OTHER_STREAM)]).status_log)
+    history = set(log.read().inputFiles())
+    for state in ("pending", "success"):
+        own = log.current().where(F.col("table_name") == STREAM)
+        log.record(own.withColumn("status", F.lit(state)), NOW)
+    assert_same_rows(log.current().select("status"), [("success",), ("unknown",)])
+    assert history.isdisjoint(log.current().inputFiles()) and log.read().count() == 4
+
+
+def test_a_failed_write_leaves_the_earlier_output(spark, workspace, rows):
+    published = workspace.published
+    published.save_documents("notes", rows((1, "a")))
+    with pytest.raises(Exception, match="broken on purpose"):
+        failing = F.raise_error("broken on purpose").cast("string")
+        published.save_documents("notes", rows((2, "b")).withColumn("v", failing))
+    assert documents_in(published.path("notes")) == [{"k": 1, "v": "a"}]
+    assert published.save_documents("notes", rows()).isEmpty()
+
+
 def test_the_newest_version_of_a_record_counts(spark, tmp_path):
     for number in range(12):
         filesystem.VersionedRecord(spark, str(tmp_path)).save({"n": number})

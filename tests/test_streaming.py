@@ -7,8 +7,12 @@ from itertools import count
 import pytest
 
 from moorline.operators import cleaning
+from moorline.operators.calculations import RANGE_TEST, SPIKE_TEST
+from moorline.plans.append import append_files
 from moorline.sinks.series_store import SeriesStore
 from moorline.sinks.sharded_table import ShardedTable
+from moorline.sinks.workspace import WEEK_SECONDS
+from moorline.sources.listings import data_files
 from moorline.sources.schemas import BY_TABLE
 from moorline.sources.sheets import calculation_limits
 from moorline.streaming import progress, readings
@@ -16,7 +20,7 @@ from moorline.streaming.ledger import Ledger
 from moorline.streaming.runner import landing_stream
 from tests import builders as b
 from tests.builders import OTHER_STREAM, STREAM, T0, at, landed
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, data_files_in
 from tests.failing import dying_after
 
 HOUR_0 = 1_740_787_200
@@ -38,8 +42,8 @@ def test_rows_are_appended_or_set_aside_exactly_once(fleet, workspace, land):
     tables = fleet(listed_files=[b.listed(2, 0)], request_log=[b.request("refresh")])
 
     def run(rows):
-        refreshes = tables.listed_files, tables.request_log
-        readings.start_appending(workspace, land(rows), *refreshes).awaitTermination()
+        known = tables.listed_files, tables.request_log, tables.stores
+        readings.start_appending(workspace, land(rows), *known).awaitTermination()
 
     first = landed(1, [60, None], frame_type="LIGHT") + landed(2, [0])
     with dying_after(SeriesStore, "append"):
@@ -51,6 +55,33 @@ def test_rows_are_appended_or_set_aside_exactly_once(fleet, workspace, land):
     assert_same_rows(set_aside, [(1, "MISSING_TIME"), (2, "REFRESH_PAYLOAD")])
 
 
+@pytest.mark.parametrize("order", [1, -1], ids=["nightly first", "continuous first"])
+def test_both_kinds_of_append_store_a_row_once_between_them(fleet, workspace, land, order):
+    rows = landed(1, [0, 1, 2], bin=[1.0], beam=[4.0])
+    known = {"listed_files": [b.listed(1, 0)], "stores": [b.store(axis=[0.0, 1.0])]}
+
+    def nightly(rows):
+        tables = fleet(observations=rows, **known)
+        append_files(workspace, tables.observations, data_files(tables.listed_files), tables.stores)
+
+    def continuous(rows):
+        tables = fleet(**known)
+        given = tables.listed_files, tables.request_log, tables.stores
+        readings.start_appending(workspace, land(rows), *given).awaitTermination()
+
+    first, second = [nightly, continuous][::order]
+    first(rows[:2])
+    second(rows)
+    stored = workspace.stores.read().select("obs", "beam")
+    assert_same_rows(stored, [(obs, [None, 4.0]) for obs in range(3)])
+
+
+def test_a_calculation_that_needs_neighbours_is_refused(fleet, workspace, land):
+    marks = calculation_limits(fleet().sheet_rows), fleet().status_log
+    with pytest.raises(ValueError, match="spike"):
+        readings.start_flagging(workspace, land([]), *marks, RANGE_TEST + SPIKE_TEST)
+
+
 def test_no_flag_is_written_twice(fleet, workspace, land):
     tables = fleet(
         sheet_rows=b.sheet(("calculations", STREAM, {"high": 1})),
@@ -110,6 +141,15 @@ def test_alerts_reach_back_any_number_of_weeks(workspace, land):
     assert_same_rows(alerts.select("time_s", "files"), [(T0 + s, 2) for s in weekly[1:]])
 
 
+def test_a_batch_opens_only_the_weeks_that_it_touches(workspace, land):
+    weekly = [-week * WEEK_SECONDS for week in range(21)]
+    readings.start_duplicate_alerts(workspace, land(landed(1, weekly))).awaitTermination()
+    for file in data_files_in(workspace.sightings.folder(str(int(T0 // WEEK_SECONDS)))):
+        file.write_bytes(b"spoiled on purpose, so that opening it fails")
+    readings.start_duplicate_alerts(workspace, land(landed(2, weekly[1:]))).awaitTermination()
+    assert readings.duplicate_alerts_table(workspace).read().count() == 20
+
+
 def test_an_older_status_never_replaces_a_newer_one(workspace, land):
     newer = b.status(1, status="success", last_updated=at(100))
     for writes in ([newer], [b.status(2, status="failed"), b.status(3, OTHER_STREAM)], [newer]):
