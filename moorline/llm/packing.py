@@ -13,10 +13,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from moorline.llm.batches import offsets_of, owners_of
-from moorline.llm.tables import settle, spare_name
+from moorline.llm.tables import columns_of, settle
 from moorline.scratch import ship_package
 
 Packing = list[list[int]]
@@ -35,42 +34,40 @@ def pack(
     is null, not positive or above ``capacity`` gets two nulls. An empty table stays empty.
     """
     ship_package(pieces.sparkSession)
-    pieces = pieces.drop("sequence_id", "offset")
-    serial = spare_name(pieces, "serial")
-    numbered = settle(pieces.withColumn(serial, F.monotonically_increasing_id()))
+    piece = F.struct(*columns_of(pieces.drop("sequence_id", "offset"))).alias("piece")
+    serial = F.monotonically_increasing_id().alias("serial")
+    numbered = settle(pieces.select(piece, F.col("length").cast("long").alias("length"), serial))
     shards = max(1, -(-numbered.count() // shard_pieces))
 
-    def place(key: tuple[pa.Scalar, ...], shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([("length", "ascending"), (serial, "ascending")])
+    def place(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("length", "ascending"), ("serial", "ascending")])
         packing = complete_bins(shard["length"].to_pylist(), capacity, steps_per_piece * len(shard))
         counts, lengths = [len(filling) for filling in packing], np.concatenate(packing)
         sequences, starts = owners_of(counts), offsets_of(lengths)[:-1]
         offsets = starts - starts[offsets_of(counts)[sequences]]
         slots = np.argsort(lengths, kind="stable")
-        return (
-            shard.drop_columns(serial)
-            .append_column("sequence_id", pa.array(sequences[slots] * shards + key[0].as_py()))
-            .append_column("offset", pa.array(offsets[slots]))
-        )
+        ids = sequences[slots] * shards + shard["shard"][0].as_py()
+        return pa.table({"piece": shard["piece"], "sequence_id": ids, "offset": offsets[slots]})
 
     fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
-    carried = numbered.drop(serial).schema.fields
-    schema = StructType([*carried, *StructType.fromDDL("sequence_id long, offset long")])
-    shard = F.pmod(F.xxhash64(serial), F.lit(shards)).alias(spare_name(numbered, "shard"))
-    placed = numbered.where(fits).groupBy(shard).applyInArrow(place, schema)
-    return placed.unionByName(numbered.where(~fits).drop(serial), allowMissingColumns=True)
+    nowhere = {name: F.lit(None).cast("long") for name in ("sequence_id", "offset")}
+    misfits = numbered.where(~fits).select("piece").withColumns(nowhere)
+    dealt = numbered.where(fits).withColumn("shard", F.pmod(F.xxhash64("serial"), F.lit(shards)))
+    placed = dealt.groupBy("shard").applyInArrow(place, misfits.schema)
+    return placed.union(misfits).select("piece.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:
     """Per ``sequence_id`` its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     pieces = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("pieces")
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
     return (
         packed.where("sequence_id IS NOT NULL")
         .groupBy("sequence_id")
         .agg(pieces)
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.offset").alias("offsets"),
         )
@@ -119,7 +116,7 @@ def complete_bins(lengths: Sequence[int], capacity: int, steps: int) -> Packing:
 
     branches = [stock.fillings(spare())]
     while branches and len(best) > floor:
-        filling = next(branches[-1], None) if stock.present else None
+        filling = next(branches[-1], None)
         if filling:
             filled.append(filling)
             waste += capacity - sum(filling)
@@ -149,7 +146,9 @@ class _Stock:
         self.present = sum(1 << length for length in self.counts)
 
     def fillings(self, spare: int) -> Iterator[list[int]]:
-        """The undominated bins around the longest piece that waste ``spare`` at most, best first."""
+        """Undominated bins around the longest piece that waste ``spare`` at most, best first."""
+        if not self.present:
+            return
         longest = self.present.bit_length() - 1
         room = self.capacity - longest
         self._add(longest, -1)
