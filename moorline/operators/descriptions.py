@@ -69,8 +69,8 @@ def _updated_entry(key: Column, old: Column, new: Column) -> Column:
 
     def member(name: Column, before: Column, after: Column) -> Column:
         differs = ~json_values.attribute(before).eqNullSafe(json_values.attribute(after))
-        may_change = (name == "shape") | ~key.endswith(LAYOUT_SUFFIX)
-        return F.coalesce(F.when(may_change & differs & ~F.is_variant_null(after), after), before)
+        changes = F.when(key.endswith(LAYOUT_SUFFIX), name == "shape").otherwise(differs)
+        return F.coalesce(F.when(changes & ~F.is_variant_null(after), after), before)
 
     members = F.map_zip_with(json_values.members(old), json_values.members(new), member)
     merged = F.to_variant_object(F.map_filter(members, lambda _, value: value.isNotNull()))
