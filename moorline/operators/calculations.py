@@ -10,6 +10,7 @@ A plain function must judge each reading by itself. One that looks at other read
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +22,7 @@ from moorline.functions.columns import first_case, floor_div
 from moorline.functions.times import has_valid_time
 from moorline.operators.lookups import join_lookup
 from moorline.operators.ordering import along, following, position, previous, series_order
-from moorline.session import union_all
+from moorline.session import run_together, union_all
 
 Flagging = Callable[[DataFrame], DataFrame]
 
@@ -109,20 +110,21 @@ class Calculations:
         """Like ``run``, for readings with a valid time that already carry their limits."""
         if not self._registered:
             raise ValueError("no calculation is registered")
-        results = []
-        for entry in self._registered:
+
+        def flags_of(entry: _Registration) -> DataFrame:
             flagged = entry.calculation.flag(rows.where(entry.applies()))
             measure = F.col("measure") if "measure" in flagged.columns else F.lit(None)
-            results.append(
-                flagged.select(
-                    "table_name",
-                    *series_order(rows),
-                    F.lit(entry.name).alias("calculation"),
-                    F.col("flag").cast("int"),
-                    measure.cast("double").alias("measure"),
-                )
+            return flagged.select(
+                "table_name",
+                *series_order(rows),
+                F.lit(entry.name).alias("calculation"),
+                F.col("flag").cast("int"),
+                measure.cast("double").alias("measure"),
             )
-        return union_all(results)
+
+        # A calculation may run jobs of its own while it is built, as ``along`` does.
+        steps = [partial(flags_of, entry) for entry in self._registered]
+        return union_all(run_together(rows.sparkSession, *steps))
 
     def tails(self, rows: DataFrame) -> DataFrame:
         """Per ``calculation``, the last readings that it will need again when a series goes on.

@@ -136,11 +136,14 @@ class _FlagRun:
     calculations: Calculations
 
     def append(self, streams: DataFrame) -> None:
-        final, notes = self._derive(streams, self.store.provisional(streams))
+        # A night's rows lie in many small files, which each calculation would open again.
+        rows = self._rows(streams)
+        rows = materialize(rows) if self.calculations.needing_neighbours() else rows
+        final, notes = self._derive(streams, rows, self.store.provisional(streams))
         self.store.append(final, notes=notes)
 
     def replace(self, streams: DataFrame, settings: Settings) -> None:
-        final, notes = self._derive(streams, self.store.provisional().limit(0))
+        final, notes = self._derive(streams, self._rows(streams), self.store.provisional().limit(0))
         rebuilt = streams.select("table_name", timestamp_literal(settings.now).alias("rebuilt_at"))
         self.store.replace(final, rebuilt, notes=notes)
 
@@ -153,12 +156,14 @@ class _FlagRun:
             return self.series.read_after(marks, *self.limit_columns)
         return rows_after(self.series, marks, *self.limit_columns)
 
-    def _derive(self, streams: DataFrame, waiting: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    def _derive(
+        self, streams: DataFrame, rows: DataFrame, waiting: DataFrame
+    ) -> tuple[DataFrame, dict[str, int]]:
         """The flags that become final, and the notes that put the streams' new frontier in force.
 
         ``waiting`` are their provisional flags so far.
         """
-        calculations, rows = self.calculations, self._rows(streams)
+        calculations = self.calculations
         if not (calculations.needing_neighbours() or self.store.has_frontier()):
             return calculations.run_on(rows), {}
 

@@ -10,7 +10,7 @@ from moorline import filesystem
 from moorline.session import no_rows
 
 FORMAT_OPTIONS = {
-    "parquet": {"compression": "zstd"},
+    "parquet": {"compression": "zstd", "parquet.page.verify-checksum.enabled": "true"},
     "json": {
         "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
         "ignoreNullFields": "false",

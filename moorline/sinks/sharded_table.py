@@ -26,6 +26,12 @@ SMALL_FILE_BYTES = 4 * 1024**2
 _SEALED = "_sealed.json"
 _PUBLISHED = "_published.json"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# On a local disk Hadoop puts a checksum file beside each file, which doubles the time that small
+# ones take. Parquet has checksums of its own.
+_WITHOUT_SIDE_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 _FILE = "_file string, _file_bytes bigint"
 
 
@@ -259,4 +265,6 @@ class ShardedTable:
     def _writer(self, rows: DataFrame, sizing: FileSizing) -> DataFrameWriter:
         file_format = self.widen(rows.schema).file_format
         writer = self._arranged(rows, sizing).write.partitionBy(self._key).format(file_format)
+        if file_format == "parquet":
+            writer = writer.options(**_WITHOUT_SIDE_FILES)
         return writer.options(**FORMAT_OPTIONS[file_format], maxRecordsPerFile=sizing.rows_per_file)
