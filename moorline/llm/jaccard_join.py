@@ -7,6 +7,10 @@ their members, and only the pairs that pass are expanded and verified.
 Near copies would still make a row for every pair. So groups travel in bundles of bounded size,
 Spark pairs up the bundles whose prefixes meet, and a task works through one pair of bundles as
 matrices. It reports a spanning forest and a count of links per set, never the pairs.
+
+A crowd of near copies would make many pairs of bundles too. Its members are therefore first held
+against the crowd's centre. By the triangle inequality all that lie close to it link with each
+other, so their links are only counted.
 """
 
 from dataclasses import dataclass
@@ -17,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moorline.functions.columns import is_true
 from moorline.llm.batches import Batches, flat, lengths_of, offsets_of, owners_of
 from moorline.llm.shingles import HASH_BITS, ranked_sets
 from moorline.llm.tables import columns_of, connected_components, one_row_per_document, settle
@@ -53,12 +58,14 @@ def similarity_classes(
         .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
     )
     linkable = ranked.where(F.size("shared") > 0).dropDuplicates(["digest"]).join(sets, "digest")
-    bundles = settle(_bundles(linkable, percent, bundle_sets))
+    anchored = settle(_with_cliques(settle(_anchored(linkable, percent, bundle_sets)), percent))
+    bundles = settle(_bundles(anchored))
     links = settle(
         _bundle_pairs(bundles, percent)
-        .join(bundles.toDF("left", "left_groups"), "left")
-        .join(bundles.toDF("right", "right_groups"), "right")
+        .join(bundles.selectExpr("bundle AS left", "groups AS left_groups"), "left")
+        .join(bundles.selectExpr("bundle AS right", "groups AS right_groups"), "right")
         .mapInArrow(partial(_join_bundles, percent=percent), "set_id long, root long, links long")
+        .union(_clique_links(anchored))
     )
     components = connected_components(links.select("set_id", "root")).toDF("set_id", "component")
     link_counts = links.groupBy("set_id").agg(F.sum("links").alias("links"))
@@ -85,12 +92,12 @@ def _prefix_length(numerator: int, denominator: int) -> Column:
     return (F.size("shared") - overlap + 1).cast("int")
 
 
-def _bundles(sets: DataFrame, percent: int, bundle_sets: int) -> DataFrame:
-    """``bundle`` and its ``groups``. Any bundling is right; this one keeps near copies together.
+def _anchored(sets: DataFrame, percent: int, bundle_sets: int) -> DataFrame:
+    """Add each set's ``prefix``, its ``anchor``, and the share of a bundle that is its ``load``.
 
     A partner that is no smaller must overlap a set by more, so it meets the set within a shorter
-    part of the prefix, the ``indexed`` one. A set's anchor is the first shingle of the most
-    frequent class in its prefix, which edits seldom change. A crowded anchor gets many bundles.
+    part of the prefix, the ``indexed`` one. The anchor is the first shingle of the most frequent
+    class in the prefix, which edits seldom change.
     """
     prefixed = sets.withColumns(
         {
@@ -101,27 +108,76 @@ def _bundles(sets: DataFrame, percent: int, bundle_sets: int) -> DataFrame:
     last_class = F.shiftleft(F.shiftright(F.element_at("prefix", -1), HASH_BITS), HASH_BITS)
     anchor = F.array_min(F.filter("prefix", lambda shingle: shingle >= last_class))
     load = F.greatest(F.size("shared") / _BUNDLE_SHINGLES, F.lit(1 / bundle_sets))
-    anchored = settle(prefixed.withColumns({"anchor": anchor, "load": load}).drop("digest"))
-    parts = anchored.groupBy("anchor").agg(F.ceil(F.sum("load")).alias("parts")).where("parts > 1")
-    bundle = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), "parts"))
+    return prefixed.withColumns({"anchor": anchor, "load": load}).drop("digest")
+
+
+def _with_cliques(sets: DataFrame, percent: int) -> DataFrame:
+    """Mark the sets that are ``in_clique``: sure to link with all others so marked at their anchor.
+
+    A crowd is an anchor with more sets than a bundle holds, and its centre is the shingles that
+    most of them have. Sets anchored anywhere in a centre join that crowd. Two sets link if they
+    differ in at most (1 - t) / (1 + t) of both their sizes, and so they do if each differs from the
+    centre in at most that share of its own.
+    """
+    totals = F.sum("load").alias("load"), F.count("*").alias("sets")
+    anchors = settle(sets.groupBy("anchor").agg(*totals))
+    crowds = anchors.where("load > 1").drop("load")
+    centres = settle(
+        sets.join(crowds, "anchor")
+        .select("anchor", "sets", F.explode("shared").alias("shingle"))
+        .groupBy("anchor", "sets", "shingle")
+        .count()
+        .where("2 * count > sets")
+        .groupBy(F.col("anchor").alias("crowd"), "sets")
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+    nearest = settle(
+        centres.select("crowd", "sets", F.explode("centre").alias("anchor"))
+        .join(anchors, "anchor", "left_semi")
+        .groupBy("anchor")
+        .agg(F.max_by("crowd", F.struct("sets", "crowd")).alias("crowd"))
+        .join(centres.drop("sets"), "crowd")
+    )
+    size = F.col("n_shingles")
+    differing = size + F.array_size("centre") - 2 * F.size(F.array_intersect("shared", "centre"))
+    return (
+        sets.join(nearest, "anchor", "left")
+        .withColumn("in_clique", is_true((100 + percent) * differing <= (100 - percent) * size))
+        .withColumn("anchor", F.coalesce("crowd", "anchor"))
+        .drop("crowd", "centre")
+    )
+
+
+def _clique_links(sets: DataFrame) -> DataFrame:
+    members = sets.where("in_clique").select("anchor", "set_id", "copies")
+    totals = F.min("set_id").alias("root"), F.sum("copies").alias("documents")
+    cliques = settle(members.groupBy("anchor").agg(*totals))
+    return members.join(cliques, "anchor").selectExpr("set_id", "root", "documents - copies")
+
+
+def _bundles(sets: DataFrame) -> DataFrame:
+    """Each ``bundle`` with its ``groups``, and its ``party``: its clique, or else just itself."""
+    key = ["anchor", "in_clique"]
+    parts = sets.groupBy(*key).agg(F.ceil(F.sum("load")).alias("parts")).where("parts > 1")
     return (
-        anchored.join(settle(parts), "anchor", "left")
-        .withColumn("bundle", bundle)
+        sets.join(settle(parts), key, "left")
+        .withColumn("bundle", F.xxhash64(*key, F.pmod(F.xxhash64("set_id"), "parts")))
+        .withColumn("party", F.expr("if(in_clique, xxhash64(anchor), bundle)"))
         .repartition("bundle")
-        .groupBy("bundle", "n_shingles", "prefix", "indexed")
+        .groupBy("bundle", "party", "n_shingles", "prefix", "indexed")
         .agg(F.collect_list(F.struct("set_id", "copies", "shared")).alias("members"))
-        .groupBy("bundle")
+        .groupBy("bundle", "party")
         .agg(F.collect_list(F.struct("n_shingles", "prefix", "indexed", "members")).alias("groups"))
     )
 
 
 def _bundle_pairs(bundles: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``left <= right`` of bundles in which some groups may pass the filters."""
+    """Each pair of a ``left`` and a ``right`` bundle in which groups may pass the filters, once."""
     fields = [F.col(f"groups.{name}").alias(name) for name in ("n_shingles", "prefix", "indexed")]
     postings = (
-        bundles.select("bundle", F.inline(F.arrays_zip(*fields)))
-        .select("bundle", "n_shingles", "indexed", F.posexplode("prefix").alias("place", "shingle"))
-        .groupBy("shingle", "bundle")
+        bundles.select("party", F.inline(F.arrays_zip(*fields)))
+        .select("party", "n_shingles", "indexed", F.posexplode("prefix").alias("place", "shingle"))
+        .groupBy("shingle", "party")
         .agg(
             F.min("n_shingles").alias("smallest"),
             F.max("n_shingles").alias("largest"),
@@ -129,19 +185,22 @@ def _bundle_pairs(bundles: DataFrame, percent: int) -> DataFrame:
         )
     )
     may_link = F.expr(
-        f"""a.shingle = b.shingle AND a.bundle != b.bundle
+        f"""a.shingle = b.shingle AND a.party != b.party
         AND a.smallest <= b.largest AND 100 * a.largest >= {percent} * b.smallest"""
     )
     across = (
         postings.where("indexed")
         .alias("a")
         .join(postings.alias("b"), may_link)
-        .select(F.least("a.bundle", "b.bundle"), F.greatest("a.bundle", "b.bundle"))
+        .selectExpr("least(a.party, b.party) AS one", "greatest(a.party, b.party) AS other")
         .distinct()
+        .join(bundles.selectExpr("party AS one", "bundle AS left"), "one")
+        .join(bundles.selectExpr("party AS other", "bundle AS right"), "other")
+        .select("left", "right")
     )
     several = (F.size("groups") > 1) | (F.size(F.col("groups")[0]["members"]) > 1)
-    within = bundles.where(several).select("bundle", F.col("bundle").alias("same"))
-    return settle(across.union(within).toDF("left", "right"))
+    within = bundles.where("party = bundle").where(several).select("bundle", "bundle")
+    return settle(across.union(within))
 
 
 @dataclass(frozen=True)

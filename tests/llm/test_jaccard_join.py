@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from moorline.llm import jaccard_join
 from moorline.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from moorline.llm.words import WORD
 from tests.comparing import assert_same_rows
@@ -58,6 +59,18 @@ def test_classes_and_links_equal_those_of_all_pairs(documents, width, percent, b
     assert_same_rows(found, classes_by_brute_force(texts, width, percent))
 
 
+def test_a_crowd_of_near_copies_is_linked_without_pairing_it_up(spark, monkeypatch):
+    pairs, find_pairs = [], jaccard_join._bundle_pairs
+    monkeypatch.setattr(
+        jaccard_join, "_bundle_pairs", lambda *given: pairs.append(find_pairs(*given)) or pairs[0]
+    )
+    edited = "transform(sequence(0, 199), n -> if(n = id % 200, -1 - id, n))"
+    docs = spark.range(5_000).selectExpr("id AS doc_id", f"concat_ws(' ', {edited}) AS text")
+    found = similarity_classes(docs).groupBy("component_id", "n_links").count()
+    assert_same_rows(found, [(0, 4_999, 5_000)])
+    assert pairs[0].isEmpty()
+
+
 def test_one_row_of_each_class_stays_although_tasks_are_lost(documents):
     texts = [prose(1), prose(1), prose(1) + " more", prose(2), None, None, prose(3)]
     docs = with_clashes(documents(texts, [4, 4, 9, 5, 6, 7, None])).drop("with.dot")
