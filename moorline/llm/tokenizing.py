@@ -2,7 +2,9 @@
 
 import json
 import os
+import re
 from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -10,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from moorline.llm.batches import Batches, as_lists, flat, map_texts, offsets_of, owners_of
 from moorline.llm.words import distinct_parts, utf8
@@ -18,7 +21,14 @@ ID_TYPE = np.dtype("<u4")
 _DEFAULT_FILE = "byte_bpe_50k.json"
 _BATCH_BYTES = 4 << 20
 _REMEMBERED_BYTES = 128 << 20
-_BYTES_PER_ENTRY = 150
+_BYTES_PER_ENTRY = 120
+_PARTS_PER_TEXT = 200
+# Every white space character beyond ASCII, by its last two bytes in UTF-8.
+_WIDE_SPACES = [
+    int.from_bytes(chr(point).encode()[-2:], "big")
+    for point in range(0x80, 0x3001)
+    if chr(point).isspace()
+]
 
 
 def token_pieces(
@@ -80,38 +90,56 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_words = _splits_before_spaces(json.loads(definition))
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._known: dict[bytes, bytes] = {}
         self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after another, and how many each text has."""
+        if not self._by_words:
+            return self._ask(texts.to_pylist())
         content, borders = utf8(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        if self._by_words:
-            is_cut[_word_ends(content)] = True
+        is_cut = _is_word_end(content)
         is_cut[borders] = True
         cuts = np.flatnonzero(is_cut)
         parts, codes = distinct_parts(content, cuts)
-        encoded = self._ids_of(parts)
+        encoded = self._remembered(parts)
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
         ids = flat(as_lists(np.frombuffer(b"".join(encoded), ID_TYPE), lengths).take(codes))
         return ids, np.diff(offsets_of(lengths[codes])[np.searchsorted(cuts, borders)])
 
-    def _ids_of(self, parts: list[bytes]) -> list[bytes]:
-        if self._known_bytes > _REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
+    def _remembered(self, parts: list[bytes]) -> list[bytes]:
         encoded = list(map(self._known.get, parts))
-        for place in [place for place, ids in enumerate(encoded) if ids is None]:
-            part = parts[place]
-            ids = self._tokenizer.encode(part.decode(), add_special_tokens=False).ids
-            encoded[place] = self._known[part] = np.array(ids, ID_TYPE).tobytes()
-            self._known_bytes += _BYTES_PER_ENTRY + len(part) + len(encoded[place])
-        return encoded
+        new = [part for part, ids in zip(parts, encoded) if ids is None]
+        learned = self._ask_together(new)
+        if self._known_bytes < _REMEMBERED_BYTES:
+            self._known.update(zip(new, learned))
+            self._known_bytes += _BYTES_PER_ENTRY * len(new) + sum(map(len, new + learned))
+        answers = iter(learned)
+        return [ids or next(answers) for ids in encoded]
+
+    def _ask_together(self, parts: list[bytes]) -> list[bytes]:
+        """Join the parts into a few texts, and divide the ids among them again by their bytes."""
+        joined, borders = b"".join(parts), offsets_of(list(map(len, parts)))
+        is_cut = ~_is_word_end(np.frombuffer(joined, np.uint8))[borders]
+        is_cut[::_PARTS_PER_TEXT] = True
+        ids, _ = self._ask([joined[start:end].decode() for start, end in pairwise(borders[is_cut])])
+        places = np.searchsorted(offsets_of(self._token_bytes[ids]), borders) * ID_TYPE.itemsize
+        content = ids.tobytes()
+        return [content[start:end] for start, end in pairwise(places.tolist())]
+
+    def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in encodings), ID_TYPE)
+        return ids, np.array(list(map(len, encodings)), np.int64)
 
 
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
-    """One encoder per Python worker, so that what it remembers serves later tasks too."""
+    """One single-threaded encoder per Python worker, whose memory serves later tasks too."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
@@ -122,24 +150,21 @@ def _splits_before_spaces(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not definition.get("normalizer")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+        and not definition["model"].get("end_of_word_suffix")
+        and not definition["model"].get("continuing_subword_prefix")
+        and set(ByteLevel.alphabet()).issubset(dict(definition["model"]["vocab"]))
+        and all(
+            re.fullmatch("[!-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"])
             for token in definition.get("added_tokens", [])
         )
     )
 
 
-# Every white space character beyond ASCII, by its last two bytes in UTF-8.
-_WIDE_SPACES = [
-    int.from_bytes(chr(point).encode()[-2:], "big")
-    for point in range(0x80, 0x3001)
-    if chr(point).isspace()
-]
-
-
-def _word_ends(content: np.ndarray) -> np.ndarray:
-    """The places of spaces and line feeds that surely follow a character that isn't white space."""
+def _is_word_end(content: np.ndarray) -> np.ndarray:
+    """For each place up to the end, whether a space or line feed follows a visible character."""
     places = np.flatnonzero((content[2:] == 0x20) | (content[2:] == 0x0A)) + 2
     last = content[places - 1]
     last_two = content[places - 2].astype(np.uint16) << 8 | last
-    return places[(last > 0x20) & ~np.isin(last_two, _WIDE_SPACES)]
+    is_end = np.zeros(len(content) + 1, bool)
+    is_end[places] = (last > 0x20) & ~np.isin(last_two, _WIDE_SPACES)
+    return is_end
