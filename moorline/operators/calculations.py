@@ -11,6 +11,7 @@ A plain function must judge each reading by itself. One that looks at other read
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import compress
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -94,6 +95,12 @@ class Calculations:
         alone = tuple(entry for entry in self._registered if not entry.calculation.reach)
         return replace(self, _registered=alone)
 
+    def applying_to(self, streams: DataFrame) -> "Calculations":
+        """The first calculation, and those others that any of the given streams would get."""
+        first, *others = self._registered
+        used = streams.agg(*[F.max(entry.applies()) for entry in others]).first() if others else ()
+        return Calculations((first, *compress(others, used)))
+
     def context(self) -> Column:
         """Which neighbours the calculations of a stream need, as text; empty if none."""
         needs = [

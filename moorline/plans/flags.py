@@ -82,12 +82,15 @@ def append_flags(
             }
         )
     )
-    run = _FlagRun(store, series, limits.drop("table_name").columns, calculations)
     starts_over = ~has_mark & F.col("flagged").isNotNull()
-    if not due.where(starts_over).isEmpty():
-        run.replace(due.where(starts_over), settings)
-    run.append(due.where(~starts_over))
-    _record_marks(workspace, due, settings, only_forward=True)
+    streams, restarts = due.agg(F.count("*"), F.count_if(starts_over)).first()
+    if streams:
+        tests = calculations.applying_to(due)
+        run = _FlagRun(store, series, limits.drop("table_name").columns, tests)
+        if restarts:
+            run.replace(due.where(starts_over), settings)
+        run.append(due.where(~starts_over))
+        _record_marks(workspace, due, settings, only_forward=True)
     return due.select("table_name", "mark_micros")
 
 
@@ -100,7 +103,10 @@ def refresh_flags(
 ) -> None:
     """Flag the whole series of each stream in ``limits``, in place of all its earlier flags."""
     unmarked = materialize(limits).withColumns(dict.fromkeys(_MARKS, F.lit(None).cast("bigint")))
-    run = _FlagRun(workspace.flags, series, limits.drop("table_name").columns, calculations)
+    if unmarked.isEmpty():
+        return
+    tests = calculations.applying_to(unmarked)
+    run = _FlagRun(workspace.flags, series, limits.drop("table_name").columns, tests)
     run.replace(unmarked, settings)
     _record_marks(workspace, unmarked, settings, only_forward=False)
 
