@@ -43,6 +43,8 @@ def _cut(batches: Batches, column: str, batch_bytes: int) -> Batches:
         starts, lengths = runs(ends // batch_bytes)
         for start, length in zip(starts, lengths):
             yield batch.slice(start, length)
+        # Arrow would keep what it has freed, in a worker that goes on to serve other stages.
+        pa.default_memory_pool().release_unused()
 
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

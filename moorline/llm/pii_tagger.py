@@ -110,7 +110,7 @@ class _Nodes:
         return places - np.searchsorted(np.flatnonzero(self._content & 0xC0 == 0x80), places)
 
 
-@lru_cache(maxsize=1 << 19)
+@lru_cache(maxsize=1 << 16)
 def _describe(token: bytes) -> bytes:
     """Three 64-bit numbers: hashes of the bare word and of its shape, and whether it is a node."""
     text = token.decode()

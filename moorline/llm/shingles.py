@@ -34,7 +34,7 @@ from moorline.llm.words import chain, split_words
 
 HASH_BITS = 56
 _HASH_MASK = (1 << HASH_BITS) - 1
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 4 << 20
 _BLOCK_DOCUMENTS = np.iinfo(np.int16).max
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 _BUCKETS_PER_PARTITION = 8

@@ -19,8 +19,7 @@ from moorline.llm.words import distinct_parts, utf8
 
 ID_TYPE = np.dtype("<u4")
 _DEFAULT_FILE = "byte_bpe_50k.json"
-_BATCH_BYTES = 4 << 20
-_REMEMBERED_BYTES = 128 << 20
+_REMEMBERED_BYTES = 32 << 20
 _BYTES_PER_ENTRY = 120
 _PARTS_PER_TEXT = 200
 # Every white space character beyond ASCII, by its last two bytes in UTF-8.
@@ -56,7 +55,7 @@ def token_pieces(
 
     schema = "doc_id long, piece int, start long, length long, ids binary"
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return map_texts(texts, pieces, schema, batch_bytes=_BATCH_BYTES)
+    return map_texts(texts, pieces, schema)
 
 
 def _cut(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
