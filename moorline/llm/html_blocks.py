@@ -18,8 +18,8 @@ _INLINE = frozenset(
     rt ruby s samp small span strike strong sub sup time tt u var wbr""".split()
 )
 _RUNNING_TEXT = HEADINGS | frozenset(
-    """blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody td tfoot th
-    thead tr ul""".split()
+    """blockquote caption dd dl dt figcaption figure hgroup li ol p pre table tbody tfoot thead tr
+    ul""".split()
 )
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSES = {
@@ -46,7 +46,8 @@ _MARKUP = re.compile(
 )
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}\b|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_LAYOUT_CLASS = re.compile(r"\b(?:has|no|with|without)[-_]\S*")
+# Classes that tell of a layout or a topic, and not what the element is.
+_LAYOUT_CLASS = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 
 
 @dataclass(eq=False)
@@ -88,7 +89,7 @@ class Block(NamedTuple):
 
 class _Element(NamedTuple):
     tag: str
-    classes: str
+    label: str
     furniture: bool
     header: bool
     unseen: bool
@@ -102,12 +103,12 @@ class _Open(NamedTuple):
 
 
 @lru_cache(maxsize=4096)
-def _element(tag: str, names: str, classes: str, hidden: bool) -> _Element:
+def _element(tag: str, names: str, label: str, hidden: bool) -> _Element:
     words = set(re.findall("[a-z]+", _LAYOUT_CLASS.sub("", names)))
     furniture = tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
     header = tag == "header" or "header" in words and words.isdisjoint(("article", "entry", "post"))
     unseen = hidden or tag in _UNSEEN or (furniture and tag in _INLINE)
-    return _Element(tag, re.sub("[0-9]+", "", classes), furniture, header, unseen)
+    return _Element(tag, label, furniture, header, unseen)
 
 
 def _describe(tag: str, attribute_text: str) -> _Element:
@@ -116,7 +117,7 @@ def _describe(tag: str, attribute_text: str) -> _Element:
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text.lower())}
     names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return _element(tag, names, values.get("class", ""), hidden)
+    return _element(tag, names, names if tag in ("div", "td") else values.get("class", ""), hidden)
 
 
 def text_blocks(page: str) -> list[Block]:

@@ -19,10 +19,10 @@ _PUNCTUATION = re.compile("[.,;:!?、。，；：！？،؟।]")
 # What is left of a score outside the element that a page marks as its main one.
 _OUTSIDE_MAIN = 0.1
 # What a container's score counts for in the containers directly around and inside it.
-_ONE_STEP_AWAY = 0.5
+_ONE_STEP_AWAY = 0.8
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.35) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Per row ``page_id``, ``url``, the ``text`` of ``main_text`` and its ``n_chars``.
 
     Pages are independent, so nothing is shuffled. A null or empty ``html`` gives an empty text, and
@@ -40,7 +40,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.35) -> DataFrame:
     return extracted.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def main_text(page: str, threshold: float = 0.35) -> str:
+def main_text(page: str, threshold: float = 0.7) -> str:
     """The blocks whose path scores at least ``threshold`` times the best, joined by spaces.
 
     Paths that tie are kept together. Text that the page itself marks as a menu, header, footer,
@@ -73,7 +73,8 @@ def _smooth(
     """Lift each path towards the best path near it, so that headings and lists join their prose.
 
     Paths of one container lift each other fully. A container lifts those directly inside it, and
-    the headings directly around it, by half. Lists of links are not lifted.
+    the text directly around it, a little less. Of text that lies loose in the page, only headings
+    are lifted, and lists of links never are.
     """
     own: dict[TagPath | None, float] = defaultdict(float)
     inner: dict[TagPath | None, float] = defaultdict(float)
@@ -83,7 +84,7 @@ def _smooth(
 
     def smoothed(path: TagPath) -> float:
         around = own[_outer(path)] if _outer(path) else 0
-        inside = inner[path.container] if path.tag in HEADINGS else 0
+        inside = inner[path.container] if path.container or path.tag in HEADINGS else 0
         nearby = max(own[path.container], _ONE_STEP_AWAY * max(around, inside))
         is_prose = path.tag in HEADINGS or _unlinked_share(by_path[path]) > 0.25
         return nearby if is_prose else scores[path]

@@ -13,7 +13,7 @@ CLASHING = """
     size copies votes kept words lines spans digest shared component_id changed has_spans place
     length offset serial shard piece ids target original segment turns vector block rank _key
 """.split()
-ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "é 😀    \x00 \x1c", "a\n\na\n \na"]
+ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "é 😀 \xa0\u2003 \x00 \x1c", "a\n\na\n \na"]
 
 _FUNCTION_WORDS = "the of and to in is it for on as".split()
 _SYLLABLES = "ba ke lo mi nu ra se ti vo wa den gor".split()

@@ -18,6 +18,19 @@ def test_ratios_alone_find_the_article_in_a_page_without_hints():
     assert main_text(page) == f"Title {FIRST} Next one two {SECOND} Short."
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div id=c1><p>Lead.<div id=c2>{}</div></div><div id=c3><div>{}</div></div>",
+        "<table><tr><td class=c1><p>Lead.{}<td class=c2>{}</table>",
+        "<article class='post tag-social'><p>Lead.{}</article><section>{}</section>",
+    ],
+)
+def test_unmarked_remarks_beside_an_article_go(layout):
+    page = layout.format(f"<p>{FIRST}<p>{SECOND}", f"<p>{ASIDE} {ASIDE}" * 3)
+    assert main_text(page) == f"Lead. {FIRST} {SECOND}"
+
+
 @pytest.mark.parametrize(
     "furniture",
     [

@@ -53,7 +53,7 @@ def test_a_search_that_runs_out_of_steps_still_places_everything(steps):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name):
     draw, tokenizer = random.Random(3), Tokenizer.from_str(definition(name))
-    parts = [*" \n\t\r\x1c\x85\xa0 　'.à1😀", "  ", " ", "s", "the", "<|endoftext|>"]
+    parts = [*" \n\t\r\x1c\x85\xa0\u2003\u3000'.à1😀", "  ", " ", "s", "the", "<|endoftext|>"]
     encoder = Encoder(definition(name))
     for _ in range(3):
         texts = ["".join(draw.choices(parts, k=draw.randint(0, 25))) for _ in range(1_000)]
