@@ -298,6 +298,13 @@ _COMMANDS = {
     Commands.follow: ["job", "--landing", "--interval"],
     Commands.query: ["name"],
 }
+# The table whose readings a command stores, and of which it therefore needs every variable.
+_STORED_TABLES = {
+    Commands.init: "stored_rows",
+    Commands.harvest: "observations",
+    Commands.upkeep: "observations",
+    Commands.follow: "observations",
+}
 
 
 def _query_list() -> str:
@@ -337,7 +344,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
     workspace = Workspace(spark, options.workspace_folder)
     tables = FleetTables(spark, options.tables_folder)
     if options.run is not Commands.import_tables:
-        tables = describe.current_tables(workspace, tables.with_all_variables())
+        tables = describe.current_tables(workspace, tables)
+    if options.run in _STORED_TABLES:
+        tables = tables.with_all_variables(_STORED_TABLES[options.run])
     result = options.run(Commands(tables, workspace, Settings(**fields), options))
     if result is not None:
         result.show(truncate=80)

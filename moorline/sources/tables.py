@@ -10,8 +10,6 @@ from moorline import filesystem
 from moorline.session import no_rows
 from moorline.sources import schemas
 
-_READINGS = ("observations", "stored_rows")
-
 
 @dataclass(frozen=True)
 class FleetTables:
@@ -34,16 +32,13 @@ class FleetTables:
         """A table's columns and their types."""
         return ", ".join(filter(None, [schemas.BY_TABLE[table], self.variables.get(table)]))
 
-    def with_all_variables(self) -> "FleetTables":
-        """These tables with every variable that the footers of their readings' files name."""
-
-        def further(table: str) -> str:
-            usual = StructType.fromDDL(schemas.BY_TABLE[table]).names
-            found = self.spark.read.parquet(self.path(table), mergeSchema=True)
-            return found.drop(*usual).schema.toDDL()
-
-        present = [table for table in _READINGS if filesystem.exists(self.spark, self.path(table))]
-        return replace(self, variables={table: further(table) for table in present})
+    def with_all_variables(self, table: str = "observations") -> "FleetTables":
+        """These tables, with every variable that the footers of one table's files name."""
+        if not filesystem.exists(self.spark, self.path(table)):
+            return self
+        usual = StructType.fromDDL(schemas.BY_TABLE[table]).names
+        further = self.spark.read.parquet(self.path(table), mergeSchema=True).drop(*usual)
+        return replace(self, variables={**self.variables, table: further.schema.toDDL()})
 
     def read(self, table: str) -> DataFrame:
         """Open a table by name, with its stated schema."""

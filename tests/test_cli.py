@@ -4,8 +4,11 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from moorline.cli import main
+from moorline.sinks.workspace import Workspace
+from tests import builders as b
 from tests.builders import landed, write_table
 from tests.comparing import data_files_in, documents_in
 
@@ -50,3 +53,19 @@ def test_every_command_runs_on_one_workspace(spark, messy_folder, tmp_path, caps
     assert entries and all(entry["urlpath"].startswith("s3://mine.example/") for entry in entries)
     with pytest.raises(SystemExit, match="already in use"):
         main([*common, "init"])
+
+
+def test_an_undeclared_variable_reaches_the_store_without_an_option(spark, fleet, tmp_path):
+    usual = fleet(
+        observations=landed(1, [0]),
+        listed_files=[b.listed(1, 0)],
+        request_log=[b.request()],
+        stores=[b.store()],
+    )
+    folder, root = tmp_path / "tables", str(tmp_path / "fleet")
+    salty = usual.observations.withColumn("salinity", F.lit(35.0))
+    salty.write.parquet(f"{folder}/observations.parquet")
+    for name in ("listed_files", "request_log", "stores"):
+        Path(folder, f"{name}.parquet").symlink_to(usual.path(name))
+    main(["--tables", str(folder), "--workspace", root, "upkeep"])
+    assert Workspace(spark, root).stores.read().first().salinity == 35

@@ -1,13 +1,20 @@
 """From array files to stores with their own schemas. All files are made up for the tests."""
 
 import math
+import re
+from collections import defaultdict
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from moorline.plans import ingest
 from moorline.queries import arrays
 from moorline.sinks.sharded_table import ShardedTable
+from moorline.sources.listings import DATA_FILE_ENDING
+from moorline.sources.netcdf import ArrayFile
+from moorline.sources.tables import FleetTables
 from tests.array_file_bytes import array_file, file_of
 from tests.builders import OTHER_STREAM, SETTINGS, STREAM, listed
 from tests.comparing import assert_same_rows, data_files_in
@@ -105,3 +112,66 @@ def test_a_failed_stream_keeps_its_store_and_the_others_go_on(fleet, workspace,
     assert_same_rows(run(*files).select("reason"), [(reason,), (reason,), (None,)])
     assert kept and data_files_in(workspace.array_stores.location(STREAM)) == kept
     assert workspace.array_stores.read().count() == 2
+
+
+def series_by_stream(rows):
+    series = defaultdict(list)
+    for array_id, stream, name, content in rows:
+        named = re.search(rf"deployment\d{{4}}_{re.escape(stream)}{DATA_FILE_ENDING}", name or "")
+        try:
+            file = ArrayFile(pa.BufferReader(content or b""))
+        except ValueError:
+            continue
+        if named and file.rows and "time" in file.variables:
+            series[stream].append((named[1], array_id, file))
+    return series
+
+
+def kept_names(file):
+    return [
+        name
+        for name, variable in file.variables.items()
+        if file.is_per_row(name) and name not in ("obs", "lat", "lon", "time")
+        if not variable.is_text or re.search("qartod_executed|frame_type", name)
+    ]
+
+
+def ingested_file_by_file(files):
+    """A stream's values by file, row and variable; none if it fails."""
+    taken, axes, forms, last_time = [], {}, {}, None
+    for _, array_id, file in sorted(files):
+        times = file.decoded("time", 0, file.rows)
+        own = {axis: file.coordinates(axis) for name in file.variables for axis in file.axes(name)}
+        has_holes = any(np.isnan(points).any() for points in own.values())
+        if taken and (has_holes or not ((times >= 0) & (times <= 1e10)).all()):
+            continue
+        axes = own | axes
+        forms = {n: (file.variables[n].is_text, file.axes(n)) for n in kept_names(file)} | forms
+        retyped = any(forms[n][0] != file.variables[n].is_text for n in kept_names(file))
+        if retyped or any(len(own[axis]) > len(axes[axis]) for axis in own):
+            return
+        taken.append((array_id, file, own, int(times[0] == last_time)))
+        last_time = times[-1]
+
+    for (array_id, file, own, first), (name, (is_text, along)) in product(taken, forms.items()):
+        fits = name in kept_names(file) and file.axes(name) == along
+        values = file.decoded(name, 0, file.rows) if fits else None
+        cells = list(product(*[places_in(own.get(axis, []), axes[axis]) for axis in along]))
+        for obs, time_s in list(enumerate(file.decoded("time", 0, file.rows).tolist()))[first:]:
+            row = [values.item(obs, *at) if fits and None not in at else None for at in cells]
+            row = [value and value[:3] if name == "frame_type" else value for value in row]
+            time_s, *row = [value if value == value else None for value in (time_s, *row)]
+            yield array_id, obs, name, time_s, *((None, row) if is_text else (row, None))
+
+
+def places_in(own, wanted):
+    if len(own) == len(wanted):
+        return range(len(own))
+    return [list(own).index(point) if point in own else None for point in wanted]
+
+
+def test_the_sample_is_ingested_as_it_would_be_file_by_file(spark, sample_folder):
+    series = series_by_stream(FleetTables(spark, sample_folder).array_files.collect())
+    expected = [row for files in series.values() for row in ingested_file_by_file(files)]
+    assert expected
+    assert_same_rows(arrays.ingest_array_files(spark, sample_folder).drop("table_name"), expected)
