@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from moorline.functions.columns import is_true
 from moorline.llm.batches import Batches, flat, lengths_of, offsets_of, owners_of
 from moorline.llm.shingles import HASH_BITS, ranked_sets
-from moorline.llm.tables import columns_of, connected_components, one_row_per_document, settle
+from moorline.llm.tables import (
+    columns_of,
+    connected_components,
+    keeping_only_result,
+    one_row_per_document,
+    settle,
+)
 
 _BUNDLE_SHINGLES = 1 << 19
 _MATRIX_CELLS = 1 << 22
@@ -33,6 +39,7 @@ _MATRIX_CELLS = 1 << 22
 _Postings = tuple[np.ndarray, np.ndarray]
 
 
+@keeping_only_result
 def similarity_classes(
     docs: DataFrame, width: int = 5, percent: int = 80, bundle_sets: int = 256
 ) -> DataFrame:

@@ -1,23 +1,45 @@
 """Steps over whole tables that never bring a table, or one key's rows, into a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moorline.scratch import materialize
+from moorline.scratch import materialize, materialized
 from moorline.session import session_options
 
 _PIVOT_ACCURACY = 10_000
+_INTERIM_TABLES: ContextVar[ExitStack | None] = ContextVar("interim_tables", default=None)
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """``materialize``, and give back at once the disk that the shuffles behind ``rows`` took."""
     cleanup = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
     with session_options(rows.sparkSession, cleanup):
+        if interim := _INTERIM_TABLES.get():
+            return interim.enter_context(materialized(rows, rows.sparkSession))
         return materialize(rows)
 
 
+def keeping_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator: write an operator's result, then remove the tables that it settled on the way."""
+
+    @wraps(operator)
+    def run(*arguments, **options) -> DataFrame:
+        with ExitStack() as interim:
+            outer = _INTERIM_TABLES.set(interim)
+            try:
+                result = operator(*arguments, **options)
+            finally:
+                _INTERIM_TABLES.reset(outer)
+            return settle(result)
+
+    return run
+
+
 def spare_name(rows: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``rows`` has it."""
     taken = {column.lower() for column in rows.columns}
