@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from moorline.llm.importance import drop_low_quality
 from moorline.llm.jaccard_join import drop_near_duplicates
 from moorline.llm.mixing import mix_sources
+from moorline.llm.packing import pack
 from moorline.llm.pii import redact_personal_data
-from moorline.llm.queries import SOURCE_WEIGHTS, packing_layout, read_table
+from moorline.llm.queries import SOURCE_WEIGHTS, checksummed_pieces, read_table
 from moorline.llm.tables import settle
 
 
@@ -34,9 +35,9 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
-def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every copy its place in a training sequence."""
-    return packing_layout(docs)
+def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The token ids of every copy, in pieces that each have their place in a training sequence."""
+    return pack(checksummed_pieces(docs))
 
 
 STAGES = [
@@ -44,7 +45,7 @@ STAGES = [
     ("jaccard_join", deduplicate),
     ("pii", redact),
     ("source_mix", mix),
-    ("best_fit_packing", pack),
+    ("best_fit_packing", pack_tokens),
 ]
 
 

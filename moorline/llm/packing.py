@@ -1,6 +1,6 @@
 """Packing pieces of documents into few training sequences by bin completion (Korf, 2002).
 
-Pieces are dealt at random into shards, so every shard has the same mix of lengths. In a shard, best
+The pieces' lengths are dealt at random into shards, so all get the same mix. In each shard, best
 fit gives a first packing. Branch and bound then fills one sequence at a time around the longest
 piece left, trying only undominated fillings, and only while their waste still allows a packing
 with fewer sequences than the best one known.
@@ -47,14 +47,15 @@ def pack(
         offsets = starts - starts[offsets_of(counts)[sequences]]
         slots = np.argsort(lengths, kind="stable")
         ids = sequences[slots] * shards + shard["shard"][0].as_py()
-        return pa.table({"piece": shard["piece"], "sequence_id": ids, "offset": offsets[slots]})
-
-    fits = F.coalesce(F.col("length").between(1, capacity), F.lit(False))
-    nowhere = {name: F.lit(None).cast("long") for name in ("sequence_id", "offset")}
-    misfits = numbered.where(~fits).select("piece").withColumns(nowhere)
-    dealt = numbered.where(fits).withColumn("shard", F.pmod(F.xxhash64("serial"), F.lit(shards)))
-    placed = dealt.groupBy("shard").applyInArrow(place, misfits.schema)
-    return placed.union(misfits).select("piece.*", "sequence_id", "offset")
+        return pa.table({"serial": shard["serial"], "sequence_id": ids, "offset": offsets[slots]})
+
+    places = (
+        numbered.where(F.col("length").between(1, capacity))
+        .select("serial", "length", F.pmod(F.xxhash64("serial"), F.lit(shards)).alias("shard"))
+        .groupBy("shard")
+        .applyInArrow(place, "serial long, sequence_id long, offset long")
+    )
+    return numbered.join(places, "serial", "left").select("piece.*", "sequence_id", "offset")
 
 
 def sequences(packed: DataFrame) -> DataFrame:

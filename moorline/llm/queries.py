@@ -72,14 +72,14 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packing_layout(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` lies in sequences of 2,048 tokens, and a checksum of its ids."""
-    return pack(token_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The ``token_pieces`` of documents, each with a checksum of its ids."""
+    return token_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``packing_layout`` of all documents."""
-    return packing_layout(read_table(spark, folder, "documents"))
+    """Where each piece of each document lies in sequences of 2,048 tokens."""
+    return pack(checksummed_pieces(read_table(spark, folder, "documents")).drop("ids"))
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
