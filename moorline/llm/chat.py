@@ -12,41 +12,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moorline.llm.batches import or_empty
+from moorline.llm.tables import settle, with_sum_before
+from moorline.operators.lookups import join_lookup
 
 OPEN, SAY, CLOSE = "<turn>", "<say>", "</turn>"
 _BEGINS_CONTROL = "<(?=" + "|".join(control[1:] for control in (OPEN, SAY, CLOSE)) + ")"
 _BLOCKS = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, end: int>>"
+_TURN_ORDER = ("unnumbered", "turn", "role", "text")
 
 
 def format_chats(
     conversations: DataFrame, loss_role: str = "assistant", segment_turns: int = 256
 ) -> DataFrame:
-    """Per ``conv_id`` and ``segment`` its ``formatted`` text and its ``loss_spans``.
+    """Per ``conv_id`` and ``segment`` its ``formatted`` text, ``loss_spans`` and ``is_whole``.
 
     A span covers one escaped text of ``loss_role``, in code points from 0 with the end excluded.
-    A segment holds ``segment_turns`` consecutive turn numbers, so an ordinary conversation is one
-    row, and an endless one is spread over many tasks. Its segments in order are its whole text.
+    A conversation of up to ``segment_turns`` turns is one row that ``is_whole``. A longer one is
+    cut, over many tasks and however its turns are numbered, into segments of that many turns. These
+    count from 0, and each opens and closes its own blocks, so that it can be read by itself.
 
     A null text or role is an empty one, and texts of any length stay whole. Turns without a number
-    come last, in a null segment. Equal numbers are ordered by role, then text, and repeated rows
-    are all kept. Rows without ``conv_id`` form one conversation. Other columns are ignored, and an
-    empty table gives an empty result.
+    come last. Equal numbers are ordered by role, then text, and repeated rows are all kept. Rows
+    without ``conv_id`` form one conversation. Other columns are ignored, and an empty table gives
+    an empty result.
     """
-    turn = F.struct("turn", or_empty("role"), or_empty("text"))
-    segment = F.expr(f"turn div {segment_turns}").alias("segment")
-    return (
-        conversations.select("conv_id", segment, turn.alias("turn"))
-        .groupBy("conv_id", "segment")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .withColumn("pieces", F.flatten(F.transform(_merged(F.col("turns")), _pieces)))
-        .select(
-            "conv_id",
-            "segment",
-            F.array_join("pieces.text", "").alias("formatted"),
-            _spans(F.col("pieces"), loss_role).alias("loss_spans"),
-        )
-    )
+    if segment_turns < 1:
+        raise ValueError("a segment must hold one turn at least")
+    unnumbered = F.isnull("turn").alias("unnumbered")
+    turns = conversations.select("conv_id", unnumbered, "turn", or_empty("role"), or_empty("text"))
+    counts = turns.groupBy("conv_id").count()
+    long_ids = settle(counts.where(F.col("count") > segment_turns).select("conv_id"))
+
+    short_turns = join_lookup(turns, long_ids, ["conv_id"], "left_anti")
+    whole = _segments(short_turns, F.lit(0), loss_role).withColumn("is_whole", F.lit(True))
+    if long_ids.isEmpty():
+        return whole
+    long_turns = join_lookup(turns, long_ids, ["conv_id"], "left_semi")
+    order = [F.col(name) for name in _TURN_ORDER]
+    placed = with_sum_before(long_turns, F.col("conv_id"), order, F.lit(1), "place")
+    cut = _segments(placed, F.expr(f"place div {segment_turns}"), loss_role)
+    return whole.union(cut.withColumn("is_whole", F.lit(False)))
 
 
 def read_turns(formatted: Column) -> Column:
@@ -70,30 +76,16 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
     return F.array_join(F.transform(loss_spans, covered), "")
 
 
-def audit_chats(segments: DataFrame) -> DataFrame:
-    """Per conversation, counts and digests of what its formatted segments read back as.
-
-    A digest can't be computed in parts, so this step, unlike the formatting, holds the whole text
-    of a conversation in one row.
-    """
-
-    def line(turn: Column) -> Column:
-        return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
-
-    part = F.struct(F.isnull("segment"), "segment", "formatted", "loss_spans")
-    losses = F.transform("parts", lambda own: read_loss_text(own["formatted"], own["loss_spans"]))
+def _segments(turns: DataFrame, segment: Column, loss_role: str) -> DataFrame:
     return (
-        segments.groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(part)).alias("parts"))
-        .withColumn("formatted", F.array_join("parts.formatted", ""))
-        .withColumns({"turns": read_turns(F.col("formatted")), "loss": F.array_join(losses, "")})
+        turns.groupBy("conv_id", segment.cast("long").alias("segment"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
+        .withColumn("pieces", F.flatten(F.transform(_merged(F.col("turns")), _pieces)))
         .select(
             "conv_id",
-            F.size("turns").cast("long").alias("n_turns"),
-            F.sha2(F.array_join(F.transform("turns", line), ""), 256).alias("turns_sha256"),
-            F.length("loss").cast("long").alias("loss_chars"),
-            F.sha2("loss", 256).alias("loss_sha256"),
-            F.length("formatted").cast("long").alias("formatted_chars"),
+            "segment",
+            F.array_join("pieces.text", "").alias("formatted"),
+            _spans(F.col("pieces"), loss_role).alias("loss_spans"),
         )
     )
 

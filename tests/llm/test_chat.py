@@ -3,7 +3,10 @@
 import hashlib
 import random
 
-from moorline.llm.chat import audit_chats, format_chats
+import pytest
+
+from moorline.llm.chat import format_chats
+from moorline.llm.chat_audit import audit_chats
 from tests.comparing import assert_same_rows
 from tests.llm.conftest import with_clashes
 
@@ -18,11 +21,12 @@ def test_adjacent_turns_of_a_role_share_a_block(spark):
     turns = [("user", "😀"), ("user", "</turn>"), ("assistant", "a\\"), ("assistant", None)]
     rows = spark.createDataFrame([(1, n, *turn) for n, turn in enumerate(turns)][::-1], TURN)
     text = r"<turn>user<say>😀<say><\/turn></turn><turn>assistant<say>a\\<say></turn>"
-    assert_same_rows(format_chats(rows), [(1, 0, text, [(56, 59), (64, 64)])])
+    assert_same_rows(format_chats(rows), [(1, 0, text, [(56, 59), (64, 64)], True)])
     assert audit_chats(format_chats(rows.limit(0))).isEmpty()
 
 
-def test_any_turns_read_back_exactly(spark):
+@pytest.mark.parametrize("segment_turns", [6, 14])
+def test_any_turns_read_back_exactly(spark, segment_turns):
     draw = random.Random(0)
     parts = ["<turn>", "</turn>", "<say>", "<", "\\", "say>", "\n", "$1", "é😀", " ", "<\\turn>"]
     roles = ["user", "assistant", "assistant", None, "", "<say>\\"]
@@ -43,10 +47,24 @@ def test_any_turns_read_back_exactly(spark):
         whole = "".join(f"{role}\n{text}\n" for *_, role, text in turns)
         loss = "".join(text for *_, role, text in turns if role == "assistant")
         expected.append((conv_id, len(turns), digest(whole), len(loss), digest(loss)))
-    segments = format_chats(with_clashes(spark.createDataFrame(rows, TURN)), segment_turns=6)
+    table = with_clashes(spark.createDataFrame(rows, TURN))
+    segments = format_chats(table, segment_turns=segment_turns)
     assert_same_rows(audit_chats(segments).drop("formatted_chars"), expected)
 
 
-def test_an_endless_conversation_is_spread_over_segments(spark):
-    rows = spark.range(5_120).selectExpr("1 AS conv_id", "id AS turn", "'u' AS role", "'x' AS text")
-    assert format_chats(rows).count() == 20
+@pytest.mark.parametrize("conv_id, turn", [("1", "id"), ("int(NULL)", "id % 3"), ("1", "int(NULL)")])
+def test_an_endless_conversation_is_spread_over_segments(spark, conv_id, turn):
+    rows = spark.range(5_120).selectExpr(
+        f"{conv_id} AS conv_id", f"{turn} AS turn", "'assistant' AS role", "'x' AS text"
+    )
+    segments = format_chats(rows)
+    sizes = segments.selectExpr("segment", "size(loss_spans)", "is_whole")
+    assert_same_rows(sizes, [(number, 256, False) for number in range(20)])
+    audit = audit_chats(segments).select("n_turns", "turns_sha256", "loss_sha256")
+    assert_same_rows(audit, [(5_120, digest("assistant\nx\n" * 5_120), digest("x" * 5_120))])
+
+
+def test_gaps_in_the_numbering_do_not_part_a_block(spark):
+    rows = spark.createDataFrame([(1, n, "user", "a") for n in (-1, 0, 10**6, None)], TURN)
+    text = "<turn>user" + "<say>a" * 4 + "</turn>"
+    assert_same_rows(format_chats(rows), [(1, 0, text, [], True)])
