@@ -60,15 +60,19 @@ def test_classes_and_links_equal_those_of_all_pairs(documents, width, percent, b
 
 
 def test_a_crowd_of_near_copies_is_linked_without_pairing_it_up(spark, monkeypatch):
-    pairs, find_pairs = [], jaccard_join._bundle_pairs
-    monkeypatch.setattr(
-        jaccard_join, "_bundle_pairs", lambda *given: pairs.append(find_pairs(*given)) or pairs[0]
-    )
+    pair_counts, find_pairs = [], jaccard_join._bundle_pairs
+
+    def counted_pairs(*given):
+        pairs = find_pairs(*given)
+        pair_counts.append(pairs.count())
+        return pairs
+
+    monkeypatch.setattr(jaccard_join, "_bundle_pairs", counted_pairs)
     edited = "transform(sequence(0, 199), n -> if(n = id % 200, -1 - id, n))"
     docs = spark.range(5_000).selectExpr("id AS doc_id", f"concat_ws(' ', {edited}) AS text")
     found = similarity_classes(docs).groupBy("component_id", "n_links").count()
     assert_same_rows(found, [(0, 4_999, 5_000)])
-    assert pairs[0].isEmpty()
+    assert pair_counts == [0]
 
 
 def test_one_row_of_each_class_stays_although_tasks_are_lost(documents):
