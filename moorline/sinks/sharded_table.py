@@ -32,6 +32,8 @@ _WITHOUT_SIDE_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# Setting up zstd for every page takes longer than writing the few rows of a small file.
+_SMALL_WRITE_CODEC = "snappy"
 _FILE = "_file string, _file_bytes bigint"
 
 
@@ -265,6 +267,9 @@ class ShardedTable:
     def _writer(self, rows: DataFrame, sizing: FileSizing) -> DataFrameWriter:
         file_format = self.widen(rows.schema).file_format
         writer = self._arranged(rows, sizing).write.partitionBy(self._key).format(file_format)
+        options = {**FORMAT_OPTIONS[file_format], "maxRecordsPerFile": sizing.rows_per_file}
         if file_format == "parquet":
-            writer = writer.options(**_WITHOUT_SIDE_FILES)
-        return writer.options(**FORMAT_OPTIONS[file_format], maxRecordsPerFile=sizing.rows_per_file)
+            options |= _WITHOUT_SIDE_FILES
+            if sizing.small:
+                options["compression"] = _SMALL_WRITE_CODEC
+        return writer.options(**options)
