@@ -138,7 +138,8 @@ class Harvest:
         )
         configs = planning.one_config_per_stream(dispatched.where(F.col("refresh") == refreshing))
         configs = planning.with_custom_range(configs, self.start, self.end)
-        streams = status.with_status(configs, workspace.statuses.current())
+        statuses = workspace.statuses.current()
+        streams = status.with_status(configs, statuses)
         if refreshing:
             streams = status.reset_for_refresh(streams, self.force_harvest)
 
@@ -148,19 +149,23 @@ class Harvest:
             (F.col("decision") != "PROCEED", F.col("decision")),
             otherwise=F.coalesce("readiness", F.lit("RESPONSE_MISSING")),
         )
+        goes_on = (F.col("decision") == "PROCEED") & (F.col("data_response") == F.col("file_path"))
         return (
             planning.with_source_end(streams, tables.responses)
-            .join(self._readiness(), "data_response", "left")
             .withColumn("decision", planning.harvest_decision())
+            .join(self._readiness(statuses), goes_on, "left")
             .withColumn("outcome", outcome)
+            .drop("file_path")
         )
 
-    def _readiness(self) -> DataFrame:
-        logged, listed_files = self.workspace.requests.read(), self.tables.listed_files
+    def _readiness(self, statuses: DataFrame) -> DataFrame:
+        """Of the request log, only the dates on which unfinished harvests began are opened."""
+        awaited = statuses.where(planning.is_unfinished()).selectExpr("data_response AS file_path")
+        logged, listed_files = self.workspace.requests.read(awaited), self.tables.listed_files
         readiness = deliveries.request_readiness(logged, listed_files, self.settings.now)
         if self.wait_for_files:
             readiness = deliveries.awaiting_files(readiness, listed_files)
-        return readiness.selectExpr("file_path AS data_response", "listing", "outcome AS readiness")
+        return readiness.selectExpr("file_path", "listing", "outcome AS readiness")
 
     def _advance(
         self,

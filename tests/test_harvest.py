@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -211,6 +212,20 @@ def test_new_requests_leave_the_logged_files_alone(fleet, workspace, known):
     assert logged < data_files_in(workspace.requests.path)
 
 
+def test_a_night_does_not_open_the_requests_of_finished_harvests(fleet, workspace, known):
+    old = b.request("20240101__daily", OTHER_STREAM)
+    given = open_request(known, STREAM)
+    given["request_log"].append(old)
+    given["status_log"].append(b.status(9, OTHER_STREAM, **SETTLED, data_response=old["file_path"]))
+    tables = fleet(**given)
+    take_over(workspace, tables)
+    # Corrupted for the test, so that any read of that date fails.
+    (old_file,) = Path(workspace.requests.folder("20240101")).glob("*.parquet")
+    old_file.write_bytes(b"not Parquet")
+
+    assert_same_rows(run(workspace, tables).run_daily(), [(STREAM, "PENDING", 0, at(10))])
+
+
 def test_named_streams_need_no_priority(fleet, workspace, known):
     tables = fleet(**{**known, "sheet_rows": []})
     take_over(workspace, tables)
