@@ -52,7 +52,9 @@ def test_any_turns_read_back_exactly(spark, segment_turns):
     assert_same_rows(audit_chats(segments).drop("formatted_chars"), expected)
 
 
-@pytest.mark.parametrize("conv_id, turn", [("1", "id"), ("int(NULL)", "id % 3"), ("1", "int(NULL)")])
+@pytest.mark.parametrize(
+    "conv_id, turn", [("1", "id"), ("int(NULL)", "id % 3"), ("1", "int(NULL)")]
+)
 def test_an_endless_conversation_is_spread_over_segments(spark, conv_id, turn):
     rows = spark.range(5_120).selectExpr(
         f"{conv_id} AS conv_id", f"{turn} AS turn", "'assistant' AS role", "'x' AS text"
