@@ -37,6 +37,8 @@ _FURNITURE_WORDS = frozenset(
     navbar navigation newsletter notice pagination popup promo related replies reply search share
     sidebar signup social sponsor sponsored subscribe widget""".split()
 )
+# Those of them that templates also give to an element around the whole article.
+_WRAPPER_WORDS = frozenset(["sidebar", "widget"])
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -55,7 +57,9 @@ class TagPath:
     """The block elements, with their classes, from the root down to some text.
 
     Its ``container`` is the article that it lies in, or else the path without the trailing tags
-    that only structure running text, such as paragraphs and lists.
+    that only structure running text, such as paragraphs and lists. Its ``furniture`` is the nearest
+    path around it, or itself, that is marked as a menu, advert or the like. One that ``may_wrap``
+    has a mark that is also found around whole pages, as a form is.
     """
 
     tag: str = ""
@@ -63,21 +67,31 @@ class TagPath:
     container: "TagPath | None" = None
     in_article: bool = False
     in_main: bool = False
-    in_furniture: bool = False
+    furniture: "TagPath | None" = None
+    may_wrap: bool = False
     children: dict = field(default_factory=dict)
 
     def below(self, element: "_Element") -> "TagPath":
         """The one path that continues this one by ``element``."""
         if element not in self.children:
             tag = element.tag
-            path = self.children[element] = TagPath(tag, self)
+            path = self.children[element] = TagPath(tag, self, may_wrap=element.may_wrap)
             path.container = self.container if self.in_article or tag in _RUNNING_TEXT else path
             path.in_article = self.in_article or tag == "article"
             path.in_main = self.in_main or tag in ("article", "main")
             is_furniture = element.furniture or (element.header and not self.in_main)
-            path.in_furniture = tag != "main" and (self.in_furniture or is_furniture)
+            if tag != "main":
+                path.furniture = path if is_furniture else self.furniture
         return self.children[element]
 
+    def all_furniture(self) -> list["TagPath"]:
+        """The marked paths that this one lies in, the outermost first."""
+        found, marked = [], self.furniture
+        while marked:
+            found.append(marked)
+            marked = marked.parent.furniture
+        return found[::-1]
+
 
 class Block(NamedTuple):
     """Text between two block borders, with white space reduced to single spaces."""
@@ -91,6 +105,7 @@ class _Element(NamedTuple):
     tag: str
     label: str
     furniture: bool
+    may_wrap: bool
     header: bool
     unseen: bool
 
@@ -108,7 +123,8 @@ def _element(tag: str, names: str, label: str, hidden: bool) -> _Element:
     furniture = tag in _FURNITURE or not words.isdisjoint(_FURNITURE_WORDS)
     header = tag == "header" or "header" in words and words.isdisjoint(("article", "entry", "post"))
     unseen = hidden or tag in _UNSEEN or (furniture and tag in _INLINE)
-    return _Element(tag, label, furniture, header, unseen)
+    may_wrap = tag in ("div", "form") and not header and words & _FURNITURE_WORDS <= _WRAPPER_WORDS
+    return _Element(tag, label, furniture, may_wrap, header, unseen)
 
 
 def _describe(tag: str, attribute_text: str) -> _Element:

@@ -6,7 +6,9 @@ that are close in the tree, and held against a threshold relative to the page's
 """
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
+from itertools import accumulate, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,9 +46,10 @@ def main_text(page: str, threshold: float = 0.7) -> str:
     """The blocks whose path scores at least ``threshold`` times the best, joined by spaces.
 
     Paths that tie are kept together. Text that the page itself marks as a menu, header, footer,
-    sidebar, notice, advert, form or comment has no score and is never kept.
+    sidebar, notice, advert, form or comment has no score and is never kept. A form or layout box
+    around the headline and the bulk of the text is no such mark.
     """
-    blocks = [block for block in text_blocks(page) if not block.path.in_furniture]
+    blocks = _without_furniture(text_blocks(page))
     by_path: dict[TagPath, list[Block]] = defaultdict(list)
     for block in blocks:
         by_path[block.path].append(block)
@@ -55,6 +58,25 @@ def main_text(page: str, threshold: float = 0.7) -> str:
     return " ".join(block.text for block in blocks if scores[block.path] >= least > 0)
 
 
+def _without_furniture(blocks: list[Block]) -> list[Block]:
+    unmarked = [block for block in blocks if not block.path.furniture]
+    if any(block.path.in_main for block in unmarked):
+        return unmarked
+    harmless = {None, *_wrappers(blocks)}
+    return [block for block in blocks if block.path.furniture in harmless]
+
+
+def _wrappers(blocks: list[Block]) -> list[TagPath]:
+    """The forms and layout boxes that hold both the middle of a page's text and its headline."""
+    ends = list(accumulate(len(block.text) for block in blocks))
+    middle = bisect_left(ends, ends[-1] / 2) if ends else 0
+    headlines = [block.path for block in blocks[:middle] if block.path.tag == "h1"]
+    if not headlines:
+        return []
+    shared = {path for path in headlines[-1].all_furniture() if path.may_wrap}
+    return list(takewhile(shared.__contains__, blocks[middle].path.all_furniture()))
+
+
 def _unlinked_share(blocks: list[Block]) -> float:
     return 1 - sum(block.link_chars for block in blocks) / sum(len(block.text) for block in blocks)
 

@@ -47,6 +47,18 @@ def test_marked_furniture_goes_however_long_it_is(furniture):
     assert main_text(f"{header}<article></article>{furniture}") == ""
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    ["<form id=page>", "<div class=content-sidebar-wrap>", "<form><div class='widget blog'>"],
+)
+def test_a_form_or_layout_box_around_the_whole_page_hides_nothing(wrapper):
+    article = f"<div><h1>Title</h1><p>{FIRST}<form><p>{ASIDE}</form><p>{SECOND}</div>"
+    page = f"{wrapper}<nav>{LINKS}</nav>{article}<div class=sidebar><p>{ASIDE}</div>"
+    assert main_text(page) == f"Title {FIRST} {SECOND}"
+    assert main_text(f"<article><p>Hi</article>{page}") == "Hi"
+    assert main_text(f"<aside>{page}") == ""
+
+
 @pytest.mark.parametrize(
     "markup, text",
     [
