@@ -1,11 +1,16 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
-All but the last return the columns of ``documents``.
+All but the last return the columns that they are given, whatever their names. Every stage reads
+texts of any length whole, and gives an empty result for an empty table.
 """
 
+import argparse
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from moorline import filesystem
 from moorline.llm.importance import drop_low_quality
 from moorline.llm.jaccard_join import drop_near_duplicates
 from moorline.llm.mixing import mix_sources
@@ -13,30 +18,51 @@ from moorline.llm.packing import pack
 from moorline.llm.pii import redact_personal_data
 from moorline.llm.queries import SOURCE_WEIGHTS, checksummed_pieces, read_table
 from moorline.llm.tables import settle
+from moorline.session import build_session
 
 
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that importance resampling draws towards those labelled good."""
+    """Keep the documents that importance resampling draws towards those labelled good.
+
+    Rows without an id go, as do null and blank texts. Repeated rows, and any whose keys tie, stay
+    or go together. Other nulls don't matter.
+    """
     return drop_low_quality(docs, read_table(spark, sf_dir, "labels"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its 5-word shingles."""
+    """Keep one document of each group that shares 80% of its 5-word shingles.
+
+    The smallest id stays, once, even if its row is repeated. Rows without an id go. A null or blank
+    text is a group by itself, and other nulls don't matter.
+    """
     return drop_near_duplicates(docs, width=5, percent=80)
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders."""
+    """Replace personal data by placeholders.
+
+    Every row stays, also if it is repeated or has no id. A null stays null, except that ``n_chars``
+    follows a text that changes.
+    """
     return redact_personal_data(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that each source gets its share. Copies keep their id."""
+    """Repeat or leave out documents so that each source gets its share. Copies keep their id.
+
+    Null is a source like any other, and a null text has no words. Rows that share an id are one
+    document, and rows without one go. Documents of equal size are drawn in a fixed random order.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The token ids of every copy, in pieces that each have their place in a training sequence."""
+    """The token ids of every copy, in pieces that each have their place in a training sequence.
+
+    Every row is packed, also if it is repeated or has no id, and pieces of equal length in the
+    order of the input. A null or empty text is the end mark alone. Other columns are ignored.
+    """
     return pack(checksummed_pieces(docs))
 
 
@@ -55,3 +81,36 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like ``run``, but each result stays in ``<output>/<stage>``, where it appears only whole.
+
+    A stage whose result is there already is skipped, so repeating a run that died resumes it. Give
+    other input a new ``output``.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        path = f"{output}/{name}"
+        if not filesystem.exists(spark, path):
+            draft = f"{output}/_{name}-{uuid.uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(draft)
+            filesystem.put_in_place(spark, draft, path)
+        docs = spark.read.parquet(path)
+    return docs
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print how many rows each stage left."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder that gets a subfolder for each stage")
+    options = parser.parse_args()
+    spark = build_session("corpus-pipeline")
+    run_into(spark, options.tables, options.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()

@@ -1,11 +1,13 @@
 """The stages one after another, and the queries over a folder. The address is made up."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from moorline.llm import queries
 from moorline.scratch import materialize
-from tests.llm.conftest import junk, prose
+from tests.comparing import assert_same_rows
+from tests.llm.conftest import junk, prose, with_clashes
 
 
 @pytest.fixture
@@ -35,6 +37,55 @@ def test_the_decisions_of_each_stage_take_effect(spark, folder):
     assert sorted(row.doc_id for row in pieces) == [row.doc_id for row in mixed]
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_classifier", [0, 0, 1, 2]),
+        ("jaccard_join", [0, 2, 3, 4]),
+        ("pii", [0, 0, 1, 2, 3, 4, None]),
+        ("source_mix", [0, 1, 2, 3, 4]),
+        ("best_fit_packing", [0, 0, 1, 2, 3, 4, None]),
+    ],
+)
+def test_each_stage_has_a_result_for_odd_rows_and_for_none(spark, documents, tmp_path, name, kept):
+    texts = {0: prose(0), 1: prose(0), 2: prose(1, 30_000), 3: None, 4: "", None: prose(2)}
+
+    def table(ids):
+        rows = documents(map(texts.get, ids), ids, sources=[None] * len(ids))
+        return with_clashes(rows.withColumn("lang", F.lit(None).cast("string")))
+
+    labels = spark.sql("VALUES (0, 1), (1, NULL), (NULL, 1) AS labels(doc_id, quality)")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    stage, docs = dict(corpus_pipeline.STAGES)[name], materialize(table([0, *texts]))
+    result = materialize(stage(spark, docs, str(tmp_path)))
+    if name == "best_fit_packing":
+        firsts = result.where("piece = 0 AND sequence_id IS NOT NULL").select("doc_id")
+        assert_same_rows(firsts, [(doc_id,) for doc_id in kept])
+    else:
+        assert result.dtypes == docs.dtypes
+        assert_same_rows(result, table(kept))
+    nothing = stage(spark, materialize(docs.limit(0)), str(tmp_path))
+    assert nothing.dtypes == result.dtypes and nothing.isEmpty()
+
+
+def test_a_repeated_run_goes_on_after_the_last_finished_stage(spark, folder, monkeypatch):
+    def first_ten(spark, docs, sf_dir):
+        return docs.where("doc_id < 10")
+
+    def even(spark, docs, sf_dir):
+        return docs.where("doc_id % 2 = 0").select("doc_id")
+
+    def dying(spark, docs, sf_dir):
+        return docs.where("assert_true(doc_id < 5, 'killed by the test') IS NULL")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", first_ten), ("two", dying)])
+    with pytest.raises(Exception, match="killed by the test"):
+        corpus_pipeline.run_into(spark, folder, f"{folder}/output")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("one", dying), ("two", even)])
+    resumed = corpus_pipeline.run_into(spark, folder, f"{folder}/output")
+    assert_same_rows(resumed, [(doc_id,) for doc_id in range(0, 10, 2)])
+
+
 def test_the_report_of_personal_data_lists_and_counts_the_spans(spark, folder):
     (row,) = queries.personal_data_report(spark, folder).where("spans != ''").collect()
     start = len(prose(50)) + 1
