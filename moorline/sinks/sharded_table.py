@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from moorline import filesystem
+from moorline.local_disk import without_side_files
 from moorline.operators.lookups import join_lookup
 from moorline.session import no_rows, parallelism, union_all
 from moorline.sinks.outputs import FORMAT_OPTIONS
@@ -26,12 +27,6 @@ SMALL_FILE_BYTES = 4 * 1024**2
 _SEALED = "_sealed.json"
 _PUBLISHED = "_published.json"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-# On a local disk Hadoop puts a checksum file beside each file, which doubles the time that small
-# ones take. Parquet has checksums of its own.
-_WITHOUT_SIDE_FILES = {
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
 # Setting up zstd for every page takes longer than writing the few rows of a small file.
 _SMALL_WRITE_CODEC = "snappy"
 _FILE = "_file string, _file_bytes bigint"
@@ -269,7 +264,7 @@ class ShardedTable:
         writer = self._arranged(rows, sizing).write.partitionBy(self._key).format(file_format)
         options = {**FORMAT_OPTIONS[file_format], "maxRecordsPerFile": sizing.rows_per_file}
         if file_format == "parquet":
-            options |= _WITHOUT_SIDE_FILES
+            options |= without_side_files(self.spark)
             if sizing.small:
                 options["compression"] = _SMALL_WRITE_CODEC
         return writer.options(**options)
