@@ -40,10 +40,11 @@ def with_calibration(rows: DataFrame, calibrations: DataFrame) -> DataFrame:
         F.lead("valid_from").over(sheets).alias("valid_to"),
         F.struct("gains", "offsets", "limits.*").alias("calibration"),
     )
+    read_at = sensor_timestamp()
     in_force = (
         (names.leading_designator() == F.col("reference_designator"))
-        & (F.col("valid_from") <= sensor_timestamp())
-        & ~is_true(F.col("valid_to") <= sensor_timestamp())
+        & (F.col("valid_from") <= read_at)
+        & ~is_true(F.col("valid_to") <= read_at)
     )
     return rows.join(periods, in_force, "left").select(*rows.columns, "calibration")
 
@@ -58,11 +59,11 @@ def _spectra(rows: DataFrame, *kept: Column | str) -> DataFrame:
     A calibration is applied only if it has a gain and an offset for every element.
     """
     gains, offsets = F.col("calibration.gains"), F.col("calibration.offsets")
-    length = F.array_size("beam")
+    beam, length = _usable_beam(), F.array_size("beam")
     fits = (F.array_size(gains) == length) & (F.array_size(offsets) == length)
-    scaled = F.transform(_usable_beam(), lambda raw, i: raw * usable(gains[i]) + usable(offsets[i]))
-    spectrum = F.when(fits, scaled).otherwise(_usable_beam())
-    has_value = F.array_max(_usable_beam()).isNotNull()
+    scaled = F.transform(beam, lambda raw, i: raw * usable(gains[i]) + usable(offsets[i]))
+    spectrum = F.when(fits, scaled).otherwise(beam)
+    has_value = F.array_max(beam).isNotNull()
     return rows.select(
         "table_name", *series_order(rows), *kept, F.when(has_value, spectrum).alias("spectrum")
     )
