@@ -5,6 +5,7 @@ importance weight is the ratio of its likelihoods under the two. The k largest l
 adding Gumbel noise are a sample without replacement in proportion to those weights.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -21,14 +22,18 @@ from moorline.scratch import materialize
 _DITTO = np.uint64(0xD1770D1770D1770D)
 # Both models are smoothed alike, by as much as this many target n-grams in every bucket.
 _SMOOTHING = 2.0
+_BUCKETS = 1 << 17
+_PASSAGE_NGRAMS = 256
+# Log weights span orders of magnitude, so a boundary is sought in steps of their inverse sinh.
+_BOUNDARY_STEP = 0.001
 
 
 def importance_resample(
     docs: DataFrame,
     target: DataFrame,
     share: float,
-    buckets: int = 1 << 17,
-    passage_ngrams: int = 256,
+    buckets: int = _BUCKETS,
+    passage_ngrams: int = _PASSAGE_NGRAMS,
     seed: int = 0,
 ) -> DataFrame:
     """Per row ``doc_id``, ``n_ngrams``, ``log_weight``, ``gumbel_key`` and whether it is ``kept``.
@@ -44,47 +49,45 @@ def importance_resample(
     if not 0 <= share <= 1:
         raise ValueError("share must be between 0 and 1")
     wanted, raw = ngram_counts(target, buckets), ngram_counts(docs, buckets)
-    expected = raw * (wanted.sum() / max(raw.sum(), 1))
-    log_ratios = np.log((wanted + _SMOOTHING) / (expected + _SMOOTHING))
-    model = docs.sparkSession.sparkContext.broadcast(log_ratios)
-
-    def weigh(batches: Batches) -> Batches:
-        for batch in batches:
-            owners, ngrams = _hashed_ngrams(batch["text"], buckets)
-            sums = np.bincount(owners, model.value[ngrams], len(batch)).astype(float)
-            counts = np.bincount(owners, minlength=len(batch))
-            yield pa.record_batch([batch["doc_id"], counts, sums], ["doc_id", "n_ngrams", "total"])
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    passage = F.least("n_ngrams", F.lit(passage_ngrams))
-    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2.0**52
-    keyed = materialize(
-        map_texts(texts, weigh, "doc_id long, n_ngrams long, total double")
-        .withColumn("log_weight", F.try_divide("total", "n_ngrams") * passage)
-        .withColumn("gumbel_key", F.col("log_weight") - F.log(-F.log(uniform)))
-        .drop("total")
-    )
-    eligible = keyed.where("gumbel_key IS NOT NULL")
-    k = min(round(share * keyed.count()), eligible.count())
-    least = kth_largest(eligible, "gumbel_key", k) if k else float("inf")
-    return keyed.withColumn("kept", F.coalesce(F.col("gumbel_key") >= least, F.lit(False)))
+    keyed = _keyed(docs, wanted, raw, passage_ngrams, seed)
+    return _top_k(keyed, round(share * keyed.count()))
 
 
 def classify_quality(
     docs: DataFrame, labels: DataFrame, most_examples: int = 100_000, seed: int = 0
 ) -> DataFrame:
-    """``importance_resample`` towards the documents that ``labels`` gives a ``quality`` of 1.
+    """Like ``importance_resample``, towards documents like those with a ``quality`` of 1.
+
+    As many rows are drawn as have a log weight above the boundary that best parts the labelled good
+    rows of ``docs`` from the bad ones; null labels don't count. Without a row labelled bad there is
+    nothing to reject by, and every text that isn't blank is kept.
 
-    The share kept is the share of ones among all labels; null labels don't count. The target is
-    fitted on a sample of up to ``most_examples`` of them, whose ids are broadcast. Without any
-    label there is nothing to reject by, and every text that isn't blank is kept.
+    Both models are counted over all rows. The target is every row that passes a first model, so
+    that a source or a group of copies doesn't lose weight just for having no labels. That first
+    model is fitted on up to ``most_examples`` good and as many bad rows, whose ids are broadcast.
     """
-    is_good = F.col("quality") == 1
-    share = labels.select(F.avg(is_good.cast("double"))).first()[0]
-    good = labels.where(is_good).select("doc_id")
-    examples = good.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(most_examples)
-    target = docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id", "left_semi")
-    return importance_resample(docs, target, 1.0 if share is None else share, seed=seed)
+    judged = labels.select("doc_id", (F.col("quality") == 1).alias("good")).dropna().distinct()
+    order = F.xxhash64(F.lit(seed), "doc_id"), "doc_id"
+    good, bad = (judged.where(c).orderBy(*order).limit(most_examples) for c in ("good", "NOT good"))
+    examples = docs.select("doc_id", "text").join(F.broadcast(good.union(bad)), "doc_id")
+    counts = _count_both(examples, lambda batch, owners, ngrams: np.asarray(batch["good"]))
+    first = docs.sparkSession.sparkContext.broadcast(counts)
+
+    def hold_out(batches: Batches) -> Batches:
+        for batch in batches:
+            owners, ngrams = _hashed_ngrams(batch["text"], _BUCKETS)
+            is_good = np.asarray(batch["good"])
+            weights = _weights_alone(first.value, owners, ngrams, len(batch), is_good)
+            yield pa.record_batch([is_good, weights], ["good", "log_weight"])
+
+    least = _boundary(map_texts(examples, hold_out, "good boolean, log_weight double"))
+
+    def passes(batch: pa.RecordBatch, owners: np.ndarray, ngrams: np.ndarray) -> np.ndarray:
+        return np.asarray(_weights_alone(first.value, owners, ngrams, len(batch))) >= least
+
+    keyed = _keyed(docs, *_count_both(docs.select("text"), passes), _PASSAGE_NGRAMS, seed)
+    boundary = _boundary(keyed.join(judged, "doc_id"))
+    return _top_k(keyed, keyed.where(F.col("log_weight") >= boundary).count())
 
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -111,6 +114,105 @@ def _count(batches: Batches, buckets: int) -> Batches:
     yield pa.record_batch([seen, counts[seen]], ["bucket", "n"])
 
 
+def _count_both(docs: DataFrame, in_target: Callable[..., np.ndarray]) -> np.ndarray:
+    """The ``ngram_counts`` of the rows that ``in_target`` picks from a batch, and of all rows."""
+
+    def count(batches: Batches) -> Batches:
+        wanted, raw = np.zeros((2, _BUCKETS), np.int64)
+        for batch in batches:
+            owners, ngrams = _hashed_ngrams(batch["text"], _BUCKETS)
+            picked = in_target(batch, owners, ngrams)
+            wanted += np.bincount(ngrams[picked[owners]], minlength=_BUCKETS)
+            raw += np.bincount(ngrams, minlength=_BUCKETS)
+        seen = np.flatnonzero(raw)
+        yield pa.record_batch([seen, wanted[seen], raw[seen]], ["bucket", "wanted", "raw"])
+
+    counted = map_texts(docs, count, "bucket long, wanted long, raw long")
+    buckets, *totals = counted.groupBy("bucket").sum("wanted", "raw").toArrow().columns
+    counts = np.zeros((2, _BUCKETS), np.int64)
+    counts[:, buckets.to_numpy()] = [total.to_numpy() for total in totals]
+    return counts
+
+
+def _weights_alone(
+    counts: np.ndarray,
+    owners: np.ndarray,
+    ngrams: np.ndarray,
+    texts: int,
+    is_good: np.ndarray | None = None,
+) -> pa.Array:
+    """The log weight of each text if it alone joined the raw text behind ``counts``.
+
+    What a text repeats and the target lacks thus tells against it, even if no other text has it,
+    while its copies don't. Texts that ``counts`` holds come with ``is_good``, and are taken out.
+    """
+    sizes = np.bincount(owners, minlength=texts)
+    pairs, own = np.unique(owners.astype(np.int64) * _BUCKETS + ngrams, return_counts=True)
+    owners, ngrams = np.divmod(pairs, _BUCKETS)
+    (wanted, raw), (all_wanted, all_raw) = counts.take(ngrams, axis=1), counts.sum(axis=1)
+    if is_good is None:
+        raw, all_raw = raw + own, all_raw + sizes
+    else:
+        wanted, all_wanted = wanted - own * is_good[owners], all_wanted - sizes * is_good
+    expected = (raw - 1) * (all_wanted / np.maximum(all_raw, 1))[owners]
+    totals = np.bincount(owners, own * _log_ratios(wanted, expected), texts)
+    return _log_weights(totals, sizes, _PASSAGE_NGRAMS)
+
+
+def _log_ratios(wanted: np.ndarray, expected: np.ndarray) -> np.ndarray:
+    return np.log((wanted + _SMOOTHING) / (expected + _SMOOTHING))
+
+
+def _log_weights(totals: np.ndarray, sizes: np.ndarray, passage_ngrams: int) -> pa.Array:
+    """Each text's total of log ratios, scaled down to a passage; null if it has no n-gram."""
+    weights = totals / np.maximum(sizes, 1) * np.minimum(sizes, passage_ngrams)
+    return pa.array(weights, mask=sizes == 0)
+
+
+def _keyed(
+    docs: DataFrame, wanted: np.ndarray, raw: np.ndarray, passage_ngrams: int, seed: int
+) -> DataFrame:
+    expected = raw * (wanted.sum() / max(raw.sum(), 1))
+    model = docs.sparkSession.sparkContext.broadcast(_log_ratios(wanted, expected))
+
+    def weigh(batches: Batches) -> Batches:
+        for batch in batches:
+            owners, ngrams = _hashed_ngrams(batch["text"], len(model.value))
+            totals = np.bincount(owners, model.value[ngrams], len(batch))
+            sizes = np.bincount(owners, minlength=len(batch))
+            columns = [batch["doc_id"], sizes, _log_weights(totals, sizes, passage_ngrams)]
+            yield pa.record_batch(columns, ["doc_id", "n_ngrams", "log_weight"])
+
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 12) + 0.5) / 2.0**52
+    key = F.col("log_weight") - F.log(-F.log(uniform))
+    weighed = map_texts(texts, weigh, "doc_id long, n_ngrams long, log_weight double")
+    return materialize(weighed.withColumn("gumbel_key", key))
+
+
+def _top_k(keyed: DataFrame, k: int) -> DataFrame:
+    eligible = keyed.where("gumbel_key IS NOT NULL")
+    k = min(k, eligible.count())
+    least = kth_largest(eligible, "gumbel_key", k) if k else float("inf")
+    return keyed.withColumn("kept", F.coalesce(F.col("gumbel_key") >= least, F.lit(False)))
+
+
+def _boundary(labelled: DataFrame) -> float:
+    """The ``log_weight`` that leaves the fewest rows on the wrong side for their label ``good``.
+
+    It lies midway between two rows, and of equally good places at the lowest.
+    """
+    step = F.round(F.asinh("log_weight") / _BOUNDARY_STEP).alias("step")
+    by_step = labelled.where("log_weight IS NOT NULL").groupBy(step)
+    counts = sorted(by_step.agg(F.count_if("good"), F.count_if(~F.col("good"))).collect())
+    if not counts:
+        return float("-inf")
+    steps, good, bad = np.array(counts).T
+    best = np.argmin(np.cumsum([0, *(good - bad)]))
+    places = [-np.inf, *(steps[:-1] + steps[1:]) / 2, np.inf]
+    return float(np.sinh(places[best] * _BOUNDARY_STEP))
+
+
 def _hashed_ngrams(texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """For every unigram and bigram the number of its text, and its bucket."""
     tokens = split_words_and_marks(texts)

@@ -42,3 +42,25 @@ def test_without_labels_every_text_is_kept(spark, documents):
     verdicts = classify_quality(documents(["a b", None, "c"], [1, 2, None]), no_labels)
     assert_same_rows(verdicts.select("doc_id", "kept"), [(1, True), (2, False), (None, True)])
     assert classify_quality(documents([]), no_labels).isEmpty()
+
+
+def test_an_input_without_junk_loses_nothing(spark, documents):
+    labels = spark.createDataFrame([(n, int(n < 60)) for n in range(0, 80, 2)], LABEL)
+    docs = documents(map(prose, range(60)))
+    assert_same_rows(drop_low_quality(docs, labels), docs)
+
+
+@pytest.mark.parametrize(
+    "group, stays",
+    [
+        ([prose(100)] * 40, True),
+        ([f"{prose(100)} {prose(n, 10)}" for n in range(200, 240)], True),
+        ([*map(junk, range(100, 140))], False),
+    ],
+    ids=["copies", "near copies", "junk"],
+)
+def test_a_large_unlabelled_group_is_judged_by_its_text(spark, documents, group, stays):
+    labels = spark.createDataFrame([(n, int(n < 60)) for n in range(80) if n % 3], LABEL)
+    docs = documents([*map(prose, range(60)), *map(junk, range(60, 80)), *group])
+    expected = docs.where(f"doc_id < 60 OR (doc_id >= 80 AND {stays})")
+    assert_same_rows(drop_low_quality(docs, labels), expected)
