@@ -22,6 +22,15 @@ _PHRASES = {
         |account number {}|IBAN {}|IBAN: {}|licence number {}|Ausweisnummer {}|passeport {}
         |pasaporte {}|DNI {}""",
 }
+# Those of them that announce a name even if it is in lower case.
+_SURE_PHRASES = """Mr. {}|Mrs. {}|Dr. {}|Prof. {}|my name is {}|ich heiße {}|mein Name ist {}
+    |je m'appelle {}|Sra. {}|me llamo {}"""
+# Those in which a word in lower case is an ordinary one.
+_UNSURE_PHRASES = """Dear {},|signed by {}|written by {}|please contact {}|{} said|Herr {}|Frau {}
+    |Monsieur {}|Madame {}|Señor {}|Señora {}|Regards, {}|Sincerely, {}"""
+# Phrases that end like a sure one, and go on with an ordinary word.
+_NEAR_MISSES = """the name is {}|a name is {}|its name is {}|if name is {}|der Name ist {}
+    |my name is not {}"""
 # Phrases around capitalised words and numbers that are not personal.
 _HARMLESS = {
     "name": """in {}|the {}|from {}|to {}|of {}|at {}|by {}|is {}|de {}|near {}|Title: {}|{} Ltd
@@ -35,6 +44,7 @@ _NUMBER_FORMS = ("000-00-0000", "A00000000", "000000000", "00000000A", "AA000000
 _HARMLESS_NUMBER_FORMS = ("0", "00", "000", "0000", "A0", "0000-00-00", "00.00", "0.000")
 _SENTENCE_ENDS = (". ", ". ", ". ", ".\n", "! ", ", ", ", ", ": ", " | ", " * ")
 _FILLERS = "the of in is by to at de en der ist number - ( /".split()
+_CASELESS_LETTERS = "אבגדהוזחטיכלמנסעפצקרשת"
 
 
 def generated_examples(count: int, seed: int = 0) -> Iterator[tuple[str, list[Span]]]:
@@ -54,8 +64,11 @@ class _Writer(random.Random):
     def one_of(self, options: str) -> str:
         return self.choice(options.split("|")).strip()
 
-    def word(self) -> str:
-        return "".join(self.choices(string.ascii_lowercase, k=self.randint(6, 9)))
+    def word(self, letters: str = string.ascii_lowercase) -> str:
+        return "".join(self.choices(letters, k=self.randint(6, 9)))
+
+    def caseless(self, most_words: int) -> str:
+        return " ".join(self.word(_CASELESS_LETTERS) for _ in range(self.randint(1, most_words)))
 
     def name(self) -> str:
         return " ".join(self.word().title() for _ in range(self.choice((1, 2, 2, 2, 3))))
@@ -84,10 +97,23 @@ class _Writer(random.Random):
         for kind, phrases, most_repeats in [("name", _PHRASES, 1), (None, _HARMLESS, 7)] * 2:
             name = self.name()
             found.append((self.one_of(phrases["name"]), kind, name))
-            short = name.split()[-1]
-            forms = (name, short, short, short.upper(), f"{short}'s", name.split()[0])
+            first, short = name.split()[0], name.split()[-1]
+            forms = (name, short, short, short.upper(), short.lower(), f"{short}'s", first)
             repeats = self.choices(forms, k=self.randint(0, most_repeats))
             found += [("{}", kind, form) for form in repeats]
+        if self.random() < 0.5:
+            name = self.word()
+            found.append((self.one_of(_SURE_PHRASES), "name", name))
+            found += [("{}", "name", name)] * self.randint(0, 1)
+        if self.random() < 0.5:
+            name = self.caseless(2)
+            found.append((self.one_of(_PHRASES["name"]), "name", name))
+            found += [("{}", "name", name)] * self.randint(0, 1)
+        found += [(self.one_of(_UNSURE_PHRASES), None, self.word()), ("{}", None, self.caseless(6))]
+        found.append((self.one_of(_NEAR_MISSES), None, self.word()))
+        word = self.word()
+        found.append((self.choice((word, self.word())).title() + ". {}", None, word))
+        found.append((self.filler() + ". {}", None, self.word()))
         if self.random() < 0.5:
             found.append((self.one_of(_PHRASES["address"]), "address", self.address()))
         if self.random() < 0.5:

@@ -1,9 +1,12 @@
 """Personal data that only context gives away, such as names, tagged by a skip-chain field.
 
-Only a token with a capital or a digit can be part of an entity. All others are fixed at "no entity"
-and act as features of their neighbours, which leaves about a tenth of the tokens as nodes. Mentions
-of one word in a document, whatever their case, accents or possessive, are joined by skip edges. So
-"Dr. Okafor" in the first line also marks a bare "OKAFOR" in the last.
+Every word and number is a node, in any case or script. Punctuation acts as a feature of its
+neighbours. Mentions of one word in a document, whatever their case, accents or possessive, are
+joined by skip edges. So "Dr. Okafor" in the first line also marks a bare "okafor" in the last.
+
+Words in lower case have weights of their own and no chain edges, or a name would run on through the
+rest of its sentence. They are tagged by another mention or by the words around them; they are too
+many for mere shapes to count as evidence.
 """
 
 import re
@@ -14,6 +17,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from moorline.llm.batches import offsets_of
@@ -31,12 +35,14 @@ _TEMPLATES = (
     ((_WORD, -1),),
     ((_WORD, -1), (_SHAPE, -1), (_SHAPE, 0)),
     ((_WORD, -2), (_WORD, -1)),
+    ((_WORD, -3), (_WORD, -2), (_WORD, -1)),
     ((_WORD, -2), (_SHAPE, -2), (_SHAPE, -1)),
     ((_WORD, 1),),
     ((_SHAPE, 0), (_WORD, 1), (_SHAPE, 1)),
     ((_SHAPE, 1), (_WORD, 2), (_SHAPE, 2)),
 )
-_CONTEXT = 2
+_CONTEXT = 3
+_LOWER = np.frombuffer(xxhash.xxh3_64_digest(b"lower"), np.uint64)[0]
 
 
 @dataclass(frozen=True)
@@ -65,7 +71,7 @@ class Tagger:
         found: list[list[Span]] = [[] for _ in range(len(texts))]
         if not labels.any():
             return found
-        left, right = nodes.graph.chain()
+        left, right = nodes.before_next, nodes.before_next + 1
         is_first, is_last = labels > 0, labels > 0
         is_first[right[labels[left] == labels[right]]] = False
         is_last[left[labels[left] == labels[right]]] = False
@@ -79,7 +85,7 @@ class Tagger:
 
 
 class _Nodes:
-    """The tokens of a batch that may be part of an entity, and the graph on them."""
+    """The words and numbers of a batch, and the graph on them."""
 
     def __init__(self, texts: pa.Array) -> None:
         self._content, self.borders = utf8(texts)
@@ -97,13 +103,20 @@ class _Nodes:
         codes[np.arange(len(owners)) + _CONTEXT * (owners + 1)] = tokens.codes
         centres = places + _CONTEXT * (self.owners + 1)
         around = {step: codes[centres + step] for step in range(-_CONTEXT, _CONTEXT + 1)}
+        mentions = chain(self.owners.astype(np.uint64), columns[_WORD][around[0]])
+        is_lower = columns[_SHAPE][around[0]] == _LOWER
+        also_capitalised = pc.is_in(mentions, pa.array(mentions[~is_lower]))
         features = np.zeros((1 + len(_TEMPLATES), len(places)), np.uint64)
+        features[0] = is_lower * (1 + np.asarray(also_capitalised))
         for number, template in enumerate(_TEMPLATES, start=1):
-            features[number] = number
+            features[number] = number + is_lower * len(_TEMPLATES)
             for trait, step in template:
                 features[number] = chain(features[number], columns[trait][around[step]])
-        mentions = chain(self.owners.astype(np.uint64), columns[_WORD][around[0]])
-        self.graph = Graph(features, np.flatnonzero(np.diff(centres) == 1), mentions)
+            if any(trait == _SHAPE for trait, _ in template):
+                features[number, is_lower] = number + len(_TEMPLATES)
+        self.before_next = np.flatnonzero(np.diff(centres) == 1)
+        is_chained = ~is_lower[self.before_next] & ~is_lower[self.before_next + 1]
+        self.graph = Graph(features, self.before_next[is_chained], mentions)
 
     def code_points(self, places: np.ndarray) -> np.ndarray:
         """Byte positions in the batch as positions in code points."""
@@ -118,7 +131,7 @@ def _describe(token: bytes) -> bytes:
     if not word.isascii():
         word = re.sub(r"[\u0300-\u036f]", "", unicodedata.normalize("NFD", word))
     shape = _shape(text)
-    is_node = text[0].isalnum() and shape != "lower"
+    is_node = any(map(str.isalnum, text))
     digests = xxhash.xxh3_64_digest(word.encode()) + xxhash.xxh3_64_digest(shape.encode())
     return digests + bytes([is_node] * 8)
 
@@ -131,4 +144,6 @@ def _shape(text: str) -> str:
         return f"{kind}{min(len(text).bit_length(), 4)}"
     if text[0].isupper():
         return "initial" if len(text) == 1 else "upper" if text.isupper() else "title"
-    return "lower"
+    if text.islower():
+        return "lower"
+    return "title" if any(map(str.isupper, text)) else "caseless"

@@ -11,6 +11,7 @@ import pytest
 from moorline.llm.pii import default_tagger, find_personal_data, fit_tagger, redact_personal_data
 from moorline.llm.pii_examples import generated_examples
 from moorline.llm.pii_patterns import pattern_spans
+from moorline.llm.pii_tagger import Tagger
 from moorline.llm.skip_chain import Graph, SkipChain
 from tests.comparing import assert_same_rows
 from tests.llm.conftest import ODD_TEXTS, junk, prose, with_clashes
@@ -116,3 +117,25 @@ def test_a_tagger_learns_new_kinds_from_annotated_rows(spark):
     schema = "text string, spans array<struct<kind: string, start: long, end: long>>"
     tagger = fit_tagger(spark.createDataFrame([*rows, (None, None)], schema), most_examples=50)
     assert tagger.tag(pa.array(["see badge X999 in room Y999"])) == [[("badge", 10, 14)]]
+
+
+@pytest.mark.parametrize(
+    "text, names",
+    [
+        ("We met Dr. Okafor today. Later on okafor went home.", ["Okafor", "okafor"]),
+        ("We met Dr. Okafor today." + " Then okafor went home." * 50, ["Okafor"] + ["okafor"] * 50),
+        ("We met Mr. al-Hassan today.", ["al-Hassan"]),
+        ("hello, my name is amara and this was written by hand", ["amara"]),
+        ("We met Dr. 田中 in 東京, and later 田中 went home.", ["田中", "田中"]),
+        ("It was signed by محمد حسن today. ذهب إلى السوق", ["محمد حسن"]),
+    ],
+    ids=["lower case", "often", "particle", "after a cue", "Japanese", "Arabic"],
+)
+def test_a_name_needs_no_leading_capital(text, names):
+    assert entities(text) == [[("name", name) for name in names]]
+
+
+def test_annotated_words_in_lower_case_are_learned():
+    texts = [f"ask user {word} about it" for word in map("".join, itertools.permutations("abcd"))]
+    tagger = Tagger.fit(texts, [[("login", 9, 13)]] * len(texts))
+    assert tagger.tag(pa.array(["ask user wxyz about it"])) == [[("login", 9, 13)]]
