@@ -8,6 +8,7 @@ that are close in the tree, and held against a threshold relative to the page's
 import re
 from bisect import bisect_left
 from collections import defaultdict
+from functools import cache
 from itertools import accumulate, takewhile
 
 import pyarrow as pa
@@ -53,7 +54,8 @@ def main_text(page: str, threshold: float = 0.7) -> str:
     by_path: dict[TagPath, list[Block]] = defaultdict(list)
     for block in blocks:
         by_path[block.path].append(block)
-    scores = _smooth({path: _fuse(found) for path, found in by_path.items()}, by_path)
+    scores = {path: _fuse(found) for path, found in by_path.items()}
+    scores = _smooth(scores | _lifted_sections(scores, by_path), by_path)
     least = threshold * max(scores.values(), default=0)
     return " ".join(block.text for block in blocks if scores[block.path] >= least > 0)
 
@@ -89,6 +91,44 @@ def _fuse(blocks: list[Block]) -> float:
     return fused * _unlinked_share(blocks) * (1 if blocks[0].path.in_main else _OUTSIDE_MAIN)
 
 
+def _lifted_sections(
+    scores: dict[TagPath, float], by_path: dict[TagPath, list[Block]]
+) -> dict[TagPath, float]:
+    """Scores for the prose of sibling sections, so that none is lost for being the shorter one.
+
+    All prose in the main element scores like the best there. Elsewhere a sibling may as well hold
+    remarks, so it is lifted as far as its blocks are like those of the best, however few they are.
+    An article is one container already.
+    """
+
+    @cache
+    def parent(container: TagPath) -> TagPath:
+        around = container.parent
+        while around.parent and len(around.children) == 1 and around not in scores:
+            around = around.parent
+        return around
+
+    def per_block(path: TagPath) -> float:
+        return scores[path] / len(by_path[path]) ** 0.5
+
+    siblings: dict[TagPath | None, list[TagPath]] = defaultdict(list)
+    for path, blocks in by_path.items():
+        if path.container and not path.in_article and _has_sentences(blocks):
+            siblings[None if path.in_main else parent(path.container)].append(path)
+    lifted = {}
+    for paths in siblings.values():
+        best = max(paths, key=scores.get)
+        for path in paths:
+            likeness = 1 if path.in_main else min(1, per_block(path) / per_block(best))
+            lifted[path] = max(scores[path], likeness * scores[best])
+    return lifted
+
+
+def _has_sentences(blocks: list[Block]) -> bool:
+    is_punctuated = any(_PUNCTUATION.search(block.text) for block in blocks)
+    return is_punctuated and _unlinked_share(blocks) > 0.5
+
+
 def _smooth(
     scores: dict[TagPath, float], by_path: dict[TagPath, list[Block]]
 ) -> dict[TagPath, float]:

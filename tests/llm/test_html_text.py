@@ -74,6 +74,20 @@ def test_markup_is_read_as_a_browser_would(markup, text):
     assert main_text(f"<title>No</title><article>{markup}") == text
 
 
+@pytest.mark.parametrize("around", ["<main>", "<div class=story>", "<body>"])
+@pytest.mark.parametrize("section", ["<div id=s{}>{}</div>", "<div id=s{}><div>{}</div></div>"])
+def test_sibling_sections_stay_however_unequal_they_are(around, section):
+    parts = [f"<p>{FIRST}" * 20, f"<h2>Next</h2><p>{FIRST}<p>{SECOND}", LINKS, f"<p>{FIRST}"]
+    page = around + "".join(section.format(*part) for part in enumerate(parts))
+    assert main_text(page) == " ".join([*[FIRST] * 20, "Next", FIRST, SECOND, FIRST])
+
+
+def test_short_paragraphs_stay_anywhere_in_the_main_element():
+    sections = f"<div id=s1>{f'<p>{FIRST}' * 6}</div><section><div><p>The end.</div></section>"
+    page = f"<main>{sections}</main><div><p>{SECOND}</div>"
+    assert main_text(page) == " ".join([*[FIRST] * 6, "The end."])
+
+
 def test_hostile_pages_take_linear_time():
     assert main_text("<div>" * 50_000 + "deep" + "</b>" * 50_000) == "deep"
     assert main_text("x" + "<a b='" * 50_000) == main_text("x" + "<!--" * 50_000) == "x"
