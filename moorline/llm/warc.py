@@ -93,7 +93,7 @@ def read_archives(archives: DataFrame, most_record_bytes: int = 512 << 20) -> Da
     All rows have ``path``, ``offset`` and ``length``, and together they cover every byte. A record
     has ``headers``, with names in lower case, and its ``payload`` without any HTTP head. A gap has
     the ``fault`` that began it instead: a failed check of the gzip member, version line, header,
-    length or digest, or a size above ``most_record_bytes``. Archives may be plain or gzipped, and
+    length or digest, or a record above ``most_record_bytes``. Archives may be plain or gzipped, and
     are streamed. An empty file or an empty list gives no rows.
     """
     ship_package(archives.sparkSession)

@@ -4,7 +4,8 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ _DIGESTS = {"md5": hashlib.md5, "sha1": hashlib.sha1, "sha256": hashlib.sha256}
 _MOST_HEADER_BYTES = 1 << 20
 _WINDOW_BYTES = 4 << 20
 _STEP_BYTES = 8 << 10
+# More reads than trying one record takes, so that its start can be found again without rewinding.
+_REMEMBERED_READS = 8
 
 
 class Record(NamedTuple):
@@ -52,19 +55,21 @@ def encode(headers: Mapping[str, object], block: bytes, level: int) -> bytes:
     return packer.compress(_VERSIONS[1] + head + _BLANK_LINE + block + _BLANK_LINE) + packer.flush()
 
 
-def salvage(file: pa.NativeFile, most_bytes: int, members: bool = True) -> Iterator[Record | Gap]:
+def salvage(
+    file: "pa.NativeFile | _Unpacked", most_bytes: int, members: bool = True
+) -> Iterator[Record | Gap]:
     """The records and gaps of a file, which together cover all its bytes.
 
     After a failed check, reading goes on at the next gzip member or version line from which a
-    record passes every check. A record or member of over ``most_bytes`` counts as a gap, so that a
-    damaged length can't exhaust the memory.
+    record passes every check. A record of over ``most_bytes`` counts as a gap, so that a damaged
+    length can't exhaust the memory. A member may hold any number of records.
     """
     window = _Window(file)
     place, sound_until, first_fault = 0, 0, None
     while place < window.size:
         try:
             is_member = members and window.read(place, len(_GZIP_MAGIC)) == _GZIP_MAGIC
-            found = (_read_member if is_member else _read_plain)(window, place, most_bytes)
+            length, found = (_read_member if is_member else _read_plain)(window, place, most_bytes)
         except _Unsound as fault:
             first_fault = first_fault or str(fault)
             place = window.next_start(place + 1)
@@ -72,7 +77,7 @@ def salvage(file: pa.NativeFile, most_bytes: int, members: bool = True) -> Itera
         if first_fault:
             yield Gap(sound_until, place - sound_until, first_fault)
         yield from found
-        place = sound_until = place + found[0].length
+        place = sound_until = place + length
         first_fault = None
     if first_fault:
         yield Gap(sound_until, window.size - sound_until, first_fault)
@@ -81,7 +86,7 @@ def salvage(file: pa.NativeFile, most_bytes: int, members: bool = True) -> Itera
 class _Window:
     """Reads a file at any place through a buffer of a few megabytes."""
 
-    def __init__(self, file: pa.NativeFile) -> None:
+    def __init__(self, file: "pa.NativeFile | _Unpacked") -> None:
         self._file, self.size = file, file.size()
         self._start, self._buffer = 0, b""
 
@@ -98,25 +103,64 @@ class _Window:
         return self.size
 
 
-def _read_member(window: _Window, start: int, most_bytes: int) -> list[Record | Gap]:
-    unpacker, content, place = zlib.decompressobj(_GZIP_WINDOW), bytearray(), start
+class _Unpacked:
+    """The content of a sound gzip member as a file, which is unpacked while it is read."""
+
+    def __init__(self, window: _Window, start: int, size: int) -> None:
+        self._window, self._size = window, size
+        # A mark is a place in the content, the same in the file, and the unpacker's state there.
+        self._beginning = 0, start, zlib.decompressobj(_GZIP_WINDOW)
+        self._marks = deque(maxlen=_REMEMBERED_READS)
+
+    def size(self) -> int:
+        return self._size
+
+    def read_at(self, length: int, place: int) -> bytes:
+        while self._marks and self._marks[-1][0] > place:
+            self._marks.pop()
+        self._reached, self._source, unpacker = self._marks[-1] if self._marks else self._beginning
+        self._unpacker = unpacker.copy()
+        for _ in self._parts_until(place):
+            pass
+        self._marks.append((self._reached, self._source, self._unpacker.copy()))
+        return b"".join(self._parts_until(place + length))
+
+    def _parts_until(self, end: int) -> Iterator[bytes]:
+        while (missing := min(end, self._size) - self._reached) > 0:
+            packed = self._window.read(self._source, _STEP_BYTES)
+            part = self._unpacker.decompress(packed, missing)
+            if not packed and not part:
+                raise OSError("the archive changed while it was read")
+            self._source += len(packed) - len(self._unpacker.unconsumed_tail)
+            self._reached += len(part)
+            yield part
+
+
+def _read_member(
+    window: _Window, start: int, most_bytes: int
+) -> tuple[int, Iterable[Record | Gap]]:
+    """A member's length and entries. Its checksum comes last, so a large one is unpacked twice."""
+    unpacker, content, size, place = zlib.decompressobj(_GZIP_WINDOW), bytearray(), 0, start
     while not unpacker.eof:
         if not (packed := window.read(place, _STEP_BYTES)):
             raise _Unsound("cut-off member")
         try:
-            content += unpacker.decompress(packed)
+            part = unpacker.decompress(packed)
         except zlib.error as error:
             raise _Unsound("broken member") from error
-        if len(content) > most_bytes:
-            raise _Unsound("too long")
+        size += len(part)
+        if size <= _WINDOW_BYTES:
+            content += part
         place += len(packed)
     length = place - len(unpacker.unused_data) - start
-    found = salvage(pa.BufferReader(content), most_bytes, members=False)
-    empty = [Gap(start, length, "empty member")]
-    return [entry._replace(offset=start, length=length) for entry in found] or empty
+    if not size:
+        return length, [Gap(start, length, "empty member")]
+    file = pa.BufferReader(content) if size == len(content) else _Unpacked(window, start, size)
+    found = salvage(file, most_bytes, members=False)
+    return length, (entry._replace(offset=start, length=length) for entry in found)
 
 
-def _read_plain(window: _Window, start: int, most_bytes: int) -> list[Record]:
+def _read_plain(window: _Window, start: int, most_bytes: int) -> tuple[int, list[Record]]:
     head = window.read(start, _STEP_BYTES)
     if not head.startswith(_VERSIONS):
         raise _Unsound("no version line")
@@ -137,7 +181,7 @@ def _read_plain(window: _Window, start: int, most_bytes: int) -> list[Record]:
         raise _Unsound("wrong length")
     if not _digest_agrees(headers.get("warc-block-digest", ""), block):
         raise _Unsound("wrong digest")
-    return [Record(start, end - start, headers, block)]
+    return end - start, [Record(start, end - start, headers, block)]
 
 
 def _parse_headers(head: bytes) -> dict[str, str]:

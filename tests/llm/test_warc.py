@@ -4,6 +4,8 @@ import base64
 import gzip
 import hashlib
 import random
+import tracemalloc
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -71,6 +73,25 @@ def test_archives_of_other_writers_are_read():
     assert saved_from(b"") == ([], [])
 
 
+def test_the_bound_holds_for_each_record_of_a_member():
+    blocks = [*BLOCKS, bytes(5_000), *BLOCKS]
+    archive = gzip.compress(b"".join(gzip.decompress(member(block)) for block in blocks))
+    assert saved_from(archive, most_bytes=1_000) == (BLOCKS * 2, [Gap(0, len(archive), "too long")])
+
+
+def test_a_large_member_is_streamed_and_read_on_after_damage():
+    block = random.Random(0).randbytes(1_000) * 100
+    sound = gzip.decompress(member(block))
+    damaged = sound.replace(b"Content-Length: 100000", b"Content-Length: 5000001")
+    archive = gzip.compress((sound * 70 + damaged + sound * 130) * 4, 1) + member(b"next")
+    tracemalloc.start()
+    found = Counter(entry[-1] for entry in salvage(pa.BufferReader(archive), 6_000_000))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found == {block: 800, "wrong length": 4, b"next": 1}
+    assert peak < 400 * len(block)
+
+
 def test_pages_survive_the_round_trip_although_tasks_are_lost(spark, tmp_path):
     htmls = {9: "é" * 50, 3: "é" * 50, 4: "x" * 99, 5: "x" * 99, 6: None, 7: "\r\n\r\n" * 2**21}
     rows = [(n, [None, "http://a.example/\r\né"][n % 2], html) for n, html in htmls.items()]
