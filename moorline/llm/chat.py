@@ -30,7 +30,7 @@ def format_chats(
     A span covers one escaped text of ``loss_role``, in code points from 0 with the end excluded.
     A conversation of up to ``segment_turns`` turns is one row that ``is_whole``. A longer one is
     cut, over many tasks and however its turns are numbered, into segments of that many turns. These
-    count from 0, and each opens and closes its own blocks, so that it can be read by itself.
+    count from 0, and joined they equal the uncut text: a block may go on across their borders.
 
     A null text or role is an empty one, and texts of any length stay whole. Turns without a number
     come last. Equal numbers are ordered by role, then text, and repeated rows are all kept. Rows
@@ -45,21 +45,29 @@ def format_chats(
     long_ids = settle(counts.where(F.col("count") > segment_turns).select("conv_id"))
 
     short_turns = join_lookup(turns, long_ids, ["conv_id"], "left_anti")
-    whole = _segments(short_turns, F.lit(0), loss_role).withColumn("is_whole", F.lit(True))
+    uncut = short_turns.withColumn("shift", F.lit(0))
+    whole = _segments(uncut, F.lit(0), loss_role).withColumn("is_whole", F.lit(True))
     if long_ids.isEmpty():
         return whole
     long_turns = join_lookup(turns, long_ids, ["conv_id"], "left_semi")
     order = [F.col(name) for name in _TURN_ORDER]
     placed = with_sum_before(long_turns, F.col("conv_id"), order, F.lit(1), "place")
-    cut = _segments(placed, F.expr(f"place div {segment_turns}"), loss_role)
+    inside = F.col("place") % segment_turns
+    shifts = F.array(F.lit(0), F.when(inside == 0, -1), F.when(inside == segment_turns - 1, 1))
+    shared = placed.withColumn("shift", F.explode(F.array_compact(shifts)))
+    cut = _segments(shared, F.expr(f"place div {segment_turns} + shift"), loss_role)
     return whole.union(cut.withColumn("is_whole", F.lit(False)))
 
 
 def read_turns(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of each turn that went into a formatted text."""
+    """The ``role`` and ``text`` of each turn that went into a formatted text.
 
-    def turns(parts: Column) -> Column:
-        role = _unescape(parts[0]).alias("role")
+    Turns that continue a block of an earlier segment have a null role.
+    """
+
+    def turns(parts: Column, number: Column) -> Column:
+        is_opened = (number > 0) | formatted.startswith(OPEN)
+        role = F.when(is_opened, _unescape(parts[0])).alias("role")
         texts = F.slice(parts, 2, F.size(parts))
         return F.transform(texts, lambda text: F.struct(role, _unescape(text).alias("text")))
 
@@ -77,10 +85,23 @@ def read_loss_text(formatted: Column, loss_spans: Column) -> Column:
 
 
 def _segments(turns: DataFrame, segment: Column, loss_role: str) -> DataFrame:
+    """Turns with a ``shift`` come from a neighbouring segment, and only tell its border role."""
+    shift = F.col("shift")
+    own = F.collect_list(F.when(shift == 0, F.struct(*_TURN_ORDER)))
+    continued = F.col("role_before").eqNullSafe(F.get("turns", 0)["role"]).cast("int")
+    last = F.try_element_at("turns", F.lit(-1))
+    goes_on = F.col("role_after").eqNullSafe(last["role"]).cast("int")
+    needed = F.slice("pieces", 1 + continued, F.size("pieces") - continued - goes_on)
     return (
         turns.groupBy("conv_id", segment.cast("long").alias("segment"))
-        .agg(F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns"))
+        .agg(
+            F.sort_array(own).alias("turns"),
+            F.max(F.when(shift == 1, F.col("role"))).alias("role_before"),
+            F.max(F.when(shift == -1, F.col("role"))).alias("role_after"),
+        )
+        .where(F.size("turns") > 0)
         .withColumn("pieces", F.flatten(F.transform(_merged(F.col("turns")), _pieces)))
+        .withColumn("pieces", needed)
         .select(
             "conv_id",
             "segment",

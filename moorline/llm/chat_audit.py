@@ -17,16 +17,18 @@ from moorline.scratch import ship_package
 def audit_chats(segments: DataFrame) -> DataFrame:
     """Per conversation, counts and SHA-256 digests of its turns and of the text under its mask.
 
-    ``segments`` come from ``format_chats``, and each is read back by itself. A whole conversation
-    is digested where it is. A digest can't be merged from parts, so the segments of a longer one
-    stream through it in order; they are never held together. No segments give no rows.
+    ``segments`` come from ``format_chats``. A whole conversation is digested where it is. A digest
+    can't be merged from parts, so the segments of a longer one stream through it in order, each
+    handing its last role to the next; they are never held together. No segments give no rows.
     """
     read = segments.withColumn("turns", read_turns(F.col("formatted"))).select(
         "conv_id",
         "segment",
         "is_whole",
         F.size("turns").cast("long").alias("n_turns"),
+        F.filter("turns", lambda turn: turn["role"].isNull())["text"].alias("continued"),
         F.array_join(F.transform("turns", _line), "").alias("lines"),
+        F.try_element_at("turns", F.lit(-1))["role"].alias("last_role"),
         read_loss_text(F.col("formatted"), F.col("loss_spans")).alias("loss"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
@@ -44,7 +46,8 @@ def audit_chats(segments: DataFrame) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
     streamed = (
         read.where("NOT is_whole")
-        .withColumns({name: F.col(name).cast("binary") for name in ("lines", "loss")})
+        .withColumns({name: F.col(name).cast("binary") for name in ("lines", "last_role", "loss")})
+        .withColumn("continued", F.col("continued").cast("array<binary>"))
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "segment")
         .mapInArrow(lambda batches: _running_digests(batches, arrow_schema), schema)
@@ -53,6 +56,7 @@ def audit_chats(segments: DataFrame) -> DataFrame:
 
 
 def _line(turn: Column) -> Column:
+    """A turn as it is digested, or null if only an earlier segment tells its role."""
     return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
 
 
@@ -60,8 +64,12 @@ def _running_digests(batches: Batches, schema: pa.Schema) -> Batches:
     segments = (segment for batch in batches for segment in batch.to_pylist())
     for conv_id, own in groupby(segments, key=itemgetter("conv_id")):
         counts = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
-        lines, loss = hashlib.sha256(), hashlib.sha256()
+        lines, loss, role = hashlib.sha256(), hashlib.sha256(), b""
         for segment in own:
+            for text in segment["continued"]:
+                lines.update(b"%s\n%s\n" % (role, text))
+            if segment["last_role"] is not None:
+                role = segment["last_role"]
             lines.update(segment["lines"])
             loss.update(segment["loss"])
             counts = {name: count + segment[name] for name, count in counts.items()}

@@ -70,3 +70,13 @@ def test_gaps_in_the_numbering_do_not_part_a_block(spark):
     rows = spark.createDataFrame([(1, n, "user", "a") for n in (-1, 0, 10**6, None)], TURN)
     text = "<turn>user" + "<say>a" * 4 + "</turn>"
     assert_same_rows(format_chats(rows), [(1, 0, text, [], True)])
+
+
+@pytest.mark.parametrize("segment_turns", [1, 3])
+def test_joined_segments_equal_the_uncut_text(spark, segment_turns):
+    roles = ["user"] * 2 + ["assistant"] * 7 + [""] * 4 + ["user", "assistant"]
+    rows = spark.createDataFrame([(None, n, role, f"t{n}") for n, role in enumerate(roles)], TURN)
+    uncut, cut = format_chats(rows), format_chats(rows, segment_turns=segment_turns)
+    segments = sorted(cut.select("segment", "formatted").collect())
+    assert "".join(text for _, text in segments) == uncut.first().formatted
+    assert_same_rows(audit_chats(cut), audit_chats(uncut))
