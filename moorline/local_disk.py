@@ -1,75 +1,9 @@
-"""Quick writes to a local disk where Hadoop lacks its native library, as after ``pip install``.
+"""Options for Spark's writer that spare a local disk needless files."""
 
-Hadoop then starts a ``chmod`` process for every file and folder that it makes, which takes longer
-than writing a night's rows of a stream. Its own local file system is therefore extended to set the
-same permissions by a system call. Clusters and other file systems are left as they are.
-"""
 
-import os
-
-from pyspark.sql import SparkSession
-
-from moorline.filesystem import qualified, write_bytes
-from moorline.scratch import scratch_path
-
-_IMPLEMENTATION = "fs.file.impl"
-_CLASS = "moorline.LocalDisk"
-_SOURCE = """
-package moorline;
-
-import java.nio.file.Files;
-import java.nio.file.attribute.PosixFilePermissions;
-import org.apache.hadoop.fs.*;
-import org.apache.hadoop.fs.permission.FsPermission;
-
-public class LocalDisk extends LocalFileSystem {
-    public LocalDisk() {
-        super(new Raw());
-    }
-
-    public static class Raw extends RawLocalFileSystem {
-        public void setPermission(Path path, FsPermission mode) throws java.io.IOException {
-            if (mode.getStickyBit()) {
-                super.setPermission(path, mode);
-            } else {
-                Files.setPosixFilePermissions(
-                    pathToFile(path).toPath(), PosixFilePermissions.fromString(mode.toString()));
-            }
-        }
-    }
-}
-"""
-
-
-def use_quick_local_disk(spark: SparkSession) -> None:
-    """Have a local session write through that file system, unless it has chosen its own."""
-    hadoop = spark._jsc.hadoopConfiguration()
-    loader = hadoop.getClassLoader()
-    if (
-        os.name != "posix"
-        or spark.sparkContext.master.partition("[")[0] != "local"
-        or spark.conf.get(_IMPLEMENTATION, hadoop.get(_IMPLEMENTATION))
-        or spark._jvm.org.apache.hadoop.util.NativeCodeLoader.isNativeCodeLoaded()
-        or loader.getClass().getSimpleName() != "MutableURLClassLoader"
-    ):
-        return
-    compiler = spark._jvm.org.codehaus.janino.SimpleCompiler()
-    compiler.cook(_SOURCE)
-    classes = qualified(spark, scratch_path(spark, "classes"))
-    if not classes.startswith("file:"):
-        return
-    for name, code in compiler.getBytecodes().items():
-        write_bytes(spark, f"{classes}/{name.replace('.', '/')}.class", code)
-    loader.addURL(spark._jvm.java.net.URL(f"{classes}/"))
-    for name, value in _options(_CLASS).items():
-        spark.conf.set(name, value)
-
-
-def without_side_files(spark: SparkSession) -> dict[str, str]:
+def without_side_files() -> dict[str, str]:
     """Options of a write that puts no checksum file beside each local file; Parquet has its own."""
-    is_quick = spark.conf.get(_IMPLEMENTATION, None) == _CLASS
-    return _options(f"{_CLASS}$Raw" if is_quick else "org.apache.hadoop.fs.RawLocalFileSystem")
-
-
-def _options(file_system: str) -> dict[str, str]:
-    return {_IMPLEMENTATION: file_system, f"{_IMPLEMENTATION}.disable.cache": "true"}
+    return {
+        "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "fs.file.impl.disable.cache": "true",
+    }

@@ -11,8 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from moorline.local_disk import use_quick_local_disk
-
 PARALLELISM_OPTION = "spark.moorline.parallelism"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _PARTITIONS_PER_CORE = 4
@@ -41,7 +39,6 @@ def build_session(name: str = "moorline", options: Mapping[str, str] | None = No
     spark = SparkSession.builder.appName(name).config(map=merged).getOrCreate()
     if spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
         spark.conf.set(_SHUFFLE_PARTITIONS, _PARTITIONS_PER_CORE * parallelism(spark))
-    use_quick_local_disk(spark)
     return spark
 
 

@@ -264,7 +264,7 @@ class ShardedTable:
         writer = self._arranged(rows, sizing).write.partitionBy(self._key).format(file_format)
         options = {**FORMAT_OPTIONS[file_format], "maxRecordsPerFile": sizing.rows_per_file}
         if file_format == "parquet":
-            options |= without_side_files(self.spark)
+            options |= without_side_files()
             if sizing.small:
                 options["compression"] = _SMALL_WRITE_CODEC
         return writer.options(**options)

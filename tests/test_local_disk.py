@@ -1,4 +1,4 @@
-"""Writing to a local disk without starting a process for each file."""
+"""Writing to a local disk through Hadoop's own file systems."""
 
 import stat
 
@@ -7,6 +7,8 @@ import pytest
 from moorline.local_disk import without_side_files
 
 STOCK = {"fs.file.impl": "org.apache.hadoop.fs.LocalFileSystem"}
+# A cached file system would ignore the umask of a single write.
+UNCACHED = {"fs.file.impl.disable.cache": "true"}
 
 
 def modes_of(folder):
@@ -16,9 +18,13 @@ def modes_of(folder):
 @pytest.mark.parametrize("umask", ["022", "077"])
 def test_files_get_the_permissions_that_hadoop_gives_them(spark, tmp_path, umask):
     rows = spark.range(4).selectExpr("id", "id % 2 AS part")
-    for name, options in {"own": {}, "bare": without_side_files(spark), "stock": STOCK}.items():
-        writer = rows.write.options(**options, **{"fs.permissions.umask-mode": umask})
+    for name, options in {"own": {}, "bare": without_side_files(), "stock": STOCK}.items():
+        writer = rows.write.options(**options | UNCACHED, **{"fs.permissions.umask-mode": umask})
         writer.partitionBy("part").parquet(str(tmp_path / name))
     assert modes_of(tmp_path / "own") == modes_of(tmp_path / "stock")
     assert modes_of(tmp_path / "bare") == modes_of(tmp_path / "stock")
     assert any(tmp_path.glob("own/*/.*.crc")) and not any(tmp_path.glob("bare/*/.*.crc"))
+
+
+def test_a_session_leaves_the_local_file_system_as_it_is(spark):
+    assert spark.conf.get("fs.file.impl", None) is None
