@@ -1,16 +1,19 @@
 """A fleet of many small streams needs few files, and each stream still has just its own rows."""
 
 from collections import Counter
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from moorline import queries
 from moorline.functions.times import sensor_micros
 from moorline.plans import append
+from moorline.queries import statements
 from moorline.sinks.sharded_table import ShardedTable
 from tests import builders as b
-from tests.comparing import assert_same_rows, data_files_in
+from tests.comparing import assert_matches_sql, assert_same_rows, data_files_in
 from tests.failing import dying_after, dying_before
 
 STREAMS = [b.STREAM.replace("AA00", f"A{number:03d}") for number in range(150)]
@@ -101,3 +104,38 @@ def test_an_interrupted_move_to_a_folder_per_stream_is_finished(spark, store):
     assert_same_rows(times_of(store.read()), in_each([0, 1]))
     alone = spark.read.parquet(store.location(STREAMS[0]))
     assert_same_rows(times_of(alone), in_each([0, 1], STREAMS[:1]))
+
+
+def run_in_few_files(spark, query, tmp_path):
+    """A query's result and its folder of tables, in which every stream has rows and a delivery."""
+    numbered = list(enumerate(STREAMS))
+    folder = b.write_tables(
+        tmp_path / "tables",
+        stored_rows=[row for n, name in numbered for row in b.stored([0, 1, 2], name, 3 * n)],
+        observations=[row for n, name in numbered for row in b.landed(n, [10, 20], name)],
+        listed_files=[b.listed(n, 10, stream=name) for n, name in numbered],
+        request_log=[b.request("daily" if n % 3 else "refresh", name) for n, name in numbered],
+        stores=map(b.store, STREAMS),
+        stream_configs=[b.config(name, refresh=n % 3 == 0) for n, name in numbered],
+        status_log=[b.status(n, name, end_date=b.at(2).isoformat()) for n, name in numbered],
+        sheet_rows=b.sheet(
+            *[("calculations", name, {"low": 0, "high": n % 9}) for n, name in numbered],
+            *[("site_dictionary", name[:27], {"stage": 1}) for name in STREAMS],
+        ),
+    )
+    root = tmp_path / "workspace"
+    with patch("moorline.sinks.workspace.scratch_path", return_value=str(root)):
+        result = query(spark, folder)
+    assert 0 < max(len(data_files_in(rows)) for rows in root.glob("*/rows")) < FEW_FILES
+    return result, folder
+
+
+WRITING_QUERIES = [
+    "append_strict",
+]
+
+
+@pytest.mark.parametrize("name", WRITING_QUERIES)
+def test_a_query_over_many_streams_writes_few_files(spark, tmp_path, name):
+    result, folder = run_in_few_files(spark, queries.catalog()[name], tmp_path)
+    assert_matches_sql(result, statements.load()[name], folder)
