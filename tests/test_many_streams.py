@@ -132,6 +132,7 @@ def run_in_few_files(spark, query, tmp_path):
 
 WRITING_QUERIES = [
     "append_strict",
+    "daily_harvest",
 ]
 
 
