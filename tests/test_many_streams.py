@@ -133,6 +133,7 @@ def run_in_few_files(spark, query, tmp_path):
 WRITING_QUERIES = [
     "append_strict",
     "daily_harvest",
+    "append_series",
 ]
 
 
