@@ -134,6 +134,7 @@ WRITING_QUERIES = [
     "append_strict",
     "daily_harvest",
     "append_series",
+    "refresh_series",
 ]
 
 
