@@ -135,6 +135,7 @@ WRITING_QUERIES = [
     "daily_harvest",
     "append_series",
     "refresh_series",
+    "rows_per_file",
 ]
 
 
