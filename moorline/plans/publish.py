@@ -85,8 +85,8 @@ def update_availability(workspace: Workspace) -> None:
     """Like ``publish_availability`` of the workspace's stores, without reading their history.
 
     A stream that was written to since the last update is counted again from the first hour that
-    changed. Its earlier hours come from its published entry. The documents of all other
-    instruments are neither opened nor written.
+    changed. Its earlier hours come from its published entry. Folders without a changed instrument
+    are neither opened nor written.
     """
     store, progress = workspace.stores, workspace.record("availability")
     store.recover()
@@ -120,6 +120,7 @@ def _publish_counts(workspace: Workspace, hourly_counts: DataFrame) -> None:
     trusted = join_lookup(counts, skipped.select("table_name"), ["table_name"], "left_anti")
     instruments = trusted.select(names.designator_of().alias("inst_rd"))
     fresh = availability.availability_documents(trusted)
+    workspace.availability.make_room(instruments.withColumn("row_count", F.lit(1)))
     workspace.availability.rewrite(instruments, partial(availability.merge_documents, fresh=fresh))
 
 
