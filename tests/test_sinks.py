@@ -2,6 +2,7 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -102,6 +103,15 @@ def test_only_a_small_write_is_gathered(spark, workspace, monkeypatch, large_wri
     assert_same_rows(workspace.stores.read().select(*rows.columns), rows)
 
 
+@pytest.mark.parametrize("streams, codec", [(1, "ZSTD"), (4, "SNAPPY")])
+def test_a_large_write_of_tiny_files_is_packed_fast(spark, workspace, monkeypatch, streams, codec):
+    monkeypatch.setattr(series_store, "LARGE_WRITE_ROWS", 1000)
+    rows = spark.range(2000).selectExpr(f"string(id % {streams}) table_name", "double(id) time_s")
+    workspace.stores.append(rows)
+    footers = [pq.read_metadata(path) for path in data_files_in(f"{workspace.stores.path}/rows")]
+    assert {footer.row_group(0).column(0).compression for footer in footers} == {codec}
+
+
 def test_a_micro_batch_is_appended_once(fleet, workspace):
     batch = fleet(stored_rows=stored([0])).stored_rows
     for identity in (BatchId("q", 0), BatchId("q", 0), BatchId("other", 0)):
