@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moorline import queries, scratch
-from moorline.operators import cleaning, ordering
+from moorline.operators import cleaning, file_checks, ordering
 from moorline.operators.lookups import BROADCAST_BYTES_OPTION, broadcast_if_small, join_lookup
 from moorline.operators.ordering import along, following, position, previous, running_max
 from moorline.session import session_options
@@ -114,6 +114,13 @@ def test_cleaning_shuffles_nothing_without_copies(fleet, plan_of):
     assert "Exchange" not in plan_of(cleaning.clean_observations(rows))
 
 
+def test_repeated_times_are_sought_in_more_tasks_as_the_rows_grow(spark):
+    rows = spark.range(2_600_000).selectExpr("'s' AS table_name", "double(id) AS time_s")
+    again = file_checks.times_landed_again(rows.where("time_s = 7"), rows)
+    assert_same_rows(again, [("s", 7.0)])
+    assert again.rdd.getNumPartitions() == 6
+
+
 def test_scans_read_only_what_they_need(spark, sample_folder, plan_of):
     plan = plan_of(queries.catalog()["data_gaps"](spark, sample_folder))
     assert "ReadSchema: struct<table_name:string,time_s:double>" in plan
