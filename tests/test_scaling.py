@@ -13,7 +13,7 @@ from moorline.operators import cleaning, file_checks, ordering
 from moorline.operators.lookups import BROADCAST_BYTES_OPTION, broadcast_if_small, join_lookup
 from moorline.operators.ordering import along, following, position, previous, running_max
 from moorline.session import session_options
-from tests.builders import landed
+from tests.builders import STREAM, landed, store
 from tests.comparing import assert_same_rows
 
 
@@ -121,6 +121,16 @@ def test_repeated_times_are_sought_in_more_tasks_as_the_rows_grow(spark):
     assert again.rdd.getNumPartitions() == 6
 
 
+def test_axes_are_checked_without_shuffling_readings(fleet, as_if_large, plan_of):
+    ragged = landed(1, range(130), bin=[1.0, 2.0], beam=[0.0])
+    ragged[1]["bin"] = [1.0, 3.0]
+    tables = fleet(observations=ragged + ragged[:70], stores=[store(axis=[1.0, 2.0])])
+    checked = file_checks.check_axes(tables.observations, tables.stores)
+    shuffles = [step for step in plan_of(checked).split("\n\n") if ") Exchange\n" in step]
+    assert shuffles and not any("beam#" in step for step in shuffles)
+    assert_same_rows(checked, [(STREAM, 1, "OK", 2, 2, True, 130)])
+
+
 def test_scans_read_only_what_they_need(spark, sample_folder, plan_of):
     plan = plan_of(queries.catalog()["data_gaps"](spark, sample_folder))
     assert "ReadSchema: struct<table_name:string,time_s:double>" in plan
