@@ -18,6 +18,8 @@ from tests.failing import dying_after, dying_before
 
 STREAMS = [b.STREAM.replace("AA00", f"A{number:03d}") for number in range(150)]
 FEW_FILES = 30
+# The first write to the flags or the quarantine of these queries has only a part of the fleet.
+LARGER_FLEETS = {"daily_harvest": 300, "stream_append": 2100, "stream_quality_flags": 900}
 
 
 def stored_in_each(seconds, streams=STREAMS):
@@ -108,19 +110,21 @@ def test_an_interrupted_move_to_a_folder_per_stream_is_finished(spark, store):
 
 def run_in_few_files(spark, query, tmp_path):
     """A query's result and its folder of tables, in which every stream has rows and a delivery."""
-    numbered = list(enumerate(STREAMS))
+    size = LARGER_FLEETS.get(query.__name__, len(STREAMS))
+    streams = [b.STREAM.replace("AA00", f"{'ABC'[n // 1000]}{n % 1000:03d}") for n in range(size)]
+    numbered = list(enumerate(streams))
     folder = b.write_tables(
         tmp_path / "tables",
         stored_rows=[row for n, name in numbered for row in b.stored([0, 1, 2], name, 3 * n)],
         observations=[row for n, name in numbered for row in b.landed(n, [10, 20], name)],
         listed_files=[b.listed(n, 10, stream=name) for n, name in numbered],
         request_log=[b.request("daily" if n % 3 else "refresh", name) for n, name in numbered],
-        stores=map(b.store, STREAMS),
+        stores=map(b.store, streams),
         stream_configs=[b.config(name, refresh=n % 3 == 0) for n, name in numbered],
         status_log=[b.status(n, name, end_date=b.at(2).isoformat()) for n, name in numbered],
         sheet_rows=b.sheet(
             *[("calculations", name, {"low": 0, "high": n % 9}) for n, name in numbered],
-            *[("site_dictionary", name[:27], {"stage": 1}) for name in STREAMS],
+            *[("site_dictionary", name[:27], {"stage": 1}) for name in streams],
         ),
     )
     root = tmp_path / "workspace"
