@@ -140,6 +140,7 @@ WRITING_QUERIES = [
     "append_series",
     "refresh_series",
     "rows_per_file",
+    "refresh_harvest",
 ]
 
 
