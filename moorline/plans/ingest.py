@@ -21,7 +21,7 @@ from moorline.plans.maintenance import BLOCK_BUDGET_BYTES
 from moorline.scratch import materialize
 from moorline.session import run_together, spread, union_all
 from moorline.settings import Settings
-from moorline.sinks.sharded_table import FileSizing
+from moorline.sinks.sharded_table import FileSizing, ShardedTable
 from moorline.sinks.workspace import Workspace
 from moorline.sources.array_contents import decode_values, outline_files
 
@@ -63,7 +63,7 @@ def ingest_files(
     )
     rebuilt = schemas.select("table_name", timestamp_literal(settings.now).alias("rebuilt_at"))
     store.replace(_storable_rows(files, plans), rebuilt, runs=accepted)
-    workspace.array_schemas.overwrite(schemas, FileSizing(small=True))
+    _save_schemas(workspace.array_schemas, schemas)
     return verdicts
 
 
@@ -94,7 +94,7 @@ def stored_values(workspace: Workspace, streams: DataFrame | None = None) -> Dat
 def open_series(workspace: Workspace, table_name: str) -> DataFrame:
     """One ingested stream with a column per variable, which carries its axes and attributes."""
     stream = workspace.spark.range(1).select(F.lit(table_name).alias("table_name"))
-    schema = workspace.array_schemas.read(stream).first()
+    schema = workspace.array_schemas.read(stream).join(stream, "table_name", "left_semi").first()
     if schema is None:
         raise KeyError(f"{table_name} was never ingested")
     columns = []
@@ -106,6 +106,14 @@ def open_series(workspace: Workspace, table_name: str) -> DataFrame:
     return workspace.array_stores.read(stream).select("time_s", *columns)
 
 
+def _save_schemas(table: ShardedTable, schemas: DataFrame) -> None:
+    table.make_room(schemas.withColumn("row_count", F.lit(1)))
+    if table.layout().is_shared:
+        table.upsert(schemas, ["table_name"])
+    else:
+        table.overwrite(schemas, FileSizing(small=True))
+
+
 def _values(kind: str, variable: Column, size: Column) -> Column:
     return F.coalesce(F.col(kind)[variable], F.array_repeat(F.lit(None), size))
 

@@ -114,6 +114,21 @@ def test_a_failed_stream_keeps_its_store_and_the_others_go_on(fleet, workspace,
     assert workspace.array_stores.read().count() == 2
 
 
+def test_many_streams_share_schema_files_but_not_their_stores(fleet, workspace):
+    streams = [f"{STREAM}{number}" for number in range(130)]
+    files = delivered(*[(name, file_of([1], depth=(["obs"], [2.0]))) for name in streams])
+    ingest.ingest_files(workspace, fleet(array_files=files).array_files, SETTINGS)
+    again = delivered((streams[0], file_of([3], tide=(["obs"], [4.0]))))
+    ingest.ingest_files(workspace, fleet(array_files=again).array_files, SETTINGS)
+    assert len(data_files_in(workspace.array_schemas.path)) < 30
+    assert len(data_files_in(f"{workspace.array_stores.path}/rows")) == len(streams)
+    expected = [(streams[0], "tide", [4.0]), *[(name, "depth", [2.0]) for name in streams[1:]]]
+    values = ingest.stored_values(workspace)
+    assert_same_rows(values.select("table_name", "variable", "numbers"), expected)
+    for name, variable, _ in expected[:9]:
+        assert ingest.open_series(workspace, name).columns == ["time_s", variable]
+
+
 def series_by_stream(rows):
     series = defaultdict(list)
     for array_id, stream, name, content in rows:
