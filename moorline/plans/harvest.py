@@ -193,7 +193,7 @@ class Harvest:
         )
         listings = run.where(is_processed).select("table_name", "listing")
         listed = join_lookup(self.tables.listed_files, listings, listings.columns, "left_semi")
-        files = data_files(listed)
+        files = materialize(data_files(listed))
         processed, _ = run_together(
             workspace.spark, lambda: process(files), lambda: self._request_and_record(run, caches)
         )

@@ -7,7 +7,9 @@ from threading import Lock
 import pytest
 
 from moorline.plans import append
+from moorline.plans.harvest import Harvest
 from moorline.session import session_options
+from moorline.sinks.outputs import OutputFolder
 from moorline.sinks.series_store import SeriesStore
 from tests import builders as b
 from tests.builders import STREAM
@@ -58,3 +60,20 @@ def test_a_strict_append_counts_a_stream_in_parts(fleet, workspace, plans_given_
     per_file = workspace.stores.read().groupBy("file_id").count()
     assert_same_rows(per_file, [(None, 1), (1, 15), (2, 5)])
     assert "SortMergeJoin" not in plans[0]
+
+
+def test_a_harvest_parses_the_names_of_its_files_once(fleet, workspace, plans_given_to):
+    waiting = {"status": "pending", "data_check": True, "data_response": f"{STREAM}__daily"}
+    tables = fleet(
+        observations=b.landed(1, [10, 20]),
+        listed_files=[b.listed(1, 10), b.listed(2, 30), b.marker(3)],
+        request_log=[b.request()],
+        status_log=[b.status(**waiting, end_date=b.at(0).isoformat())],
+        stores=[b.store()],
+        stream_configs=[b.config()],
+    )
+    workspace.load(status_log=tables.status_log, request_log=tables.request_log)
+    plans = plans_given_to(OutputFolder, "save_table", place=2)
+    done = Harvest(workspace, tables, b.SETTINGS, [STREAM]).run_daily()
+    assert_same_rows(done, [(STREAM, "APPENDED", 2, b.at(20))])
+    assert plans and not any("regexp_extract_all" in plan for plan in plans)
