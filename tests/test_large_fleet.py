@@ -11,6 +11,7 @@ from moorline.plans.harvest import Harvest
 from moorline.session import session_options
 from moorline.sinks.outputs import OutputFolder
 from moorline.sinks.series_store import SeriesStore
+from moorline.sources.listings import data_files
 from tests import builders as b
 from tests.builders import STREAM
 from tests.comparing import assert_same_rows
@@ -77,3 +78,20 @@ def test_a_harvest_parses_the_names_of_its_files_once(fleet, workspace, plans_gi
     done = Harvest(workspace, tables, b.SETTINGS, [STREAM]).run_daily()
     assert_same_rows(done, [(STREAM, "APPENDED", 2, b.at(20))])
     assert plans and not any("regexp_extract_all" in plan for plan in plans)
+
+
+def test_a_restart_compares_the_rows_of_incomplete_files_only(fleet, workspace, monkeypatch):
+    whole, growing = b.landed(1, range(70)), b.landed(2, range(69, 200))
+    compare, compared = SeriesStore.without_stored, []
+
+    def watched(store, landed, files):
+        compared.extend(row.file_id for row in files.collect())
+        return compare(store, landed, files)
+
+    monkeypatch.setattr(SeriesStore, "without_stored", watched)
+    known = fleet(listed_files=[b.listed(1, 0), b.listed(2, 69)], stores=[b.store()])
+    for rows in (whole + growing[:-1], whole + growing + whole[:3]):
+        landed = fleet(observations=rows).observations
+        append.append_files(workspace, landed, data_files(known.listed_files), known.stores)
+    assert_same_rows(workspace.stores.read().select("time_s"), [(b.T0 + n,) for n in range(200)])
+    assert compared == [2]
