@@ -2,7 +2,7 @@
 
 Without a watermark, Spark's streaming deduplication would keep a key for every row ever seen, and
 shuffle every row to its key. The positions in a file are consecutive, so a ledger keeps one bit per
-row instead, and only the rows of files that do repeat something are shuffled. A copy has the time
+row instead, and only the rows near one that a batch holds twice are shuffled. A copy has the time
 of its original, so the bits are kept by week and a batch opens only the weeks that it touches.
 """
 
@@ -12,9 +12,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moorline.functions.columns import or_zero
+from moorline.functions.columns import is_true
 from moorline.operators import cleaning
-from moorline.operators.lookups import join_lookup
+from moorline.operators.lookups import broadcast_if_small, join_lookup
 from moorline.scratch import materialized
 from moorline.sinks.sharded_table import AS_THEY_COME
 from moorline.sinks.workspace import WEEK_OF_READING, Workspace
@@ -41,22 +41,24 @@ class Ledger:
         blocks = blocks.join(self._handled(weekly), _BLOCK_KEY, "left")
         with materialized(blocks, self._spark) as blocks:
             repeating = blocks.where("has_copies OR (positions & handled) != 0")
-            is_suspect = cleaning.in_files(repeating.select("file_id").distinct())
-            sifted = _first_sightings(weekly.where(is_suspect), repeating).drop("week")
-            with materialized(sifted, self._spark) as sifted:
-                yield arrived.where(~is_suspect).unionByName(sifted)
+            new, is_suspect = _unhandled(weekly, repeating), is_true("has_copies")
+            sifted = new.where(is_suspect).dropDuplicates(list(cleaning.ROW_KEY))
+            with materialized(sifted.select(*arrived.columns), self._spark) as sifted:
+                yield new.where(~is_suspect).select(*arrived.columns).unionByName(sifted)
             self._table.append(blocks.select(*_BLOCK_KEY, "positions"), AS_THEY_COME)
 
     def _handled(self, arrived: DataFrame) -> DataFrame:
         self._table.recover()
-        entries = self._table.read(near=arrived)
+        entries = self._table.read_shards([])
         if self._table.exists():
-            entries = entries.where(cleaning.in_files(arrived.select("file_id").distinct()))
+            span = F.collect_set(self._table.shard()), F.min("file_id"), F.max("file_id")
+            weeks, first, last = arrived.agg(*span).first()
+            entries = self._table.read_shards(weeks).where(F.col("file_id").between(first, last))
         return entries.groupBy(*_BLOCK_KEY).agg(F.bit_or("positions").alias("handled"))
 
 
-def _first_sightings(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+def _unhandled(rows: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The rows that aren't ``handled`` in one of ``blocks``, and if their block ``has_copies``."""
     in_blocks = rows.withColumn("block", cleaning.position_block())
-    known = join_lookup(in_blocks, blocks.select(*_BLOCK_KEY, "handled"), _BLOCK_KEY, "left")
-    is_new = or_zero("handled").bitwiseAND(cleaning.position_bit()) == 0
-    return known.where(is_new).select(*rows.columns).dropDuplicates(list(cleaning.ROW_KEY))
+    known = join_lookup(in_blocks, broadcast_if_small(blocks.drop("positions")), _BLOCK_KEY, "left")
+    return known.where(~is_true(F.col("handled").bitwiseAND(cleaning.position_bit()) != 0))

@@ -12,7 +12,7 @@ from moorline.operators.cleaning import ROW_KEY, clean_rows
 from moorline.operators.coverage import rows_after
 from moorline.operators.deliveries import requested_entries
 from moorline.operators.file_checks import TIME_KEY, repeated_times, times_landed_again
-from moorline.operators.lookups import join_lookup
+from moorline.operators.lookups import broadcast_if_small, join_lookup
 from moorline.plans.append import current_stores, not_yet_stored
 from moorline.plans.flags import flag_marks
 from moorline.scratch import materialize, materialized
@@ -42,7 +42,9 @@ def start_appending(
         in_refresh.select("file_id", F.lit("REFRESH_PAYLOAD").alias("reason")).distinct()
     )
     store = workspace.stores
-    axes = materialize(current_stores(store, stores).selectExpr("table_name", "bin AS axis"))
+    with_axis = current_stores(store, stores).dropna(subset="bin")
+    axes = materialize(with_axis.selectExpr("table_name", "bin AS axis"))
+    refused, axes = broadcast_if_small(refused), broadcast_if_small(axes)
     reason = F.coalesce(F.when(F.col("time_s").isNull(), "MISSING_TIME"), "reason")
 
     def write(rows: DataFrame, batch: BatchId) -> None:

@@ -6,12 +6,16 @@ from threading import Lock
 
 import pytest
 
+from moorline.operators import cleaning
 from moorline.plans import append
 from moorline.plans.harvest import Harvest
 from moorline.session import session_options
 from moorline.sinks.outputs import OutputFolder
 from moorline.sinks.series_store import SeriesStore
 from moorline.sources.listings import data_files
+from moorline.sources.schemas import BY_TABLE
+from moorline.streaming import ledger, readings
+from moorline.streaming.runner import landing_stream
 from tests import builders as b
 from tests.builders import STREAM
 from tests.comparing import assert_same_rows
@@ -95,3 +99,34 @@ def test_a_restart_compares_the_rows_of_incomplete_files_only(fleet, workspace,
         append.append_files(workspace, landed, data_files(known.listed_files), known.stores)
     assert_same_rows(workspace.stores.read().select("time_s"), [(b.T0 + n,) for n in range(200)])
     assert compared == [2]
+
+
+def test_a_ledger_sifts_only_the_blocks_with_copies(fleet, workspace, monkeypatch):
+    monkeypatch.setattr(cleaning, "MAX_NAMED_FILES", 0)
+    save, sifted = ledger.materialized, []
+
+    def watched(rows, spark):
+        if "obs" in rows.columns:
+            sifted.append(rows.count())
+        return save(rows, spark)
+
+    monkeypatch.setattr(ledger, "materialized", watched)
+    rows, job = b.landed(1, range(200)), ledger.Ledger(workspace, "job")
+    for batch, expected in ((rows[:10], range(10)), (rows + rows[-1:], range(10, 200))):
+        with job.new_rows(fleet(observations=batch).observations) as new:
+            assert_same_rows(new.select("obs"), [(obs,) for obs in expected])
+    assert sifted == [0, 8]
+
+
+def landing(spark, folder, rows):
+    b.write_table(folder / "landing" / "rows.parquet", "observations", rows)
+    return landing_stream(spark, str(folder / "landing"), BY_TABLE["observations"])
+
+
+def test_landing_rows_meet_their_axis_unshuffled(spark, tmp_path, fleet, workspace, plans_given_to):
+    tables, plans = fleet(stores=[b.store(axis=[0.0, 1.0])]), plans_given_to(SeriesStore, "append")
+    landed = landing(spark, tmp_path, b.landed(1, [0, None], bin=[1.0], beam=[4.0]))
+    known = tables.listed_files, tables.request_log, tables.stores
+    readings.start_appending(workspace, landed, *known).awaitTermination()
+    assert_same_rows(workspace.stores.read().select("obs", "beam"), [(0, [None, 4.0])])
+    assert len(plans) == 2 and not any("SortMergeJoin" in plan for plan in plans)
