@@ -6,6 +6,7 @@ from threading import Lock
 
 import pytest
 
+from moorline.functions import json_values
 from moorline.operators import cleaning
 from moorline.plans import append
 from moorline.plans.harvest import Harvest
@@ -17,7 +18,7 @@ from moorline.sources.schemas import BY_TABLE
 from moorline.streaming import ledger, readings
 from moorline.streaming.runner import landing_stream
 from tests import builders as b
-from tests.builders import STREAM
+from tests.builders import OTHER_STREAM, STREAM
 from tests.comparing import assert_same_rows
 
 _PRINTING = Lock()
@@ -130,3 +131,19 @@ def test_landing_rows_meet_their_axis_unshuffled(spark, tmp_path, fleet, workspa
     readings.start_appending(workspace, landed, *known).awaitTermination()
     assert_same_rows(workspace.stores.read().select("obs", "beam"), [(0, [None, 4.0])])
     assert len(plans) == 2 and not any("SortMergeJoin" in plan for plan in plans)
+
+
+def test_an_append_parses_no_document_of_an_idle_store(fleet, workspace, monkeypatch):
+    # The cut-off document is made up for the test. Under this bound, parsing it is an error.
+    monkeypatch.setattr(json_values, "_SURELY_FITTING_BYTES", 0)
+    stores = [b.store(pressure=-1.0), {**b.store(OTHER_STREAM), "store_json": '{"metadata": '}]
+    tables = fleet(
+        stored_rows=b.stored([0], pressure=3.0),
+        observations=b.landed(1, [1]),
+        listed_files=[b.listed(1, 1)],
+        stores=stores,
+    )
+    workspace.load(stored_rows=tables.stored_rows)
+    files = data_files(tables.listed_files)
+    append.append_files(workspace, tables.observations, files, tables.stores)
+    assert_same_rows(workspace.stores.read().select("pressure"), [(3.0,), (-1.0,)])
