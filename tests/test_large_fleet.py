@@ -13,6 +13,7 @@ from moorline.plans.harvest import Harvest
 from moorline.session import session_options
 from moorline.sinks.outputs import OutputFolder
 from moorline.sinks.series_store import SeriesStore
+from moorline.sinks.sharded_table import ShardedTable
 from moorline.sources.listings import data_files
 from moorline.sources.schemas import BY_TABLE
 from moorline.streaming import ledger, readings
@@ -20,6 +21,7 @@ from moorline.streaming.runner import landing_stream
 from tests import builders as b
 from tests.builders import OTHER_STREAM, STREAM
 from tests.comparing import assert_same_rows
+from tests.test_many_streams import FEW_FILES, STREAMS, files_of, in_each, stored_in_each, times_of
 
 _PRINTING = Lock()
 
@@ -147,3 +149,25 @@ def test_an_append_parses_no_document_of_an_idle_store(fleet, workspace, monkeyp
     files = data_files(tables.listed_files)
     append.append_files(workspace, tables.observations, files, tables.stores)
     assert_same_rows(workspace.stores.read().select("pressure"), [(3.0,), (-1.0,)])
+
+
+@pytest.fixture
+def shared_store(fleet, workspace):
+    workspace.load(stored_rows=fleet(stored_rows=stored_in_each([0, 1])).stored_rows)
+    return workspace.stores
+
+
+def rebuilt(spark, streams):
+    columns = "table_name string, rebuilt_at timestamp_ntz"
+    return spark.createDataFrame([(name, b.NOW) for name in streams], columns)
+
+
+def test_a_replacement_shuffles_only_its_own_rows(spark, fleet, shared_store, plans_given_to):
+    rows = fleet(stored_rows=stored_in_each([7], STREAMS[:9])).stored_rows.drop("conductivity")
+    plans = plans_given_to(ShardedTable, "_stage_and_publish")
+    shared_store.replace(rows, rebuilt(spark, STREAMS[:9]))
+    expected = in_each([7], STREAMS[:9]) + in_each([0, 1], STREAMS[9:])
+    assert_same_rows(times_of(shared_store.read()), expected)
+    assert len(files_of(shared_store)) < FEW_FILES
+    shuffles = [step for step in plans[0].split("\n\n") if ") Exchange\n" in step]
+    assert shuffles and not any("conductivity#" in step for step in shuffles)
