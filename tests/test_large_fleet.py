@@ -8,7 +8,7 @@ import pytest
 
 from moorline.functions import json_values
 from moorline.operators import cleaning
-from moorline.plans import append
+from moorline.plans import append, maintenance
 from moorline.plans.harvest import Harvest
 from moorline.session import session_options
 from moorline.sinks.outputs import OutputFolder
@@ -171,3 +171,11 @@ def test_a_replacement_shuffles_only_its_own_rows(spark, fleet, shared_store, pl
     assert len(files_of(shared_store)) < FEW_FILES
     shuffles = [step for step in plans[0].split("\n\n") if ") Exchange\n" in step]
     assert shuffles and not any("conductivity#" in step for step in shuffles)
+
+
+def test_resized_rows_are_chosen_unshuffled(fleet, workspace, plans_given_to):
+    tables = fleet(stored_rows=b.stored([0, 1]) + b.stored([2], OTHER_STREAM), stores=[b.store()])
+    plans = plans_given_to(SeriesStore, "append")
+    maintenance.resize_files(tables.stored_rows, tables.stores, workspace.stores)
+    assert_same_rows(times_of(workspace.stores.read()), in_each([0, 1], [STREAM]))
+    assert ") Exchange\n" not in plans[0]
