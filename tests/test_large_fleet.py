@@ -179,3 +179,17 @@ def test_resized_rows_are_chosen_unshuffled(fleet, workspace, plans_given_to):
     maintenance.resize_files(tables.stored_rows, tables.stores, workspace.stores)
     assert_same_rows(times_of(workspace.stores.read()), in_each([0, 1], [STREAM]))
     assert ") Exchange\n" not in plans[0]
+
+
+def test_a_replacement_counts_its_rows_once(spark, fleet, workspace):
+    rows = fleet(stored_rows=stored_in_each([7])).stored_rows
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    workspace.stores.replace(rows.mapInArrow(counting, rows.schema), rebuilt(spark, STREAMS))
+    assert_same_rows(times_of(workspace.stores.read()), in_each([7]))
+    assert seen.value == 2 * len(STREAMS)
