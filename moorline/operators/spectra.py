@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moorline.functions import names
-from moorline.functions.columns import first_case, is_true
+from moorline.functions.columns import bind, first_case, is_true
 from moorline.functions.readings import FAILED, NOT_EVALUATED, PASSED, SUSPECT, UNUSABLE, usable
 from moorline.functions.times import sensor_timestamp
 from moorline.operators.calculations import RANGE_TEST, SPIKE_TEST, Calculation, Calculations
@@ -49,8 +49,8 @@ def with_calibration(rows: DataFrame, calibrations: DataFrame) -> DataFrame:
     return rows.join(periods, in_force, "left").select(*rows.columns, "calibration")
 
 
-def _usable_beam() -> Column:
-    return F.transform("beam", lambda value: usable(value))
+def _has_usable_value() -> Column:
+    return is_true(F.exists("beam", lambda value: usable(value).isNotNull()))
 
 
 def _spectra(rows: DataFrame, *kept: Column | str) -> DataFrame:
@@ -59,11 +59,11 @@ def _spectra(rows: DataFrame, *kept: Column | str) -> DataFrame:
     A calibration is applied only if it has a gain and an offset for every element.
     """
     gains, offsets = F.col("calibration.gains"), F.col("calibration.offsets")
-    beam, length = _usable_beam(), F.array_size("beam")
+    length = F.array_size("beam")
     fits = (F.array_size(gains) == length) & (F.array_size(offsets) == length)
-    scaled = F.transform(beam, lambda raw, i: raw * usable(gains[i]) + usable(offsets[i]))
-    spectrum = F.when(fits, scaled).otherwise(beam)
-    has_value = F.array_max(beam).isNotNull()
+    scaled = F.transform("beam", lambda raw, i: usable(raw) * usable(gains[i]) + usable(offsets[i]))
+    spectrum = F.when(fits, scaled).otherwise(F.transform("beam", lambda raw: usable(raw)))
+    has_value = _has_usable_value()
     return rows.select(
         "table_name", *series_order(rows), *kept, F.when(has_value, spectrum).alias("spectrum")
     )
@@ -74,8 +74,10 @@ def _limit(name: str, general: float | None = None) -> Column:
 
 
 def _mean(values: Column) -> Column:
-    present = F.array_compact(values)
-    return F.try_divide(F.aggregate(present, F.lit(0.0), lambda a, b: a + b), F.size(present))
+    def mean_of(present: Column) -> Column:
+        return F.try_divide(F.aggregate(present, F.lit(0.0), lambda a, b: a + b), F.size(present))
+
+    return bind(F.array_compact(values), mean_of)
 
 
 def _judged(spectra: DataFrame, measure: Column, fails: str, suspect: str) -> DataFrame:
@@ -97,7 +99,7 @@ def dark_signal_test(least_signal: float = 0.0, dark_lasts_hours: float = 6.0) -
     """
 
     def is_dark() -> Column:
-        return F.col("frame_type").isin(*DARK_FRAMES) & F.array_max(_usable_beam()).isNotNull()
+        return F.col("frame_type").isin(*DARK_FRAMES) & _has_usable_value()
 
     def flag(rows: DataFrame) -> DataFrame:
         is_light = F.col("frame_type").isin(*LIGHT_FRAMES)

@@ -17,7 +17,7 @@ from moorline.functions.times import (
 )
 from moorline.operators.calculations import RANGE_TEST, Calculations
 from moorline.operators.coverage import rows_after, time_span
-from moorline.operators.lookups import join_lookup
+from moorline.operators.lookups import broadcast_if_small, join_lookup
 from moorline.operators.ordering import series_order
 from moorline.operators.spectra import FAMILIES
 from moorline.operators.status import with_status
@@ -177,16 +177,17 @@ class _FlagRun:
         was_provisional = waiting.select(*key, F.lit(True).alias("was_provisional"))
         marked = union_all([calculations.tails(rows), was_provisional]).groupBy(*key)
         states = [F.max(name).alias(name) for name in ("is_provisional", "was_provisional")]
-        ends, derived = run_together(
+        ends, marks, derived = run_together(
             self.store.spark,
             lambda: materialize(marked.agg(*states)),
+            lambda: broadcast_if_small(streams.select("table_name", *_MARKS)),
             lambda: calculations.run_on(rows),
         )
         needs_neighbours = F.col("calculation").isin(calculations.needing_neighbours())
         mark = F.when(needs_neighbours, F.col("reached_micros")).otherwise(F.col("mark_micros"))
         flags = materialize(
-            join_lookup(derived, streams.select("table_name", *_MARKS), ["table_name"])
-            .transform(join_lookup, ends, key, "left")
+            join_lookup(derived, marks, ["table_name"])
+            .transform(join_lookup, broadcast_if_small(ends), key, "left")
             .where(is_true("was_provisional") | ~is_true(sensor_micros() <= mark))
             .drop(*_MARKS, "was_provisional")
         )

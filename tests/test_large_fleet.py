@@ -8,7 +8,8 @@ import pytest
 
 from moorline.functions import json_values
 from moorline.operators import cleaning
-from moorline.plans import append, maintenance
+from moorline.operators.calculations import RANGE_TEST, SPIKE_TEST
+from moorline.plans import append, flags, maintenance
 from moorline.plans.harvest import Harvest
 from moorline.session import session_options
 from moorline.sinks.outputs import OutputFolder
@@ -16,6 +17,7 @@ from moorline.sinks.series_store import SeriesStore
 from moorline.sinks.sharded_table import ShardedTable
 from moorline.sources.listings import data_files
 from moorline.sources.schemas import BY_TABLE
+from moorline.sources.sheets import calculation_limits
 from moorline.streaming import ledger, readings
 from moorline.streaming.runner import landing_stream
 from tests import builders as b
@@ -193,3 +195,25 @@ def test_a_replacement_counts_its_rows_once(spark, fleet, workspace):
     workspace.stores.replace(rows.mapInArrow(counting, rows.schema), rebuilt(spark, STREAMS))
     assert_same_rows(times_of(workspace.stores.read()), in_each([7]))
     assert seen.value == 2 * len(STREAMS)
+
+
+@pytest.fixture
+def registered(fleet):
+    """A stream with three readings above its limit, of which the first counts as flagged."""
+    dates = {"advanced_qaqc_end_date": b.at(0).isoformat(), "end_date": b.at(2).isoformat()}
+    return fleet(
+        stored_rows=b.stored([0, 1, 2]),
+        sheet_rows=b.sheet(("calculations", STREAM, {"high": 1, "spike": 1})),
+        status_log=[b.status(**dates)],
+    )
+
+
+def test_derived_flags_meet_their_marks_unshuffled(registered, workspace, plans_given_to):
+    workspace.load(status_log=registered.status_log)
+    limits, tests = calculation_limits(registered.sheet_rows), RANGE_TEST + SPIKE_TEST
+    plans = plans_given_to(flags, "materialize", place=0)
+    flags.append_flags(workspace, registered.stored_rows, limits, b.SETTINGS, tests)
+    expected = [(row_id, name) for row_id in (2, 3) for name in ("range", "spike")]
+    assert_same_rows(workspace.flags.read().select("row_id", "calculation"), expected)
+    (deriving,) = [plan for plan in plans if "measure#" in plan]
+    assert "SortMergeJoin" not in deriving
