@@ -77,12 +77,13 @@ def start_flagging(
     """
     if refused := calculations.needing_neighbours():
         raise ValueError(f"landing rows have no settled neighbours for: {', '.join(refused)}")
-    marks = materialize(flag_marks(limits, statuses))
+    marks = broadcast_if_small(materialize(flag_marks(limits, statuses).drop("due")))
+    later = rows_after(landed, marks, *limits.drop("table_name").columns)
 
     def write(rows: DataFrame, batch: BatchId) -> None:
-        workspace.flags.append(calculations.run(rows, marks.select(*limits.columns)), batch=batch)
+        workspace.flags.append(calculations.run_on(rows), batch=batch)
 
-    return runner.start_once_per_row(workspace, "flags", rows_after(landed, marks), write, interval)
+    return runner.start_once_per_row(workspace, "flags", later, write, interval)
 
 
 def hourly_counts_table(workspace: Workspace) -> ShardedTable:

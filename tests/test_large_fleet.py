@@ -217,3 +217,13 @@ def test_derived_flags_meet_their_marks_unshuffled(registered, workspace, plans_
     assert_same_rows(workspace.flags.read().select("row_id", "calculation"), expected)
     (deriving,) = [plan for plan in plans if "measure#" in plan]
     assert "SortMergeJoin" not in deriving
+
+
+def test_landing_rows_get_their_limits_with_their_mark(
+    spark, tmp_path, registered, workspace, plans_given_to
+):
+    landed = landing(spark, tmp_path, b.landed(1, [0, 1]))
+    limits, plans = calculation_limits(registered.sheet_rows), plans_given_to(SeriesStore, "append")
+    readings.start_flagging(workspace, landed, limits, registered.status_log).awaitTermination()
+    assert_same_rows(workspace.flags.read().select("obs", "flag"), [(1, 4)])
+    assert ") Exchange\n" not in plans[0]
