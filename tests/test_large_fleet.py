@@ -227,3 +227,23 @@ def test_landing_rows_get_their_limits_with_their_mark(
     readings.start_flagging(workspace, landed, limits, registered.status_log).awaitTermination()
     assert_same_rows(workspace.flags.read().select("obs", "flag"), [(1, 4)])
     assert ") Exchange\n" not in plans[0]
+
+
+def test_folders_in_which_no_stream_stays_are_written_once(
+    spark, fleet, shared_store, plans_given_to
+):
+    staged = plans_given_to(ShardedTable, "_stage_and_publish")
+    rows = fleet(stored_rows=stored_in_each([7], STREAMS[:2])).stored_rows
+    shared_store.replace(rows, rebuilt(spark, STREAMS))
+    on_disk = spark.read.parquet(f"{shared_store.path}/rows")
+    assert_same_rows(times_of(on_disk), in_each([7], STREAMS[:2]))
+    assert not staged
+
+
+def test_replacing_all_streams_keeps_those_beside_a_limited_one(spark, fleet, shared_store):
+    limits = spark.createDataFrame([(STREAMS[0], 50)], ["table_name", "rows_per_file"])
+    shared_store.limit_files(limits)
+    rows = stored_in_each(range(60), STREAMS[:1]) + stored_in_each([7], STREAMS[1:])
+    shared_store.replace(fleet(stored_rows=rows).stored_rows, rebuilt(spark, STREAMS))
+    expected = in_each(range(60), STREAMS[:1]) + in_each([7], STREAMS[1:])
+    assert_same_rows(times_of(shared_store.read()), expected)
