@@ -160,6 +160,7 @@ class _FlagRun:
         marks = streams.withColumn("mark_micros", start.otherwise(with_context))
         if isinstance(self.series, SeriesStore):
             return self.series.read_after(marks, *self.limit_columns)
+        marks = broadcast_if_small(marks.select("table_name", "mark_micros", *self.limit_columns))
         return rows_after(self.series, marks, *self.limit_columns)
 
     def _derive(

@@ -247,3 +247,12 @@ def test_replacing_all_streams_keeps_those_beside_a_limited_one(spark, fleet, sh
     shared_store.replace(fleet(stored_rows=rows).stored_rows, rebuilt(spark, STREAMS))
     expected = in_each(range(60), STREAMS[:1]) + in_each([7], STREAMS[1:])
     assert_same_rows(times_of(shared_store.read()), expected)
+
+
+def test_rows_after_a_mark_are_found_unshuffled(registered, workspace, plans_given_to):
+    workspace.load(status_log=registered.status_log)
+    limits, plans = calculation_limits(registered.sheet_rows), plans_given_to(SeriesStore, "append")
+    marks = flags.append_flags(workspace, registered.stored_rows, limits, b.SETTINGS)
+    added = workspace.flags.read_after(marks).select("row_id", "flag")
+    assert ") Exchange\n" not in plans[0] + plan_of(added)
+    assert_same_rows(added, [(2, 4), (3, 4)])
